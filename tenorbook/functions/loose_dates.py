@@ -31,6 +31,7 @@ def _month_words() -> dict[str, int]:
 
 
 _MONTH_WORDS = _month_words()
+_FIRST_MONTHS = {"": 1, "q1": 1, "q2": 4, "q3": 7, "q4": 10}
 
 # Regular expressions for the parts of a date. "#" stands for the number of the form they are used in.
 _PARTS = {
@@ -40,7 +41,7 @@ _PARTS = {
     "month2": r"(?<m#>1[0-2]|0[1-9])",
     "name": rf"(?<!\p{{L}})(?<m#>{'|'.join(_MONTH_WORDS)})(?!\p{{L}})",
     "day": r"(?<d#>\d\d?+)",
-    "quarter": r"q(?<q#>[1-4])",
+    "quarter": r"(?<m#>q[1-4])",
     "gap": r"[\s,./-]*+",
     "first": r"(?<![\p{L}\d] ?)",
     "last": r"(?! ?[\p{L}\d])",
@@ -74,13 +75,13 @@ _NOISE = (
 
 
 def find_date_parts(text: Column) -> Column:
-    """Year, month, day and quarter, as text, of the first date anywhere in the text; null if there is none."""
+    """Year, month or quarter, and day, as written, of the first date anywhere in the text; empty where absent."""
     forms = [form.format(**_PARTS).replace("#", str(number)) for number, form in enumerate(_FORMS)]
     # A date is never part of a longer run of numbers, which keeps 2024-13-01 from being read in part.
     date = rf"(?<!\d)(?<!\d[-/.])(?:{'|'.join(forms)})(?![-/.]?\d)"
     parts = "|".join(
         "".join(f"${{{part}{number}}}" for number, form in enumerate(forms) if f"<{part}{number}>" in form)
-        for part in "ymdq"
+        for part in "ymd"
     )
     plain = F.regexp_replace(F.lower(text), "|".join(_NOISE), " ")
     found = F.regexp_replace(plain, rf"(?s)\A(?:.*?{date})?.*+", parts)
@@ -92,18 +93,19 @@ def date_from_parts(parts: Column, first_short_year: int = 1970) -> Column:
 
     A two-digit year is taken from the hundred years that start with ``first_short_year``.
     """
-    year, month, day, quarter = (parts[index].try_cast("int") for index in range(4))
-    month_words = F.create_map(*[F.lit(item) for entry in _MONTH_WORDS.items() for item in entry])
-    full_year = F.when(F.length(parts[0]) == 2, first_short_year + F.pmod(year - first_short_year, F.lit(100)))
-    month_no = (
-        F.when(parts[3] != "", quarter * 3 - 2)
-        .when(parts[1] == "", 1)
-        .otherwise(F.coalesce(F.try_element_at(month_words, parts[1]), month))
+    year, month, day = (F.get(parts, index) for index in range(3))
+    numbers = F.str_to_map(F.lit(",".join(f"{word}:{number}" for word, number in (_FIRST_MONTHS | _MONTH_WORDS).items())))
+    in_century = first_short_year + F.pmod(year.cast("int") - first_short_year, F.lit(100))
+    iso = F.concat_ws(
+        "-",
+        F.when(F.length(year) == 2, in_century.cast("string")).otherwise(year),
+        F.coalesce(F.try_element_at(numbers, month), month),
+        F.when(day == "", "1").otherwise(day),
     )
-    iso = F.concat_ws("-", full_year.otherwise(year), month_no, F.when(parts[2] == "", 1).otherwise(day))
-    return F.when(parts[0] != "", iso.try_cast("date"))
+    return F.when(year != "", iso.try_cast("date"))
 
 
 def precision_of_parts(parts: Column) -> Column:
     """Whether ``find_date_parts`` found a ``day``, a ``month``, a ``quarter`` or only a ``year``."""
-    return F.when(parts[2] != "", "day").when(parts[1] != "", "month").when(parts[3] != "", "quarter").otherwise("year")
+    month, day = F.get(parts, 1), F.get(parts, 2)
+    return F.when(day != "", "day").when(month.startswith("q"), "quarter").when(month != "", "month").otherwise("year")

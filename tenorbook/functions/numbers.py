@@ -59,6 +59,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def single_bit(position: Column) -> Column:
+    """The 64-bit number in which only the bit at the position, 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
 def total(amount: Column | str, decimal_type: str = TOTAL) -> Column:
     """Aggregate: the sum of the amounts, 0 if there is nothing to add."""
     return or_zero(F.sum(amount)).cast(decimal_type)

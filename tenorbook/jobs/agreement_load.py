@@ -15,6 +15,7 @@ from tenorbook.reports.text import run_summary
 from tenorbook.sources import export_files, files
 from tenorbook.sources.asset_folders import AssetTypeExport
 from tenorbook.sources.outputs import OutputFolder
+from tenorbook.sources.workspace import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -61,8 +62,7 @@ class AgreementLoad:
     def seed(self, source: str | DataFrame) -> None:
         """Replace the raw table, and the quarantine of malformed CSV lines."""
         if isinstance(source, DataFrame):
-            raw = source
-            malformed = self.spark.range(0).select(F.lit("").alias("file_name"), F.lit("").alias("line_text"))
+            raw, malformed = source, empty_table(self.spark, export_files.LINES_SCHEMA)
         else:
             if files.is_within(self.spark, self.outputs.location, source):
                 raise ValueError(f"The outputs in {self.outputs.location} would be read as part of {source}.")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.dates import month_start, shift_month_start
-from tenorbook.functions.numbers import or_zero, ratio, total
+from tenorbook.functions.numbers import AMOUNT, or_zero, ratio
 from tenorbook.functions.terms import customer_or_unknown, has_status
-from tenorbook.operators.changes import winning_changes
 from tenorbook.operators.cleaning import drop_time_of_day, normalise_case, parse_dates
 from tenorbook.operators.timeline import events
 from tenorbook.sources.batch_tables import AppendTable, UpsertTable
@@ -18,6 +17,7 @@ from tenorbook.sources.book import AGREEMENT_COLUMNS, SCHEMAS
 from tenorbook.sources.outputs import OutputFolder
 
 _SCORED_COLUMNS = ("customer_id", "monthly_payment", "status")
+_SCORE_SUMS = ("total_exposure", "agreement_count", "row_count")
 
 
 def monthly_batches(changes: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -56,15 +56,15 @@ class AgreementTable:
 
     def merge(self, batch: str, changes: DataFrame) -> None:
         """Insert, replace or delete each agreement whose last change in the batch is newer than its stored row."""
-        stored = self._table.rows_for(changes).select(
-            "agreement_id",
-            F.struct("changed_at", F.col("last_change_id").alias("change_id")).alias("stored_change"),
-            F.when(~F.col("is_deleted"), F.struct(*_SCORED_COLUMNS)).alias("replaced"),
-        )
-        is_newer = F.isnull("stored_change") | (F.struct("changed_at", "change_id") > F.col("stored_change"))
-        newer = winning_changes(changes).join(stored, "agreement_id", "left").where(is_newer)
-        typed = drop_time_of_day(parse_dates(normalise_case(newer)))
-        self._table.upsert(batch, typed.withColumnRenamed("change_id", "last_change_id"))
+        order = F.struct("changed_at", F.col("change_id").alias("last_change_id"))
+        row = F.struct(*AGREEMENT_COLUMNS, "is_deleted", "order.*")
+        incoming = changes.withColumn("order", order).select("agreement_id", "order", row.alias("row"))
+        compared = self._table.beside_stored(incoming, F.max("order").alias("order"), F.max_by("row", "order").alias("row"))
+        # A row that no change has touched has nulls here, which sort before any change.
+        is_newer = F.col("order") > F.struct("stored.changed_at", "stored.last_change_id")
+        replaced = F.when(~F.col("stored.is_deleted"), F.struct(*[f"stored.{name}" for name in _SCORED_COLUMNS]))
+        newer = compared.where(is_newer).select("row.*", replaced.alias("replaced"))
+        self._table.upsert(batch, drop_time_of_day(parse_dates(normalise_case(newer))))
 
     def read(self) -> DataFrame:
         """One row per existing agreement, with the ``last_change_id`` that shaped it, if any."""
@@ -78,13 +78,15 @@ class AgreementTable:
 
 
 def _score_increments(signed_rows: DataFrame) -> DataFrame:
-    sign = F.col("sign")
-    counts = has_status("active") & F.isnotnull("monthly_payment")
-    return signed_rows.groupBy(customer_or_unknown()).agg(
-        total(F.when(counts, F.col("monthly_payment") * sign)).alias("total_exposure"),
-        or_zero(F.sum(F.when(counts, sign))).alias("agreement_count"),
-        F.sum(sign).alias("row_count"),
-    )
+    """What each row adds to its customer's score, or takes from it."""
+    sign = F.col("sign").cast("bigint")
+    counted = F.when(has_status("active") & F.isnotnull("monthly_payment"), sign).otherwise(0)
+    exposure = or_zero(F.col("monthly_payment") * counted).cast(AMOUNT)
+    return signed_rows.select(customer_or_unknown(), exposure, counted, sign).toDF("customer_id", *_SCORE_SUMS)
+
+
+def _per_customer(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in _SCORE_SUMS])
 
 
 class RiskScoreTable:
@@ -105,18 +107,17 @@ class RiskScoreTable:
     def create(self, agreements: DataFrame) -> None:
         """Store the ledger and its scores, unless they exist already."""
         self.agreements.create(agreements)
-        self._scores.create(_score_increments(self.agreements.read().withColumn("sign", F.lit(1))))
+        self._scores.create(_per_customer(_score_increments(self.agreements.read().withColumn("sign", F.lit(1)))))
 
     def apply(self, batch: str, changes: DataFrame) -> None:
         """Merge a batch of changes and upsert the scores that it alters."""
         self.agreements.merge(batch, changes)
-        increments = _score_increments(self.agreements.effects_of(batch))
-        self._scores.add(batch, increments.where("total_exposure <> 0 OR agreement_count <> 0 OR row_count <> 0"))
+        self._scores.add(batch, _score_increments(self.agreements.effects_of(batch)))
 
     def log_batch(self, batch: str) -> None:
         """Append the scores that an applied batch altered to the log, once however often this is called."""
         altered = (
-            _score_increments(self.agreements.effects_of(batch))
+            _per_customer(_score_increments(self.agreements.effects_of(batch)))
             .where("total_exposure <> 0 OR agreement_count <> 0")
             .select("customer_id", F.col("total_exposure").alias("exposure_change"))
         )

@@ -19,6 +19,8 @@ PUBLISHED, REJECTED = "published_agreements", "rejected_agreements"
 def quarantine_flagged(raw_agreements: DataFrame, outputs: OutputFolder) -> None:
     """Store unflagged rows cleaned, and flagged rows as they came, with the ``reasons``, for correction."""
     cleaned = clean_agreements(raw_agreements.withColumn("_original", F.struct(*map(column, raw_agreements.columns))))
+    # A filter cannot move below a generator, where it would parse the dates again for each flag it tests.
+    cleaned = cleaned.select(F.inline(F.array(F.struct("*"))))
     reasons = names_where({flag: column(flag) for flag in error_flags(cleaned)})
     outputs.replace(ACCEPTED, cleaned.where(~is_flagged(cleaned)).drop("_original"))
     outputs.replace(QUARANTINED, cleaned.where(is_flagged(cleaned)).select("_original.*", reasons.alias("reasons")))

@@ -9,12 +9,6 @@ from tenorbook.operators.ordered import following, latest, previous, running_sum
 from tenorbook.sources.workspace import materialise
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """Each agreement's last change, whatever the order of arrival."""
-    last = F.max_by(F.struct(*changes.columns), F.struct("changed_at", "change_id"))
-    return changes.groupBy("agreement_id").agg(last.dropFields("agreement_id").alias("last")).select("agreement_id", "last.*")
-
-
 def agreement_history(changes: DataFrame) -> DataFrame:
     """Each version of an agreement's customer, payment and status, with the period in which it held.
 

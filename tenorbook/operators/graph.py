@@ -6,19 +6,22 @@ Hubs are salted by ``lookup_join``.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.numbers import or_zero
-from tenorbook.operators.skew import hot_keys, lookup_join
-from tenorbook.operators.timeline import events
+from tenorbook.operators.skew import lookup_join
 from tenorbook.sources.workspace import materialise, materialise_and_count
 
+# The most edges that a task holds in memory at once.
+EDGES_PER_CHUNK = 2_000_000
+
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
@@ -48,7 +51,7 @@ def follow_parents(parents: DataFrame) -> Ancestry:
         jumps.append(walking.select(node, ancestor))
         onward = _union([walking, *finished]).select(node.alias("via"), F.struct(ancestor, steps, arrived).alias("onward"))
         walking = walking.withColumnRenamed("ancestor", "via")
-        advanced = lookup_join(walking, onward, ["via"], "left", hot_keys(walking, ["via"], remaining)).select(
+        advanced = lookup_join(walking, onward, ["via"], "left").select(
             node,
             F.coalesce("onward.ancestor", "via").alias("ancestor"),
             (steps + or_zero("onward.steps")).alias("steps"),
@@ -81,12 +84,50 @@ def subtree_totals(weights: DataFrame, ancestry: Ancestry) -> DataFrame:
     return _union(gathered).groupBy("node").agg(weight)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _chunk_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """For each chunk of edges and ``node`` in it, the ``leader``: the lowest-hashing node that the chunk ties it to."""
+
+    def leaders_of(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sources, targets, source_ranks, target_ranks = pa.Table.from_batches(chunk).columns
+        ends = pa.chunked_array(sources.chunks + targets.chunks).combine_chunks().dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.concatenate([source_ranks, target_ranks])
+        by_rank = np.argsort(ranks)
+        one, other = np.split(np.argsort(by_rank)[ends.indices], 2)
+        leader = np.arange(len(ranks))
+        while (one != other).any():
+            np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            one, other = leader[one], leader[other]
+        nodes = ends.dictionary.take(by_rank)
+        return pa.table({"node": nodes, "leader": nodes.take(leader)}).to_batches(10_000)
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, edges_per_chunk):
+                part = batch.slice(start, edges_per_chunk)
+                if size + part.num_rows > edges_per_chunk:
+                    yield from leaders_of(chunk)
+                    chunk, size = [], 0
+                chunk.append(part)
+                size += part.num_rows
+        if chunk:
+            yield from leaders_of(chunk)
+
+    node_type = edges.schema["source"].dataType.simpleString()
+    ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("source", "target")]
+    return edges.select("source", "target", *ranks).mapInArrow(in_chunks, f"node {node_type}, leader {node_type}")
+
+
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """A ``component`` label for each ``node`` that an edge (``source``, ``target``) joins to another.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of whichever of itself
-    and its neighbours hashes lowest, and nodes of one name merge. The graph shrinks by a constant factor per
-    pass whatever its shape, so all passes together cost a small multiple of the first.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of the lowest-hashing
+    node it can see, and nodes of one name merge. Seeing its neighbours is enough for the graph to shrink by a
+    constant factor per pass, whatever its shape. Here a node sees as far as a task's chunk of edges reaches,
+    which also spares the long tail of passes over an almost finished graph.
     """
     source, target = F.col("source"), F.col("target")
 
@@ -97,24 +138,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = simplified(edges)
     merges = []
     while remaining:
-        seed = F.lit(len(merges))
-        lower = F.when(F.xxhash64(seed, source) <= F.xxhash64(seed, target), source).otherwise(target)
-        offers = edges.select(events({"node": source, "name": lower}, {"node": target, "name": lower}))
-        names, named = materialise_and_count(
-            offers.groupBy("node").agg(F.min_by("name", F.xxhash64(seed, "name")).alias("component"))
-        )
-        merges.append((names, named))
+        seed = len(merges)
+        lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("component")
+        names = materialise(_chunk_leaders(edges, seed, edges_per_chunk).groupBy("node").agg(lowest))
+        merges.append(names)
         renamed = edges
         for end in ("source", "target"):
-            renamed = lookup_join(renamed, names.toDF(end, f"new_{end}"), [end], hot=hot_keys(edges, [end], remaining))
+            renamed = lookup_join(renamed, names.toDF(end, f"new_{end}"), [end], sample_from=edges)
         edges, remaining = simplified(renamed.select("new_source", "new_target").toDF("source", "target"))
 
-    labels = merges.pop()[0] if merges else edges.toDF("node", "component")
-    for names, named in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        labels = lookup_join(names, later, ["component"], "left", hot_keys(names, ["component"], named)).select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+    labels = merges.pop() if merges else edges.toDF("node", "component")
+    for names in reversed(merges):
+        followed = lookup_join(names, labels.toDF("component", "merged_into"), ["component"], "left")
+        labels = materialise(followed.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
 
@@ -137,19 +173,18 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     into_junctions = lookup_join(edges, ways_in.where(F.col("ways") > 1).select(target), ["target"], "left_semi")
     shortcuts, changed = materialise_and_count(
-        lookup_join(into_junctions, chains.withColumnRenamed("node", "source"), ["source"], "left", hot_keys(edges, ["source"]))
+        lookup_join(into_junctions, chains.withColumnRenamed("node", "source"), ["source"], "left", edges)
         .groupBy(F.coalesce("root", source).alias("root"), target.alias("node"))
         .agg((F.min(or_zero("steps")) + 1).alias("steps"))
     )
 
-    def passed_on(paths: DataFrame, reached: DataFrame, hot: Counter[int] | None = None) -> DataFrame:
-        joined = lookup_join(paths, reached.withColumnRenamed("node", "root"), ["root"], hot=hot)
+    def passed_on(paths: DataFrame, reached: DataFrame) -> DataFrame:
+        joined = lookup_join(paths, reached.withColumnRenamed("node", "root"), ["root"])
         return joined.select(node, (hops + F.col("steps")).alias("hops"), "origin", F.lit(True).alias("is_new"))
 
     reached = origins.select(node, F.lit(0).alias("hops"), node.alias("origin"), F.lit(True).alias("is_new"))
-    hubs = hot_keys(shortcuts, ["root"], changed)
     while changed:
-        offers = passed_on(shortcuts, reached.where("is_new"), hubs)
+        offers = passed_on(shortcuts, reached.where("is_new"))
         candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers)
         best = candidates.groupBy(node).agg(F.min(F.struct(hops, "origin", "is_new")).alias("best"))
         reached, changed = materialise_and_count(best.select(node, "best.*"), F.col("is_new"))

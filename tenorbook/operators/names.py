@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenorbook.operators.skew import hot_keys, lookup_join
+from tenorbook.operators.skew import lookup_join
 from tenorbook.operators.timeline import events
-from tenorbook.sources.workspace import materialise, materialise_and_count
+from tenorbook.sources.workspace import materialise
 
 # Patterns are hashed block by block, so that a long name is not copied once per character.
 _BLOCK = 64
@@ -100,18 +100,15 @@ def _similar_counts(members: DataFrame) -> DataFrame:
         )
     )
     profiles = customers.groupBy("profile", home).agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("heads"))
-    seats, seat_count = materialise_and_count(
-        lookup_join(members.select("customer_id", circle), profiles, ["customer_id"]).drop("customer_id")
-    )
+    seats = materialise(lookup_join(members.select("customer_id", circle), profiles, ["customer_id"]))
     mine = seats.select("profile", circle)
-    crowded = hot_keys(mine, ["circle"], seat_count)
 
     residents = seats.where(circle == home).groupBy(circle).agg(F.sum("heads").alias("heads"))
-    at_home = lookup_join(mine, residents, ["circle"], hot=crowded)
+    at_home = lookup_join(mine, residents, ["circle"])
 
     guests = seats.where(circle != home).withColumnRenamed("profile", "guest")
     from_elsewhere = (
-        lookup_join(mine, guests.select(circle, home).distinct(), ["circle"], hot=crowded)
+        lookup_join(mine, guests.select(circle, home).distinct(), ["circle"])
         .join(mine.toDF("profile", "home"), ["profile", "home"], "left_anti")
         .join(guests, ["circle", "home"])
         .select("profile", "guest", "heads")

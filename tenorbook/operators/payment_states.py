@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.functions.dates import month_number, month_number_of
-from tenorbook.functions.numbers import or_zero, ratio
+from tenorbook.functions.numbers import or_zero, ratio, single_bit
 from tenorbook.operators.timeline import events
 
 STATES = ("on_time", "late", "unpaid")
@@ -21,10 +21,6 @@ STATES = ("on_time", "late", "unpaid")
 _MOVES_PER_MASK = 61
 
 
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-
 def _tally_states(agreements: DataFrame, payments: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """Per asset type, a column ``<from>_to_<to>`` for each move and ``now_<state>`` for the last month."""
     first, last = month_number_of(first_month), month_number_of(last_month)
@@ -36,7 +32,7 @@ def _tally_states(agreements: DataFrame, payments: DataFrame, first_month: dt.da
     month = F.col("month")
     masks = []
     for low, high in spans:
-        bit = F.when(month.between(low, high), _bit(month - low))
+        bit = F.when(month.between(low, high), single_bit(month - low))
         masks += [F.bit_or(bit).alias(f"paid_{low}"), F.bit_or(F.when(F.col("is_late"), bit)).alias(f"late_{low}")]
     paid_months = payments.withColumn("month", month_number("payment_date")).groupBy("agreement_id").agg(*masks)
 
@@ -44,9 +40,8 @@ def _tally_states(agreements: DataFrame, payments: DataFrame, first_month: dt.da
     for low, high in spans:
         since = F.greatest(month_number("start_date") + 1, F.lit(low))
         until = F.least(month_number("end_date"), F.lit(high))
-        histories = histories.withColumn(
-            f"observed_{low}", F.when(since <= until, _bit(until - low + 1) - _bit(since - low)).otherwise(0)
-        )
+        observed = single_bit(until - low + 1) - single_bit(since - low)
+        histories = histories.withColumn(f"observed_{low}", F.when(since <= until, observed).otherwise(0))
 
     def months_in(state: str, low: int) -> Column:
         paid, late = or_zero(f"paid_{low}"), or_zero(f"late_{low}")

@@ -9,7 +9,7 @@ from tenorbook.functions.numbers import TOTAL, or_zero, total
 from tenorbook.functions.terms import has_status
 from tenorbook.operators.exposure import active_exposure
 from tenorbook.operators.graph import connected_components, follow_parents, nearest_origins, subtree_totals
-from tenorbook.operators.skew import hot_keys, lookup_join
+from tenorbook.operators.skew import lookup_join
 from tenorbook.operators.timeline import events
 from tenorbook.sources.workspace import materialise
 
@@ -21,7 +21,7 @@ def _edges(links: DataFrame, customers: DataFrame, *link_types: str) -> DataFram
     chosen = links.where(F.col("link_type").isin(*link_types) & (F.col("customer_id") != F.col("linked_customer_id")))
     edges = known = chosen.select("link_id", "customer_id", "linked_customer_id").toDF("link_id", "source", "target")
     for end in ("source", "target"):
-        known = lookup_join(known, customers.select(F.col("customer_id").alias(end)), [end], "left_semi", hot_keys(edges, [end]))
+        known = lookup_join(known, customers.select(F.col("customer_id").alias(end)), [end], "left_semi", edges)
     return known
 
 

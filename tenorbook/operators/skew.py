@@ -9,6 +9,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tenorbook.functions.numbers import column
+from tenorbook.sources.pruning import fits_broadcast
+
 MIN_PIECE_ROWS_SETTING = "spark.tenorbook.skew.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 5_000
 
@@ -30,17 +33,14 @@ def hash_is_among(hashed: Column, hashes: Iterable[int]) -> Column:
     return hashed.isin(sorted(set(hashes)))
 
 
-def cut_points(
-    rows: DataFrame, position: Column, row_count: int | None = None, min_piece_rows: int | None = None
-) -> list[Row]:
+def cut_points(rows: DataFrame, position: Column, min_piece_rows: int | None = None) -> list[Row]:
     """Sampled positions that cut each hot key's rows into pieces of about a quarter of a shuffle partition.
 
     ``position`` is a struct whose first field, ``key``, is a ``key_hash``. The result holds that ``key`` and
     the position as ``json``. Keys smaller than a piece get no cut. The sample decides only how work is
     spread, never what is computed. This scans the rows twice, so give it stored rows, not a costly plan.
     """
-    conf = rows.sparkSession.conf
-    row_count = rows.count() if row_count is None else row_count
+    conf, row_count = rows.sparkSession.conf, rows.count()
     pieces = min(
         row_count // (min_piece_rows or int(conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))),
         int(conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION,
@@ -60,34 +60,31 @@ def cut_points(
     return [cut for sampled in by_key for cut in sampled[_SAMPLES_PER_PIECE - 1 :: _SAMPLES_PER_PIECE]]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Counter[int]:
-    """The ``key_hash`` of each hot key, with the number of cuts it needs. Pass ``row_count`` if it is known."""
-    return Counter(cut.key for cut in cut_points(rows, F.struct(key_hash(keys).alias("key")), row_count))
-
-
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Counter[int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join rows to a table that has one row, or a few, per key, salting the keys that are hot in ``rows``.
+    """Join rows to a table that has one row, or a few, per key, however unevenly the rows are spread over keys.
 
-    A hot key's rows are dealt over many tasks and only its lookup rows are repeated; null is a key like any
-    other. Unlike adaptive skew handling this also works when the lookup is an aggregate, and inside a
-    stream. Whether to broadcast is left to Spark's size check. If ``rows`` is costly to scan, pass the
-    ``hot_keys`` of the table it comes from.
+    A lookup that passes the size check is left for Spark to broadcast. Beyond that size, each hot key's rows
+    are salted over many tasks and only its lookup rows are repeated; null is a key like any other. Unlike
+    adaptive skew handling this also works when the lookup is an aggregate, and inside a stream. If ``rows``
+    is costly to scan, give the table that its keys come from as ``sample_from``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows.")
     keys = list(keys)
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+    if any(rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString() for key in keys):
         raise TypeError(f"The join keys {keys} must have the same types on both sides.")
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    sampled = rows if sample_from is None else sample_from
+    cuts = [] if fits_broadcast(lookup) else cut_points(sampled, F.struct(key_hash(keys).alias("key")))
+    if not cuts:
         return rows.join(lookup, keys, how)
 
+    hot = Counter(cut.key for cut in cuts)
     is_hot = hash_is_among(key_hash(keys), hot)
     salts = _PIECES_PER_PARTITION * (max(hot.values()) + 1)
     # The partition tells exact copies apart. Unlike a random salt, it is the same when a lost task is redone.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    salt = F.pmod(F.hash(*map(column, rows.columns), F.spark_partition_id()), F.lit(salts))
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)

@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs repeat the same plans, and the default cache of compiled code is too small to hold them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Join by hashing instead of sorting wherever each partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

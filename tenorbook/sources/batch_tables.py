@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import operator
 import posixpath
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenorbook.functions.numbers import or_zero
 from tenorbook.sources import files
 from tenorbook.sources.outputs import OutputFolder
+from tenorbook.sources.pruning import likely_matches
+from tenorbook.sources.workspace import empty_table
 
 
 def _checked_batch(batch: str) -> str:
@@ -38,8 +43,10 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows, each with the name of its ``batch``."""
-        paths = [self._path] if files.exists(self._spark, self._path) else []
-        return self._spark.read.schema(f"{self._schema}, batch string").parquet(*paths)
+        schema = f"{self._schema}, batch string"
+        if not files.exists(self._spark, self._path):
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._path)
 
 
 class _Version(NamedTuple):
@@ -96,8 +103,10 @@ class UpsertTable:
 
     def add(self, batch: str, increments: DataFrame) -> None:
         """Add the increments' other columns to those stored for their keys. A key may occur many times."""
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self._keys]
-        self.upsert(batch, self.rows_for(increments).unionByName(increments).groupBy(*self._keys).agg(*sums))
+        added = [name for name in increments.columns if name not in self._keys]
+        sums = self.beside_stored(increments, *[F.sum(name).alias(name) for name in added])
+        altered = sums.where(reduce(operator.or_, [F.col(name) != 0 for name in added]))
+        self.upsert(batch, altered.withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in added}))
 
     def read(self) -> DataFrame:
         """The current rows. The full copy is only filtered, so it need not be shuffled while changes are few."""
@@ -106,13 +115,28 @@ class UpsertTable:
         if not changes:
             return unchanged
         changed = self._scan(changes)
-        return self._matching(unchanged, changed, "left_anti").unionByName(self._newest(changed))
+        newest = changed.groupBy(*self._keys).agg(F.max_by(self._row(), "version").alias("row")).select("row.*")
+        changed_keys = changed.select(*[F.col(key).alias(f"changed_{key}") for key in self._keys])
+        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self._keys]
+        return unchanged.join(changed_keys, same_key, "left_anti").unionByName(newest)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
+    def beside_stored(self, incoming: DataFrame, *aggregates: Column) -> DataFrame:
+        """Per key of the incoming rows, their aggregates and the key's current row as the struct ``stored``, or null.
+
+        One shuffle does both, and of the table only rows that are likely to have such a key enter it. The
+        incoming rows are scanned twice. The aggregates must skip nulls.
+        """
         full, changes = self._live_versions()
-        wanted_keys = wanted.select(*self._keys).distinct()
-        return self._newest(self._matching(self._scan(full + changes), wanted_keys, "left_semi"))
+        rows = incoming.withColumn("_is_incoming", F.lit(True))
+        stored = likely_matches(self._scan(full + changes), incoming, self._keys)
+        candidates = stored.select(*self._keys, "version", self._row().alias("stored"))
+        return (
+            rows.unionByName(candidates, allowMissingColumns=True)
+            .groupBy(*self._keys)
+            .agg(*aggregates, F.max_by("stored", "version").alias("stored"), F.count("_is_incoming").alias("_incoming"))
+            .where(F.col("_incoming") > 0)
+            .drop("_incoming")
+        )
 
     def rows_of_batch(self, batch: str) -> DataFrame:
         """The rows that an applied batch inserted or replaced."""
@@ -123,18 +147,14 @@ class UpsertTable:
         return full, self._versions[full[0].number + 1 :] if full else list(self._versions)
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, version int")
-        if versions:
-            reader = reader.option("basePath", self._path)
-        return reader.parquet(*[posixpath.join(self._path, f"version={version.number}") for version in versions])
-
-    def _matching(self, rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-        wanted_keys = wanted.select(*[F.col(key).alias(f"wanted_{key}") for key in self._keys])
-        return rows.join(wanted_keys, [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self._keys], how)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        row = F.struct(*[name for name in rows.columns if name != "version"])
-        return rows.groupBy(*self._keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
+        schema = f"{self._schema}, version int"
+        if not versions:
+            return empty_table(self._spark, schema)
+        partitions = [posixpath.join(self._path, f"version={version.number}") for version in versions]
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*partitions)
+
+    def _row(self) -> Column:
+        return F.struct(*StructType.fromDDL(self._schema).names)
 
     def _store(self, rows: DataFrame, is_full: bool, batch: str = "") -> None:
         version = _Version(len(self._versions), is_full, batch)

@@ -16,6 +16,7 @@ from tenorbook.sources.book import AGREEMENT_COLUMNS, Book
 from tenorbook.sources.workspace import new_folder
 
 HEADER = ",".join(AGREEMENT_COLUMNS)
+LINES_SCHEMA = "file_name string, line_text string"
 
 # Field values that stand for a missing value.
 MISSING_MARKS = (

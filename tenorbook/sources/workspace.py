@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +31,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimiser removes from any plan it appears in."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder. Unlike ``materialise`` it keeps partitions and row order."""
     context = rows.sparkSession.sparkContext

@@ -13,16 +13,18 @@ from tenorbook.sources import export_files
 from tenorbook.sources.batch_tables import AppendTable, UpsertTable
 from tenorbook.sources.book import CLEANED_SCHEMA
 from tenorbook.sources.outputs import OutputFolder
-from tenorbook.streaming.job import StreamJob
+from tenorbook.streaming.job import StreamJob, once_per_id
 
 
 class ExportCleaner(StreamJob):
     """Cleans CSV export files as they land, appending records to one table and malformed lines to another."""
 
+    has_state = False
+
     def __init__(self, outputs: OutputFolder) -> None:
         super().__init__(outputs)
         self.cleaned = AppendTable(outputs, "cleaned_agreements", f"file_name string, {CLEANED_SCHEMA}")
-        self.quarantine = AppendTable(outputs, "quarantined_lines", "file_name string, line_text string")
+        self.quarantine = AppendTable(outputs, "quarantined_lines", export_files.LINES_SCHEMA)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
@@ -54,8 +56,7 @@ class ErrorMonitor(StreamJob):
         amendments = changes.where(~F.col("is_deleted")).withColumn("no_customer", F.isnull("customer_id"))
         cleaned = clean_agreements(amendments).withColumn("received_day", F.col("received_at").cast("date"))
         return (
-            cleaned.select("change_id", "received_day", "no_customer", *error_flags(cleaned))
-            .dropDuplicates(["change_id"])
+            once_per_id(cleaned.select("change_id", "received_day", "no_customer", *error_flags(cleaned)), "change_id")
             .groupBy("received_day")
             .agg(
                 F.count("*").alias("change_count"),
@@ -79,6 +80,8 @@ class RiskScorer(StreamJob):
     The stored agreements are all the state there is, so copies and late changes need no other handling.
     """
 
+    has_state = False
+
     def __init__(self, outputs: OutputFolder, agreements: DataFrame) -> None:
         super().__init__(outputs)
         self._scores = RiskScoreTable(outputs)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +22,21 @@ _STATE_SETTINGS = {
 }
 
 
+def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the copies that a task reads close together, so that a storm of redeliveries never reaches a shuffle."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
+def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+    """Pass on the first message of each id and drop its copies, however late they come."""
+    return thin_copies(stream, id_column).dropDuplicates([id_column])
+
+
 class StreamJob(ABC):
     """A stream that is transformed and then stored batch by batch.
 
@@ -27,6 +45,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    has_state = True
 
     def __init__(self, outputs: OutputFolder) -> None:
         self.outputs = outputs
@@ -61,10 +80,11 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _store_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Stateful steps commit only once all rows are read, also in a batch that has been stored before.
-            if rows.count():
-                self.store(str(batch_id), rows)
-        finally:
-            rows.unpersist()
+        if self.has_state:
+            # State is committed by reading all rows, which must happen even in a batch that has been stored
+            # before, and only once. A cache would not ensure that: it is missed when a plan uses the rows twice.
+            staged = f"{type(self).__name__}_batch"
+            if not self.outputs.replace(staged, rows):
+                return
+            rows = self.outputs.read(staged)
+        self.store(str(batch_id), rows)

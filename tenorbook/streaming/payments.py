@@ -1,7 +1,7 @@
 """Streaming jobs on the payment feed.
 
-Agreements are joined batch by batch and not inside the streaming plan, so that each batch's hot agreements
-can be found and salted, or aggregated away.
+Agreements are joined batch by batch and not inside the streaming plan, so that only those of the batch
+are shuffled, and its hot agreements can be found and salted.
 """
 
 from __future__ import annotations
@@ -17,11 +17,16 @@ from tenorbook.operators.dormancy import last_payments
 from tenorbook.operators.skew import lookup_join
 from tenorbook.sources.batch_tables import AppendTable, UpsertTable
 from tenorbook.sources.outputs import OutputFolder
-from tenorbook.streaming.job import StreamJob
+from tenorbook.sources.pruning import likely_matches
+from tenorbook.streaming.job import StreamJob, once_per_id, thin_copies
 
 
 def _each_payment_once(feed: DataFrame, *columns: Column | str) -> DataFrame:
-    return feed.select("payment_id", "agreement_id", *columns).dropDuplicates(["payment_id"])
+    return once_per_id(feed.select("payment_id", "agreement_id", *columns), "payment_id")
+
+
+def _with_agreement(batch: DataFrame, agreements: DataFrame, how: str) -> DataFrame:
+    return lookup_join(batch, likely_matches(agreements, batch, ["agreement_id"]), ["agreement_id"], how)
 
 
 class PaymentIngest(StreamJob):
@@ -48,7 +53,7 @@ class PaymentIngest(StreamJob):
             .when(F.isnull("amount_paid"), "no_amount")
             .otherwise("accepted")
         )
-        judged = lookup_join(rows, self._payers, ["agreement_id"], "left").withColumn("outcome", outcome).persist()
+        judged = _with_agreement(rows, self._payers, "left").withColumn("outcome", outcome).persist()
         try:
             self.accepted.append(batch, judged.where(F.col("outcome") == "accepted"))
             self.quarantine.append(batch, judged.where(F.col("outcome") != "accepted"))
@@ -83,7 +88,7 @@ class DailyCollections(StreamJob):
     def store(self, batch: str, rows: DataFrame) -> None:
         delayed, amount = F.col("is_delayed"), F.col("amount_paid")
         increments = (
-            lookup_join(rows, self._currencies, ["agreement_id"], "left")
+            _with_agreement(rows, self._currencies, "left")
             .groupBy("paid_day", "currency")
             .agg(
                 F.count_if(~delayed).alias("timely_count"),
@@ -119,7 +124,7 @@ class RollingLateRate(StreamJob):
 
     def store(self, batch: str, rows: DataFrame) -> None:
         increments = (
-            lookup_join(rows, self._asset_types, ["agreement_id"])
+            _with_agreement(rows, self._asset_types, "inner")
             .groupBy("week", "asset_type")
             .agg(F.count("*").alias("payment_count"), F.count_if("is_late").alias("late_count"))
         )
@@ -145,6 +150,7 @@ class DormancyWatch(StreamJob):
     and late messages do no harm and no ids have to be remembered.
     """
 
+    has_state = False
     _SCHEMA = "customer_id string, segment string, last_payment_date date, is_dormant boolean"
 
     def __init__(
@@ -168,13 +174,7 @@ class DormancyWatch(StreamJob):
     def store(self, batch: str, rows: DataFrame) -> None:
         latest_arrival = F.greatest(F.max("received_at"), self._as_of())
         self._clock.upsert(batch, rows.agg(F.lit("payments").alias("feed"), latest_arrival.alias("as_of")))
-        paid = (
-            rows.groupBy("agreement_id")
-            .agg(F.max("paid_at").alias("paid_at"))
-            .join(self._payers, "agreement_id")
-            .groupBy("customer_id")
-            .agg(F.max("paid_at").alias("paid_at"))
-        )
+        paid = _with_agreement(rows, self._payers, "inner").groupBy("customer_id").agg(F.max("paid_at").alias("paid_at"))
         state = F.struct("last_payment_date", "is_dormant")
         updated = (
             self._watched.read()
@@ -220,19 +220,22 @@ class ClosureAlerts(StreamJob):
 
         collected = feed.where(F.col("amount_paid") > 0).dropna(subset=["agreement_id", "paid_at"])
         payments = (
-            _each_payment_once(collected, paid_at, "amount_paid")
+            thin_copies(collected.select("payment_id", "agreement_id", paid_at, "amount_paid"), "payment_id")
             .withColumn("period", period(paid_at))
             .withColumn("salt", F.pmod(F.hash("payment_id"), F.lit(self._salts)))
         )
+        closing = changes.where(F.col("is_deleted") | has_status("closed")).withColumnRenamed("changed_at", "closed_at")
         closures = (
-            changes.where(F.col("is_deleted") | has_status("closed"))
-            .select("change_id", "agreement_id", F.col("changed_at").alias("closed_at"))
-            .dropDuplicates(["change_id"])
+            once_per_id(closing.select("change_id", "agreement_id", closed_at), "change_id")
             .withColumn("period", F.explode(F.sequence(period(closed_at), period(closed_at + self._watch))))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         )
-        matches = payments.join(closures, ["agreement_id", "period", "salt"])
-        return matches.where((paid_at > closed_at) & (paid_at <= closed_at + self._watch))
+        return (
+            payments.join(closures, ["agreement_id", "period", "salt"])
+            .where((paid_at > closed_at) & (paid_at <= closed_at + self._watch))
+            # Matches are few, so a payment's remaining copies are cheaper to drop here than before the join.
+            .dropDuplicates(["payment_id", "change_id"])
+        )
 
     def store(self, batch: str, rows: DataFrame) -> None:
         self._alerts.append(batch, rows)

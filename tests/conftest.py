@@ -6,6 +6,7 @@ import pytest
 from tenorbook.operators.skew import MIN_PIECE_ROWS_SETTING
 from tenorbook.session import build_session, temporary_settings
 from tenorbook.sources.outputs import OutputFolder
+from tests.odd_book import write_book, write_odd_book
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_book(spark, tmp_path_factory) -> str:
+    return write_odd_book(tmp_path_factory.mktemp("odd_book"))
+
+
+@pytest.fixture(scope="session")
+def empty_book(spark, tmp_path_factory) -> str:
+    return write_book(tmp_path_factory.mktemp("empty_book"), {})
+
+
 @pytest.fixture
 def outputs(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "outputs"))

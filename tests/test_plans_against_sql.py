@@ -12,3 +12,13 @@ EXACT_PLANS = [name for name in all_plans() if plain_sql(name)]
 def test_on_the_sample_book(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     assert_matches_sql(all_plans()[name](spark, folder), folder, plain_sql(name))
+
+
+@pytest.mark.parametrize("name", EXACT_PLANS)
+def test_on_odd_rows_with_hot_keys_split(spark, odd_book, as_if_large, name):
+    assert_matches_sql(all_plans()[name](spark, odd_book), odd_book, plain_sql(name))
+
+
+@pytest.mark.parametrize("name", EXACT_PLANS)
+def test_on_empty_tables(spark, empty_book, name):
+    assert_matches_sql(all_plans()[name](spark, empty_book), empty_book, plain_sql(name))
