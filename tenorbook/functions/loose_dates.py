@@ -94,7 +94,8 @@ def date_from_parts(parts: Column, first_short_year: int = 1970) -> Column:
     A two-digit year is taken from the hundred years that start with ``first_short_year``.
     """
     year, month, day = (F.get(parts, index) for index in range(3))
-    numbers = F.str_to_map(F.lit(",".join(f"{word}:{number}" for word, number in (_FIRST_MONTHS | _MONTH_WORDS).items())))
+    meanings = _FIRST_MONTHS | _MONTH_WORDS
+    numbers = F.str_to_map(F.lit(",".join(f"{word}:{number}" for word, number in meanings.items())))
     in_century = first_short_year + F.pmod(year.cast("int") - first_short_year, F.lit(100))
     iso = F.concat_ws(
         "-",

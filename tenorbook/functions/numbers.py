@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tenorbook.functions.columns import column
+
 AMOUNT = "decimal(12,2)"
 TOTAL = "decimal(22,2)"
 
@@ -41,11 +43,6 @@ def parse_cents_half_even(text: Column, precision: int = 18) -> Column:
     return F.when(may_be_tie, to_even).otherwise(parse_cents(text, precision))
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def nan_as_null(table: DataFrame, name: str) -> Column:
     """A column of the table in which NaN, the mark for a missing float, is null."""
     values = column(name)
@@ -59,6 +56,21 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def to_cents(amount: Column) -> Column:
+    """An amount as a whole number of cents, on which arithmetic is several times faster than on wide decimals."""
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """The amount that a whole number of cents stands for."""
+    return (cents * F.lit("0.01").cast("decimal(2,2)")).cast(AMOUNT)
+
+
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """How often the divisor fits wholly into the dividend, without a detour through floating point."""
+    return F.call_function("div", dividend, divisor)
+
+
 def single_bit(position: Column) -> Column:
     """The 64-bit number in which only the bit at the position, 0 to 63, is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
@@ -76,7 +88,7 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 
 def percentage(part: Column, whole: Column) -> Column:
     """100 times one count divided by another, rounded half up to two decimals in whole-number arithmetic."""
-    basis_points = F.call_function("div", part * 20_000 + whole, whole * 2)
+    basis_points = quotient(part * 20_000 + whole, whole * 2)
     return (basis_points.cast("decimal(5,0)") / 100).cast("decimal(5,2)")
 
 

@@ -68,6 +68,7 @@ class AgreementLoad:
                 raise ValueError(f"The outputs in {self.outputs.location} would be read as part of {source}.")
             lines = export_files.read_lines(self.spark.read, source)
             raw, malformed = export_files.records(lines).drop("file_name"), export_files.malformed_lines(lines)
+        self.outputs.refuse_as_source(RAW, raw)
         self._outdate(RAW)
         quarantined = self.outputs.replace(QUARANTINE, malformed)
         logger.info("seed: loaded %d rows and quarantined %d lines.", self.outputs.replace(RAW, raw), quarantined)

@@ -7,11 +7,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.dates import month_start, shift_month_start
 from tenorbook.functions.numbers import AMOUNT, or_zero, ratio
 from tenorbook.functions.terms import customer_or_unknown, has_status
 from tenorbook.operators.cleaning import drop_time_of_day, normalise_case, parse_dates
-from tenorbook.operators.timeline import events
 from tenorbook.sources.batch_tables import AppendTable, UpsertTable
 from tenorbook.sources.book import AGREEMENT_COLUMNS, SCHEMAS
 from tenorbook.sources.outputs import OutputFolder
@@ -59,7 +59,8 @@ class AgreementTable:
         order = F.struct("changed_at", F.col("change_id").alias("last_change_id"))
         row = F.struct(*AGREEMENT_COLUMNS, "is_deleted", "order.*")
         incoming = changes.withColumn("order", order).select("agreement_id", "order", row.alias("row"))
-        compared = self._table.beside_stored(incoming, F.max("order").alias("order"), F.max_by("row", "order").alias("row"))
+        last_change = F.max("order").alias("order"), F.max_by("row", "order").alias("row")
+        compared = self._table.beside_stored(incoming, *last_change)
         # A row that no change has touched has nulls here, which sort before any change.
         is_newer = F.col("order") > F.struct("stored.changed_at", "stored.last_change_id")
         replaced = F.when(~F.col("stored.is_deleted"), F.struct(*[f"stored.{name}" for name in _SCORED_COLUMNS]))
@@ -73,7 +74,7 @@ class AgreementTable:
     def effects_of(self, batch: str) -> DataFrame:
         """Customer, payment and status of each row that a merged batch added (``sign`` 1) or took away (-1)."""
         added = F.when(~F.col("is_deleted"), F.struct(*_SCORED_COLUMNS))
-        both = events({"row": added, "sign": F.lit(1)}, {"row": F.col("replaced"), "sign": F.lit(-1)})
+        both = as_rows({"row": added, "sign": F.lit(1)}, {"row": F.col("replaced"), "sign": F.lit(-1)})
         return self._table.rows_of_batch(batch).select(both).where(F.isnotnull("row")).select("row.*", "sign")
 
 

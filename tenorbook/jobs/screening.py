@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.numbers import column
+from tenorbook.functions.columns import column
 from tenorbook.functions.text import names_where
 from tenorbook.operators.cleaning import clean_agreements, error_flags, is_flagged
 from tenorbook.operators.reconciliation import check_ledger_rules

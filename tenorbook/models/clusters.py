@@ -45,9 +45,7 @@ def behaviour_clusters(
     scales = behaviour.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     point = array_to_vector(F.array(*[(axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales)]))
     counted = materialise(behaviour.groupBy("payment_count", "late_share", "days_silent").count())
-    models = [
-        KMeans(k=clusters, weightCol="count", seed=seed, maxIter=60, tol=0.01).fit(counted.withColumn("features", point))
-        for seed in range(attempts)
-    ]
+    k_means = KMeans(k=clusters, weightCol="count", maxIter=60, tol=0.01)
+    models = [k_means.setSeed(seed).fit(counted.withColumn("features", point)) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.setPredictionCol("cluster_id").transform(behaviour.withColumn("features", point)).drop("features")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from tenorbook.functions.columns import column
 from tenorbook.functions.dates import parse_date_text
-from tenorbook.functions.numbers import column
 from tenorbook.functions.terms import currency_code, customer_or_unknown
 from tenorbook.sources.book import DATE_COLUMNS
 from tenorbook.sources.export_files import read_agreements_csv

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tenorbook.functions.numbers import TOTAL, nan_as_null, or_zero, parse_cents_half_even, parse_number
+from tenorbook.functions.numbers import TOTAL, nan_as_null, or_zero, parse_cents_half_even, parse_number, quotient
 from tenorbook.functions.terms import is_silent
 from tenorbook.operators.cleaning import normalise_case
 from tenorbook.operators.ordered import running_sum, scan
@@ -50,7 +50,7 @@ def record_pages(accounts: DataFrame, page_size: int = 10_000) -> DataFrame:
     placed = scan(counted, ["id"], ["name", "balance"], records_so_far=running_sum(copies))
 
     def page_of(offset: Column) -> Column:
-        return F.call_function("div", offset, F.lit(page_size)) + 1
+        return quotient(offset, F.lit(page_size)) + 1
 
     page_end = F.col("page_no") * page_size
     on_this_page = F.least(end, page_end) - F.greatest(end - copies, page_end - page_size)
@@ -101,7 +101,7 @@ def customer_overview(
             F.bool_or(is_active).alias("is_active"),
         )
     )
-    balances = customer_balances(accounts).groupBy(F.col("id").alias("customer_id")).agg(F.sum("balance").alias("balance"))
+    balances = customer_balances(accounts).groupBy("id").sum("balance").toDF("customer_id", "balance")
     return (
         customers.select("customer_id", "country", "segment")
         .join(from_ledger, "customer_id", "left")

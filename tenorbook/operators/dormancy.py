@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.numbers import or_zero
 from tenorbook.functions.terms import DORMANCY_DAYS, is_silent
 from tenorbook.operators.payments import payment_activity
 from tenorbook.operators.skew import lookup_join
-from tenorbook.operators.timeline import events
 
 
 def last_payments(customers: DataFrame, agreements: DataFrame, payments: DataFrame, is_active: Column) -> DataFrame:
@@ -64,7 +64,7 @@ def dormancy_spells(agreements: DataFrame, payments: DataFrame, as_of: dt.date,
     start, end = F.col("start_date"), F.col("end_date")
     starts_and_ends = (
         owned.where(end > start)
-        .select("customer_id", events({"day": start, "change": F.lit(1)}, {"day": end, "change": F.lit(-1)}))
+        .select("customer_id", as_rows({"day": start, "change": F.lit(1)}, {"day": end, "change": F.lit(-1)}))
         .where(F.col("day") <= as_of)
         .groupBy("customer_id", "day")
         .agg(F.sum("change").alias("change"))

@@ -9,11 +9,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.dates import month_start
 from tenorbook.functions.terms import currency_code
 from tenorbook.operators.payments import payment_activity
 from tenorbook.operators.skew import lookup_join
-from tenorbook.operators.timeline import events
 from tenorbook.sources.workspace import materialise
 
 
@@ -64,7 +64,7 @@ def payment_quantiles(
         lookup_join(positive, agreements.select("agreement_id", "asset_type", currency_code()), ["agreement_id"])
         .groupBy("asset_type", "currency")
         .agg(F.count("*").alias("size"), F.percentile_approx("amount_paid", fractions, accuracy).alias("amounts"))
-        .select("asset_type", "currency", events(*rows))
+        .select("asset_type", "currency", as_rows(*rows))
     )
 
 
@@ -87,31 +87,40 @@ def busiest_payers(payments: DataFrame, agreements: DataFrame, min_share: float
     )
 
 
-def audit_sample(payments: DataFrame, agreements: DataFrame, per_stratum: int = 50, prefix: str = "audit:") -> DataFrame:
+def audit_sample(
+    payments: DataFrame, agreements: DataFrame, per_stratum: int = 50, prefix: str = "audit:"
+) -> DataFrame:
     """A sample of payments per asset type and lateness, with weights that add up to the number of payments.
 
-    The payments with the smallest SHA-256 of the prefix and their id are drawn, so auditors can redo the
-    draw with any tool. Each task passes on only its own best ``per_stratum`` payments of a stratum.
+    The payments with the smallest *lot*, the SHA-256 of the prefix and their id, are drawn, so auditors can
+    redo the draw with any tool. They can only belong to the agreements with the best lots of their stratum,
+    which are found from one row per agreement. The payments themselves are thus never sorted or shuffled.
     """
-    asset_types = agreements.select("agreement_id", "asset_type")
-    marked = payments.select("payment_id", "agreement_id", "amount_paid", F.col("is_late").eqNullSafe(True).alias("was_late"))
-    stratum = F.struct("asset_type", "was_late").alias("stratum")
-    sizes = (
+    lot = F.sha2(F.concat(F.lit(prefix), F.col("payment_id").cast("string")), 256)
+    # A lot's first 60 bits, as a number, can be aggregated without sorting. Ties between them are all kept.
+    rough_lot = F.conv(F.substring(lot, 1, 15), 16, 10).cast("bigint")
+    marked = payments.withColumn("was_late", F.col("is_late").eqNullSafe(True))
+    per_agreement = (
         marked.groupBy("agreement_id", "was_late")
-        .count()
-        .join(asset_types, "agreement_id", "left")
-        .groupBy(stratum)
-        .agg(F.sum("count").alias("size"))
+        .agg(F.count("*").alias("size"), F.min(rough_lot).alias("best_lot"))
+        .join(agreements.select("agreement_id", "asset_type"), "agreement_id", "left")
     )
-    lot = F.sha2(F.concat(F.lit(prefix), F.col("payment_id").cast("string")), 256)
-    drawn = (
-        lookup_join(marked, asset_types, ["agreement_id"], "left")
-        .withColumn("draw_no", F.row_number().over(Window.partitionBy("asset_type", "was_late").orderBy(lot, "payment_id")))
-        .where(F.col("draw_no") <= per_stratum)
+    # As structs, keys that hold a null still join.
+    source, stratum = F.struct("agreement_id", "was_late"), F.struct("asset_type", "was_late")
+    sources = materialise(per_agreement).withColumns({"source": source, "stratum": stratum})
+    by_stratum = Window.partitionBy("stratum")
+    rivals = F.count("*").over(by_stratum)
+    finalists = materialise(
+        sources.withColumn("place", F.rank().over(by_stratum.orderBy("best_lot")))
+        .where(F.col("place") <= per_stratum)
+        .select("source", "stratum", F.when(rivals >= per_stratum, F.max("best_lot").over(by_stratum)).alias("bar"))
+        .join(sources.groupBy("stratum").agg(F.sum("size").alias("size")), "stratum")
     )
     weight = F.col("size") / F.least("size", F.lit(per_stratum))
     return (
-        drawn.withColumn("stratum", stratum)
-        .join(sizes, "stratum")
-        .select("payment_id", "asset_type", "was_late", "draw_no", "amount_paid", weight.alias("weight"))
+        lookup_join(marked.select("payment_id", "amount_paid", source.alias("source")), finalists, ["source"])
+        .where(F.isnull("bar") | (rough_lot <= F.col("bar")))
+        .withColumn("draw_no", F.row_number().over(by_stratum.orderBy(lot, "payment_id")))
+        .where(F.col("draw_no") <= per_stratum)
+        .select("payment_id", "stratum.*", "draw_no", "amount_paid", weight.alias("weight"))
     )

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.dates import month_from_number, month_number, month_number_of
 from tenorbook.functions.numbers import TOTAL, nan_as_null, or_zero, ratio
 from tenorbook.functions.terms import HOME_CURRENCY, currency_code, has_status
 from tenorbook.operators.ordered import group_sum, running_sum, scan
-from tenorbook.operators.timeline import events, monthly_levels
+from tenorbook.operators.timeline import monthly_levels
 from tenorbook.sources.workspace import materialise
 
 
@@ -86,7 +87,8 @@ def top_exposures_by_country(customers: DataFrame, agreements: DataFrame, top: i
     than a small one.
     """
     exposure = F.col("total_exposure")
-    exposed = active_exposure(agreements).where(exposure > 0).join(customers.select("customer_id", "country"), "customer_id")
+    countries = customers.select("customer_id", "country")
+    exposed = active_exposure(agreements).where(exposure > 0).join(countries, "customer_id")
     ranking = Window.partitionBy("country").orderBy(exposure.desc(), "customer_id")
     leaders = exposed.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= top)
     totals = exposed.groupBy(F.col("country").alias("whole_country")).agg(F.sum(exposure).alias("country_total"))
@@ -130,7 +132,7 @@ def monthly_exposure_history(agreements: DataFrame, as_of: dt.date) -> DataFrame
         "asset_type",
         currency_code(),
         "customer_id",
-        events(
+        as_rows(
             {"month": enters, "agreement_count": F.lit(1), "new_count": F.lit(1), "total_exposure": payment},
             {"month": leaves, "agreement_count": F.lit(-1), "new_count": F.lit(0), "total_exposure": -payment},
         ),
@@ -160,7 +162,7 @@ def peak_customer_exposure(agreements: DataFrame) -> DataFrame:
     changes = sound.select(
         "customer_id",
         currency_code(),
-        events(
+        as_rows(
             {"day": F.col("start_date"), "exposure": payment, "agreements": F.lit(1)},
             {"day": F.col("end_date"), "exposure": -payment, "agreements": F.lit(-1)},
         ),

@@ -49,7 +49,8 @@ def follow_parents(parents: DataFrame) -> Ancestry:
     finished, jumps = [], []
     while remaining:
         jumps.append(walking.select(node, ancestor))
-        onward = _union([walking, *finished]).select(node.alias("via"), F.struct(ancestor, steps, arrived).alias("onward"))
+        known = _union([walking, *finished])
+        onward = known.select(node.alias("via"), F.struct(ancestor, steps, arrived).alias("onward"))
         walking = walking.withColumnRenamed("ancestor", "via")
         advanced = lookup_join(walking, onward, ["via"], "left").select(
             node,
@@ -155,7 +156,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``node`` that directed edges lead to from an origin, with the fewest ``hops`` and the smallest such ``origin``.
+    """Each ``node`` that directed edges lead to from an origin, with the fewest ``hops`` and the least such ``origin``.
 
     A node with a single way in just inherits from it, so whole chains and trees are collapsed by
     ``follow_parents``. Only junctions, which have several ways in, are then searched pass by pass.

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.dates import month_from_number, month_number, month_number_of, month_start
 from tenorbook.functions.numbers import percentage, ratio, total
 from tenorbook.operators.ordered import following, running_sum
 from tenorbook.operators.payments import in_payment_order, payment_activity
 from tenorbook.operators.skew import lookup_join
-from tenorbook.operators.timeline import events, monthly_levels
+from tenorbook.operators.timeline import monthly_levels
 
 
 def late_payment_rate(payments: DataFrame, agreements: DataFrame, more_than: int = 100) -> DataFrame:
@@ -61,7 +62,7 @@ def vintage_late_curves(agreements: DataFrame, payments: DataFrame, as_of: dt.da
     size, nothing = F.col("count"), F.lit(0)
     changes = cohorts.select(
         "vintage",
-        events(
+        as_rows(
             {"month": F.col("vintage"), "agreement_count": size, "ever_late_count": nothing},
             {"month": F.col("turns_late"), "agreement_count": nothing, "ever_late_count": size},
             {"month": beyond, "agreement_count": -size, "ever_late_count": -size},

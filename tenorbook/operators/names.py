@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.operators.skew import lookup_join
-from tenorbook.operators.timeline import events
 from tenorbook.sources.workspace import materialise
 
 # Patterns are hashed block by block, so that a long name is not copied once per character.
@@ -69,9 +69,11 @@ def _memberships(accounts: DataFrame, min_length: int) -> DataFrame:
         .withColumn("name_key", _fingerprint("name"))
     )
     patterns = _pattern_circles(holders.select("name", "name_key").distinct())
-    by_pattern = lookup_join(holders.select("customer_id", "name_key"), patterns, ["name_key"]).select("customer_id", "circle")
-    by_name = holders.select("customer_id", F.col("name_key").alias("circle"))
-    members = materialise(by_name.withColumn("edits", F.lit(0)).union(by_pattern.distinct().withColumn("edits", F.lit(1))))
+    by_name = holders.select("customer_id", F.col("name_key").alias("circle"), F.lit(0).alias("edits"))
+    by_pattern = lookup_join(holders.select("customer_id", "name_key"), patterns, ["name_key"]).select(
+        "customer_id", "circle", F.lit(1).alias("edits")
+    )
+    members = materialise(by_name.union(by_pattern.distinct()))
     circles = members.groupBy("circle").agg(F.count("*").alias("size"), F.min("customer_id").alias("smallest_id"))
     return lookup_join(members, circles.where(F.col("size") > 1), ["circle"])
 
@@ -79,10 +81,16 @@ def _memberships(accounts: DataFrame, min_length: int) -> DataFrame:
 def _nearest(members: DataFrame) -> DataFrame:
     """A circle's smallest id is the best it offers to the others, and they are what it offers to that id."""
     customer, smallest = F.col("customer_id"), F.col("smallest_id")
-    offers = members.where(customer != smallest).select(
-        "edits", events({"customer_id": customer, "nearest_id": smallest}, {"customer_id": smallest, "nearest_id": customer})
+    both_ways = as_rows(
+        {"customer_id": customer, "nearest_id": smallest}, {"customer_id": smallest, "nearest_id": customer}
+    )
+    return (
+        members.where(customer != smallest)
+        .select("edits", both_ways)
+        .groupBy(customer)
+        .agg(F.min(F.struct("edits", "nearest_id")).alias("best"))
+        .select(customer, "best.*")
     )
-    return offers.groupBy(customer).agg(F.min(F.struct("edits", "nearest_id")).alias("best")).select(customer, "best.*")
 
 
 def _similar_counts(members: DataFrame) -> DataFrame:
@@ -99,7 +107,9 @@ def _similar_counts(members: DataFrame) -> DataFrame:
             F.max(F.struct("size", circle))["circle"].alias("home"),
         )
     )
-    profiles = customers.groupBy("profile", home).agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("heads"))
+    profiles = customers.groupBy("profile", home).agg(
+        F.min("customer_id").alias("customer_id"), F.count("*").alias("heads")
+    )
     seats = materialise(lookup_join(members.select("customer_id", circle), profiles, ["customer_id"]))
     mine = seats.select("profile", circle)
 

@@ -126,7 +126,8 @@ def _with_piece(rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
     rows = rows.withColumn(_PIECE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         further = piece + (1 << bit)
-        rows = rows.withColumn(_PIECE, F.when(F.get(ascending, further - 1) <= F.col(_POSITION), further).otherwise(piece))
+        is_beyond_cut = F.get(ascending, further - 1) <= F.col(_POSITION)
+        rows = rows.withColumn(_PIECE, F.when(is_beyond_cut, further).otherwise(piece))
     return rows
 
 
@@ -141,7 +142,8 @@ def number_rows(sorted_rows: DataFrame, name: str) -> DataFrame:
     Tasks count their own rows, and one offset per partition joins the counts up. The checkpoint fixes which
     row lies where, so the numbers hold if an executor is lost.
     """
-    placed = checkpoint(sorted_rows.withColumns({_PIECE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    place = {_PIECE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = checkpoint(sorted_rows.withColumns(place))
     partitions = sorted(placed.groupBy(_PIECE).agg(F.min(name), F.count("*")).collect())
     shifts, next_number = [0] * (partitions[-1][0] + 1 if partitions else 0), 1
     for partition, first_id, size in partitions:

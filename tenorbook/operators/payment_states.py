@@ -12,9 +12,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.dates import month_number, month_number_of
 from tenorbook.functions.numbers import or_zero, ratio, single_bit
-from tenorbook.operators.timeline import events
 
 STATES = ("on_time", "late", "unpaid")
 
@@ -68,7 +68,7 @@ def roll_rates(agreements: DataFrame, payments: DataFrame, first_month: dt.date,
     from_same_state = F.sum("move_count").over(Window.partitionBy("asset_type", "from_state"))
     return (
         _tally_states(agreements, payments, first_month, last_month)
-        .select("asset_type", events(*moves))
+        .select("asset_type", as_rows(*moves))
         .where(F.col("move_count") > 0)
         .withColumn("share", ratio("move_count", from_same_state))
     )
@@ -94,10 +94,12 @@ def payment_state_forecast(
     today = [F.col(f"now_{state}") for state in STATES]
     start = F.array(F.array(*today)).cast("array<array<double>>")
     months = F.aggregate(F.array_repeat(F.lit(0), months_ahead), start, with_next_month)
-    states = [{"state": F.lit(state), "expected_agreements": F.col("amounts")[index]} for index, state in enumerate(STATES)]
+    states = [
+        {"state": F.lit(state), "expected_agreements": F.col("amounts")[index]} for index, state in enumerate(STATES)
+    ]
     return (
         _tally_states(agreements, payments, first_month, last_month)
         .where(sum(today) > 0)
         .select("asset_type", F.posexplode(months).alias("months_ahead", "amounts"))
-        .select("asset_type", "months_ahead", events(*states))
+        .select("asset_type", "months_ahead", as_rows(*states))
     )

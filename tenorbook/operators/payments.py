@@ -71,10 +71,13 @@ def payment_running_totals(payments: DataFrame) -> DataFrame:
 
 
 def duplicate_payments(payments: DataFrame) -> DataFrame:
-    """Positive payments that repeat the agreement, day and amount of one with a smaller id."""
+    """Positive payments that repeat the agreement, day and amount of one with a smaller id.
+
+    The repeated groups are stored first: once Spark knows how few they are, it can spare the second shuffle.
+    """
     keys = ["agreement_id", "payment_date", "amount_paid"]
     candidates = payments.select("payment_id", *keys).where(F.col("amount_paid") > 0).dropna()
-    groups = (
+    groups = materialise(
         candidates.groupBy(*keys)
         .agg(F.min("payment_id").alias("original_payment_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
@@ -105,7 +108,7 @@ def payment_outliers(payments: DataFrame, factor: float = 10, min_payments: int
         up_to_here=running_sum(F.col("count")),
         in_all=group_sum(F.col("count")),
     )
-    suspects = (
+    suspects = materialise(
         ranked.where(F.col("in_all") >= min_payments)
         .groupBy("agreement_id")
         .agg(

@@ -8,10 +8,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.numbers import total
 from tenorbook.functions.terms import HOME_CURRENCY
 from tenorbook.operators.cleaning import normalise_case
-from tenorbook.operators.timeline import events
 
 Factors = Mapping[str, Decimal | float]
 
@@ -46,7 +46,9 @@ def annual_cost(currency: str = HOME_CURRENCY, factors: Factors = CURRENT_FACTOR
     return F.when(is_priced(currency), cost).otherwise(F.lit(0).cast("decimal(18,4)"))
 
 
-def with_annual_cost(agreements: DataFrame, currency: str = HOME_CURRENCY, factors: Factors = CURRENT_FACTORS) -> DataFrame:
+def with_annual_cost(
+    agreements: DataFrame, currency: str = HOME_CURRENCY, factors: Factors = CURRENT_FACTORS
+) -> DataFrame:
     """Add ``annual_cost``. Status and currency are compared as they stand, so clean the agreements first."""
     return agreements.withColumn("annual_cost", annual_cost(currency, factors))
 
@@ -92,7 +94,7 @@ def discount_scenarios(
         F.array(*map(cost, scenarios.values())).alias("costs"),
     )
     outcomes = [{"scenario": F.lit(name), "annual_cost": F.col("costs")[index]} for index, name in enumerate(scenarios)]
-    return per_segment.select("*", events(*outcomes)).select(
+    return per_segment.select("*", as_rows(*outcomes)).select(
         "scenario",
         "segment",
         "agreement_count",

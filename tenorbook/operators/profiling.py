@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import column
 from tenorbook.functions.dates import date_form, parse_date_text
 from tenorbook.functions.loose_dates import date_from_parts, find_date_parts, precision_of_parts
-from tenorbook.functions.numbers import column, or_zero, parse_cents, ratio
+from tenorbook.functions.numbers import or_zero, parse_cents, ratio
 from tenorbook.operators.cleaning import flag_counts
 from tenorbook.sources.book import AGREEMENT_COLUMNS, DATE_COLUMNS
 from tenorbook.sources.export_files import field_text, line_kind, split_fields

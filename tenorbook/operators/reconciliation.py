@@ -32,8 +32,9 @@ def _value_ranges() -> list[Column]:
 
 
 def _repeated_ids(agreements: DataFrame) -> DataFrame:
+    """The ids that occur more than once. They are stored, so that a join to them goes by their true size."""
     counted = agreements.where(F.isnotnull("agreement_id")).groupBy("agreement_id").count()
-    return counted.where(F.col("count") > 1).select("agreement_id")
+    return materialise(counted.where(F.col("count") > 1).select("agreement_id"))
 
 
 def duplicate_agreement_ids(raw_agreements: DataFrame) -> DataFrame:
@@ -53,7 +54,9 @@ def duplicate_agreement_ids(raw_agreements: DataFrame) -> DataFrame:
         *_value_ranges(),
     )
     differing = names_where({name: F.col(f"least_{name}") != F.col(f"greatest_{name}") for name in _COMPARED})
-    return per_id.select("agreement_id", "row_count", "raw_versions", "clean_versions", differing.alias("differing_columns"))
+    return per_id.select(
+        "agreement_id", "row_count", "raw_versions", "clean_versions", differing.alias("differing_columns")
+    )
 
 
 def export_ledger_reconciliation(raw_agreements: DataFrame, agreements: DataFrame) -> DataFrame:
@@ -82,7 +85,8 @@ def export_ledger_reconciliation(raw_agreements: DataFrame, agreements: DataFram
     return (
         exported.join(ledger, "agreement_id", "full")
         .withColumn("differing_columns", names_where({name: differs(name) for name in _COMPARED}))
-        .select("agreement_id", outcome.alias("outcome"), or_zero("export_rows").alias("export_rows"), "differing_columns")
+        .withColumn("outcome", outcome)
+        .select("agreement_id", "outcome", or_zero("export_rows").alias("export_rows"), "differing_columns")
     )
 
 

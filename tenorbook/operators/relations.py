@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.numbers import TOTAL, or_zero, total
 from tenorbook.functions.terms import has_status
 from tenorbook.operators.exposure import active_exposure
 from tenorbook.operators.graph import connected_components, follow_parents, nearest_origins, subtree_totals
 from tenorbook.operators.skew import lookup_join
-from tenorbook.operators.timeline import events
 from tenorbook.sources.workspace import materialise
 
 OWNER, GUARANTOR = "OWNER", "GUARANTOR"
@@ -96,7 +96,7 @@ def renewal_chains(agreements: DataFrame, max_gap_days: int = 31) -> DataFrame:
     start, end, agreement = F.col("start_date"), F.col("end_date"), F.col("agreement_id")
     sound = agreements.dropna(subset=keys).where(end > start).select(agreement, *keys, start, end)
     days = (
-        sound.select(*keys, events({"day": start, "ending_id": F.lit(None)}, {"day": end, "ending_id": agreement}))
+        sound.select(*keys, as_rows({"day": start, "ending_id": F.lit(None)}, {"day": end, "ending_id": agreement}))
         .groupBy(*keys, "day")
         .agg(F.min("ending_id").alias("ending_id"), F.bool_or(F.isnull("ending_id")).alias("has_start"))
     )
@@ -110,7 +110,11 @@ def renewal_chains(agreements: DataFrame, max_gap_days: int = 31) -> DataFrame:
         lookup_join(sound, renewal_days, [*keys, "start_date"], "left").select(agreement, start, "previous_id")
     )
     firsts = linked.where(F.isnull("previous_id")).select(
-        agreement, "previous_id", agreement.alias("first_id"), start.alias("first_start_date"), F.lit(0).alias("renewal_no")
+        agreement,
+        "previous_id",
+        agreement.alias("first_id"),
+        start.alias("first_start_date"),
+        F.lit(0).alias("renewal_no"),
     )
     renewals = linked.where(F.isnotnull("previous_id")).select(agreement, "previous_id")
     traced = follow_parents(renewals.toDF("node", "parent")).roots.toDF("agreement_id", "first_id", "renewal_no")

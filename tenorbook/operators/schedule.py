@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.dates import month_from_number, month_number
-from tenorbook.functions.numbers import AMOUNT, TOTAL, or_zero
+from tenorbook.functions.numbers import TOTAL, from_cents, or_zero, quotient, to_cents
 from tenorbook.functions.terms import currency_code, due_date, has_status, instalments_due_by
 from tenorbook.operators.ordered import latest, running_sum, scan
-from tenorbook.operators.timeline import events, monthly_levels
+from tenorbook.operators.timeline import monthly_levels
 
 # Age bands of arrears and the most days past due that each takes.
 AGE_BANDS = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
@@ -25,10 +26,6 @@ def with_instalment_count(agreements: DataFrame) -> DataFrame:
     return counted.where((F.col("monthly_payment") > 0) & (F.col("instalments") > 0))
 
 
-def _instalments_covered(amount: Column) -> Column:
-    return F.call_function("div", amount, F.col("monthly_payment"))
-
-
 def instalment_schedule(agreements: DataFrame) -> DataFrame:
     """One row per agreement and instalment, with its due date and what remains due after it. No shuffle."""
     number, payment = F.col("instalment_no"), F.col("monthly_payment")
@@ -65,7 +62,7 @@ def instalments_by_month(agreements: DataFrame, keys: Sequence[str], after: dt.d
     count, amount, nothing = F.col("agreements"), F.col("amount"), F.lit(0)
     changes = spans.select(
         *keys,
-        events(
+        as_rows(
             {"month": first, "instalment_count": count, "amount_due": amount, "ending_count": nothing},
             {"month": last, "instalment_count": nothing, "amount_due": nothing, "ending_count": count},
             {"month": last + 1, "instalment_count": -count, "amount_due": -amount, "ending_count": nothing},
@@ -96,7 +93,7 @@ def arrears_ageing(agreements: DataFrame, payments: DataFrame, as_of: dt.date) -
         .agg(F.sum("amount_paid").alias("amount_paid"))
     )
     instalments_due = F.least("instalments", instalments_due_by(F.lit(as_of)))
-    oldest_uncovered = _instalments_covered(F.greatest("amount_paid", F.lit(0))) + 1
+    oldest_uncovered = quotient(F.greatest("amount_paid", F.lit(0)), F.col("monthly_payment")) + 1
     days = F.when(F.col("arrears") > 0, F.datediff(F.lit(as_of), due_date(oldest_uncovered))).otherwise(0)
     bands = [F.when(F.col("days_past_due") <= most_days, band) for band, most_days in AGE_BANDS.items()]
     return (
@@ -129,21 +126,38 @@ def payment_allocation(agreements: DataFrame, payments: DataFrame) -> DataFrame:
         agreed=latest(F.col("terms")),
         paid_after=running_sum(F.col("amount_paid")),
     )
-    number, monthly, surplus_no = F.col("number"), F.col("monthly_payment"), F.col("instalments") + 1
-    before, after = F.col("paid_before"), F.col("paid_after")
-    first = F.least(_instalments_covered(before) + 1, surplus_no)
-    last = F.least(_instalments_covered(after - F.lit("0.01").cast(AMOUNT)) + 1, surplus_no)
+    amount, monthly = F.col("amount_paid"), F.col("agreed.monthly_payment")
+    # Beyond the last instalment the running total no longer matters, so it is held there and fits whole cents.
+    paid_before = F.least(F.col("paid_after") - amount, monthly * F.col("agreed.instalments"))
+    stretches = in_order.where(F.isnotnull("payment_id") & F.isnotnull("agreed")).select(
+        "payment_id",
+        "agreement_id",
+        "payment_date",
+        "agreed.start_date",
+        (F.col("agreed.instalments") + 1).alias("surplus_no"),
+        to_cents(monthly).alias("instalment"),
+        to_cents(paid_before).alias("before"),
+        to_cents(amount).alias("amount"),
+    )
+    return _split_at_instalments(stretches)
+
+
+def _split_at_instalments(stretches: DataFrame) -> DataFrame:
+    """Cut each stretch of ``amount`` cents from ``before`` at the multiples of ``instalment``."""
+    number, instalment, surplus_no = F.col("number"), F.col("instalment"), F.col("surplus_no")
+    before, after = F.col("before"), F.col("before") + F.col("amount")
+
+    def instalment_at(cent: Column) -> Column:
+        return F.least(quotient(cent, instalment) + 1, surplus_no).cast("int")
+
     is_instalment = number < surplus_no
-    allocated = F.least(after, F.when(is_instalment, monthly * number)) - F.greatest(before, monthly * (number - 1))
-    return (
-        in_order.where(F.isnotnull("payment_id") & F.isnotnull("agreed"))
-        .select("*", "agreed.*", (after - F.col("amount_paid")).alias("paid_before"))
-        .withColumn("number", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        .select(
-            "payment_id",
-            F.when(is_instalment, number).otherwise(0).alias("instalment_no"),
-            "agreement_id",
-            allocated.cast(AMOUNT).alias("allocated"),
-            F.when(is_instalment, F.datediff("payment_date", due_date(number))).alias("days_after_due"),
-        )
+    upper = F.least(after, F.when(is_instalment, instalment * number))
+    lower = F.greatest(before, instalment * (number - 1))
+    touched = F.sequence(instalment_at(before), instalment_at(after - 1))
+    return stretches.withColumn("number", F.explode(touched)).select(
+        "payment_id",
+        F.when(is_instalment, number).otherwise(0).alias("instalment_no"),
+        "agreement_id",
+        from_cents(upper - lower).alias("allocated"),
+        F.when(is_instalment, F.datediff("payment_date", due_date(number))).alias("days_after_due"),
     )

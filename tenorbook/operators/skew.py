@@ -9,7 +9,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tenorbook.functions.numbers import column
+from tenorbook.functions.columns import column
 from tenorbook.sources.pruning import fits_broadcast
 
 MIN_PIECE_ROWS_SETTING = "spark.tenorbook.skew.minPieceRows"

@@ -1,5 +1,6 @@
 WITH paid AS (
-    FROM payments JOIN agreements USING (agreement_id) JOIN customers USING (customer_id) WHERE year(payment_date) = 2025
+    FROM payments JOIN agreements USING (agreement_id) JOIN customers USING (customer_id)
+    WHERE year(payment_date) = 2025
 ),
 monthly AS (
     SELECT customer_id, strftime(payment_date, '%Y-%m') AS paid_month, upper(currency) AS code, count(*) AS n,

@@ -9,6 +9,7 @@ gaps AS (
 )
 SELECT *, (
     SELECT count(*) FROM agreements a
-    WHERE a.customer_id = gaps.customer_id AND start_date <= last_payment_date + 91 AND last_payment_date + 91 < end_date
+    WHERE a.customer_id = gaps.customer_id
+      AND start_date <= last_payment_date + 91 AND last_payment_date + 91 < end_date
 ) AS running_agreements
 FROM gaps WHERE gap_days > 90

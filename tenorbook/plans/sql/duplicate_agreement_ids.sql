@@ -1,7 +1,8 @@
 WITH source AS (SELECT *, r AS raw_row FROM raw_agreements r),
 ${cleaned}
 SELECT agreement_id, count(*) AS row_count, count(DISTINCT raw_row) AS raw_versions,
-       count(DISTINCT (customer_id, asset_type, start_date, end_date, monthly_payment, currency, status)) AS clean_versions,
+       count(DISTINCT (customer_id, asset_type, start_date, end_date, monthly_payment, currency, status))
+           AS clean_versions,
        concat_ws(',',
            if(count(DISTINCT [customer_id]) > 1, 'customer_id', NULL),
            if(count(DISTINCT [asset_type]) > 1, 'asset_type', NULL),

@@ -1,7 +1,8 @@
 WITH ${balances},
 rounded AS (
     SELECT id, name, try_cast(number_text AS DECIMAL(36, 18)) AS exact,
-           coalesce(try_cast(if(abs(exact) % 0.02 = 0.005, trunc(exact, 2), round(exact, 2)) AS DECIMAL(18, 2)), 0) AS amount
+           coalesce(try_cast(if(abs(exact) % 0.02 = 0.005, trunc(exact, 2), round(exact, 2)) AS DECIMAL(18, 2)), 0)
+               AS amount
     FROM balances
 ),
 sums AS (SELECT count(*) AS n, coalesce(sum(amount), 0) AS total FROM rounded),

@@ -18,7 +18,9 @@ recomputed AS (
             PARTITION BY batch_month, agreement_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
     ) WHERE NOT is_deleted AND lower(status) = 'active' GROUP BY 1, 2, 3
 ),
-earlier AS (SELECT next_month AS batch_month, customer_id, exposure, counted FROM recomputed WHERE next_month IS NOT NULL)
+earlier AS (
+    SELECT next_month AS batch_month, customer_id, exposure, counted FROM recomputed WHERE next_month IS NOT NULL
+)
 SELECT batch_month, customer_id, coalesce(later.exposure, 0)::DECIMAL(22, 2) AS total_exposure,
        coalesce(later.counted, 0) AS agreement_count,
        (total_exposure - coalesce(earlier.exposure, 0))::DECIMAL(22, 2) AS exposure_change

@@ -1,4 +1,6 @@
-WITH fed AS (SELECT DISTINCT payment_id, agreement_id, paid_at::DATE AS payment_date, amount_paid, is_late FROM payment_feed),
+WITH fed AS (
+    SELECT DISTINCT payment_id, agreement_id, paid_at::DATE AS payment_date, amount_paid, is_late FROM payment_feed
+),
 merged AS (
     SELECT *, false AS inserted, payment_id IN (SELECT payment_id FROM (FROM fed EXCEPT FROM payments)) AS in_conflict
     FROM payments

@@ -3,7 +3,8 @@ WITH sums AS (
            count(payment_id) AS n
     FROM payments
     UNION ALL SELECT 'payments', 4, 'amount_paid', sum(amount_paid), count(amount_paid) FROM payments
-    UNION ALL SELECT 'raw_agreements', 2, 'monthly_payment', sum(monthly_payment), count(monthly_payment) FROM raw_agreements
+    UNION ALL SELECT 'raw_agreements', 2, 'monthly_payment', sum(monthly_payment), count(monthly_payment)
+    FROM raw_agreements
 ),
 ${means}
 SELECT table_name, position, name || '_mean' AS metric, mean::DECIMAL(38, 2) AS value FROM means

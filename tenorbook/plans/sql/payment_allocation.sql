@@ -12,6 +12,7 @@ shares AS (
 ),
 surplus AS (
     SELECT payment_id, 0, paid.agreement_id, amount_paid - coalesce(sum(allocated), 0) AS left_over, NULL
-    FROM paid LEFT JOIN shares USING (payment_id) GROUP BY payment_id, paid.agreement_id, amount_paid HAVING left_over > 0
+    FROM paid LEFT JOIN shares USING (payment_id)
+    GROUP BY payment_id, paid.agreement_id, amount_paid HAVING left_over > 0
 )
 SELECT * REPLACE (allocated::DECIMAL(12, 2) AS allocated) FROM (FROM shares UNION ALL FROM surplus)

@@ -7,5 +7,6 @@ forecast AS (
     FROM forecast f LEFT JOIN moves m ON m.asset_type IS NOT DISTINCT FROM f.asset_type AND from_state = state
     WHERE months_ahead < 12 GROUP BY ALL
 )
-SELECT asset_type, months_ahead, wanted AS state, coalesce(sum(amount) FILTER (state = wanted), 0) AS expected_agreements
+SELECT asset_type, months_ahead, wanted AS state,
+       coalesce(sum(amount) FILTER (state = wanted), 0) AS expected_agreements
 FROM (SELECT *, unnest(['on_time', 'late', 'unpaid']) AS wanted FROM forecast) GROUP BY 1, 2, 3

@@ -9,6 +9,7 @@ flagged AS (
 ),
 cleaned AS (
     SELECT * EXCLUDE (start_text, end_text)
-             REPLACE (coalesce(customer_id, 'UNKNOWN') AS customer_id, upper(currency) AS currency, lower(status) AS status)
+             REPLACE (coalesce(customer_id, 'UNKNOWN') AS customer_id, upper(currency) AS currency,
+                      lower(status) AS status)
     FROM flagged
 )

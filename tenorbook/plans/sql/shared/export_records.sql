@@ -16,8 +16,8 @@ unquoted AS (
 ),
 lines AS (
     SELECT *,
-           [CASE WHEN f NOT IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN',
-                                'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN f END
+           [CASE WHEN f NOT IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
+                                'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN f END
             FOR f IN texts] AS fields,
            CASE WHEN regexp_full_match(fields[6], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 THEN try_cast(fields[6] AS DECIMAL(12, 2)) END AS amount

@@ -5,6 +5,7 @@ divided AS (
 ),
 means AS (
     SELECT * EXCLUDE (cents, whole, twice_rest),
-           (sign(total) * (whole + (twice_rest > n OR twice_rest = n AND whole % 2 = 1)::INT))::DECIMAL(35, 0) * 0.01 AS mean
+           (sign(total) * (whole + (twice_rest > n OR twice_rest = n AND whole % 2 = 1)::INT))::DECIMAL(35, 0) * 0.01
+               AS mean
     FROM divided
 )

@@ -7,5 +7,6 @@ own AS (
 ),
 links AS (
     SELECT * FROM customer_links
-    WHERE customer_id IN (SELECT customer_id FROM customers) AND linked_customer_id IN (SELECT customer_id FROM customers)
+    WHERE customer_id IN (SELECT customer_id FROM customers)
+      AND linked_customer_id IN (SELECT customer_id FROM customers)
 )

@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT count(*) AS total_rows, coalesce(sum(monthly_payment), 0) AS total, count(monthly_payment) AS n FROM agreements
+    SELECT count(*) AS total_rows, coalesce(sum(monthly_payment), 0) AS total, count(monthly_payment) AS n
+    FROM agreements
 ),
 ${means},
 cells (line_no, a, b, c, d, e) AS (
@@ -10,7 +11,8 @@ cells (line_no, a, b, c, d, e) AS (
     FROM agreements
 )
 SELECT unnest(range(1, 7)) AS line_no, unnest([
-    '=== Report Summary ===', '  total_rows: ' || total_rows, '  monthly_payment_mean: ' || coalesce(mean::VARCHAR, 'NaN'),
+    '=== Report Summary ===', '  total_rows: ' || total_rows,
+    '  monthly_payment_mean: ' || coalesce(mean::VARCHAR, 'NaN'),
     '  monthly_payment_sum: ' || total, '', '=== Data ===']) AS line
 FROM means
 UNION ALL

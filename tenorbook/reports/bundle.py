@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.numbers import TOTAL
+from tenorbook.functions.numbers import TOTAL, quotient
 from tenorbook.reports.html import html_report
 from tenorbook.reports.summary import summarise, summary_figures
 from tenorbook.reports.template import templated_report
@@ -64,7 +64,7 @@ def read_back_bundle(outputs: OutputFolder) -> DataFrame:
     is_header = line.rlike(r"\A *" + " +".join(map(re.escape, exported.columns)) + r"\z")
     is_figure = line.rlike(rf"\A  (?:{'|'.join(map(re.escape, figures))}): ")
     table_size = F.sum(F.when(~is_figure, size)) - len(REPORT_PREFACE.format(figures=""))
-    text_rows = F.call_function("div", table_size, F.max(F.when(is_header, size))) - 1
+    text_rows = quotient(table_size, F.max(F.when(is_header, size))) - 1
 
     return (
         one_row("html", outputs.read(HTML), F.count_if(line.startswith("<tr><td>")), stated("<dt>{}</dt><dd>", "</dd>"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.numbers import column
+from tenorbook.functions.columns import column
 from tenorbook.operators.ordered import number_rows, sort_spread
 from tenorbook.sources.outputs import OutputFolder
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
+from tenorbook.functions.columns import as_rows
 from tenorbook.functions.numbers import mean_in_cents, nan_as_null, or_zero
-from tenorbook.operators.timeline import events
 
 Summary = dict[str, int | Decimal | None]
 
@@ -49,7 +49,7 @@ def numeric_summary(table: DataFrame) -> DataFrame:
         {"position": F.lit(index + 1), "metric": F.lit(metric), "value": F.col("values")[index]}
         for index, metric in enumerate(figures)
     ]
-    return values.select(events(*rows))
+    return values.select(as_rows(*rows))
 
 
 def summarise(table: DataFrame) -> Summary:

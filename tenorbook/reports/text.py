@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenorbook.functions.numbers import column, mean_in_cents, or_zero
+from tenorbook.functions.columns import column
+from tenorbook.functions.numbers import mean_in_cents, or_zero
 from tenorbook.functions.text import MISSING_NUMBER, cell_text
 from tenorbook.operators.cleaning import error_flags
 from tenorbook.reports.document import Document, Line

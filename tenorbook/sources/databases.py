@@ -1,4 +1,4 @@
-"""Named tables in an external database or a folder, chosen by configuration and never by code."""
+"""Named tables in an external database, Spark's catalog or a folder, chosen by configuration and never by code."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorbook.sources.outputs import OutputFolder, checked_name, choose_columns
+from tenorbook.sources.outputs import OutputFolder, UnknownTableError, checked_name, choose_columns
 
 LOCATION_SETTING = "spark.tenorbook.store.location"
 
@@ -61,15 +61,38 @@ class Database:
         return choose_columns(table, name, columns)
 
 
-def configured_store(spark: SparkSession) -> Database | OutputFolder:
-    """The store that ``spark.tenorbook.store.location`` names: a JDBC URL or a folder.
+@dataclass(frozen=True)
+class CatalogNamespace:
+    """Tables in a namespace of Spark's catalog, with the same ``replace`` and ``read`` as an ``OutputFolder``."""
+
+    spark: SparkSession
+    namespace: str
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Store the rows in place of what the table held, in the catalog's default format."""
+        rows.write.saveAsTable(self._qualified(name), mode="overwrite")
+
+    def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Extract a table, whole or with chosen columns."""
+        if not self.spark.catalog.tableExists(self._qualified(name)):
+            raise UnknownTableError(f"There is no table {name!r} in {self.namespace}.")
+        return choose_columns(self.spark.table(self._qualified(name)), name, columns)
+
+    def _qualified(self, name: str) -> str:
+        return checked_name(f"{self.namespace}.{name}")
+
+
+def configured_store(spark: SparkSession) -> Database | CatalogNamespace | OutputFolder:
+    """The store that ``spark.tenorbook.store.location`` names: a JDBC URL, ``catalog:<namespace>`` or a folder.
 
     Without the setting it is a fresh folder in the cluster's shared folder.
     """
     location = spark.conf.get(LOCATION_SETTING, None)
     if not location:
         return OutputFolder.fresh(spark, "store")
-    if not location.startswith("jdbc:"):
-        return OutputFolder(spark, location)
-    given = {name: spark.conf.get(setting, None) for name, setting in CONNECTION_SETTINGS.items()}
-    return Database(spark, location, {name: value for name, value in given.items() if value is not None})
+    if location.startswith("catalog:"):
+        return CatalogNamespace(spark, location.removeprefix("catalog:"))
+    if location.startswith("jdbc:"):
+        given = {name: spark.conf.get(setting, None) for name, setting in CONNECTION_SETTINGS.items()}
+        return Database(spark, location, {name: value for name, value in given.items() if value is not None})
+    return OutputFolder(spark, location)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
@@ -16,14 +16,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def _as_folder_uri(spark: SparkSession, location: str) -> str:
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toString().rstrip("/") + "/"
+
+
 def is_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether the location is the folder itself or lies somewhere below it."""
+    return _as_folder_uri(spark, location).startswith(_as_folder_uri(spark, folder))
 
-    def qualified(name: str) -> str:
-        file_system, path = _locate(spark, name)
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
-    return qualified(location).startswith(qualified(folder))
+def is_read_from(rows: DataFrame, folder: str) -> bool:
+    """Whether computing the rows would read a file below the folder."""
+    prefix = _as_folder_uri(rows.sparkSession, folder)
+    return any(uri.startswith(prefix) for uri in rows.inputFiles())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

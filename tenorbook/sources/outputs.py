@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenorbook.functions.numbers import column
+from tenorbook.functions.columns import column
 from tenorbook.sources import files
 from tenorbook.sources.workspace import new_folder
 
@@ -95,6 +95,12 @@ class OutputFolder:
             files.write_marker(self.spark, self._record(name))
         return path
 
+    def refuse_as_source(self, name: str, rows: DataFrame) -> None:
+        """Fail if the rows come from the named output, since replacing it would destroy them before they are read."""
+        path = self.path(name)
+        if files.exists(self.spark, path) and files.is_read_from(rows, path):
+            raise ValueError(f"{path} cannot be replaced by rows that are read from it.")
+
     def mark_stale(self, name: str) -> None:
         """Stop serving the named output until it is written again."""
         if self.has(name):
@@ -140,6 +146,7 @@ class OutputFolder:
     def _replace(
         self, name: str, rows: DataFrame, file_format: str, options: dict[str, str], partition_by: Sequence[str]
     ) -> int:
+        self.refuse_as_source(name, rows)
         self.mark_stale(name)
         path = self.claim(name)
         observation = Observation()

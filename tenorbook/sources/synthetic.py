@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenorbook.functions.numbers import AMOUNT
+from tenorbook.functions.numbers import from_cents
 
 # The values that are drawn, each equally likely.
 CUSTOMERS = ("C100", "C101", "C102", "C103")
@@ -17,7 +17,9 @@ ACTIVE_PERCENT = 80
 START_DATE, END_DATE = "2023-01-01", "2026-01-01"
 
 
-def generate_agreements(spark: SparkSession, n: int = 5_000_000, seed: int = 42, partitions: int | None = None) -> DataFrame:
+def generate_agreements(
+    spark: SparkSession, n: int = 5_000_000, seed: int = 42, partitions: int | None = None
+) -> DataFrame:
     """Make ``n`` raw agreements on the executors.
 
     Each draw is a hash of the seed, the column and the row number, so the rows do not depend on how the
@@ -38,7 +40,7 @@ def generate_agreements(spark: SparkSession, n: int = 5_000_000, seed: int = 42,
         one_of("asset_type", ASSET_TYPES),
         F.lit(START_DATE).alias("start_date"),
         F.lit(END_DATE).alias("end_date"),
-        (cents * F.lit("0.01").cast("decimal(2,2)")).cast(AMOUNT).alias("monthly_payment"),
+        from_cents(cents).alias("monthly_payment"),
         one_of("currency", CURRENCIES),
         F.when(draw("status", 100) < ACTIVE_PERCENT, "active").otherwise("closed").alias("status"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tenorbook.sources import export_files
+from tenorbook.sources import export_files, files
 from tenorbook.sources.book import SCHEMAS, Book
 from tenorbook.sources.workspace import new_folder
 
@@ -25,8 +25,10 @@ def _reader(spark: SparkSession) -> DataStreamReader:
 
 def message_stream(spark: SparkSession, table: str, path: str) -> DataFrame:
     """A stream, with the named table's schema, of the Parquet file at the path or of those that land below it."""
+    # A file stream takes a single file only in the form of a pattern, and a pattern may match nothing unnoticed.
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is nothing to stream {table} from: {path} does not exist.")
     parent, name = posixpath.split(path.rstrip("/"))
-    # A file stream takes a single file only in the form of a pattern.
     pattern = posixpath.join(parent, "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}")
     return _reader(spark).schema(SCHEMAS[table]).parquet(pattern, recursiveFileLookup=True)
 

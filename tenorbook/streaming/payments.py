@@ -174,7 +174,14 @@ class DormancyWatch(StreamJob):
     def store(self, batch: str, rows: DataFrame) -> None:
         latest_arrival = F.greatest(F.max("received_at"), self._as_of())
         self._clock.upsert(batch, rows.agg(F.lit("payments").alias("feed"), latest_arrival.alias("as_of")))
-        paid = _with_agreement(rows, self._payers, "inner").groupBy("customer_id").agg(F.max("paid_at").alias("paid_at"))
+        last_paid = F.max("paid_at").alias("paid_at")
+        paid = (
+            rows.groupBy("agreement_id")
+            .agg(last_paid)
+            .join(likely_matches(self._payers, rows, ["agreement_id"]), "agreement_id")
+            .groupBy("customer_id")
+            .agg(last_paid)
+        )
         state = F.struct("last_payment_date", "is_dormant")
         updated = (
             self._watched.read()

@@ -3,17 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from tenorbook.operators.skew import MIN_PIECE_ROWS_SETTING
 from tenorbook.session import build_session, temporary_settings
 from tenorbook.sources.outputs import OutputFolder
+from tests.helpers import AS_IF_LARGE
 from tests.odd_book import write_book, write_odd_book
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        # On small tables the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
@@ -27,6 +30,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_book(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_book(spark, tmp_path_factory) -> str:
     return write_odd_book(tmp_path_factory.mktemp("odd_book"))
@@ -44,6 +52,5 @@ def outputs(spark, tmp_path) -> OutputFolder:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat small tables as large ones: split hot keys of any size and broadcast nothing by estimate."""
-    with temporary_settings(spark, {MIN_PIECE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield

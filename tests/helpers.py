@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tenorbook.operators.skew import MIN_PIECE_ROWS_SETTING
 from tenorbook.sources.book import SCHEMAS
 
+# Settings that treat small tables as large ones: hot keys of any size are split, and no estimate allows a broadcast.
+AS_IF_LARGE = {MIN_PIECE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 DEFAULTS = {
     "customer_id": "C1",
     "asset_type": "CAR",

@@ -34,9 +34,9 @@ NUMBER_TEXTS = [
     "-0.0", "", "NaN", "Infinity", "12,50", "(3.00)", "9.10D", "0x10", "1 000", "1e", ".", "1\t",
 ]
 NAMES = [
-    "Varnel Quarries", "varnel  quarries", " VARNEL\tQuarries\n", "Varnel Quarrie", "Varnel Quarriez", "Varnell Quarries",
-    "Várnel Quarries", "Vranel Quarries", "NA", "", " ", "short", 'a "b", c\\', "<i>&amp;'</i>", "one\r\ntwo\rthree", "#1",
-    "\U0001f600 haulage", "Ａ haulage", "x" * 130, "x" * 129, "x" * 64 + "y" + "x" * 65,
+    "Varnel Quarries", "varnel  quarries", " VARNEL\tQuarries\n", "Varnel Quarrie", "Varnel Quarriez",
+    "Varnell Quarries", "Várnel Quarries", "Vranel Quarries", "NA", "", " ", "short", 'a "b", c\\', "<i>&amp;'</i>",
+    "one\r\ntwo\rthree", "#1", "\U0001f600 haulage", "Ａ haulage", "x" * 130, "x" * 129, "x" * 64 + "y" + "x" * 65,
 ]
 
 
@@ -84,7 +84,8 @@ class _Maker:
             return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
         line = ",".join(map(field, [*raw[:5], self.pick(NUMBER_TEXTS + AMOUNTS), *raw[6:]]))
-        damaged = [line[: self.random.randrange(len(line))], line + ",", line + ',"', '"a"b,' + line[-5:], "", "  ", HEADER, ","]
+        cut = line[: self.random.randrange(len(line))]
+        damaged = [cut, line + ",", line + ',"', '"a"b,' + line[-5:], "", "  ", HEADER, ","]
         return self.random.choice([line] * 16 + damaged)
 
     def change(self, change_id):
@@ -92,12 +93,14 @@ class _Maker:
         if self.random.random() < 0.4:
             row[1], row[5], row[7] = "C1", None, self.random.choice(["active", "ACTIVE"])
         row = [row[0], *[None] * 7] if is_deleted else row
-        return [change_id, *row, is_deleted, self.moment(), self.moment().replace(month=self.random.choice([7, 10, 12]))]
+        changed_at, received_at = self.moment(), self.moment().replace(month=self.random.choice([7, 10, 12]))
+        return [change_id, *row, is_deleted, changed_at, received_at]
 
     def book(self) -> dict[str, list]:
         pick, key, late = self.pick, self.key, [True, True, False]
         agreements = [self.agreement(agreement_id) for agreement_id in self.agreement_ids]
-        agreements[0] = ["HOT", "CU-000000001", "FLEET", dt.date(2023, 1, 31), dt.date(2027, 2, 28), "500", "EUR", "ACTIVE"]
+        hot_term = dt.date(2023, 1, 31), dt.date(2027, 2, 28)
+        agreements[0] = ["HOT", "CU-000000001", "FLEET", *hot_term, "500", "EUR", "ACTIVE"]
         raws = [self.raw(row) for row in agreements[20:] + [self.agreement(key(self.agreement_ids)) for _ in range(90)]]
         payments = [
             [2**62 - number, key(self.agreement_ids[:90]), self.day(range(2022, 2027)), pick(AMOUNTS[:-1]), pick(late)]
@@ -115,11 +118,9 @@ class _Maker:
         links = [(pick(self.customer_ids[:26]), key(self.customer_ids[:26]), pick(link_types)) for _ in range(70)]
         links += [*chain, ("C1", "C2", "OWNER"), ("C2", "C1", "OWNER"), ("C3", "C1", "OWNER")]
         quoted_days = {self.day(range(2023, 2027), 0) for _ in range(40)}
+        countries, segments = ["DEU", "DEU", "deu", ""], ["CORPORATE", "CORPORATE", "SME", "corporate"]
         return {
-            "customers": [
-                [customer_id, pick(["DEU", "DEU", "deu", ""], 0.3), pick(["CORPORATE", "CORPORATE", "SME", "corporate"])]
-                for customer_id in self.customer_ids
-            ],
+            "customers": [[customer_id, pick(countries, 0.3), pick(segments)] for customer_id in self.customer_ids],
             "agreements": agreements,
             "raw_agreements": self.with_copies(raws),
             "agreement_export_lines": [

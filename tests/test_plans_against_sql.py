@@ -1,24 +1,42 @@
-"""Every plan with an exact result against its statement in plain SQL."""
+"""Every plan with an exact result against its statement in plain SQL, on a sample, an odd and an empty book."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tenorbook.plans.catalogue import all_plans, plain_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
 
 EXACT_PLANS = [name for name in all_plans() if plain_sql(name)]
 
+# The odd book takes the paths meant for large tables, in a time zone that skips a midnight every year.
+SETTINGS_BY_BOOK = {
+    "sample_book": {},
+    "odd_book": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Santiago"},
+    "empty_book": {},
+}
 
-@pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_the_sample_book(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_matches_sql(all_plans()[name](spark, folder), folder, plain_sql(name))
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running a few at a time in sessions of their own: each alone leaves most cores idle."""
 
-@pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_book, as_if_large, name):
-    assert_matches_sql(all_plans()[name](spark, odd_book), odd_book, plain_sql(name))
+    def compare(name, folder, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(all_plans()[name](session, folder), folder, plain_sql(name))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, book): pool.submit(compare, name, request.getfixturevalue(book), SETTINGS_BY_BOOK[book])
+        for name, book in ((case["name"], case["book"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_empty_tables(spark, empty_book, name):
-    assert_matches_sql(all_plans()[name](spark, empty_book), empty_book, plain_sql(name))
+@pytest.mark.parametrize("book", SETTINGS_BY_BOOK)
+def test_plan_returns_what_its_sql_states(comparisons, name, book):
+    comparisons[name, book].result()
