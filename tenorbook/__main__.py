@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from tenorbook.jobs.agreement_load import run_agreement_load
-from tenorbook.plans.catalogue import all_plans
+from tenorbook.plans.catalogue import all_plans, plain_sql
 from tenorbook.reports.bundle import write_report_bundle
 from tenorbook.session import build_session
 from tenorbook.sources.outputs import OutputFolder
@@ -18,7 +18,13 @@ from tenorbook.sources.outputs import OutputFolder
 
 def _list(_: argparse.Namespace) -> None:
     for name, plan in all_plans().items():
-        print(f"{name:32}{inspect.getdoc(plan)}")
+        print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(all_plans()[arguments.plan]))
+    if sql := plain_sql(arguments.plan):
+        print(f"\nIts result, stated as DuckDB SQL:\n\n{sql}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -51,6 +57,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the plans").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="say what a plan is for and exactly what it returns")
+    describe.add_argument("plan", choices=all_plans(), metavar="PLAN")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", help="run a plan on a folder of tables")
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--data", required=True, help="folder that holds <table>.parquet")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.dates import month_start
 from tenorbook.functions.numbers import total
+from tenorbook.functions.text import names_where
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.workspace import materialise
 
@@ -55,6 +56,13 @@ class PaymentTable:
         writer = missing.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         writer.partitionBy("payment_month").mode("append").parquet(self.outputs.path(PAYMENTS))
 
+    def conflicts(self) -> DataFrame:
+        """The last merge's disagreements: the ``differing_columns``, then each as ``stored_...`` and ``feed_...``."""
+        differs = {name: ~F.col(f"stored.{name}").eqNullSafe(F.col(f"feed.{name}")) for name in _DETAILS}
+        versions = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _DETAILS for side in ("stored", "feed")]
+        differing = names_where(differs).alias("differing_columns")
+        return self.outputs.read(CONFLICTS).select("payment_id", differing, *versions)
+
     def monthly_totals(self) -> DataFrame:
         """Per month, the stored payments, how many came from the feed or are in conflict, and their sum."""
         conflicts = self.outputs.read(CONFLICTS).select(month_start("stored.payment_date").alias("payment_month"))

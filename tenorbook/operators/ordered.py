@@ -119,20 +119,23 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
 
 
 def _with_piece(rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
-    """Number each row's piece by a binary search of the cuts; rows without a position get piece 0."""
-    listed = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
-    ascending = F.sort_array(F.from_json(listed, ArrayType(rows.schema[_POSITION].dataType)))
+    """Number each row's piece by a binary search of the cuts; rows without a position get piece 0.
+
+    Each step finds one more bit of the number and holds only the cuts it can meet, so the plan has each cut once.
+    """
     piece = F.col(_PIECE)
+    positions = ArrayType(rows.schema[_POSITION].dataType)
     rows = rows.withColumn(_PIECE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
-        further = piece + (1 << bit)
-        is_beyond_cut = F.get(ascending, further - 1) <= F.col(_POSITION)
-        rows = rows.withColumn(_PIECE, F.when(is_beyond_cut, further).otherwise(piece))
+        stride = 1 << bit
+        listed = "[" + ",".join(cut.json for cut in cuts[stride - 1 :: 2 * stride]) + "]"
+        is_beyond_cut = F.get(F.from_json(F.lit(listed), positions), piece) <= F.col(_POSITION)
+        rows = rows.withColumn(_PIECE, piece * 2 + F.when(is_beyond_cut, 1).otherwise(0))
     return rows
 
 
 def sort_spread(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort a whole table so that even a long run of equal rows is spread over several tasks."""
+    """Sort a whole table. Equal rows from different partitions need not meet, so a long run of them stays spread."""
     return rows.withColumn(_PIECE, F.spark_partition_id()).orderBy(*order, _PIECE).drop(_PIECE)
 
 

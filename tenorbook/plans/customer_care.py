@@ -13,33 +13,51 @@ from tenorbook.sources.outputs import OutputFolder
 
 
 def customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers' names and balances, with 0 for a balance that is missing or no number."""
+    """All customers' names and balances, with 0 for a balance that is missing or no number.
+
+    The account system keeps balances as free text; this makes them safe to add up without losing a row.
+    """
     return customers.customer_balances(Book(spark, data_dir).customer_accounts)
 
 
 def customer_lookup(spark: SparkSession, data_dir: str, customer_id: str | None = "CU-000000001") -> DataFrame:
-    """One customer's balance records."""
+    """One customer's balance records.
+
+    The id may come straight from a user: quotes and wildcards in it match only themselves.
+    """
     return customers.customer_lookup(Book(spark, data_dir).customer_accounts, customer_id)
 
 
 def customer_records_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every customer, the list of its balance records."""
+    """For every customer, the list of its balance records.
+
+    One join takes the place of a lookup per customer. A customer without records has an empty list.
+    """
     book = Book(spark, data_dir)
     return customers.customer_records_by_id(book.customers, book.customer_accounts)
 
 
 def customer_record_pages(spark: SparkSession, data_dir: str, page_size: int = 1_000) -> DataFrame:
-    """Each customer's balance records in pages of bounded size."""
+    """Each customer's balance records in pages of bounded size.
+
+    This serves customers whose whole list would not fit one row or one message.
+    """
     return customers.record_pages(Book(spark, data_dir).customer_accounts, page_size)
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers who may be on file twice, under different ids with almost the same name."""
+    """Customers who may be on file twice, under different ids with almost the same name.
+
+    A customer on file twice has its exposure split in two. ``nearest_id`` is the first id to compare it with.
+    """
     return names.similar_customer_names(Book(spark, data_dir).customer_accounts)
 
 
 def customer_overview(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Store one record per customer with exposure, cost, payment behaviour and balance, and return them."""
+    """Store one record per customer with exposure, cost, payment behaviour and balance, and return them.
+
+    Account managers and dashboards read this one table instead of joining four.
+    """
     book, outputs = Book(spark, data_dir), OutputFolder.fresh(spark, "overview")
     rows = customers.customer_overview(book.customers, book.agreements, book.payments, book.customer_accounts, as_of)
     outputs.replace("customer_overview", rows)
@@ -47,12 +65,18 @@ def customer_overview(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS
 
 
 def dormant_customers(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Customers with an active agreement who have paid nothing in the last 90 days."""
+    """Customers with an active agreement who have paid nothing in the last 90 days.
+
+    This is the call list for collections. A payment on any agreement, even a closed one, is a sign of life.
+    """
     book = Book(spark, data_dir)
     return dormancy.dormant_customers(book.customers, book.agreements, book.payments, as_of)
 
 
 def dormancy_spells(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Every period of more than 90 days in which a customer paid nothing."""
+    """Every period of more than 90 days in which a customer paid nothing.
+
+    ``running_agreements`` tells a customer who stopped paying from one who had nothing to pay.
+    """
     book = Book(spark, data_dir)
     return dormancy.dormancy_spells(book.agreements, book.payments, as_of)

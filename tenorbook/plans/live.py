@@ -41,47 +41,71 @@ def _by_quarter(book: Book, table: str) -> Iterable[DataFrame]:
 
 
 def stream_clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the CSV export files as they land, appending each file's rows once."""
+    """Clean the CSV export files as they land, appending each file's rows once.
+
+    Rows are then available without waiting for a full load. Malformed lines go to a quarantine.
+    """
     book = Book(spark, data_dir)
     return _run_per_delivery(book, replay_export_files(book), ExportCleaner)
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change stream's data quality day by day, with days of too many flagged rows marked."""
+    """The change stream's data quality day by day, with days of too many flagged rows marked.
+
+    A day is an alert when more than a tenth of its changes are flagged, which points to a fault at the source.
+    """
     return _run_on_tables(Book(spark, data_dir), ["agreement_changes"], ErrorMonitor)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's risk exposure, kept current from the change stream."""
+    """Each customer's risk exposure, kept current from the change stream.
+
+    The scores always equal those of the amended ledger, without that ledger being added up again.
+    """
     book = Book(spark, data_dir)
     return _run_per_delivery(book, _by_quarter(book, "agreement_changes"), RiskScorer, book.agreements)
 
 
 def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment of the stream once, with its customer, either accepted or quarantined."""
+    """Every payment of the stream once, with its customer, either accepted or quarantined.
+
+    ``outcome`` says why a payment cannot be posted. However late a message comes, it is never dropped.
+    """
     book = Book(spark, data_dir)
     return _run_per_delivery(book, _by_quarter(book, "payment_feed"), PaymentIngest, book.agreements)
 
 
 def stream_daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily collections per currency from the payment stream, with delayed messages shown apart."""
+    """Daily collections per currency from the payment stream, with delayed messages shown apart.
+
+    A message is delayed after 72 hours. The delayed sums show by how much a day's first figures fell short.
+    """
     book = Book(spark, data_dir)
     return _run_on_tables(book, ["payment_feed"], DailyCollections, book.agreements)
 
 
 def stream_late_payment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rolling twelve-week late-payment rate per asset type from the payment stream."""
+    """A rolling twelve-week late-payment rate per asset type from the payment stream.
+
+    A window starts every Monday and is reported once it has more than 100 payments.
+    """
     book = Book(spark, data_dir)
     return _run_on_tables(book, ["payment_feed"], RollingLateRate, book.agreements)
 
 
 def stream_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list of dormant customers, kept current as payments arrive and time passes."""
+    """The list of dormant customers, kept current as payments arrive and time passes.
+
+    Time is taken from the feed and not from the wall clock, so a replay gives the same list.
+    """
     book = Book(spark, data_dir)
     static_tables = book.customers, book.agreements, book.payments.where(F.col("payment_date") < FEED_OPENS)
     return _run_per_delivery(book, _by_quarter(book, "payment_feed"), DormancyWatch, *static_tables)
 
 
 def stream_payments_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments collected within 30 days after their agreement was closed or deleted."""
+    """Payments collected within 30 days after their agreement was closed or deleted.
+
+    Such money may have to be refunded. It does not matter whether the payment or the closure is heard of first.
+    """
     return _run_on_tables(Book(spark, data_dir), ["payment_feed", "agreement_changes"], ClosureAlerts)

@@ -17,7 +17,10 @@ from tenorbook.sources.workspace import new_folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the CSV export files, read with the declared schema."""
+    """The records of the CSV export files, read with the declared schema.
+
+    For a look at a delivery before it is loaded. Header, blank and malformed lines give no row.
+    """
     return read_agreements_csv(spark, restore_archive(Book(spark, data_dir)))
 
 
@@ -28,23 +31,37 @@ def _seeded_load(spark: SparkSession, data_dir: str) -> AgreementLoad:
 
 
 def seed_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV export files into a raw table and return that table."""
+    """Load the CSV export files into a raw table and return that table.
+
+    This is the load's first stage. Values stay as delivered, so cleaning can be redone without the files.
+    """
     return _seeded_load(spark, data_dir).extract()
 
 
 def malformed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that loading the CSV export files sets aside, each with its file's name."""
+    """The lines that loading the CSV export files sets aside, each with its file's name.
+
+    These lines are in no table, so the sender has to correct them and deliver them again.
+    """
     return _seeded_load(spark, data_dir).outputs.read(QUARANTINE)
 
 
 def agreement_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole load on the CSV export files and read each customer's figures back from its outputs."""
+    """Run the whole load on the CSV export files and read each customer's figures back from its outputs.
+
+    The score comes from the score table, the record and flag counts from the processed table and ``exported_count``
+    from the export, so one row shows whether the outputs agree.
+    """
     load = run_agreement_load(spark, restore_archive(Book(spark, data_dir)), new_folder(spark, "load"))
     return load.customer_totals()
 
 
 def agreement_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: a full load, a second one that stops half-way, its restart, then the control totals."""
+    """Rehearse a recovery: a full load, a second one that stops half-way, its restart, then the control totals.
+
+    The first load takes the CSV files and the later ones the staged table. The totals must be those of the staged
+    table alone; anything else would be a leftover or a duplicate.
+    """
     book, location = Book(spark, data_dir), new_folder(spark, "load")
     run_agreement_load(spark, restore_archive(book), location)
 
@@ -58,7 +75,10 @@ def agreement_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw agreements under a name, replace them by the cleaned ones, and return what the name holds."""
+    """Store the raw agreements under a name, replace them by the cleaned ones, and return what the name holds.
+
+    Rows and schema are both replaced, which is what makes a load safe to repeat.
+    """
     raw, store = Book(spark, data_dir).raw_agreements, configured_store(spark)
     store.replace("staged_agreements", raw)
     store.replace("staged_agreements", clean_agreements(raw))
@@ -70,7 +90,10 @@ def table_scan(
     data_dir: str,
     columns: Sequence[str] | None = ("agreement_id", "customer_id", "monthly_payment", "status"),
 ) -> DataFrame:
-    """Store the raw agreements in the configured store, twice to show that this replaces, and extract columns."""
+    """Store the raw agreements in the configured store, twice to show that this replaces, and extract columns.
+
+    Whether the store is a folder, the catalog or a database is a setting; see ``configured_store``.
+    """
     raw, store = Book(spark, data_dir).raw_agreements, configured_store(spark)
     store.replace("staged_agreements", raw)
     store.replace("staged_agreements", raw)
@@ -78,14 +101,20 @@ def table_scan(
 
 
 def export_by_asset_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the cleaned agreements as one folder per asset type and read those folders back."""
+    """Export the cleaned agreements as one folder per asset type and read those folders back.
+
+    Each product team can then fetch just its own folder. Rows without a type are kept in a folder apart.
+    """
     export = AssetTypeExport(OutputFolder.fresh(spark, "export"))
     export.replace(clean_agreements(Book(spark, data_dir).raw_agreements))
     return export.read()
 
 
 def export_table(spark: SparkSession, data_dir: str, rows_per_file: int = WORKSHEET_ROWS) -> DataFrame:
-    """Export the customer accounts as CSV files that each fit a worksheet, and read them back."""
+    """Export the customer accounts as CSV files that each fit a worksheet, and read them back.
+
+    Unlike Spark's default CSV, this keeps outer spaces, line breaks and the difference between null and empty.
+    """
     outputs = OutputFolder.fresh(spark, "export")
     outputs.replace_csv("customer_accounts", Book(spark, data_dir).customer_accounts, rows_per_file=rows_per_file)
     return outputs.read("customer_accounts")

@@ -14,100 +14,154 @@ from tenorbook.sources.outputs import OutputFolder
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's monthly exposure in the export: sum, count and mean of its active payments."""
+    """Each customer's monthly exposure in the export: sum, count and mean of its active payments.
+
+    Currencies are added as they stand; ``exposure_in_eur`` converts them. Every customer has a row.
+    """
     return exposure.risk_scores(cleaning.fill_customer_id(Book(spark, data_dir).raw_agreements))
 
 
 def annual_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with their discounted annual cost."""
+    """The raw agreements with their discounted annual cost.
+
+    Only active EUR agreements are priced: twelve payments, less 5% for a car or 10% for a fleet.
+    """
     return pricing.with_annual_cost(Book(spark, data_dir).raw_agreements)
 
 
 def generate_agreements(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """As many priced synthetic agreements as the book has payments, for volume tests."""
+    """As many priced synthetic agreements as the book has payments, for volume tests.
+
+    The same seed gives the same rows on any cluster, so timings can be compared without sharing real data.
+    """
     return pricing.with_annual_cost(synthetic.generate_agreements(spark, Book(spark, data_dir).payments.count(), seed))
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annual cost that is missed when agreements are priced without being cleaned."""
+    """The annual cost that is missed when agreements are priced without being cleaned.
+
+    Per asset type, the difference between ``cost_after`` and ``cost_before`` is owed to letter case alone.
+    """
     return pricing.cleaning_impact(Book(spark, data_dir).raw_agreements)
 
 
 def discount_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual cost per customer segment under the current discounts and two alternatives."""
+    """Annual cost per customer segment under the current discounts and two alternatives.
+
+    It shows what a change of discounts would cost, and which segment would gain from it.
+    """
     book = Book(spark, data_dir)
     return pricing.discount_scenarios(book.agreements, book.customers)
 
 
 def corporate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corporate customers with at least two active EUR agreements, largest exposure first."""
+    """Corporate customers with at least two active EUR agreements, largest exposure first.
+
+    These are the accounts that get a review. Segment, status and currency must match letter for letter.
+    """
     book = Book(spark, data_dir)
     return exposure.segment_exposure(book.customers, book.agreements)
 
 
 def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active exposure per currency, with subtotals by country, segment and asset type."""
+    """Active exposure per currency, with subtotals by country, segment and asset type.
+
+    ``depth`` tells the level of a row, for drilling down. Different currencies are never added.
+    """
     book = Book(spark, data_dir)
     return exposure.exposure_rollup(book.agreements, book.customers)
 
 
 def top_exposures_by_country(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The customers with the largest active EUR exposure in each country."""
+    """The customers with the largest active EUR exposure in each country.
+
+    ``country_share`` shows how much of a country's whole book hangs on each of them.
+    """
     book = Book(spark, data_dir)
     return exposure.top_exposures_by_country(book.customers, book.agreements, top)
 
 
 def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's rank and cumulative share of the active EUR book."""
+    """Every customer's rank and cumulative share of the active EUR book.
+
+    Plotting ``cumulative_share`` against ``customer_share`` shows how few customers carry most of the risk.
+    """
     return exposure.exposure_concentration(Book(spark, data_dir).agreements)
 
 
 def exposure_in_eur(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Each customer's active monthly exposure converted to euros."""
+    """Each customer's active monthly exposure converted to euros.
+
+    This makes customers comparable across currencies. Agreements without a rate are counted apart.
+    """
     book = Book(spark, data_dir)
     return currency.exposure_in_eur(book.agreements, book.exchange_rates, as_of)
 
 
 def monthly_exposure_history(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """The size of the book at every month end."""
+    """The size of the book at every month end.
+
+    The ledger keeps no snapshots, so the past is rebuilt from start and end dates.
+    """
     return exposure.monthly_exposure_history(Book(spark, data_dir).agreements, as_of)
 
 
 def peak_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest exposure each customer ever has at one time, and when it is first reached."""
+    """The highest exposure each customer ever has at one time, and when it is first reached.
+
+    A credit limit has to cover this peak, which may lie in the future, and not just today's exposure.
+    """
     return exposure.peak_customer_exposure(Book(spark, data_dir).agreements)
 
 
 def cash_flow_runoff(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Future income per month and currency as the active book runs off."""
+    """Future income per month and currency as the active book runs off.
+
+    This is what funding can count on if no new agreement is ever signed.
+    """
     return schedule.cash_flow_runoff(Book(spark, data_dir).agreements, as_of)
 
 
 def instalment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every agreement's monthly instalments and return the schedule."""
+    """Store every agreement's monthly instalments and return the schedule.
+
+    Instalments fall on the start date's day of the month, or on the last day of a shorter month.
+    """
     outputs = OutputFolder.fresh(spark, "schedule")
     outputs.replace("instalment_schedule", schedule.instalment_schedule(Book(spark, data_dir).agreements))
     return outputs.read("instalment_schedule")
 
 
 def connected_group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of customers tied by ownership or guarantees, with each group's active EUR exposure."""
+    """Groups of customers tied by ownership or guarantees, with each group's active EUR exposure.
+
+    Such customers tend to fail together, so limits apply to the group.
+    """
     book = Book(spark, data_dir)
     return relations.connected_group_exposure(book.customers, book.customer_links, book.agreements)
 
 
 def ultimate_owner_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's ultimate owner, with active EUR exposure rolled up the ownership tree."""
+    """Each customer's ultimate owner, with active EUR exposure rolled up the ownership tree.
+
+    A holding company with no agreement of its own may stand behind a large part of the book.
+    """
     book = Book(spark, data_dir)
     return relations.ultimate_owner_exposure(book.customers, book.customer_links, book.agreements)
 
 
 def guarantee_contagion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The guarantors who can be called on, directly or through others, for customers in default."""
+    """The guarantors who can be called on, directly or through others, for customers in default.
+
+    ``hops`` is the number of guarantees between a customer and the nearest defaulter, who has 0.
+    """
     book = Book(spark, data_dir)
     return relations.guarantee_contagion(book.customers, book.customer_links, book.agreements)
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreements linked to those they appear to renew, back to the first of each chain."""
+    """Agreements linked to those they appear to renew, back to the first of each chain.
+
+    The ledger records no renewals, so they are inferred; this tells new business from retained business.
+    """
     return relations.renewal_chains(Book(spark, data_dir).agreements)

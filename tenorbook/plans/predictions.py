@@ -15,32 +15,47 @@ from tenorbook.sources.outputs import OutputFolder
 
 
 def late_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a model of which agreements pay late next quarter, and score the paying book with it."""
+    """Train and store a model of which agreements pay late next quarter, and score the paying book with it.
+
+    Reminders can then go to those most likely to need one. ``paid_late`` is what happened, to judge it by.
+    """
     book, period = Book(spark, data_dir), Period(LAST_QUARTER, BOOKS_CLOSE)
     outputs = OutputFolder.fresh(spark, "model")
     return predict_late_payment(book.payments, book.agreements, book.customers, period, outputs)
 
 
 def dormancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a model of which paying customers are about to stop, and score them with it."""
+    """Train and store a model of which paying customers are about to stop, and score them with it.
+
+    Collections staff can call the likeliest first. ``went_dormant`` is what happened, to judge it by.
+    """
     book, period = Book(spark, data_dir), Period(BOOKS_CLOSE - dt.timedelta(DORMANCY_DAYS), BOOKS_CLOSE)
     outputs = OutputFolder.fresh(spark, "model")
     return predict_dormancy(book.payments, book.agreements, book.customers, period, outputs)
 
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Customers sorted into five groups by how often, how late and how recently they pay."""
+    """Customers sorted into five groups by how often, how late and how recently they pay.
+
+    Each group can be given its own treatment. The numbers of the groups carry no meaning.
+    """
     book = Book(spark, data_dir)
     return clusters.behaviour_clusters(book.payments, book.agreements, book.customers, as_of)
 
 
 def impute_monthly_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested monthly payment for every agreement, learned from the sound ones."""
+    """A suggested monthly payment for every agreement, learned from the sound ones.
+
+    It is a starting point for repairing missing or impossible payments; the ledger itself is not changed.
+    """
     book = Book(spark, data_dir)
     return imputation.impute_monthly_payment(book.agreements, book.customers)
 
 
 def collections_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three months' collections forecast per asset type and currency, beside what came in."""
+    """Three months' collections forecast per asset type and currency, beside what came in.
+
+    Unlike ``cash_flow_runoff`` it allows for the share of instalments that is usually not paid.
+    """
     book = Book(spark, data_dir)
     return forecast.collections_forecast(book.payments, book.agreements, LAST_QUARTER)

@@ -11,47 +11,82 @@ from tenorbook.sources.outputs import OutputFolder
 
 
 def normalise_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with their currency in upper case."""
+    """The raw agreements with their currency in upper case.
+
+    Pricing compares currencies exactly, and would pass over ``eur``.
+    """
     return cleaning.normalise_currency(Book(spark, data_dir).raw_agreements)
 
 
 def normalise_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with their status in lower case."""
+    """The raw agreements with their status in lower case.
+
+    Pricing and the dormancy list compare statuses exactly, and would pass over ``ACTIVE``.
+    """
     return cleaning.normalise_status(Book(spark, data_dir).raw_agreements)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with both dates parsed, null where unreadable."""
+    """The raw agreements with both dates parsed, null where unreadable.
+
+    The export mixes date formats, so each value is read on its own; ``functions.dates`` lists the forms.
+    """
     return cleaning.parse_dates(Book(spark, data_dir).raw_agreements)
 
 
 def flag_date_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with parsed dates and a flag for those that lack one."""
+    """The raw agreements with parsed dates and a flag for those that lack one.
+
+    Without both dates an agreement has no term and no instalments.
+    """
     return cleaning.flag_date_errors(parse_dates(spark, data_dir))
 
 
 def flag_date_logic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with parsed dates and a flag for those that do not end after they start."""
+    """The raw agreements with parsed dates and a flag for those that do not end after they start.
+
+    Such dates are usually swapped or mistyped. A missing date is a different fault and is not flagged here.
+    """
     return cleaning.flag_date_logic_errors(parse_dates(spark, data_dir))
 
 
 def flag_payment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with a flag for payments of zero or less."""
+    """The raw agreements with a flag for payments of zero or less.
+
+    Such payments lower a customer's exposure unnoticed. A missing payment is not flagged.
+    """
     return cleaning.flag_payment_errors(Book(spark, data_dir).raw_agreements)
 
 
 def fill_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements with UNKNOWN for a missing customer."""
+    """The raw agreements with UNKNOWN for a missing customer.
+
+    Their exposure then shows under one name instead of dropping out of the scores.
+    """
     return cleaning.fill_customer_id(Book(spark, data_dir).raw_agreements)
 
 
 def clean_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw agreements normalised and validated, with bad rows flagged instead of dropped."""
+    """The raw agreements normalised and validated, with bad rows flagged instead of dropped.
+
+    Totals thus still reconcile with the source, and each reader decides which flags matter to it.
+    """
     return cleaning.clean_agreements(Book(spark, data_dir).raw_agreements)
 
 
+def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw agreements have each error flag.
+
+    One row can have several flags, so the counts may add up to more than the flagged rows.
+    """
+    return cleaning.error_summary(clean_agreements(spark, data_dir))
+
+
 def quarantine_flagged_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the export into accepted and quarantined rows, and return the quarantine with its reasons."""
+    """Split the export into accepted and quarantined rows, and return the quarantine with its reasons.
+
+    Quarantined rows keep the values they came with, since whoever corrects them needs to see those.
+    """
     outputs = OutputFolder.fresh(spark, "screening")
     screening.quarantine_flagged(Book(spark, data_dir).raw_agreements, outputs)
     return outputs.read(screening.QUARANTINED)
@@ -64,57 +99,90 @@ def _published(spark: SparkSession, data_dir: str) -> OutputFolder:
 
 
 def publish_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the export's rows that keep the ledger's rules as a keyed table, and return it."""
+    """Publish the export's rows that keep the ledger's rules as a keyed table, and return it.
+
+    Parquet enforces no keys, lengths or references, so they are checked before the table is written.
+    """
     return _published(spark, data_dir).read(screening.PUBLISHED)
 
 
 def rejected_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's rows that cannot be published, each with the rule it breaks."""
+    """The export's rows that cannot be published, each with the rule it breaks.
+
+    Together with the published table these are all of the export's different rows.
+    """
     return _published(spark, data_dir).read(screening.REJECTED)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered CSV file, how many lines are headers, blank, malformed or records."""
+    """Per delivered CSV file, how many lines are headers, blank, malformed or records.
+
+    Every line is counted as exactly one of these, and the first malformed one is named for the sender.
+    """
     return profiling.export_file_audit(Book(spark, data_dir).agreement_export_lines)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, distinct, longest and commonest values of each column of the raw export."""
+    """Missing, distinct, longest and commonest values of each column of the raw export.
+
+    A first look at a new delivery: a shifted column or a flood of defaults shows here before any rule fails.
+    """
     return profiling.column_profile(Book(spark, data_dir).raw_agreements)
 
 
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date formats in the export, and how many values could be misread or cannot be read."""
+    """The date formats in the export, and how many values could be misread or cannot be read.
+
+    ``ambiguous_count`` measures the risk in reading a date such as 3/4/2024 month first.
+    """
     return profiling.date_format_census(Book(spark, data_dir).raw_agreements)
 
 
 def free_form_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw agreement's dates recovered from whatever form they are written in, with their precision."""
+    """Each raw agreement's dates recovered from whatever form they are written in, with their precision.
+
+    Cleaning refuses to guess. This offers a guess beside the original text, for someone to confirm.
+    """
     return profiling.recover_dates(Book(spark, data_dir).raw_agreements.select("agreement_id", *DATE_COLUMNS))
 
 
 def error_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error counts and rates by asset type and currency, with all subtotals."""
+    """Error counts and rates by asset type and currency, with all subtotals.
+
+    Faults that cluster in one product or currency point to the desk or system that makes them.
+    """
     return profiling.error_rate_cube(clean_agreements(spark, data_dir))
 
 
 def duplicate_agreement_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that occur more than once in the export, and the columns in which their rows disagree."""
+    """Ids that occur more than once in the export, and the columns in which their rows disagree.
+
+    It tells harmless copies, and rows that differ only in spelling, from two agreements under one id.
+    """
     return reconciliation.duplicate_agreement_ids(Book(spark, data_dir).raw_agreements)
 
 
 def export_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned export compared with the ledger, agreement by agreement."""
+    """The cleaned export compared with the ledger, agreement by agreement.
+
+    Before the legacy system is switched off, every id should come out as ``match``.
+    """
     book = Book(spark, data_dir)
     return reconciliation.export_ledger_reconciliation(book.raw_agreements, book.agreements)
 
 
 def legacy_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose risk score differs from what the legacy program would give."""
+    """Customers whose risk score differs from what the legacy program would give.
+
+    Both rules stand side by side, so that a change in a score can be explained to those who knew the old one.
+    """
     return reconciliation.legacy_score_reconciliation(Book(spark, data_dir).raw_agreements)
 
 
 def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows that point to nothing, and payments outside their agreement's term."""
+    """Ledger rows that point to nothing, and payments outside their agreement's term.
+
+    Joins drop the former silently. Each row names one broken ``rule`` and the amount at stake.
+    """
     book = Book(spark, data_dir)
     return reconciliation.ledger_integrity_audit(book.customers, book.agreements, book.payments)

@@ -13,111 +13,168 @@ from tenorbook.sources.outputs import OutputFolder
 
 
 def frequently_paid_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreements of 2023 with status exactly ACTIVE and more than five payments, with their number."""
+    """Agreements of 2023 with status exactly ACTIVE and more than five payments, with their number.
+
+    The exact status lets the scan skip rows; ``frequently_paid_any_case`` also finds other spellings.
+    """
     book = Book(spark, data_dir)
     return payments.frequently_paid_agreements(book.agreements, book.payments)
 
 
 def frequently_paid_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agreements of 2023 that are active in any letter case and have more than five payments."""
+    """Agreements of 2023 that are active in any letter case and have more than five payments.
+
+    This is the form to use on a ledger whose statuses were never normalised.
+    """
     book = Book(spark, data_dir)
     return payments.frequently_paid_agreements(book.agreements, book.payments, any_case=True).drop("payment_count")
 
 
 def payment_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every agreement's payments in order, with running totals."""
+    """Every agreement's payments in order, with running totals.
+
+    It answers what had been paid, and how often late, at any point in an agreement's life.
+    """
     return payments.payment_running_totals(Book(spark, data_dir).payments)
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that look posted twice."""
+    """Payments that look posted twice.
+
+    Each is listed with the payment it seems to repeat, so that it can be checked and reversed.
+    """
     return payments.duplicate_payments(Book(spark, data_dir).payments)
 
 
 def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments far above or below their agreement's usual one."""
+    """Payments far above or below their agreement's usual one.
+
+    A slipped decimal point is the common cause. The median is the yardstick because such slips cannot move it.
+    """
     return payments.payment_outliers(Book(spark, data_dir).payments)
 
 
 def arrears_ageing(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """How much each active agreement is behind, and for how long."""
+    """How much each active agreement is behind, and for how long.
+
+    Money covers the oldest instalments first. ``age_band`` sets how urgently a debt is chased.
+    """
     book = Book(spark, data_dir)
     return schedule.arrears_ageing(book.agreements, book.payments, as_of)
 
 
 def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment split over its agreement's oldest open instalments."""
+    """Each payment split over its agreement's oldest open instalments.
+
+    ``days_after_due`` then shows how late each instalment was really settled, whatever ``is_late`` says.
+    """
     book = Book(spark, data_dir)
     return schedule.payment_allocation(book.agreements, book.payments)
 
 
 def collections_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly collections per country, each payment converted at the rate of its day."""
+    """Monthly collections per country, each payment converted at the rate of its day.
+
+    Days without a quote take the last one before them. Payments without any rate are counted apart.
+    """
     book = Book(spark, data_dir)
     return currency.collections_in_eur(book.payments, book.agreements, book.customers, book.exchange_rates)
 
 
 def late_payment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of late payments for each asset type with more than 100 payments."""
+    """The percentage of late payments for each asset type with more than 100 payments.
+
+    Smaller types are left out because their rate would be mostly chance.
+    """
     book = Book(spark, data_dir)
     return lateness.late_payment_rate(book.payments, book.agreements)
 
 
 def late_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly late rate per asset type, with a three-month rate and the change on the year before."""
+    """The monthly late rate per asset type, with a three-month rate and the change on the year before.
+
+    The first smooths out noise and the second the seasons, so that a real worsening stands out.
+    """
     book = Book(spark, data_dir)
     return lateness.late_rate_trend(book.payments, book.agreements)
 
 
 def vintage_late_curves(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Per starting month, the share of agreements that has paid late by each month of age."""
+    """Per starting month, the share of agreements that has paid late by each month of age.
+
+    Comparing vintages at the same age shows whether newer lending is worse than older.
+    """
     book = Book(spark, data_dir)
     return lateness.vintage_late_curves(book.agreements, book.payments, as_of)
 
 
 def late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more late payments on one agreement."""
+    """Runs of three or more late payments on one agreement.
+
+    One late payment is an accident, a run is a warning; ``is_ongoing`` marks the runs to act on.
+    """
     return lateness.late_streaks(Book(spark, data_dir).payments)
 
 
 def time_to_first_late(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """Per asset type, the share of agreements still free of late payments at each age."""
+    """Per asset type, the share of agreements still free of late payments at each age.
+
+    A plain share would flatter types with many young agreements, which have had no time to be late.
+    """
     book = Book(spark, data_dir)
     return lateness.time_to_first_late(book.agreements, book.payments, as_of)
 
 
 def roll_rates(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """How agreements move between on time, late and unpaid from one month to the next."""
+    """How agreements move between on time, late and unpaid from one month to the next.
+
+    The ``share`` of late payers who recover, or who stop paying, is the basis of provisioning.
+    """
     book = Book(spark, data_dir)
     return payment_states.roll_rates(book.agreements, book.payments, BOOKS_OPEN, as_of)
 
 
 def payment_state_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
-    """How many agreements will pay on time, late or not at all in each of the next twelve months."""
+    """How many agreements will pay on time, late or not at all in each of the next twelve months.
+
+    It assumes that each asset type's ``roll_rates`` go on as they have been.
+    """
     book = Book(spark, data_dir)
     return payment_states.payment_state_forecast(book.agreements, book.payments, BOOKS_OPEN, as_of)
 
 
 def approx_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly sketches of paying customers, and estimate their number per month, year and overall."""
+    """Store monthly sketches of paying customers, and estimate their number per month, year and overall.
+
+    Monthly counts of different customers cannot be added up, but sketches can be merged without the payments.
+    """
     book, outputs = Book(spark, data_dir), OutputFolder.fresh(spark, "sketches")
     outputs.replace("monthly_payers", estimates.monthly_payer_sketches(book.payments, book.agreements))
     return estimates.paying_customers(outputs.read("monthly_payers"))
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of payment size per asset type and currency."""
+    """Approximate percentiles of payment size per asset type and currency.
+
+    They describe the usual payment where keying errors would distort a mean.
+    """
     book = Book(spark, data_dir)
     return estimates.payment_quantiles(book.payments, book.agreements)
 
 
 def approx_busiest_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers behind at least 0.1% of all payments."""
+    """The customers behind at least 0.1% of all payments.
+
+    Their payment runs set the load on posting, and they are the hot keys of most joins.
+    """
     book = Book(spark, data_dir)
     return estimates.busiest_payers(book.payments, book.agreements)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable stratified sample of payments, with weights for estimating totals."""
+    """A repeatable stratified sample of payments, with weights for estimating totals.
+
+    Rare asset types and late payments are drawn as often as common ones, so that auditors see them too.
+    """
     book = Book(spark, data_dir)
     return estimates.audit_sample(book.payments, book.agreements)

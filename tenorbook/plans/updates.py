@@ -13,7 +13,10 @@ from tenorbook.sources.outputs import OutputFolder
 
 
 def upsert_agreement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change log month by month into a stored copy of the ledger, and return that table."""
+    """Merge the change log month by month into a stored copy of the ledger, and return that table.
+
+    The newest change to an agreement wins whenever it arrives, so batches can be repeated or reordered.
+    """
     book, target = Book(spark, data_dir), AgreementTable(OutputFolder.fresh(spark, "merge"))
     target.create(book.agreements)
     for month, batch in monthly_batches(book.agreement_changes):
@@ -22,7 +25,10 @@ def upsert_agreement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep stored risk scores current month by month, and return the log of the scores each month altered."""
+    """Keep stored risk scores current month by month, and return the log of the scores each month altered.
+
+    Only the changes are added up, not the book, and the log tells risk staff whose exposure moved.
+    """
     book, scores = Book(spark, data_dir), RiskScoreTable(OutputFolder.fresh(spark, "merge"))
     scores.create(book.agreements)
     for month, batch in monthly_batches(book.agreement_changes):
@@ -32,21 +38,42 @@ def incremental_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agreement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each agreement's versions with the periods in which they held, and return them."""
+    """Store each agreement's versions with the periods in which they held, and return them.
+
+    This answers what the terms were at a past moment. The version in force now has no ``valid_to``.
+    """
     outputs = OutputFolder.fresh(spark, "history")
     outputs.replace("agreement_history", changes.agreement_history(Book(spark, data_dir).agreement_changes))
     return outputs.read("agreement_history")
 
 
 def payment_terms_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming payment with the agreement terms that held at the moment it was paid."""
+    """Each incoming payment with the agreement terms that held at the moment it was paid.
+
+    Judged by today's terms, a payment made before a price rise would wrongly show a ``shortfall``.
+    """
     book = Book(spark, data_dir)
     return changes.payment_terms_as_of(book.payment_feed, book.agreement_changes, book.agreements)
 
 
-def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the feed's missing payments to a stored copy of the payments, and return its monthly totals."""
+def _merged_payments(spark: SparkSession, data_dir: str) -> PaymentTable:
     book, target = Book(spark, data_dir), PaymentTable(OutputFolder.fresh(spark, "merge"))
     target.create(book.payments)
     target.merge(book.payment_feed)
-    return target.monthly_totals()
+    return target
+
+
+def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's missing payments to a stored copy of the payments, and return its monthly totals.
+
+    A posted payment is never altered. Where the feed disagrees, both versions are stored for someone to decide.
+    """
+    return _merged_payments(spark, data_dir).monthly_totals()
+
+
+def payment_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments on which the feed and the posted table disagree, with both versions.
+
+    This is the work list that merging the feed leaves; ``differing_columns`` says where to look.
+    """
+    return _merged_payments(spark, data_dir).conflicts()

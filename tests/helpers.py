@@ -1,20 +1,24 @@
-"""Building small tables and comparing results."""
+"""Building small tables, comparing results and stopping jobs half-way."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tenorbook.operators.skew import MIN_PIECE_ROWS_SETTING
+from tenorbook.sources import files
 from tenorbook.sources.book import SCHEMAS
 
 # Settings that treat small tables as large ones: hot keys of any size are split, and no estimate allows a broadcast.
@@ -41,6 +45,14 @@ DEFAULTS = {
 }
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session on the same Spark, with settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def _typed(value, arrow_type):
     if value is None:
         return None
@@ -98,6 +110,12 @@ def values(result: DataFrame, column) -> list:
     return result.select(column).toArrow().column(0).to_pylist()
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column function makes of each text."""
+    given = table(spark, "text string", [[text] for text in texts])
+    return dict(rows(given.select("text", function(given["text"]).alias("result"))))
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows equally often, floats to nine digits."""
 
@@ -138,5 +156,15 @@ def written_text(folder: Path | str) -> str:
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
 
 
-def physical_plan(result: DataFrame) -> str:
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+@contextmanager
+def stop_at_marker(part_of_path: str) -> Iterator[None]:
+    """Expect the block to crash just as it goes to record its progress in a marker file with such a path."""
+    write_marker = files.write_marker
+
+    def stopping(spark, location, content=""):
+        if part_of_path in location:
+            raise InterruptedError("stopped by the test")
+        write_marker(spark, location, content)
+
+    with mock.patch.object(files, "write_marker", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tenorbook.plans.catalogue import all_plans, plain_sql
-from tests.helpers import AS_IF_LARGE, assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, session_with
 
 EXACT_PLANS = [name for name in all_plans() if plain_sql(name)]
 
@@ -22,10 +22,7 @@ def comparisons(request, spark):
     """The selected comparisons, running a few at a time in sessions of their own: each alone leaves most cores idle."""
 
     def compare(name, folder, settings):
-        session = spark.newSession()
-        for key, value in settings.items():
-            session.conf.set(key, value)
-        assert_matches_sql(all_plans()[name](session, folder), folder, plain_sql(name))
+        assert_matches_sql(all_plans()[name](session_with(spark, settings), folder), folder, plain_sql(name))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
