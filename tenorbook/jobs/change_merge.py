@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenorbook.functions.columns import as_rows
 from tenorbook.functions.dates import month_start, shift_month_start
@@ -30,19 +31,22 @@ def monthly_batches(changes: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
 
 class AgreementTable:
-    """The ledger with all merged changes applied.
+    """The ledger, or the chosen ``columns`` of it, with all merged changes applied.
 
     Each row remembers the change it came from, and deletions stay as hidden rows. That is why batches can
     come twice or in any order: an older change neither overwrites nor revives anything.
     """
 
-    _SCHEMA = (
-        f"{SCHEMAS['agreements']}, last_change_id bigint, changed_at timestamp_ntz, is_deleted boolean, "
-        "replaced struct<customer_id:string,monthly_payment:decimal(12,2),status:string>"
-    )
-
-    def __init__(self, outputs: OutputFolder, name: str = "current_agreements") -> None:
-        self._table = UpsertTable(outputs, name, self._SCHEMA, ["agreement_id"])
+    def __init__(
+        self, outputs: OutputFolder, name: str = "current_agreements", columns: Sequence[str] = AGREEMENT_COLUMNS[1:]
+    ) -> None:
+        ledger = StructType.fromDDL(SCHEMAS["agreements"])
+        terms = ", ".join(f"{column} {ledger[column].dataType.simpleString()}" for column in columns)
+        schema = (
+            f"agreement_id string, {terms}, last_change_id bigint, changed_at timestamp_ntz, is_deleted boolean, "
+            f"replaced struct<{terms}>"
+        )
+        self._table, self._columns = UpsertTable(outputs, name, schema, ["agreement_id"]), columns
 
     @property
     def applied_batches(self) -> list[str]:
@@ -56,24 +60,27 @@ class AgreementTable:
 
     def merge(self, batch: str, changes: DataFrame) -> None:
         """Insert, replace or delete each agreement whose last change in the batch is newer than its stored row."""
-        order = F.struct("changed_at", F.col("change_id").alias("last_change_id"))
-        row = F.struct(*AGREEMENT_COLUMNS, "is_deleted", "order.*")
-        incoming = changes.withColumn("order", order).select("agreement_id", "order", row.alias("row"))
-        last_change = F.max("order").alias("order"), F.max_by("row", "order").alias("row")
-        compared = self._table.beside_stored(incoming, *last_change)
-        # A row that no change has touched has nulls here, which sort before any change.
-        is_newer = F.col("order") > F.struct("stored.changed_at", "stored.last_change_id")
-        replaced = F.when(~F.col("stored.is_deleted"), F.struct(*[f"stored.{name}" for name in _SCORED_COLUMNS]))
-        newer = compared.where(is_newer).select("row.*", replaced.alias("replaced"))
-        self._table.upsert(batch, drop_time_of_day(parse_dates(normalise_case(newer))))
+        in_ledger_form = drop_time_of_day(parse_dates(normalise_case(changes)))
+        # Structs compare field by field, so the greatest of these is an agreement's last change.
+        change = F.struct("changed_at", F.col("change_id").alias("last_change_id"), "is_deleted", *self._columns)
+        incoming = in_ledger_form.select("agreement_id", change.alias("change"))
+        compared = self._table.beside_stored(incoming, F.max("change").alias("change"))
+
+        def order_of(row: str) -> Column:
+            return F.struct(f"{row}.changed_at", f"{row}.last_change_id")
+
+        # A row that no change has touched has nulls for its order, which sort before any change.
+        newer = compared.where(order_of("change") > order_of("stored"))
+        replaced = F.when(~F.col("stored.is_deleted"), F.struct(*[f"stored.{name}" for name in self._columns]))
+        self._table.upsert(batch, newer.select("agreement_id", "change.*", replaced.alias("replaced")))
 
     def read(self) -> DataFrame:
         """One row per existing agreement, with the ``last_change_id`` that shaped it, if any."""
-        return self._table.read().where(~F.col("is_deleted")).select(*AGREEMENT_COLUMNS, "last_change_id")
+        return self._table.read().where(~F.col("is_deleted")).select("agreement_id", *self._columns, "last_change_id")
 
     def effects_of(self, batch: str) -> DataFrame:
-        """Customer, payment and status of each row that a merged batch added (``sign`` 1) or took away (-1)."""
-        added = F.when(~F.col("is_deleted"), F.struct(*_SCORED_COLUMNS))
+        """The rows that a merged batch added (``sign`` 1) and those it took away (-1)."""
+        added = F.when(~F.col("is_deleted"), F.struct(*self._columns))
         both = as_rows({"row": added, "sign": F.lit(1)}, {"row": F.col("replaced"), "sign": F.lit(-1)})
         return self._table.rows_of_batch(batch).select(both).where(F.isnotnull("row")).select("row.*", "sign")
 
@@ -86,10 +93,6 @@ def _score_increments(signed_rows: DataFrame) -> DataFrame:
     return signed_rows.select(customer_or_unknown(), exposure, counted, sign).toDF("customer_id", *_SCORE_SUMS)
 
 
-def _per_customer(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in _SCORE_SUMS])
-
-
 class RiskScoreTable:
     """Stored risk scores that follow the changes to agreements.
 
@@ -99,16 +102,19 @@ class RiskScoreTable:
     """
 
     _SCORES = "customer_id string, total_exposure decimal(22,2), agreement_count bigint"
+    _BOOKKEEPING = "row_count bigint, total_exposure_change decimal(22,2), agreement_count_change bigint"
 
     def __init__(self, outputs: OutputFolder) -> None:
-        self.agreements = AgreementTable(outputs)
-        self._scores = UpsertTable(outputs, "current_scores", f"{self._SCORES}, row_count bigint", ["customer_id"])
+        self.agreements = AgreementTable(outputs, "scored_agreements", _SCORED_COLUMNS)
+        self._scores = UpsertTable(outputs, "current_scores", f"{self._SCORES}, {self._BOOKKEEPING}", ["customer_id"])
         self._log = AppendTable(outputs, "score_log", f"{self._SCORES}, exposure_change decimal(22,2)")
 
     def create(self, agreements: DataFrame) -> None:
         """Store the ledger and its scores, unless they exist already."""
         self.agreements.create(agreements)
-        self._scores.create(_per_customer(_score_increments(self.agreements.read().withColumn("sign", F.lit(1)))))
+        increments = _score_increments(self.agreements.read().withColumn("sign", F.lit(1)))
+        scores = increments.groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in _SCORE_SUMS])
+        self._scores.create(scores.withColumns({f"{name}_change": F.lit(0) for name in _SCORE_SUMS}))
 
     def apply(self, batch: str, changes: DataFrame) -> None:
         """Merge a batch of changes and upsert the scores that it alters."""
@@ -117,17 +123,14 @@ class RiskScoreTable:
 
     def log_batch(self, batch: str) -> None:
         """Append the scores that an applied batch altered to the log, once however often this is called."""
-        altered = (
-            _per_customer(_score_increments(self.agreements.effects_of(batch)))
-            .where("total_exposure <> 0 OR agreement_count <> 0")
-            .select("customer_id", F.col("total_exposure").alias("exposure_change"))
-        )
-        self._log.append(batch, self._scores.rows_of_batch(batch).join(altered, "customer_id"))
+        altered = self._scores.rows_of_batch(batch).where("total_exposure_change <> 0 OR agreement_count_change <> 0")
+        self._log.append(batch, altered.withColumnRenamed("total_exposure_change", "exposure_change"))
 
     def read(self) -> DataFrame:
         """The scores of all customers that have an agreement, as ``risk_scores`` would give them."""
-        scores = self._scores.read().where(F.col("row_count") > 0).drop("row_count")
-        return scores.withColumn("avg_exposure", ratio("total_exposure", "agreement_count"))
+        average = ratio("total_exposure", "agreement_count").alias("avg_exposure")
+        scores = self._scores.read().where(F.col("row_count") > 0)
+        return scores.select("customer_id", "total_exposure", "agreement_count", average)
 
     def read_log(self) -> DataFrame:
         """Each logged score with its ``exposure_change`` and ``batch``."""

@@ -11,6 +11,7 @@ from tenorbook.functions.dates import month_start
 from tenorbook.functions.numbers import total
 from tenorbook.functions.text import names_where
 from tenorbook.sources.outputs import OutputFolder
+from tenorbook.sources.pruning import likely_matches
 from tenorbook.sources.workspace import materialise
 
 PAYMENTS, CONFLICTS = "payments_by_month", "payment_conflicts"
@@ -47,8 +48,8 @@ class PaymentTable:
             .distinct()
             .select("payment_id", F.struct(*_DETAILS).alias("feed"))
         )
-        stored = self.outputs.read(PAYMENTS).select("payment_id", F.struct(*_DETAILS).alias("stored"))
-        compared = fed.join(stored, "payment_id", "left")
+        stored = likely_matches(self.outputs.read(PAYMENTS), payment_feed, ["payment_id"])
+        compared = fed.join(stored.select("payment_id", F.struct(*_DETAILS).alias("stored")), "payment_id", "left")
         differing = materialise(compared.where(~F.col("feed").eqNullSafe(F.col("stored"))))
         self.outputs.replace(CONFLICTS, differing.where(F.isnotnull("stored")))
         missing = _by_month(differing.where(F.isnull("stored")).select("payment_id", "feed.*"), from_feed=True)

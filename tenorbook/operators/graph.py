@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.numbers import or_zero
 from tenorbook.operators.skew import lookup_join
+from tenorbook.sources.pruning import likely_matches
 from tenorbook.sources.workspace import materialise, materialise_and_count
 
 # The most edges that a task holds in memory at once.
@@ -52,7 +53,7 @@ def follow_parents(parents: DataFrame) -> Ancestry:
         known = _union([walking, *finished])
         onward = known.select(node.alias("via"), F.struct(ancestor, steps, arrived).alias("onward"))
         walking = walking.withColumnRenamed("ancestor", "via")
-        advanced = lookup_join(walking, onward, ["via"], "left").select(
+        advanced = lookup_join(walking, likely_matches(onward, walking, ["via"]), ["via"], "left").select(
             node,
             F.coalesce("onward.ancestor", "via").alias("ancestor"),
             (steps + or_zero("onward.steps")).alias("steps"),

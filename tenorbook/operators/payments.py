@@ -89,6 +89,36 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def refund_matches(payments: DataFrame) -> DataFrame:
+    """Each refund with the payment it reverses, if any: its agreement's latest unrefunded one of that amount.
+
+    Payments are put on a stack and refunds take the top one off. The stack's height is a running sum, and a
+    refund belongs to the last row before it at its own height, so refunds and payments are never paired up.
+    """
+    keys, order = ["agreement_id", "amount"], ["payment_date", "is_refund", "payment_id"]
+    is_refund, can_match = F.col("is_refund"), F.isnotnull("agreement_id") & F.isnotnull("payment_date")
+    moves = payments.withColumns({"amount": F.abs("amount_paid"), "is_refund": F.col("amount_paid") < 0})
+    placed = moves.where(can_match).select(*keys, *order)
+    refunded_amounts = materialise(placed.where(is_refund).select(*keys).distinct())
+    involved = materialise(lookup_join(placed, refunded_amounts, keys, "left_semi"))
+    stacked = scan(involved, keys, order, height=running_sum(F.when(is_refund, -1).otherwise(1)))
+    paired = scan(
+        materialise(stacked.withColumn("height", F.col("height") + is_refund.cast("int"))),
+        [*keys, "height"],
+        order,
+        refunded=previous(F.struct("payment_id", "payment_date")),
+    )
+    refunds = paired.unionByName(moves.where(~can_match), allowMissingColumns=True).where(is_refund)
+    return refunds.select(
+        F.col("payment_id").alias("refund_id"),
+        "agreement_id",
+        F.col("payment_date").alias("refund_date"),
+        "amount",
+        F.col("refunded.payment_id").alias("refunded_payment_id"),
+        F.datediff("payment_date", "refunded.payment_date").alias("days_after_payment"),
+    )
+
+
 def payment_outliers(payments: DataFrame, factor: float = 10, min_payments: int = 5) -> DataFrame:
     """Likely keying errors: positive payments over ``factor`` times above or below their agreement's lower median.
 

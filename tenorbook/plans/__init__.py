@@ -6,7 +6,9 @@ in the cluster's shared folder. Beside the plans, ``sql/`` states each exact res
 
 import datetime as dt
 
+# The calendar that plans assume. Operators take such dates as arguments.
 BOOKS_OPEN = dt.date(2022, 1, 1)
-BOOKS_CLOSE = dt.date(2025, 12, 31)
 FEED_OPENS = dt.date(2025, 7, 1)
+PREVIOUS_CLOSE = dt.date(2025, 9, 30)
 LAST_QUARTER = dt.date(2025, 10, 1)
+BOOKS_CLOSE = dt.date(2025, 12, 31)

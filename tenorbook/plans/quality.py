@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenorbook.jobs import screening
-from tenorbook.operators import cleaning, profiling, reconciliation
+from tenorbook.operators import cleaning, profiling, reconciliation, spellings
 from tenorbook.sources.book import DATE_COLUMNS, Book
 from tenorbook.sources.outputs import OutputFolder
 
@@ -74,6 +74,15 @@ def clean_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_agreements(Book(spark, data_dir).raw_agreements)
 
 
+def harmonise_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw agreements with padded or oddly cased ids and codes spelled the usual way.
+
+    Cleaning trims nothing, so a padded ``EUR`` is never priced. Run this first to bring such rows back in.
+    """
+    book = Book(spark, data_dir)
+    return spellings.harmonise_spellings(book.raw_agreements, book.customers)
+
+
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw agreements have each error flag.
 

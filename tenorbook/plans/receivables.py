@@ -46,6 +46,14 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.duplicate_payments(Book(spark, data_dir).payments)
 
 
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the payment it reverses.
+
+    No payment is reversed twice. A refund without one is money that went out and never came in.
+    """
+    return payments.refund_matches(Book(spark, data_dir).payments)
+
+
 def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments far above or below their agreement's usual one.
 

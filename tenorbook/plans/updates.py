@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.jobs.change_merge import AgreementTable, RiskScoreTable, monthly_batches
 from tenorbook.jobs.payment_merge import PaymentTable
-from tenorbook.operators import changes
+from tenorbook.operators import changes, snapshots
+from tenorbook.plans import BOOKS_CLOSE, PREVIOUS_CLOSE
 from tenorbook.sources.book import Book
 from tenorbook.sources.outputs import OutputFolder
 
@@ -56,6 +59,35 @@ def payment_terms_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.payment_terms_as_of(book.payment_feed, book.agreement_changes, book.agreements)
 
 
+def ledger_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
+    """The ledger as it stood at the end of a day, rebuilt from the change log.
+
+    It has the ledger's columns, so any analysis of agreements can be repeated for that day.
+    """
+    book = Book(spark, data_dir)
+    return snapshots.ledger_as_of(book.agreements, book.agreement_changes, as_of)
+
+
+def restated_risk_scores(spark: SparkSession, data_dir: str, as_of: dt.date = PREVIOUS_CLOSE) -> DataFrame:
+    """Customers whose exposure at the previous quarter's close has since been corrected by late changes.
+
+    It shows how far a figure that was already reported is off, and for whom.
+    """
+    book = Book(spark, data_dir)
+    return snapshots.restated_risk_scores(book.agreements, book.agreement_changes, as_of)
+
+
+def exposure_bridge(
+    spark: SparkSession, data_dir: str, since: dt.date = PREVIOUS_CLOSE, as_of: dt.date = BOOKS_CLOSE
+) -> DataFrame:
+    """How active exposure got from the previous quarter's close to this one's, by currency and cause.
+
+    A flat total can hide much new business and as many closures; the movements tell them apart.
+    """
+    book = Book(spark, data_dir)
+    return snapshots.exposure_bridge(book.agreements, book.agreement_changes, since, as_of)
+
+
 def _merged_payments(spark: SparkSession, data_dir: str) -> PaymentTable:
     book, target = Book(spark, data_dir), PaymentTable(OutputFolder.fresh(spark, "merge"))
     target.create(book.payments)

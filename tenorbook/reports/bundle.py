@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.numbers import TOTAL, quotient
 from tenorbook.reports.html import html_report
-from tenorbook.reports.summary import summarise, summary_figures
+from tenorbook.reports.summary import summary_figures
 from tenorbook.reports.template import templated_report
 from tenorbook.reports.text import REPORT_PREFACE, text_report
 from tenorbook.sources.outputs import OutputFolder
@@ -29,12 +29,16 @@ def write_report_bundle(
 
     The table is scanned for each output, so ``materialise`` it first if it is costly or may change meanwhile.
     """
-    summary = summarise(table)
     if template is None:
-        html_report(table, title, order_by, summary).write(outputs, HTML)
+        page = html_report(table, title, order_by)
     else:
-        templated_report(table, template, title, order_by, summary).write(outputs, HTML)
-    text_report(table, order_by, summary).write(outputs, TEXT)
+        page = templated_report(table, template, title, order_by)
+    # After a stop, what is left of the earlier bundle must not pass for part of this one.
+    outputs.refuse_as_source(CSV, table)
+    for name in (HTML, TEXT, CSV):
+        outputs.mark_stale(name)
+    page.write(outputs, HTML)
+    text_report(table, order_by).write(outputs, TEXT)
     outputs.replace_csv(CSV, table)
 
 

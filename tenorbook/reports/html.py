@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.text import MISSING_TEXT, cell_text, escape_html, escape_html_literal
 from tenorbook.reports.document import Document, Line
-from tenorbook.reports.summary import Summary, summarise
+from tenorbook.reports.summary import summarise
 
 _PAGE_START = """\
 <!doctype html>
@@ -31,11 +31,9 @@ def html_cell(table: DataFrame, name: str) -> Column:
     return escape_html(cell_text(table, name, missing_number=MISSING_TEXT))
 
 
-def html_report(
-    table: DataFrame, title: str = "Report", order_by: Sequence[str] = (), summary: Summary | None = None
-) -> Document:
+def html_report(table: DataFrame, title: str = "Report", order_by: Sequence[str] = ()) -> Document:
     """A complete page with the title, the table's summary and all its rows. All text is escaped."""
-    title, summary = escape_html_literal(title), summary or summarise(table)
+    title, summary = escape_html_literal(title), summarise(table)
     names = "".join(f"<th>{escape_html_literal(name)}</th>" for name in table.columns)
     head = [
         Line(f"<h1>{title}</h1>", before=_PAGE_START.format(title=title), after="\n<dl>"),

@@ -11,8 +11,6 @@ from pyspark.sql.types import DecimalType, IntegralType, NumericType
 from tenorbook.functions.columns import as_rows
 from tenorbook.functions.numbers import mean_in_cents, nan_as_null, or_zero
 
-Summary = dict[str, int | Decimal | None]
-
 _FIGURE = "decimal(38,2)"
 
 
@@ -52,7 +50,7 @@ def numeric_summary(table: DataFrame) -> DataFrame:
     return values.select(as_rows(*rows))
 
 
-def summarise(table: DataFrame) -> Summary:
+def summarise(table: DataFrame) -> dict[str, int | Decimal | None]:
     """The summary as a dictionary."""
     figures = summary_figures(table)
     return dict(zip(figures, table.agg(*figures.values()).first()))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tenorbook.functions.text import escape_html_literal
 from tenorbook.reports.document import Document, Line
 from tenorbook.reports.html import html_cell
-from tenorbook.reports.summary import Summary, summarise
+from tenorbook.reports.summary import summarise
 
 _TAG = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.DOTALL)
 _LOOP = re.compile(r"\{%\s*for\s+(\w+(?:\s*,\s*\w+)?)\s+in\s+(\S+)\s*%\}")
@@ -97,13 +97,11 @@ def _render(template: Sequence[str], scope: Mapping[str, object]) -> Iterator[st
             yield token
 
 
-def templated_report(
-    table: DataFrame, template: str, title: str = "Report", order_by: Sequence[str] = (), summary: Summary | None = None
-) -> Document:
+def templated_report(table: DataFrame, template: str, title: str = "Report", order_by: Sequence[str] = ()) -> Document:
     """Render the table through the template's text. Each row starts on a new line."""
     scope = {
         "title": title,
-        "summary": summary or summarise(table),
+        "summary": summarise(table),
         "columns": table.columns,
         "rows": _EveryRow({name: html_cell(table, name) for name in table.columns}),
     }

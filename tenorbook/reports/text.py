@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import column
@@ -12,7 +13,7 @@ from tenorbook.functions.numbers import mean_in_cents, or_zero
 from tenorbook.functions.text import MISSING_NUMBER, cell_text
 from tenorbook.operators.cleaning import error_flags
 from tenorbook.reports.document import Document, Line
-from tenorbook.reports.summary import Summary, summarise
+from tenorbook.reports.summary import summary_figures
 
 # The text above the table in each kind of report.
 REPORT_PREFACE = """\
@@ -30,29 +31,36 @@ Error flag counts:
 Risk-score aggregates:"""
 
 
-def aligned_table(preface: str, table: DataFrame, order_by: Sequence[str] = ()) -> Document:
+def _longest_cells(table: DataFrame) -> Column:
+    """Aggregate: the length of each column's longest cell."""
+    return F.array(*[or_zero(F.max(F.length(cell_text(table, name)))) for name in table.columns])
+
+
+def _aligned(preface: str, table: DataFrame, longest_cells: Sequence[int], order_by: Sequence[str]) -> Document:
     """The preface, then the table with each column right-aligned to its longest cell or name. Nothing is cut."""
-    cells = [cell_text(table, name) for name in table.columns]
-    longest = table.agg(*[F.max(F.length(cell)) for cell in cells]).first()
-    widths = [max(len(name), length or 0) for name, length in zip(table.columns, longest)]
-    header = " ".join(name.rjust(width) for name, width in zip(table.columns, widths))
-    row_line = F.concat_ws(" ", *[F.lpad(cell, width, " ") for cell, width in zip(cells, widths)])
+    widths = {name: max(len(name), longest) for name, longest in zip(table.columns, longest_cells)}
+    header = " ".join(name.rjust(width) for name, width in widths.items())
+    row_line = F.concat_ws(" ", *[F.lpad(cell_text(table, name), width, " ") for name, width in widths.items()])
     return Document([Line(text) for text in (*preface.split("\n"), header)], table, row_line, order_by)
 
 
-def _listed(figures: Summary) -> str:
-    return "\n".join(f"  {key}: {MISSING_NUMBER if value is None else value}" for key, value in figures.items())
+def _listed(names: Iterable[str], figures: Iterable[int | Decimal | None]) -> str:
+    shown = [MISSING_NUMBER if figure is None else figure for figure in figures]
+    return "\n".join(f"  {name}: {figure}" for name, figure in zip(names, shown))
 
 
-def text_report(table: DataFrame, order_by: Sequence[str] = (), summary: Summary | None = None) -> Document:
-    """The table's summary, then all its rows. Pass the ``summary`` if it has been worked out already."""
-    return aligned_table(REPORT_PREFACE.format(figures=_listed(summary or summarise(table))), table, order_by)
+def text_report(table: DataFrame, order_by: Sequence[str] = ()) -> Document:
+    """The table's summary, then all its rows. One pass finds both the summary and the widths of the columns."""
+    figures = summary_figures(table)
+    longest_cells, *values = table.agg(_longest_cells(table), *figures.values()).first()
+    return _aligned(REPORT_PREFACE.format(figures=_listed(figures, values)), table, longest_cells, order_by)
 
 
 def run_summary(cleaned: DataFrame, scores: DataFrame) -> Document:
     """The summary of a load: the number of records, the count of each error flag and the whole score table."""
     flags = error_flags(cleaned)
     records, *counts = cleaned.agg(F.count("*"), *[F.count_if(column(flag)) for flag in flags]).first()
-    preface = RUN_SUMMARY_PREFACE.format(records=records, figures=_listed(dict(zip(flags, counts))))
+    preface = RUN_SUMMARY_PREFACE.format(records=records, figures=_listed(flags, counts))
     exact_mean = or_zero(mean_in_cents(F.col("total_exposure"), F.col("agreement_count")))
-    return aligned_table(preface, scores.withColumn("avg_exposure", exact_mean), ["customer_id"])
+    shown = scores.withColumn("avg_exposure", exact_mean)
+    return _aligned(preface, shown, shown.agg(_longest_cells(shown)).first()[0], ["customer_id"])

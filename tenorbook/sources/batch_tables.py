@@ -56,7 +56,7 @@ class _Version(NamedTuple):
 
 
 class UpsertTable:
-    """A keyed table into which batches are merged at the cost of the batch, not of the table.
+    """A keyed table into which a batch is merged without the table being rewritten or shuffled.
 
     A batch stores just the rows it changes, as the next partition ``version=N``, and readers take each
     key's row from the highest version. Every ``compact_after`` batches these are folded into a full copy,
@@ -102,11 +102,15 @@ class UpsertTable:
             self._store(self.read(), is_full=True)
 
     def add(self, batch: str, increments: DataFrame) -> None:
-        """Add the increments' other columns to those stored for their keys. A key may occur many times."""
-        added = [name for name in increments.columns if name not in self._keys]
-        sums = self.beside_stored(increments, *[F.sum(name).alias(name) for name in added])
-        altered = sums.where(reduce(operator.or_, [F.col(name) != 0 for name in added]))
-        self.upsert(batch, altered.withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in added}))
+        """Add the increments' other columns to those stored for their keys. A key may occur many times.
+
+        If the table has a column ``<name>_change``, it gets what the batch added to ``<name>``.
+        """
+        changes = {name: F.col(f"{name}_change") for name in increments.columns if name not in self._keys}
+        sums = self.beside_stored(increments, *[F.sum(name).alias(f"{name}_change") for name in changes])
+        altered = sums.where(reduce(operator.or_, [change != 0 for change in changes.values()]))
+        totals = {name: or_zero(f"stored.{name}") + change for name, change in changes.items()}
+        self.upsert(batch, altered.withColumns(totals))
 
     def read(self) -> DataFrame:
         """The current rows. The full copy is only filtered, so it need not be shuffled while changes are few."""

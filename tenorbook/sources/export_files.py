@@ -37,7 +37,7 @@ _PIECES_PREFIX = "file_name="
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line at or below the path, as a table or as a stream.
 
-    A file may also be a folder ``file_name=<name>`` of consecutive pieces, as ``restore_files`` writes them.
+    A file may also be a folder ``file_name=<name>`` of pieces, as ``restore_files`` writes them.
     """
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
@@ -49,18 +49,20 @@ def _file_name(uri: Column) -> Column:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    folder, file = F.substring_index(F.substring_index(uri, "/", -2), "/", 1), F.substring_index(uri, "/", -1)
+    is_piece, whole_file = folder.startswith(_PIECES_PREFIX), F.substr(folder, F.lit(len(_PIECES_PREFIX) + 1))
     # Spark escapes a value once to make it a folder name, and the folder name once more to make it a URI.
-    from_folder = unescaped(unescaped(F.substr(folder, F.lit(len(_PIECES_PREFIX) + 1))))
-    return F.when(folder.startswith(_PIECES_PREFIX), from_folder).otherwise(unescaped(F.substring_index(uri, "/", -1)))
+    decoded = F.when(is_piece, unescaped(unescaped(whole_file))).otherwise(unescaped(file))
+    return F.when(uri.contains("%"), decoded).when(is_piece, whole_file).otherwise(file)
 
 
 def restore_files(archived_lines: DataFrame, folder: str) -> None:
     """Lay archived lines (``file_name``, ``line_no``, ``line_text``) out as CSV files in a new folder.
 
-    A large file is written as consecutive pieces by several tasks.
+    Nothing is shuffled: each task writes the lines it holds of a file as one piece of that file. No record
+    spans lines, so it does not matter which piece a line falls into.
     """
-    in_order = archived_lines.orderBy("file_name", "line_no").select("file_name", "line_text")
+    in_order = archived_lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
     in_order.write.partitionBy("file_name").text(folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.jobs import screening
 from tenorbook.operators.cleaning import clean_agreements, error_summary
+from tenorbook.operators.spellings import harmonise_spellings
 from tenorbook.sources.book import Book
 from tenorbook.sources.export_files import HEADER
 from tests.helpers import book_table, rows, table, values
@@ -69,6 +70,17 @@ def test_a_table_wins_over_a_path_and_one_of_them_is_needed(spark, tmp_path):
         clean_agreements()
 
 
+def test_spellings_follow_the_majority_but_an_ambiguous_id_is_left_alone(spark):
+    export = raw(spark, {}, {}, {"customer_id": " c1", "currency": "eur "}, {"customer_id": "X ", "asset_type": "van"})
+    customers = book_table(spark, "customers", {}, {"customer_id": "X"}, {"customer_id": "x"})
+    assert rows(harmonise_spellings(export, customers), "customer_id", "currency", "respelled_columns") == [
+        ("C1", "EUR", ""),
+        ("C1", "EUR", ""),
+        ("C1", "EUR", "customer_id,currency"),
+        ("X ", "EUR", ""),
+    ]
+
+
 def test_error_summary_finds_flags_by_name(spark):
     schema = "has_vat_error boolean, has_tax_error boolean, has_asset boolean, is_error boolean"
     flagged = table(spark, schema, [(True, False, True, True), (None, None, True, True), (True, False, True, True)])

@@ -41,7 +41,7 @@ def test_stored_scores_equal_a_full_recomputation_after_every_batch(spark, odd_b
         assert rows(scores.read()) == rows(risk_scores(fill_customer_id(scores.agreements.read())))
 
 
-@pytest.mark.parametrize("table", ["current_agreements", "current_scores"])
+@pytest.mark.parametrize("table", ["scored_agreements", "current_scores"])
 def test_a_batch_that_stopped_half_way_is_finished_by_applying_it_again(spark, outputs, table):
     ledger = book_table(spark, "agreements", {}, {})
     moved = book_table(spark, "agreement_changes", {"customer_id": "C2"})

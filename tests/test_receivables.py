@@ -1,6 +1,8 @@
 """Payments, instalments and dormancy at the boundaries of their rules, worked out by hand."""
 
 import datetime as dt
+import random
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -71,6 +73,22 @@ def test_exactly_ten_times_the_median_is_no_outlier(spark):
     assert rows(outliers, "payment_id", "median_amount", "direction") == [(1, 100, "low"), (6, 100, "high")]
 
 
+def test_refunds_are_matched_as_a_stack_would_match_them(spark, as_if_large):
+    generator = random.Random(6)
+    amounts = generator.choices([100, -100, 100, -100, 7, -7, 0, None], k=600)
+    days = [dt.date(2025, 1, 1) + dt.timedelta(generator.randrange(200)) for _ in amounts]
+    stacks, expected = defaultdict(list), {}
+    moves = [(day, amount < 0, number, amount) for number, (day, amount) in enumerate(zip(days, amounts), 1) if amount]
+    for _, is_refund, number, amount in sorted(moves):
+        if is_refund:
+            expected[number] = stacks[-amount].pop() if stacks[-amount] else None
+        else:
+            stacks[amount].append(number)
+    made = paid(spark, *[{"payment_date": day, "amount_paid": amount} for day, amount in zip(days, amounts)])
+    assert dict(rows(payments.refund_matches(made), "refund_id", "refunded_payment_id")) == expected
+    assert None in expected.values()
+
+
 def test_instalments_return_to_their_day_after_a_short_month(spark):
     agreements = ledger(spark, {"start_date": "2024-01-31", "end_date": "2024-04-29"})
     assert rows(schedule.instalment_schedule(agreements), "instalment_no", "due_date", "amount_after") == [
