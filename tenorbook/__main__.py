@@ -3,36 +3,60 @@
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from tenorbook.jobs.agreement_load import run_agreement_load
-from tenorbook.plans.catalogue import all_plans, plain_sql
+from tenorbook.jobs.change_merge import AgreementTable, RiskScoreTable
+from tenorbook.jobs.payment_merge import PaymentTable
+from tenorbook.plans.catalogue import all_plans, parameters_of, parse_parameters, plain_sql
 from tenorbook.reports.bundle import write_report_bundle
 from tenorbook.session import build_session
+from tenorbook.sources.book import SCHEMAS, Book
 from tenorbook.sources.outputs import OutputFolder
+from tenorbook.streaming.agreements import ErrorMonitor, ExportCleaner, RiskScorer
+from tenorbook.streaming.feeds import open_stream
+from tenorbook.streaming.payments import ClosureAlerts, DailyCollections, DormancyWatch, PaymentIngest, RollingLateRate
+
+STREAM_JOBS = {
+    "clean-exports": ExportCleaner,
+    "error-monitor": ErrorMonitor,
+    "risk-scores": RiskScorer,
+    "payment-ingest": PaymentIngest,
+    "daily-collections": DailyCollections,
+    "late-rate": RollingLateRate,
+    "dormancy": DormancyWatch,
+    "closure-alerts": ClosureAlerts,
+}
+
+_BOOK_HELP = "folder that holds the book's tables as <table>.parquet"
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the plans."""
     for name, plan in all_plans().items():
         print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
 
 
 def _describe(arguments: argparse.Namespace) -> None:
+    """Say what a plan is for and exactly what it returns."""
     print(inspect.getdoc(all_plans()[arguments.plan]))
+    if parameters := parameters_of(arguments.plan):
+        print("\nParameters:", ", ".join(f"{name}={parameter.default}" for name, parameter in parameters.items()))
     if sql := plain_sql(arguments.plan):
         print(f"\nIts result, stated as DuckDB SQL:\n\n{sql}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    plan = all_plans()[arguments.plan]
-    if arguments.as_of and "as_of" not in inspect.signature(plan).parameters:
-        raise SystemExit(f"{arguments.plan} does not take --as-of.")
+    """Run a plan on a book."""
+    try:
+        parameters = parse_parameters(arguments.plan, arguments.set)
+    except ValueError as problem:
+        raise SystemExit(str(problem)) from None
     spark = build_session(arguments.master)
-    result = plan(spark, arguments.data, **({"as_of": arguments.as_of} if arguments.as_of else {}))
+    result = all_plans()[arguments.plan](spark, arguments.data, **parameters)
     if arguments.output:
         OutputFolder(spark, arguments.output).replace(arguments.plan, result)
     else:
@@ -40,12 +64,50 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _load(arguments: argparse.Namespace) -> None:
+    """Load CSV export files, replacing the outputs of the load before."""
     run_agreement_load(build_session(arguments.master), arguments.source, arguments.output)
 
 
-def _report(arguments: argparse.Namespace) -> None:
+def _merge_changes(arguments: argparse.Namespace) -> None:
+    """Merge a batch of changes into the stored agreements and risk scores, which start from the book's ledger."""
     spark = build_session(arguments.master)
+    outputs, ledger = OutputFolder(spark, arguments.output), Book(spark, arguments.data).agreements
+    changes = spark.read.schema(SCHEMAS["agreement_changes"]).parquet(arguments.source)
+    agreements, scores = AgreementTable(outputs), RiskScoreTable(outputs)
+    agreements.create(ledger)
+    agreements.merge(arguments.batch, changes)
+    scores.create(ledger)
+    scores.apply(arguments.batch, changes)
+    scores.log_batch(arguments.batch)
+
+
+def _merge_payments(arguments: argparse.Namespace) -> None:
+    """Add a batch of the payment feed to the stored payments, which start from the book's."""
+    spark = build_session(arguments.master)
+    payments = PaymentTable(OutputFolder(spark, arguments.output))
+    payments.create(Book(spark, arguments.data).payments)
+    payments.merge(spark.read.schema(SCHEMAS["payment_feed"]).parquet(arguments.source))
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Run a streaming job from where it last stopped."""
+    kind = STREAM_JOBS[arguments.job]
+    if len(arguments.source) != len(kind.streams):
+        raise SystemExit(f"{arguments.job} needs one --source path for each of: {', '.join(kind.streams)}.")
+    if kind.static_tables and not arguments.data:
+        raise SystemExit(f"{arguments.job} needs --data for: {', '.join(kind.static_tables)}.")
+    spark = build_session(arguments.master)
+    streams = [open_stream(spark, name, path) for name, path in zip(kind.streams, arguments.source)]
+    static_tables = [Book(spark, arguments.data).table(name) for name in kind.static_tables]
+    job = kind(OutputFolder(spark, arguments.output), *static_tables)
+    job.start(*streams, every=arguments.every).awaitTermination()
+    job.result().show(truncate=False)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    """Write a Parquet table as HTML, text and CSV."""
     template = arguments.template.read_text("utf-8") if arguments.template else None
+    spark = build_session(arguments.master)
     outputs = OutputFolder(spark, arguments.output)
     write_report_bundle(spark.read.parquet(arguments.table), outputs, arguments.title, arguments.order_by, template)
 
@@ -53,33 +115,39 @@ def _report(arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenorbook", description="Loan-book analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    commands.add_parser("list", help="list the plans").set_defaults(command=_list)
+    def command(name: str, action: Callable[[argparse.Namespace], None], **required: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for option, meaning in required.items():
+            added.add_argument(f"--{option}", required=True, help=meaning)
+        return added
 
-    describe = commands.add_parser("describe", help="say what a plan is for and exactly what it returns")
-    describe.add_argument("plan", choices=all_plans(), metavar="PLAN")
-    describe.set_defaults(command=_describe)
+    command("list", _list)
+    command("describe", _describe).add_argument("plan", choices=all_plans(), metavar="PLAN")
 
-    run = commands.add_parser("run", help="run a plan on a folder of tables")
+    run = command("run", _run, data=_BOOK_HELP)
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
-    run.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     run.add_argument("--output", help="folder to store the result in; without it the first rows are shown")
-    run.add_argument("--as-of", type=dt.date.fromisoformat, help="reporting date, for plans that have one")
-    run.set_defaults(command=_run)
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")
+
+    command("load", _load, source="CSV file, or folder of them", output="folder for the load's outputs")
+
+    merging = {"data": _BOOK_HELP, "source": "the batch, as Parquet", "output": "folder of the stored tables"}
+    command("merge-changes", _merge_changes, **merging, batch="the batch's name; a name counts only once")
+    command("merge-payments", _merge_payments, **merging)
 
-    load = commands.add_parser("load", help="load a folder of CSV export files")
-    load.add_argument("--source", required=True, help="CSV file, or folder of them")
-    load.add_argument("--output", required=True, help="folder for the load's outputs")
-    load.set_defaults(command=_load)
+    stream = command("stream", _stream, output="folder for the job's tables and checkpoint")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--source", action="append", required=True, help="folder in which a stream's files land")
+    stream.add_argument("--data", help=_BOOK_HELP)
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    report = commands.add_parser("report", help="write a Parquet table as HTML, text and CSV")
-    report.add_argument("--table", required=True, help="Parquet file or folder")
-    report.add_argument("--output", required=True, help="folder for the reports")
+    report = command("report", _report, table="Parquet file or folder", output="folder for the reports")
     report.add_argument("--title", default="Report")
     report.add_argument("--order-by", nargs="*", default=[], metavar="COLUMN")
     report.add_argument("--template", type=Path, help="page template for the HTML report")
-    report.set_defaults(command=_report)
     return parser
 
 
@@ -88,7 +156,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tenorbook").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    arguments.action(arguments)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,8 @@
 """Who will pay late, and who will stop paying.
 
 Both models learn by looking back: the book is described as it stood at earlier cutoffs, and each
-description is labelled with what happened in the period that followed it.
+description is labelled with what happened in the period that followed it. ``history`` is the number of such
+cutoffs. With ``retrain`` off, the stored model is applied as it is.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.numbers import or_zero
-from tenorbook.models.training import fit_classifier, inputs, with_probability
+from tenorbook.models.training import inputs, store_classifier, with_probability
 from tenorbook.operators.skew import lookup_join
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.workspace import materialise
@@ -76,10 +77,12 @@ def _lateness(prefix: str = "") -> dict[str, Column]:
     return {f"{prefix}lateness_{span}": log_odds(span) for span in _SPANS}
 
 
-def _train_and_score(described: DataFrame, outputs: OutputFolder, model_name: str, probability: str) -> DataFrame:
-    described = materialise(described)
-    model = fit_classifier(described.where((F.col("periods_back") > 0) & F.isnotnull("label")), outputs, model_name)
-    return with_probability(model, described.where(F.col("periods_back") == 0), probability)
+def _scored(described: DataFrame, outputs: OutputFolder, model_name: str, retrain: bool) -> DataFrame:
+    """The present descriptions with their ``probability``, after learning from the earlier ones if asked to."""
+    if retrain:
+        described = materialise(described)
+        store_classifier(described.where((F.col("periods_back") > 0) & F.isnotnull("label")), outputs, model_name)
+    return with_probability(described.where(F.col("periods_back") == 0), outputs, model_name)
 
 
 def predict_late_payment(
@@ -89,12 +92,14 @@ def predict_late_payment(
     period: Period,
     outputs: OutputFolder,
     history: int = 2,
+    retrain: bool = True,
 ) -> DataFrame:
     """Store a model, and give its ``late_probability`` for each agreement that paid in the period before.
 
     ``paid_late`` is what then happened, null without payments. It plays no part in the probability.
     """
-    snapshots = materialise(_snapshots(payments, agreements, period, history).where(F.col("paid_ever") > 0))
+    snapshots = _snapshots(payments, agreements, period, history if retrain else 0)
+    snapshots = materialise(snapshots.where(F.col("paid_ever") > 0))
     of_customer = (
         snapshots.groupBy("customer_id", "periods_back")
         .agg(*[F.sum(name).alias(f"customer_{name}") for name in _COUNTS])
@@ -113,8 +118,8 @@ def predict_late_payment(
         F.when(F.col("paid_ahead") > 0, F.col("late_ahead") > 0).alias("label"),
         *inputs(numbers, {name: F.col(name) for name in ("asset_type", "segment", "country")}),
     )
-    scores = _train_and_score(described, outputs, LATE_PAYMENT_MODEL, "late_probability")
-    return scores.select("agreement_id", "late_probability", F.col("label").alias("paid_late"))
+    scores = _scored(described, outputs, LATE_PAYMENT_MODEL, retrain).select("agreement_id", "probability", "label")
+    return scores.toDF("agreement_id", "late_probability", "paid_late")
 
 
 def predict_dormancy(
@@ -124,6 +129,7 @@ def predict_dormancy(
     period: Period,
     outputs: OutputFolder,
     history: int = 4,
+    retrain: bool = True,
 ) -> DataFrame:
     """Store a model, and give each paying customer's ``dormancy_probability`` of paying nothing in the period.
 
@@ -134,7 +140,7 @@ def predict_dormancy(
     silence = F.col("days_silent")
     missed_a_month = silence > 35
     per_customer = (
-        _snapshots(payments, agreements, period, history)
+        _snapshots(payments, agreements, period, history if retrain else 0)
         .groupBy("customer_id", "periods_back")
         .agg(
             *[F.sum(name).alias(name) for name in (*_COUNTS, "paid_ahead")],
@@ -159,5 +165,5 @@ def predict_dormancy(
         (F.col("paid_ahead") == 0).alias("label"),
         *inputs(numbers, {"segment": F.col("segment")}),
     )
-    scores = _train_and_score(described, outputs, DORMANCY_MODEL, "dormancy_probability")
-    return scores.select("customer_id", "dormancy_probability", F.col("label").alias("went_dormant"))
+    scores = _scored(described, outputs, DORMANCY_MODEL, retrain).select("customer_id", "probability", "label")
+    return scores.toDF("customer_id", "dormancy_probability", "went_dormant")

@@ -48,15 +48,10 @@ def _fit(estimator: Estimator, examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(weighted.unionByName(prior))
 
 
-def fit_classifier(examples: DataFrame, outputs: OutputFolder, name: str) -> PipelineModel:
-    """Store a logistic regression of the boolean ``label`` on the ``inputs``, in place of an earlier one.
-
-    The model is returned as read back. That leaves its training summary behind, which holds on to the
-    session and cannot always be sent to executors.
-    """
+def store_classifier(examples: DataFrame, outputs: OutputFolder, name: str) -> None:
+    """Fit a logistic regression of the boolean ``label`` on the ``inputs``, and store it in place of an earlier one."""
     model = _fit(LogisticRegression(weightCol="weight", regParam=0.003, maxIter=25, tol=1e-5), examples)
     model.write().overwrite().save(outputs.claim(name))
-    return PipelineModel.load(outputs.path(name))
 
 
 def fit_regressor(examples: DataFrame) -> PipelineModel:
@@ -64,6 +59,7 @@ def fit_regressor(examples: DataFrame) -> PipelineModel:
     return _fit(LinearRegression(weightCol="weight", regParam=0.001, solver="normal"), examples)
 
 
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add a classifier's probability that the label is true."""
-    return model.transform(rows).withColumn(name, vector_to_array(F.col("probability"))[1])
+def with_probability(rows: DataFrame, outputs: OutputFolder, name: str) -> DataFrame:
+    """Add the stored classifier's ``probability`` that the label is true."""
+    scored = PipelineModel.load(outputs.path(name)).transform(rows)
+    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

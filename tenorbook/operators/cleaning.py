@@ -77,7 +77,8 @@ def clean_agreements(
 ) -> DataFrame:
     """Run all cleaning steps on a table or, failing that, on the CSV export at ``csv_path``.
 
-    Every row and every extra column is kept, and cleaning the result again changes nothing.
+    Every row and every extra column is kept, and cleaning the result again changes nothing. A malformed CSV
+    line is no row; pass ``read_agreements_csv(..., strict=True)`` as the table to be told of one.
     """
     if agreements is None and csv_path is None:
         raise ValueError("There is nothing to clean: pass a table or a csv_path.")

@@ -93,49 +93,66 @@ def _nearest(members: DataFrame) -> DataFrame:
     )
 
 
-def _similar_counts(members: DataFrame) -> DataFrame:
+def _set_of(circle: Column) -> Column:
+    """Aggregate: a fingerprint of the set of circles, which may be too large to list in one row."""
+    return F.struct(F.bit_xor(circle["high"]).alias("high"), F.bit_xor(circle["low"]).alias("low"))
+
+
+def _guests_met(seats: DataFrame) -> DataFrame:
+    """Per profile, the ``heads`` in its circles whose home is not among them, each counted once.
+
+    Guests of a small circle are listed by profile. In a large circle they are listed only by *party*, the
+    customers who have the same large circles: to meet one of them there is to meet them all.
+    """
+    circle, home, heads = F.col("circle"), F.col("home"), F.col("heads")
+    mine, visits = seats.select("profile", circle), seats.where(circle != home)
+    guest = F.when(~F.col("is_large"), F.col("profile")).alias("guest")
+    guests = visits.groupBy(circle, home, "party", guest).agg(F.sum(heads).alias("heads"))
+    homes_of_guests = lookup_join(mine, visits.select(circle, home).distinct(), ["circle"])
+    other_homes = materialise(homes_of_guests.join(mine.toDF("profile", "home"), ["profile", "home"], "left_anti"))
+    whole_party = F.max(F.when(F.isnull("guest"), heads))
+    return (
+        lookup_join(other_homes, guests, ["circle", "home"])
+        .select("profile", "party", "guest", heads)
+        .distinct()
+        .groupBy("profile", "party")
+        .agg(F.coalesce(whole_party, F.sum(heads)).alias("heads"))
+        .drop("party")
+    )
+
+
+def _similar_counts(members: DataFrame, large_circle: int) -> DataFrame:
     """The number of other customers in the union of each customer's circles.
 
     Customers with the same circles form a *profile* and are handled as one. Each profile is at *home* in its
-    largest circle. All who are at home in one of my circles are counted by adding up that circle's residents.
-    Only guests whose home is not among my circles have to be listed, so as to count them once.
+    largest circle and a *guest* in the others. All who are at home in one of my circles are counted by adding
+    up that circle's residents, which leaves only the guests from elsewhere.
     """
-    circle, home = F.col("circle"), F.col("home")
+    circle, home, is_large = F.col("circle"), F.col("home"), (F.col("size") >= large_circle).alias("is_large")
     customers = materialise(
         members.groupBy("customer_id").agg(
-            F.struct(F.bit_xor("circle.high").alias("high"), F.bit_xor("circle.low").alias("low")).alias("profile"),
+            _set_of(circle).alias("profile"),
+            _set_of(F.when(is_large, circle)).alias("party"),
             F.max(F.struct("size", circle))["circle"].alias("home"),
         )
     )
-    profiles = customers.groupBy("profile", home).agg(
+    profiles = customers.groupBy("profile", "party", home).agg(
         F.min("customer_id").alias("customer_id"), F.count("*").alias("heads")
     )
-    seats = materialise(lookup_join(members.select("customer_id", circle), profiles, ["customer_id"]))
-    mine = seats.select("profile", circle)
-
+    seats = materialise(lookup_join(members.select("customer_id", circle, is_large), profiles, ["customer_id"]))
     residents = seats.where(circle == home).groupBy(circle).agg(F.sum("heads").alias("heads"))
-    at_home = lookup_join(mine, residents, ["circle"])
-
-    guests = seats.where(circle != home).withColumnRenamed("profile", "guest")
-    from_elsewhere = (
-        lookup_join(mine, guests.select(circle, home).distinct(), ["circle"])
-        .join(mine.toDF("profile", "home"), ["profile", "home"], "left_anti")
-        .join(guests, ["circle", "home"])
-        .select("profile", "guest", "heads")
-        .distinct()
-    )
-    met = at_home.select("profile", "heads").union(from_elsewhere.select("profile", "heads"))
-    counts = met.groupBy("profile").agg((F.sum("heads") - 1).alias("similar_count"))
+    at_home = lookup_join(seats.select("profile", circle), residents, ["circle"]).drop("circle")
+    others = (F.sum("heads") - 1).alias("similar_count")
+    counts = at_home.unionByName(_guests_met(seats)).groupBy("profile").agg(others)
     return lookup_join(customers.select("customer_id", "profile"), counts, ["profile"]).drop("profile")
 
 
-def similar_customer_names(accounts: DataFrame, min_length: int = 8) -> DataFrame:
+def similar_customer_names(accounts: DataFrame, min_length: int = 8, large_circle: int = 100) -> DataFrame:
     """Customers with a name at most one edit from another customer's: how many such there are, and the nearest.
 
     An edit inserts, deletes or replaces one code point. Whole names are compared, however long; names
-    shorter than ``min_length`` say too little and are ignored.
+    shorter than ``min_length`` say too little and are ignored. ``large_circle`` affects only the cost.
     """
     members = materialise(_memberships(accounts, min_length))
-    return _similar_counts(members).join(_nearest(members), "customer_id").select(
-        "customer_id", "similar_count", "nearest_id", "edits"
-    )
+    counts = _similar_counts(members, large_circle)
+    return counts.join(_nearest(members), "customer_id").select("customer_id", "similar_count", "nearest_id", "edits")

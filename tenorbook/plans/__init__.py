@@ -1,7 +1,8 @@
 """Ready-made runs on a folder of tables: each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A plan only picks tables and parameters and calls the library. What it has to store goes to a fresh folder
-in the cluster's shared folder. Beside the plans, ``sql/`` states each exact result again as plain SQL.
+A plan only picks tables and parameters and calls the library. What it has to store goes below its
+``location`` if it is given one, and otherwise to a fresh folder in the cluster's shared folder. Beside the plans,
+``sql/`` states each exact result again as plain SQL.
 """
 
 import datetime as dt

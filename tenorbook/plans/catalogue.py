@@ -1,10 +1,11 @@
-"""Finding plans, and their SQL statements, by name."""
+"""Finding plans, their parameters and their SQL statements by name."""
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from tenorbook.plans import (
 AREAS = (loading, quality, portfolio, receivables, customer_care, reporting, updates, live, predictions)
 
 _SQL_FOLDER = resources.files(__package__) / "sql"
+_PARSERS = {"str": str, "int": int, "dt.date": dt.date.fromisoformat, "Sequence[str]": lambda text: text.split(",")}
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -36,6 +38,22 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def parameters_of(name: str) -> dict[str, inspect.Parameter]:
+    """What can be set on the named plan, besides the session and the book."""
+    return dict(list(inspect.signature(all_plans()[name]).parameters.items())[2:])
+
+
+def parse_parameters(name: str, assignments: Iterable[str]) -> dict[str, object]:
+    """Arguments for the named plan from texts such as ``as_of=2025-06-30`` or ``columns=status,currency``."""
+    known, parsed = parameters_of(name), {}
+    for assignment in assignments:
+        key, _, text = assignment.partition("=")
+        if key not in known:
+            raise ValueError(f"{name} has no parameter {key!r}; it has: {', '.join(known) or 'none'}.")
+        parsed[key] = _PARSERS[known[key].annotation.removesuffix(" | None")](text)
+    return parsed
+
+
 def with_shared_steps(sql: str) -> str:
     """Replace each ``${name}`` by the common table expressions in ``sql/shared/<name>.sql``."""
 

@@ -53,12 +53,14 @@ def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.similar_customer_names(Book(spark, data_dir).customer_accounts)
 
 
-def customer_overview(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
+def customer_overview(
+    spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE, location: str | None = None
+) -> DataFrame:
     """Store one record per customer with exposure, cost, payment behaviour and balance, and return them.
 
     Account managers and dashboards read this one table instead of joining four.
     """
-    book, outputs = Book(spark, data_dir), OutputFolder.fresh(spark, "overview")
+    book, outputs = Book(spark, data_dir), OutputFolder.given_or_fresh(spark, location)
     rows = customers.customer_overview(book.customers, book.agreements, book.payments, book.customer_accounts, as_of)
     outputs.replace("customer_overview", rows)
     return outputs.read("customer_overview")

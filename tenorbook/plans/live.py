@@ -20,9 +20,9 @@ from tenorbook.streaming.job import StreamJob
 from tenorbook.streaming.payments import ClosureAlerts, DailyCollections, DormancyWatch, PaymentIngest, RollingLateRate
 
 
-def _run_on_tables(book: Book, tables: Iterable[str], kind: type[StreamJob], *static_tables: DataFrame) -> DataFrame:
-    job = kind(OutputFolder.fresh(book.spark, "stream"), *static_tables)
-    job.catch_up(*[table_stream(book, table) for table in tables])
+def _run_on_tables(book: Book, kind: type[StreamJob]) -> DataFrame:
+    job = kind(OutputFolder.fresh(book.spark, "stream"), *map(book.table, kind.static_tables))
+    job.catch_up(*[table_stream(book, table) for table in kind.streams])
     return job.result()
 
 
@@ -54,7 +54,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A day is an alert when more than a tenth of its changes are flagged, which points to a fault at the source.
     """
-    return _run_on_tables(Book(spark, data_dir), ["agreement_changes"], ErrorMonitor)
+    return _run_on_tables(Book(spark, data_dir), ErrorMonitor)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def stream_daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A message is delayed after 72 hours. The delayed sums show by how much a day's first figures fell short.
     """
-    book = Book(spark, data_dir)
-    return _run_on_tables(book, ["payment_feed"], DailyCollections, book.agreements)
+    return _run_on_tables(Book(spark, data_dir), DailyCollections)
 
 
 def stream_late_payment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +88,7 @@ def stream_late_payment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A window starts every Monday and is reported once it has more than 100 payments.
     """
-    book = Book(spark, data_dir)
-    return _run_on_tables(book, ["payment_feed"], RollingLateRate, book.agreements)
+    return _run_on_tables(Book(spark, data_dir), RollingLateRate)
 
 
 def stream_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +106,4 @@ def stream_payments_after_closure(spark: SparkSession, data_dir: str) -> DataFra
 
     Such money may have to be refunded. It does not matter whether the payment or the closure is heard of first.
     """
-    return _run_on_tables(Book(spark, data_dir), ["payment_feed", "agreement_changes"], ClosureAlerts)
+    return _run_on_tables(Book(spark, data_dir), ClosureAlerts)

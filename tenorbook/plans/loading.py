@@ -100,21 +100,23 @@ def table_scan(
     return store.read("staged_agreements", columns)
 
 
-def export_by_asset_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_by_asset_type(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the cleaned agreements as one folder per asset type and read those folders back.
 
     Each product team can then fetch just its own folder. Rows without a type are kept in a folder apart.
     """
-    export = AssetTypeExport(OutputFolder.fresh(spark, "export"))
+    export = AssetTypeExport(OutputFolder.given_or_fresh(spark, location))
     export.replace(clean_agreements(Book(spark, data_dir).raw_agreements))
     return export.read()
 
 
-def export_table(spark: SparkSession, data_dir: str, rows_per_file: int = WORKSHEET_ROWS) -> DataFrame:
+def export_table(
+    spark: SparkSession, data_dir: str, rows_per_file: int = WORKSHEET_ROWS, location: str | None = None
+) -> DataFrame:
     """Export the customer accounts as CSV files that each fit a worksheet, and read them back.
 
     Unlike Spark's default CSV, this keeps outer spaces, line breaks and the difference between null and empty.
     """
-    outputs = OutputFolder.fresh(spark, "export")
+    outputs = OutputFolder.given_or_fresh(spark, location)
     outputs.replace_csv("customer_accounts", Book(spark, data_dir).customer_accounts, rows_per_file=rows_per_file)
     return outputs.read("customer_accounts")

@@ -122,12 +122,12 @@ def cash_flow_runoff(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_
     return schedule.cash_flow_runoff(Book(spark, data_dir).agreements, as_of)
 
 
-def instalment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def instalment_schedule(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store every agreement's monthly instalments and return the schedule.
 
     Instalments fall on the start date's day of the month, or on the last day of a shorter month.
     """
-    outputs = OutputFolder.fresh(spark, "schedule")
+    outputs = OutputFolder.given_or_fresh(spark, location)
     outputs.replace("instalment_schedule", schedule.instalment_schedule(Book(spark, data_dir).agreements))
     return outputs.read("instalment_schedule")
 

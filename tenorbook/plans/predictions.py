@@ -14,23 +14,23 @@ from tenorbook.sources.book import Book
 from tenorbook.sources.outputs import OutputFolder
 
 
-def late_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_payment_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Train and store a model of which agreements pay late next quarter, and score the paying book with it.
 
     Reminders can then go to those most likely to need one. ``paid_late`` is what happened, to judge it by.
     """
     book, period = Book(spark, data_dir), Period(LAST_QUARTER, BOOKS_CLOSE)
-    outputs = OutputFolder.fresh(spark, "model")
+    outputs = OutputFolder.given_or_fresh(spark, location)
     return predict_late_payment(book.payments, book.agreements, book.customers, period, outputs)
 
 
-def dormancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormancy_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Train and store a model of which paying customers are about to stop, and score them with it.
 
     Collections staff can call the likeliest first. ``went_dormant`` is what happened, to judge it by.
     """
     book, period = Book(spark, data_dir), Period(BOOKS_CLOSE - dt.timedelta(DORMANCY_DAYS), BOOKS_CLOSE)
-    outputs = OutputFolder.fresh(spark, "model")
+    outputs = OutputFolder.given_or_fresh(spark, location)
     return predict_dormancy(book.payments, book.agreements, book.customers, period, outputs)
 
 

@@ -91,28 +91,28 @@ def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.error_summary(clean_agreements(spark, data_dir))
 
 
-def quarantine_flagged_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_flagged_agreements(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Split the export into accepted and quarantined rows, and return the quarantine with its reasons.
 
     Quarantined rows keep the values they came with, since whoever corrects them needs to see those.
     """
-    outputs = OutputFolder.fresh(spark, "screening")
+    outputs = OutputFolder.given_or_fresh(spark, location)
     screening.quarantine_flagged(Book(spark, data_dir).raw_agreements, outputs)
     return outputs.read(screening.QUARANTINED)
 
 
-def _published(spark: SparkSession, data_dir: str) -> OutputFolder:
-    book, outputs = Book(spark, data_dir), OutputFolder.fresh(spark, "screening")
+def _published(spark: SparkSession, data_dir: str, location: str | None = None) -> OutputFolder:
+    book, outputs = Book(spark, data_dir), OutputFolder.given_or_fresh(spark, location)
     screening.publish_agreements(book.raw_agreements, book.customers, outputs)
     return outputs
 
 
-def publish_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_agreements(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the export's rows that keep the ledger's rules as a keyed table, and return it.
 
     Parquet enforces no keys, lengths or references, so they are checked before the table is written.
     """
-    return _published(spark, data_dir).read(screening.PUBLISHED)
+    return _published(spark, data_dir, location).read(screening.PUBLISHED)
 
 
 def rejected_agreements(spark: SparkSession, data_dir: str) -> DataFrame:

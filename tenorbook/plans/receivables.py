@@ -151,12 +151,12 @@ def payment_state_forecast(spark: SparkSession, data_dir: str, as_of: dt.date =
     return payment_states.payment_state_forecast(book.agreements, book.payments, BOOKS_OPEN, as_of)
 
 
-def approx_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_paying_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store monthly sketches of paying customers, and estimate their number per month, year and overall.
 
     Monthly counts of different customers cannot be added up, but sketches can be merged without the payments.
     """
-    book, outputs = Book(spark, data_dir), OutputFolder.fresh(spark, "sketches")
+    book, outputs = Book(spark, data_dir), OutputFolder.given_or_fresh(spark, location)
     outputs.replace("monthly_payers", estimates.monthly_payer_sketches(book.payments, book.agreements))
     return estimates.paying_customers(outputs.read("monthly_payers"))
 

@@ -38,60 +38,66 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the load's text summary for the raw agreements and return its lines.
 
     It gives whoever signs off a load the record count, the count of each flag and every customer's score.
     """
     cleaned = clean_agreements(Book(spark, data_dir).raw_agreements)
     document = text.run_summary(cleaned, materialise(risk_scores(cleaned)))
-    return document.write_and_number(OutputFolder.fresh(spark, "report"), "run_summary")
+    return document.write_and_number(OutputFolder.given_or_fresh(spark, location), "run_summary")
 
 
-def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the ledger as a plain-text report and return its lines.
 
     A summary comes first, then every agreement in aligned columns, for printing or comparing line by line.
     """
     document = text.text_report(_ledger_listing(spark, data_dir), ["agreement_id"])
-    return document.write_and_number(OutputFolder.fresh(spark, "report"), bundle.TEXT)
+    return document.write_and_number(OutputFolder.given_or_fresh(spark, location), bundle.TEXT)
 
 
-def html_report(spark: SparkSession, data_dir: str, title: str = "Report") -> DataFrame:
+def html_report(spark: SparkSession, data_dir: str, title: str = "Report", location: str | None = None) -> DataFrame:
     """Write all customer balances as an HTML page and return its fragments.
 
     Names come from an outside system and may hold markup, so all text is escaped.
     """
     balances = balances_in_cents(Book(spark, data_dir).customer_accounts)
     document = html.html_report(balances, title, balances.columns)
-    return document.write_and_number(OutputFolder.fresh(spark, "report"), bundle.HTML).toDF("position", "html")
+    outputs = OutputFolder.given_or_fresh(spark, location)
+    return document.write_and_number(outputs, bundle.HTML).toDF("position", "html")
 
 
-def templated_report(spark: SparkSession, data_dir: str, page_template: str | None = None) -> DataFrame:
+def templated_report(
+    spark: SparkSession, data_dir: str, page_template: str | None = None, location: str | None = None
+) -> DataFrame:
     """Write the ledger through a page template, by default one with a card per agreement, and return its parts.
 
     A team can thus change the page without changing code; ``reports.template`` says what a template may use.
     """
     page = page_template or resources.files(__package__).joinpath("agreement_cards.html").read_text("utf-8")
     document = template.templated_report(_ledger_listing(spark, data_dir), page, LEDGER_TITLE, ["agreement_id"])
-    return document.write_and_number(OutputFolder.fresh(spark, "report"), bundle.HTML).toDF("position", "html")
+    outputs = OutputFolder.given_or_fresh(spark, location)
+    return document.write_and_number(outputs, bundle.HTML).toDF("position", "html")
 
 
-def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_bundle(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the ledger as HTML, text and CSV, and read back what each of the three holds.
 
     The three rows differ only in ``format``, or one of the outputs is incomplete.
     """
-    outputs = OutputFolder.fresh(spark, "report")
+    outputs = OutputFolder.given_or_fresh(spark, location)
     bundle.write_report_bundle(_ledger_listing(spark, data_dir), outputs, LEDGER_TITLE, ["agreement_id"])
     return bundle.read_back_bundle(outputs)
 
 
-def customer_statements(spark: SparkSession, data_dir: str, year: int = BOOKS_CLOSE.year) -> DataFrame:
+def customer_statements(
+    spark: SparkSession, data_dir: str, year: int = BOOKS_CLOSE.year, location: str | None = None
+) -> DataFrame:
     """Write an annual payment statement for every customer who paid in the year, and return the lines.
 
     Each statement's lines lie together in the files, ready to be cut apart and sent.
     """
     book = Book(spark, data_dir)
     lines = statements.statement_lines(book.customers, book.agreements, book.payments, year)
-    return statements.write_statements(lines, OutputFolder.fresh(spark, "report"))
+    return statements.write_statements(lines, OutputFolder.given_or_fresh(spark, location))

@@ -40,12 +40,12 @@ def incremental_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read_log().select(F.col("batch").cast("date").alias("batch_month"), "*").drop("batch")
 
 
-def agreement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def agreement_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store each agreement's versions with the periods in which they held, and return them.
 
     This answers what the terms were at a past moment. The version in force now has no ``valid_to``.
     """
-    outputs = OutputFolder.fresh(spark, "history")
+    outputs = OutputFolder.given_or_fresh(spark, location)
     outputs.replace("agreement_history", changes.agreement_history(Book(spark, data_dir).agreement_changes))
     return outputs.read("agreement_history")
 

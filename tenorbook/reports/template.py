@@ -1,6 +1,7 @@
 """Reports through a page template that the caller supplies.
 
-Templates are written with Jinja's ``{{ value }}`` and ``{% for x in list %} ... {% endfor %}``. They can use:
+Templates are written with Jinja's ``{{ value }}``, ``{% for x in list %} ... {% endfor %}`` and ``{# comment #}``.
+They can use:
 
 ``title``    the title
 ``summary``  the figures, as ``summary.total_rows`` or ``for key, value in summary.items()``
@@ -25,6 +26,7 @@ from tenorbook.reports.document import Document, Line
 from tenorbook.reports.html import html_cell
 from tenorbook.reports.summary import summarise
 
+_COMMENT = re.compile(r"\{#.*?#\}", re.DOTALL)
 _TAG = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.DOTALL)
 _LOOP = re.compile(r"\{%\s*for\s+(\w+(?:\s*,\s*\w+)?)\s+in\s+(\S+)\s*%\}")
 _LOOP_END = re.compile(r"\{%\s*endfor\s*%\}")
@@ -105,7 +107,7 @@ def templated_report(table: DataFrame, template: str, title: str = "Report", ord
         "columns": table.columns,
         "rows": _EveryRow({name: html_cell(table, name) for name in table.columns}),
     }
-    pieces = list(_render(_TAG.split(template.removesuffix("\n")), scope))
+    pieces = list(_render(_TAG.split(_COMMENT.sub("", template).removesuffix("\n")), scope))
     loops = [index for index, piece in enumerate(pieces) if isinstance(piece, _EveryRow)]
     if not loops:
         return Document([Line("".join(pieces))], table.limit(0), F.lit(""))

@@ -27,8 +27,7 @@ def _checked_batch(batch: str) -> str:
 
 
 def _write(rows: DataFrame, schema: str, partition: str) -> None:
-    declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    rows.select(*declared).write.mode("overwrite").parquet(partition)
+    rows.to(StructType.fromDDL(schema)).write.mode("overwrite").parquet(partition)
 
 
 class AppendTable:

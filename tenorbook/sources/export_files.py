@@ -112,6 +112,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(line_kind() == "malformed")
 
 
-def read_agreements_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw agreements in a CSV file, or in a folder of them."""
-    return records(read_lines(spark.read, path)).drop("file_name")
+def read_agreements_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The raw agreements in a CSV file, or in a folder of them.
+
+    Malformed lines are passed over or, if ``strict``, fail the read. ``AgreementLoad`` quarantines them instead.
+    """
+    lines = read_lines(spark.read, path)
+    if strict:
+        failure = F.raise_error(F.format_string("%s has a malformed line: %s", "file_name", "line_text"))
+        lines = lines.withColumn("line_text", F.when(line_kind() == "malformed", failure).otherwise(F.col("line_text")))
+    return records(lines).drop("file_name")

@@ -78,6 +78,11 @@ class OutputFolder:
         """A new, empty output folder in the cluster's shared folder."""
         return cls(spark, new_folder(spark, label))
 
+    @classmethod
+    def given_or_fresh(cls, spark: SparkSession, location: str | None) -> OutputFolder:
+        """The output folder at the location, or a fresh one if there is no location."""
+        return cls(spark, location) if location else cls.fresh(spark, "outputs")
+
     def path(self, name: str) -> str:
         """Where the named output lies."""
         return posixpath.join(self.location, checked_name(name))
@@ -132,13 +137,13 @@ class OutputFolder:
         if not record:
             raise UnknownTableError(f"There is no complete table {name!r} in {self.location}.")
         stored = json.loads(record)
-        schema = StructType.fromJson(stored["schema"])
+        schema = StructType.fromJson(stored["schema"]).toNullable()
         reader = self.spark.read.format(stored["format"]).schema(schema)
         if stored["format"] == "csv":
             # With any other null mark than the default, Spark reads "" as empty text and nothing as null.
             reader = reader.option("nullValue", _unused_text())
-        table = reader.options(**stored["options"]).load(self.path(name))
-        return choose_columns(table, name, schema.names if columns is None else columns)
+        # Spark reads partition columns last, so the stored order has to be restored.
+        return choose_columns(reader.options(**stored["options"]).load(self.path(name)).to(schema), name, columns)
 
     def _record(self, name: str) -> str:
         return posixpath.join(self.location, "_outputs", checked_name(name))

@@ -13,12 +13,14 @@ from tenorbook.sources import export_files
 from tenorbook.sources.batch_tables import AppendTable, UpsertTable
 from tenorbook.sources.book import CLEANED_SCHEMA
 from tenorbook.sources.outputs import OutputFolder
+from tenorbook.streaming.feeds import CHANGES, EXPORT_FILES
 from tenorbook.streaming.job import StreamJob, once_per_id
 
 
 class ExportCleaner(StreamJob):
     """Cleans CSV export files as they land, appending records to one table and malformed lines to another."""
 
+    streams = (EXPORT_FILES,)
     has_state = False
 
     def __init__(self, outputs: OutputFolder) -> None:
@@ -41,6 +43,7 @@ class ExportCleaner(StreamJob):
 class ErrorMonitor(StreamJob):
     """Counts flagged changes per day of arrival, to show when the legacy system's data quality drops."""
 
+    streams = (CHANGES,)
     output_mode = "update"
     _SCHEMA = (
         "received_day date, change_count bigint, date_errors bigint, date_logic_errors bigint, "
@@ -80,6 +83,8 @@ class RiskScorer(StreamJob):
     The stored agreements are all the state there is, so copies and late changes need no other handling.
     """
 
+    streams = (CHANGES,)
+    static_tables = ("agreements",)
     has_state = False
 
     def __init__(self, outputs: OutputFolder, agreements: DataFrame) -> None:

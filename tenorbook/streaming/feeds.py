@@ -14,6 +14,8 @@ from tenorbook.sources import export_files, files
 from tenorbook.sources.book import SCHEMAS, Book
 from tenorbook.sources.workspace import new_folder
 
+EXPORT_FILES, CHANGES, PAYMENT_FEED = "export_files", "agreement_changes", "payment_feed"
+
 BATCH_BYTES_SETTING = "spark.tenorbook.stream.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
@@ -38,6 +40,11 @@ def export_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     return export_files.read_lines(_reader(spark), folder)
 
 
+def open_stream(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The stream that a job names in its ``streams``: the export files, or messages of one of the book's tables."""
+    return export_line_stream(spark, path) if name == EXPORT_FILES else message_stream(spark, name, path)
+
+
 def table_stream(book: Book, table: str) -> DataFrame:
     """One of the book's tables as a stream."""
     return message_stream(book.spark, table, book.path(table))

@@ -10,16 +10,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenorbook.session import temporary_settings
+from tenorbook.session import is_on_one_machine, temporary_settings
 from tenorbook.sources.outputs import OutputFolder
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How state is kept unless the session says otherwise: on disk, and on one machine in a store per core.
+
+    Spark opens a store per shuffle partition and never merges them, however little they hold.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if is_on_one_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def thin_copies(stream: DataFrame, id_column: str) -> DataFrame:
@@ -44,6 +53,10 @@ class StreamJob(ABC):
     batch only once. Together that makes every message count exactly once.
     """
 
+    streams: tuple[str, ...]
+    """What ``transform`` takes, in order."""
+    static_tables: tuple[str, ...] = ()
+    """The tables of the book that the constructor takes after ``outputs``."""
     output_mode = "append"
     has_state = True
 
@@ -72,7 +85,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_batch)
         )
-        with temporary_settings(self.outputs.spark, _STATE_SETTINGS):
+        with temporary_settings(self.outputs.spark, _state_settings(self.outputs.spark)):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:

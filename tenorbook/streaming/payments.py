@@ -18,6 +18,7 @@ from tenorbook.operators.skew import lookup_join
 from tenorbook.sources.batch_tables import AppendTable, UpsertTable
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.pruning import likely_matches
+from tenorbook.streaming.feeds import CHANGES, PAYMENT_FEED
 from tenorbook.streaming.job import StreamJob, once_per_id, thin_copies
 
 
@@ -32,6 +33,8 @@ def _with_agreement(batch: DataFrame, agreements: DataFrame, how: str) -> DataFr
 class PaymentIngest(StreamJob):
     """Takes in each payment once, attaches customer and currency, and quarantines what cannot be posted."""
 
+    streams = (PAYMENT_FEED,)
+    static_tables = ("agreements",)
     _SCHEMA = (
         "payment_id bigint, agreement_id string, customer_id string, currency string, paid_at timestamp_ntz, "
         "amount_paid decimal(12,2), is_late boolean, outcome string"
@@ -68,6 +71,8 @@ class PaymentIngest(StreamJob):
 class DailyCollections(StreamJob):
     """Totals payments per day and currency, keeping apart those whose message arrived much later."""
 
+    streams = (PAYMENT_FEED,)
+    static_tables = ("agreements",)
     _SCHEMA = (
         "paid_day date, currency string, timely_count bigint, timely_amount decimal(22,2), "
         "delayed_count bigint, delayed_amount decimal(22,2)"
@@ -110,6 +115,8 @@ class RollingLateRate(StreamJob):
     Counts are stored per week, so a payment is added once and not to each window that covers it.
     """
 
+    streams = (PAYMENT_FEED,)
+    static_tables = ("agreements",)
     _SCHEMA = "week date, asset_type string, payment_count bigint, late_count bigint"
 
     def __init__(self, outputs: OutputFolder, agreements: DataFrame, weeks: int = 12, more_than: int = 100) -> None:
@@ -150,6 +157,8 @@ class DormancyWatch(StreamJob):
     and late messages do no harm and no ids have to be remembered.
     """
 
+    streams = (PAYMENT_FEED,)
+    static_tables = ("customers", "agreements", "payments")
     has_state = False
     _SCHEMA = "customer_id string, segment string, last_payment_date date, is_dormant boolean"
 
@@ -209,6 +218,7 @@ class ClosureAlerts(StreamJob):
     Each closure is repeated for every salt. ``days`` and ``salts`` must stay the same for a checkpoint's life.
     """
 
+    streams = (PAYMENT_FEED, CHANGES)
     _SCHEMA = (
         "payment_id bigint, change_id bigint, agreement_id string, closed_at timestamp_ntz, "
         "paid_at timestamp_ntz, amount_paid decimal(12,2)"

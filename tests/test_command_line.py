@@ -7,9 +7,13 @@ from pathlib import Path
 import pytest
 
 from tenorbook.__main__ import main
-from tenorbook.plans.catalogue import all_plans
+from tenorbook.jobs.change_merge import AgreementTable, RiskScoreTable
+from tenorbook.jobs.payment_merge import PaymentTable
+from tenorbook.plans.catalogue import all_plans, parameters_of, parse_parameters, plain_sql
+from tenorbook.sources.book import Book
 from tenorbook.sources.export_files import HEADER
-from tests.helpers import rows, values, written_text
+from tenorbook.streaming.agreements import ExportCleaner
+from tests.helpers import assert_matches_sql, rows, values, written_text
 
 README = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
 
@@ -34,12 +38,46 @@ def test_a_description_includes_runnable_sql(capsys):
     assert "oldest instalments" in described and "SELECT" in described and "${" not in described
 
 
-def test_a_plan_is_run_as_of_a_date_and_stored(odd_book, outputs):
+def test_a_plan_is_run_with_a_parameter_and_its_result_stored(odd_book, outputs):
     name = "monthly_exposure_history"
-    main(["run", name, "--data", odd_book, "--as-of", "2023-03-31", "--output", outputs.location])
+    main(["run", name, "--data", odd_book, "--set", "as_of=2023-03-31", "--output", outputs.location])
     assert max(values(outputs.read(name), "month_end")).isoformat() == "2023-03-31"
-    with pytest.raises(SystemExit, match="does not take --as-of"):
-        main(["run", "risk_scores", "--data", odd_book, "--as-of", "2023-03-31"])
+    with pytest.raises(SystemExit, match="no parameter 'as_of'"):
+        main(["run", "risk_scores", "--data", odd_book, "--set", "as_of=2023-03-31"])
+
+
+def test_every_parameter_of_every_plan_can_be_set():
+    for name in all_plans():
+        for key, parameter in parameters_of(name).items():
+            value = parameter.default or "text"
+            text = ",".join(value) if isinstance(value, tuple) else value
+            assert parse_parameters(name, [f"{key}={text}"])[key] in (value, str(text).split(","))
+
+
+def test_a_plan_leaves_its_files_at_the_location_it_is_given(odd_book, outputs):
+    main(["run", "customer_statements", "--data", odd_book, "--set=year=2023", f"--set=location={outputs.location}"])
+    assert written_text(outputs.path("statements")).startswith("Statement 2023")
+
+
+def test_batches_are_merged_into_stored_tables(spark, odd_book, outputs):
+    book, common = Book(spark, odd_book), ["--data", odd_book, "--output", outputs.location]
+    main(["merge-changes", "--source", book.path("agreement_changes"), "--batch", "all", *common])
+    main(["merge-payments", "--source", book.path("payment_feed"), *common])
+    assert_matches_sql(AgreementTable(outputs).read(), odd_book, plain_sql("upsert_agreement_changes"))
+    assert_matches_sql(RiskScoreTable(outputs).read(), odd_book, plain_sql("stream_risk_scores"))
+    assert_matches_sql(PaymentTable(outputs).monthly_totals(), odd_book, plain_sql("merge_payment_feed"))
+
+
+def test_a_stream_goes_on_from_where_it_stopped(incoming, outputs):
+    for _ in range(2):
+        main(["stream", "clean-exports", "--source", incoming, "--output", outputs.location])
+    assert values(ExportCleaner(outputs).result(), "agreement_id") == ["A1"]
+
+
+@pytest.mark.parametrize(("job", "missing"), [("closure-alerts", "--source"), ("dormancy", "--data")])
+def test_a_stream_says_which_input_it_lacks(tmp_path, job, missing):
+    with pytest.raises(SystemExit, match=missing):
+        main(["stream", job, "--source", str(tmp_path), "--output", str(tmp_path)])
 
 
 def test_a_load_and_then_a_report_on_its_scores(incoming, outputs, tmp_path):

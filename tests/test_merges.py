@@ -1,5 +1,6 @@
 """Merging changes and payments into stored tables: in any order, repeatedly, and across a stop."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -70,3 +71,13 @@ def test_merging_the_feed_adds_files_only_where_payments_are_missing(spark, outp
         assert rows(totals, "payment_count", "inserted_count", "conflict_count") == [(1, 1, 0), (2, 0, 1)]
         assert [(row.stored.is_late, row.feed.is_late) for row in conflicts.collect()] == [(False, None)]
         assert [path.parent.name for path in stored_files() ^ at_first] == ["payment_month=2025-08-01"]
+
+
+def test_task_files_that_a_stopped_merge_left_behind_are_not_committed(spark, outputs):
+    target = payment_merge.PaymentTable(outputs)
+    target.create(book_table(spark, "payments", {}))
+    folder = Path(outputs.path(payment_merge.PAYMENTS))
+    (month,) = folder.glob("payment_month=*")
+    shutil.copytree(month, folder / "_temporary" / "0" / "task_1_0001_m_000000" / "payment_month=2025-07-01")
+    target.merge(book_table(spark, "payment_feed", {"payment_id": 2}))
+    assert rows(outputs.read(payment_merge.PAYMENTS), "payment_id") == [(1,), (2,)]

@@ -1,10 +1,11 @@
 """The models: accuracy on what they have not seen, no use of what they must not see, and odd or empty books."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
 from tenorbook.models.payment_risk import LATE_PAYMENT_MODEL, Period, predict_late_payment
 from tenorbook.plans import BOOKS_CLOSE, LAST_QUARTER, predictions
@@ -67,12 +68,19 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
 
 
-def test_late_payers_are_ranked_above_timely_ones(spark, larger_book, outputs):
-    book, period = Book(spark, larger_book), Period(LAST_QUARTER, BOOKS_CLOSE)
-    scored = frame(predict_late_payment(book.payments, book.agreements, book.customers, period, outputs)).dropna()
+def test_late_payers_are_ranked_above_timely_ones(spark, larger_book):
+    scored = frame(predictions.late_payment_model(spark, larger_book)).dropna()
     assert area_under_roc(scored.late_probability, scored.paid_late) >= 0.62
     assert scored.late_probability.mean() == pytest.approx(scored.paid_late.mean(), abs=0.05)
-    assert PipelineModel.load(outputs.path(LATE_PAYMENT_MODEL)).stages
+
+
+def test_a_stored_model_scores_again_without_being_trained(spark, odd_book, outputs):
+    book = Book(spark, odd_book)
+    arguments = book.payments, book.agreements, book.customers, Period(LAST_QUARTER, BOOKS_CLOSE), outputs
+    when_trained = rows(predict_late_payment(*arguments))
+    model_files = set(Path(outputs.path(LATE_PAYMENT_MODEL)).rglob("part-*"))
+    assert rows(predict_late_payment(*arguments, retrain=False)) == when_trained
+    assert model_files and all(path.exists() for path in model_files)
 
 
 def test_customers_who_stop_are_ranked_above_those_who_go_on(spark, larger_book):

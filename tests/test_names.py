@@ -26,17 +26,18 @@ def by_all_pairs(accounts) -> list[tuple]:
     return [(owner, len({other for _, other in found}), *reversed(min(found))) for owner, found in similar.items()]
 
 
-def check(spark, accounts) -> None:
-    result = similar_customer_names(table(spark, "customer_id string, customer_name string", accounts))
+def check(spark, accounts, **options) -> None:
+    result = similar_customer_names(table(spark, "customer_id string, customer_name string", accounts), **options)
     assert_same_rows(rows(result), by_all_pairs(accounts))
 
 
-@pytest.mark.parametrize("customers", [25, 250])
-def test_crowded_names_held_several_per_customer(spark, customers):
+@pytest.mark.parametrize(("customers", "large_circle"), [(25, 100), (250, 100), (100, 5), (100, 2)])
+def test_crowded_names_held_several_per_customer(spark, customers, large_circle):
     generator = random.Random(customers)
     names = ["".join(generator.choices("a😀", k=generator.randint(7, 10))) for _ in range(200)]
     owners = [None, *(f"C{number}" for number in range(customers))]
-    check(spark, [(generator.choice(owners), name) for name in [*names, None, *[" AAAAaaaa\t"] * 100]])
+    accounts = [(generator.choice(owners), name) for name in [*names, None, *[" AAAAaaaa\t"] * 100]]
+    check(spark, accounts, large_circle=large_circle)
 
 
 def test_an_edit_is_found_anywhere_in_a_long_name(spark):

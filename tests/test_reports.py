@@ -77,7 +77,7 @@ def test_a_template_gets_title_summary_columns_and_rows(listing, outputs):
     template = """\
 {{ title }} of {{ summary.total_rows }}:{% for name in columns %} [{{ name }}]{% endfor %}{% for row in rows %}
 {{ row.name }} = {{ row["amount.eur"] }} = {{ row[1] }} ({% for cell in row %}{{ cell }};{% endfor %}){% endfor %}
-{% for key, value in summary.items() %}{{ key }}={{ value }} {% endfor %}
+{# {{ a comment }} #}{% for key, value in summary.items() %}{{ key }}={{ value }} {% endfor %}
 """
     document = templated_report(listing.where("name < 'b' OR name IS NULL"), template, "<All>", ["name"])
     assert written(document, outputs).splitlines() == [

@@ -10,25 +10,18 @@ from tenorbook.plans.catalogue import plain_sql
 from tenorbook.sources.book import Book
 from tenorbook.sources.export_files import HEADER
 from tenorbook.streaming.agreements import ErrorMonitor, ExportCleaner, RiskScorer
-from tenorbook.streaming.feeds import export_line_stream, message_stream
+from tenorbook.streaming.feeds import PAYMENT_FEED, export_line_stream, message_stream
 from tenorbook.streaming.payments import ClosureAlerts, DailyCollections, DormancyWatch, PaymentIngest, RollingLateRate
 from tests.helpers import assert_matches_sql, book_table, rows
 
-FEED, CHANGES = "payment_feed", "agreement_changes"
-
-
-def dormancy_watch(outputs, book):
-    return DormancyWatch(outputs, book.customers, book.agreements, book.payments.where("payment_date < '2025-07-01'"))
-
-
 JOBS = {
-    "stream_error_monitor": (lambda outputs, book: ErrorMonitor(outputs), [CHANGES]),
-    "stream_risk_scores": (lambda outputs, book: RiskScorer(outputs, book.agreements), [CHANGES]),
-    "stream_payment_ingest": (lambda outputs, book: PaymentIngest(outputs, book.agreements), [FEED]),
-    "stream_daily_collections": (lambda outputs, book: DailyCollections(outputs, book.agreements), [FEED]),
-    "stream_late_payment_rate": (lambda outputs, book: RollingLateRate(outputs, book.agreements), [FEED]),
-    "stream_dormant_customers": (dormancy_watch, [FEED]),
-    "stream_payments_after_closure": (lambda outputs, book: ClosureAlerts(outputs), [FEED, CHANGES]),
+    "stream_error_monitor": ErrorMonitor,
+    "stream_risk_scores": RiskScorer,
+    "stream_payment_ingest": PaymentIngest,
+    "stream_daily_collections": DailyCollections,
+    "stream_late_payment_rate": RollingLateRate,
+    "stream_dormant_customers": DormancyWatch,
+    "stream_payments_after_closure": ClosureAlerts,
 }
 
 
@@ -55,14 +48,16 @@ def deliver_a_third(book: Book, table: str, landing: Path, number: int):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_deliveries_with_restarts_and_a_crash(spark, odd_book, outputs, tmp_path, name):
-    book, (new_job, tables) = Book(spark, odd_book), JOBS[name]
+    book, kind = Book(spark, odd_book), JOBS[name]
+    before_the_feed = book.payments.where("payment_date < '2025-07-01'")
+    static = [before_the_feed if table == "payments" else book.table(table) for table in kind.static_tables]
     for number in range(3):
-        streams = [deliver_a_third(book, table, tmp_path, number) for table in tables]
+        streams = [deliver_a_third(book, table, tmp_path, number) for table in kind.streams]
         if number == 1:
-            crash_after_storing(new_job(outputs, book), *streams)
+            crash_after_storing(kind(outputs, *static), *streams)
         else:
-            new_job(outputs, book).catch_up(*streams)
-    assert_matches_sql(new_job(outputs, book).result(), odd_book, plain_sql(name))
+            kind(outputs, *static).catch_up(*streams)
+    assert_matches_sql(kind(outputs, *static).result(), odd_book, plain_sql(name))
 
 
 def test_each_export_file_is_taken_once_across_a_crash(spark, outputs, tmp_path):
@@ -90,10 +85,10 @@ def test_a_running_watch_lists_a_customer_as_time_passes_and_drops_it_on_payment
         ({"paid_at": "2025-05-01", "received_at": "2025-07-01"}, [("C1", 91)]),
         ({"paid_at": "2025-09-01", "received_at": "2025-09-01"}, []),
     ]
-    query = watch.start(message_stream(spark, FEED, str(landing)), every="100 milliseconds")
+    query = watch.start(message_stream(spark, PAYMENT_FEED, str(landing)), every="100 milliseconds")
     try:
         for number, (message, dormant) in enumerate(messages):
-            pq.write_table(book_table(spark, FEED, message).toArrow(), tmp_path / "upload")
+            pq.write_table(book_table(spark, PAYMENT_FEED, message).toArrow(), tmp_path / "upload")
             (tmp_path / "upload").rename(landing / f"{number}.parquet")
             query.processAllAvailable()
             assert rows(watch.result(), "customer_id", "days_silent") == dormant
@@ -103,4 +98,4 @@ def test_a_running_watch_lists_a_customer_as_time_passes_and_drops_it_on_payment
 
 def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
-        message_stream(spark, FEED, str(tmp_path / "nowhere"))
+        message_stream(spark, PAYMENT_FEED, str(tmp_path / "nowhere"))
