@@ -6,6 +6,8 @@ Hubs are salted by ``lookup_join``.
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +23,9 @@ from tenorbook.sources.pruning import likely_matches
 from tenorbook.sources.workspace import materialise, materialise_and_count
 
 # The most edges that a task holds in memory at once.
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 1_000_000
+
+_PASSES_PER_DEEP_SEARCH = 12
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -156,38 +160,81 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def _offers(paths: DataFrame, reached: DataFrame) -> DataFrame:
+    """What each reached ``root`` offers to the ``node`` that lies so many ``steps`` beyond it."""
+    joined = lookup_join(paths, reached.withColumnRenamed("node", "root"), ["root"])
+    return joined.select("node", (F.col("hops") + F.col("steps")).alias("hops"), "origin")
+
+
+def _offers_within_regions(paths: DataFrame, reached: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Offers from searching to the end, by Dijkstra's method, each unsettled region that is small enough for a task."""
+
+    def search(region: pa.Table) -> pa.Table:
+        onward, queue, best = defaultdict(list), [], {}
+        for path in region.to_pylist():
+            onward[path["root"]].append((path["steps"], path["node"]))
+            if path["hops"] is not None:
+                heapq.heappush(queue, (path["hops"], path["origin"], path["root"]))
+        while queue:
+            hops, origin, node = heapq.heappop(queue)
+            if node not in best:
+                best[node] = {"node": node, "hops": hops, "origin": origin}
+                for steps, target in onward[node]:
+                    heapq.heappush(queue, (hops + steps, origin, target))
+        return pa.Table.from_pylist(list(best.values()), region.select(["node", "hops", "origin"]).schema)
+
+    frontier_hops = reached.where("is_new").agg(F.min("hops")).first()[0]
+    settled = reached.where(F.col("hops") <= frontier_hops).select("node")
+    unsettled = lookup_join(paths, settled, ["node"], "left_anti")
+    seeded = materialise(lookup_join(unsettled, reached.withColumnRenamed("node", "root"), ["root"], "left", paths))
+    regions = connected_components(seeded.select("root", "node").toDF("source", "target"), edges_per_chunk)
+    placed = materialise(lookup_join(seeded, regions, ["node"]))
+    is_worth_searching = (F.bool_or("is_new") & (F.count("*") <= edges_per_chunk)).alias("is_chosen")
+    chosen = placed.groupBy("component").agg(is_worth_searching).where("is_chosen")
+    small_regions = lookup_join(placed, chosen, ["component"], "left_semi").groupBy("component")
+    return small_regions.applyInArrow(search, reached.select("node", "hops", "origin").schema)
+
+
+def _search_junctions(paths: DataFrame, origins: DataFrame, edges_per_chunk: int) -> DataFrame:
+    """Spread ``hops`` and ``origin`` along the paths, one path per pass, until no node gets a better offer.
+
+    Wide graphs are crossed in a few passes. What is then left is long and thin, such as a row of mutual
+    guarantors, and is finished inside tasks. Those results are only more offers, which later passes confirm.
+    """
+    reached, improved, passes = origins.withColumn("is_new", F.lit(True)), True, 0
+    while improved:
+        passes += 1
+        offers = _offers(paths, reached.where("is_new"))
+        if passes % _PASSES_PER_DEEP_SEARCH == 0:
+            offers = offers.unionByName(_offers_within_regions(paths, reached, edges_per_chunk))
+        candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
+        best = candidates.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("best"))
+        reached, improved = materialise_and_count(best.select("node", "best.*"), F.col("is_new"))
+    return reached.drop("is_new")
+
+
+def nearest_origins(edges: DataFrame, origins: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each ``node`` that directed edges lead to from an origin, with the fewest ``hops`` and the least such ``origin``.
 
     A node with a single way in just inherits from it, so whole chains and trees are collapsed by
-    ``follow_parents``. Only junctions, which have several ways in, are then searched pass by pass.
+    ``follow_parents``. Only junctions, which have several ways in, are then searched.
     """
-    node, source, target, hops = F.col("node"), F.col("source"), F.col("target"), F.col("hops")
-    origins = materialise(origins.select(node).distinct())
+    node, source, target = F.col("node"), F.col("source"), F.col("target")
+    origins = materialise(origins.select(node, F.lit(0).alias("hops"), node.alias("origin")).distinct())
     edges = materialise(edges.where(source != target).select(source, target).distinct())
     ways_in = materialise(
         edges.groupBy(target)
         .agg(F.count("*").alias("ways"), F.min(source).alias("parent"))
-        .join(origins.toDF("target"), "target", "left_anti")
+        .join(origins.select(node.alias("target")), "target", "left_anti")
     )
     chains = follow_parents(ways_in.where(F.col("ways") == 1).select(target.alias("node"), "parent")).roots
     chains = chains.where(F.isnotnull("root"))
 
     into_junctions = lookup_join(edges, ways_in.where(F.col("ways") > 1).select(target), ["target"], "left_semi")
-    shortcuts, changed = materialise_and_count(
+    shortcuts = materialise(
         lookup_join(into_junctions, chains.withColumnRenamed("node", "source"), ["source"], "left", edges)
         .groupBy(F.coalesce("root", source).alias("root"), target.alias("node"))
         .agg((F.min(or_zero("steps")) + 1).alias("steps"))
     )
-
-    def passed_on(paths: DataFrame, reached: DataFrame) -> DataFrame:
-        joined = lookup_join(paths, reached.withColumnRenamed("node", "root"), ["root"])
-        return joined.select(node, (hops + F.col("steps")).alias("hops"), "origin", F.lit(True).alias("is_new"))
-
-    reached = origins.select(node, F.lit(0).alias("hops"), node.alias("origin"), F.lit(True).alias("is_new"))
-    while changed:
-        offers = passed_on(shortcuts, reached.where("is_new"))
-        candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers)
-        best = candidates.groupBy(node).agg(F.min(F.struct(hops, "origin", "is_new")).alias("best"))
-        reached, changed = materialise_and_count(best.select(node, "best.*"), F.col("is_new"))
-    return reached.unionByName(passed_on(chains, reached)).drop("is_new")
+    reached = _search_junctions(shortcuts, origins, edges_per_chunk)
+    return reached.unionByName(_offers(chains, reached))

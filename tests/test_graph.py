@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -70,12 +71,29 @@ def test_passes_grow_with_the_logarithm_of_a_chain(spark):
     assert len(ancestry.jumps) == 10
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_the_nearest_and_then_the_least_origin_wins(spark, seed):
-    edges, origins = tangle(seed), random.Random(seed).choices(range(NODES), k=12)
+def check_nearest_origins(spark, edges, origins, **options) -> None:
     offers = [(node, hops, origin) for origin in origins for node, hops in distances(edges, origin).items()]
     expected = {offer[0]: offer for offer in sorted(offers, reverse=True)}
-    reached = graph.nearest_origins(
-        table(spark, "source int, target int", edges), table(spark, "node int", [[origin] for origin in origins])
-    )
+    starts = table(spark, "node int", [[origin] for origin in origins])
+    reached = graph.nearest_origins(table(spark, "source int, target int", edges), starts, **options)
     assert sorted(rows(reached)) == sorted(expected.values())
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_the_nearest_and_then_the_least_origin_wins(spark, seed):
+    check_nearest_origins(spark, tangle(seed), random.Random(seed).choices(range(NODES), k=12))
+
+
+def mutual_row(nodes: range) -> list[tuple[int, int]]:
+    return [edge for node in nodes[:-1] for edge in ((node, node + 1), (node + 1, node))]
+
+
+def test_a_long_row_of_junctions_does_not_take_a_pass_each(spark):
+    skips = [(node, node + 2) for node in range(0, 400, 7)]
+    with mock.patch.object(graph, "materialise_and_count", wraps=graph.materialise_and_count) as passes:
+        check_nearest_origins(spark, mutual_row(range(601)) + skips, [600, 0, 500])
+    assert passes.call_count < 30
+
+
+def test_a_region_too_large_for_a_task_is_still_searched(spark):
+    check_nearest_origins(spark, mutual_row(range(16)), [0], edges_per_chunk=4)
