@@ -86,7 +86,7 @@ def _merge_payments(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     payments = PaymentTable(OutputFolder(spark, arguments.output))
     payments.create(Book(spark, arguments.data).payments)
-    payments.merge(spark.read.schema(SCHEMAS["payment_feed"]).parquet(arguments.source))
+    payments.merge(arguments.batch, spark.read.schema(SCHEMAS["payment_feed"]).parquet(arguments.source))
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -134,8 +134,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load", _load, source="CSV file, or folder of them", output="folder for the load's outputs")
 
-    merging = {"data": _BOOK_HELP, "source": "the batch, as Parquet", "output": "folder of the stored tables"}
-    command("merge-changes", _merge_changes, **merging, batch="the batch's name; a name counts only once")
+    merging = {
+        "data": _BOOK_HELP,
+        "source": "the batch, as Parquet",
+        "batch": "a name for the batch, by which it is recognised if it is run again",
+        "output": "folder of the stored tables",
+    }
+    command("merge-changes", _merge_changes, **merging)
     command("merge-payments", _merge_payments, **merging)
 
     stream = command("stream", _stream, output="folder for the job's tables and checkpoint")

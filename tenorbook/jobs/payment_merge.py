@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenorbook.functions.dates import month_start
 from tenorbook.functions.numbers import total
 from tenorbook.functions.text import names_where
+from tenorbook.sources.batch_tables import AppendTable
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.pruning import likely_matches
 from tenorbook.sources.workspace import materialise
@@ -17,6 +18,7 @@ from tenorbook.sources.workspace import materialise
 PAYMENTS, CONFLICTS = "payments_by_month", "payment_conflicts"
 
 _DETAILS = ("agreement_id", "payment_date", "amount_paid", "is_late")
+_VERSION = "struct<agreement_id:string,payment_date:date,amount_paid:decimal(12,2),is_late:boolean>"
 
 
 def _by_month(payments: DataFrame, from_feed: bool) -> DataFrame:
@@ -30,14 +32,15 @@ class PaymentTable:
 
     def __init__(self, outputs: OutputFolder) -> None:
         self.outputs = outputs
+        self._conflicts = AppendTable(outputs, CONFLICTS, f"payment_id bigint, stored {_VERSION}, feed {_VERSION}")
 
     def create(self, payments: DataFrame) -> None:
         """Start from a copy of the posted payments, unless the table exists already."""
         if not self.outputs.has(PAYMENTS):
             self.outputs.replace(PAYMENTS, _by_month(payments, from_feed=False), ["payment_month"])
 
-    def merge(self, payment_feed: DataFrame) -> None:
-        """Append the feed's unknown payments, and store both versions of those that disagree with the table.
+    def merge(self, batch: str, payment_feed: DataFrame) -> None:
+        """Append a batch's unknown payments, and store both versions of those that disagree with the table.
 
         No stored file is rewritten. What is missing is judged by the table itself, so after a stop the next
         run adds exactly the rest.
@@ -51,22 +54,22 @@ class PaymentTable:
         stored = likely_matches(self.outputs.read(PAYMENTS), payment_feed, ["payment_id"])
         compared = fed.join(stored.select("payment_id", F.struct(*_DETAILS).alias("stored")), "payment_id", "left")
         differing = materialise(compared.where(~F.col("feed").eqNullSafe(F.col("stored"))))
-        self.outputs.replace(CONFLICTS, differing.where(F.isnotnull("stored")))
+        self._conflicts.append(batch, differing.where(F.isnotnull("stored")))
         missing = _by_month(differing.where(F.isnull("stored")).select("payment_id", "feed.*"), from_feed=True)
         # Under its own attempt number, this write cannot commit task files that a stopped run left behind.
         writer = missing.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         writer.partitionBy("payment_month").mode("append").parquet(self.outputs.path(PAYMENTS))
 
     def conflicts(self) -> DataFrame:
-        """The last merge's disagreements: the ``differing_columns``, then each as ``stored_...`` and ``feed_...``."""
+        """Each disagreement once: the ``differing_columns``, then each as ``stored_...`` and ``feed_...``."""
         differs = {name: ~F.col(f"stored.{name}").eqNullSafe(F.col(f"feed.{name}")) for name in _DETAILS}
         versions = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _DETAILS for side in ("stored", "feed")]
         differing = names_where(differs).alias("differing_columns")
-        return self.outputs.read(CONFLICTS).select("payment_id", differing, *versions)
+        return self._conflicts.read().select("payment_id", differing, *versions).distinct()
 
     def monthly_totals(self) -> DataFrame:
         """Per month, the stored payments, how many came from the feed or are in conflict, and their sum."""
-        conflicts = self.outputs.read(CONFLICTS).select(month_start("stored.payment_date").alias("payment_month"))
+        conflicts = self.conflicts().select(month_start("stored_payment_date").alias("payment_month"))
         return (
             self.outputs.read(PAYMENTS)
             .unionByName(conflicts.withColumn("is_conflict", F.lit(True)), allowMissingColumns=True)

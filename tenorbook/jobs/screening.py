@@ -10,7 +10,6 @@ from tenorbook.functions.text import names_where
 from tenorbook.operators.cleaning import clean_agreements, error_flags, is_flagged
 from tenorbook.operators.reconciliation import check_ledger_rules
 from tenorbook.sources.outputs import OutputFolder
-from tenorbook.sources.workspace import materialise
 
 ACCEPTED, QUARANTINED = "accepted_agreements", "quarantined_agreements"
 PUBLISHED, REJECTED = "published_agreements", "rejected_agreements"
@@ -28,6 +27,6 @@ def quarantine_flagged(raw_agreements: DataFrame, outputs: OutputFolder) -> None
 
 def publish_agreements(raw_agreements: DataFrame, customers: DataFrame, outputs: OutputFolder) -> None:
     """Store the rows that keep the ledger's key, length and customer rules, and the others with their ``reason``."""
-    checked = materialise(check_ledger_rules(raw_agreements, customers))
+    checked = check_ledger_rules(raw_agreements, customers)
     outputs.replace(REJECTED, checked.where(F.isnotnull("reason")))
     outputs.replace(PUBLISHED, checked.where(F.isnull("reason")).drop("reason"))

@@ -27,7 +27,7 @@ def behaviour_clusters(
     This is k-means on the standardised log of ``payment_count``, ``late_share`` and log of ``days_silent``,
     keeping the tightest of several attempts. Customers with equal figures are fitted as one weighted point.
     """
-    behaviour, paying = materialise_and_count(
+    behaviour = materialise(
         payment_activity(payments.where(F.col("payment_date") <= as_of))
         .join(agreements.select("agreement_id", "customer_id"), "agreement_id")
         .groupBy("customer_id")
@@ -38,13 +38,13 @@ def behaviour_clusters(
         )
         .join(customers.select("customer_id"), "customer_id", "left_semi")
     )
-    if not paying:
+    counted, points = materialise_and_count(behaviour.groupBy("payment_count", "late_share", "days_silent").count())
+    if points < 2:
         return behaviour.withColumn("cluster_id", F.lit(0))
 
     axes = [F.log("payment_count"), F.col("late_share"), F.log1p("days_silent")]
     scales = behaviour.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     point = array_to_vector(F.array(*[(axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales)]))
-    counted = materialise(behaviour.groupBy("payment_count", "late_share", "days_silent").count())
     k_means = KMeans(k=clusters, weightCol="count", maxIter=60, tol=0.01)
     models = [k_means.setSeed(seed).fit(counted.withColumn("features", point)) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)

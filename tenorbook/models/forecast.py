@@ -28,7 +28,7 @@ def collections_forecast(
     in_series = normalise_currency(agreements).dropna(subset=series)
     paid = payments.select("agreement_id", "payment_date", "amount_paid").dropna()
     collected = (
-        lookup_join(paid, in_series.select("agreement_id", *series), ["agreement_id"])
+        lookup_join(paid, in_series.select("agreement_id", *series), ["agreement_id"], sample_from=payments)
         .groupBy(*series, month_number("payment_date").alias("month"))
         .agg(F.sum("amount_paid").alias("collected"))
     )

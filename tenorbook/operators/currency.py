@@ -61,7 +61,7 @@ def collections_in_eur(
     )
     paid = payments.select("agreement_id", F.col("payment_date").alias("day"), "amount_paid").dropna()
     daily = (
-        lookup_join(paid, origins, ["agreement_id"])
+        lookup_join(paid, origins, ["agreement_id"], sample_from=payments)
         .groupBy("currency", "day", "country")
         .agg(F.count("*").alias("payment_count"), F.sum("amount_paid").alias("amount_paid"))
     )

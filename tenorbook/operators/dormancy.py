@@ -50,7 +50,7 @@ def dormancy_spells(agreements: DataFrame, payments: DataFrame, as_of: dt.date,
     paid = payments.where(F.col("payment_date") <= as_of).select("agreement_id", "payment_date")
     # A long gap cannot lie inside a period of days + 1 days, so only each period's first and last payment matter.
     periods = (
-        lookup_join(paid, owned.select("agreement_id", "customer_id"), ["agreement_id"])
+        lookup_join(paid, owned.select("agreement_id", "customer_id"), ["agreement_id"], sample_from=payments)
         .groupBy("customer_id", F.floor(F.unix_date("payment_date") / (days + 1)).alias("period"))
         .agg(F.min("payment_date").alias("first_payment_date"), F.max("payment_date").alias("last_payment_date"))
     )

@@ -28,7 +28,7 @@ def monthly_payer_sketches(payments: DataFrame, agreements: DataFrame, log2_buck
         "agreement_id", "asset_type", F.xxhash64("customer_id").alias("payer")
     )
     return (
-        lookup_join(dated, payers, ["agreement_id"])
+        lookup_join(dated, payers, ["agreement_id"], sample_from=payments)
         .groupBy("asset_type", month_start("payment_date").alias("payment_month"))
         .agg(F.count("*").alias("payment_count"), F.hll_sketch_agg("payer", log2_buckets).alias("payers"))
     )
@@ -60,8 +60,9 @@ def payment_quantiles(
         {"percentile": F.lit(percentile), "payment_count": F.col("size"), "amount": F.col("amounts")[index]}
         for index, percentile in enumerate(percentiles)
     ]
+    groups = agreements.select("agreement_id", "asset_type", currency_code())
     return (
-        lookup_join(positive, agreements.select("agreement_id", "asset_type", currency_code()), ["agreement_id"])
+        lookup_join(positive, groups, ["agreement_id"], sample_from=payments)
         .groupBy("asset_type", "currency")
         .agg(F.count("*").alias("size"), F.percentile_approx("amount_paid", fractions, accuracy).alias("amounts"))
         .select("asset_type", "currency", as_rows(*rows))

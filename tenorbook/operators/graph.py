@@ -186,7 +186,8 @@ def _offers_within_regions(paths: DataFrame, reached: DataFrame, edges_per_chunk
     frontier_hops = reached.where("is_new").agg(F.min("hops")).first()[0]
     settled = reached.where(F.col("hops") <= frontier_hops).select("node")
     unsettled = lookup_join(paths, settled, ["node"], "left_anti")
-    seeded = materialise(lookup_join(unsettled, reached.withColumnRenamed("node", "root"), ["root"], "left", paths))
+    roots = reached.withColumnRenamed("node", "root")
+    seeded = materialise(lookup_join(unsettled, roots, ["root"], "left", sample_from=paths))
     regions = connected_components(seeded.select("root", "node").toDF("source", "target"), edges_per_chunk)
     placed = materialise(lookup_join(seeded, regions, ["node"]))
     is_worth_searching = (F.bool_or("is_new") & (F.count("*") <= edges_per_chunk)).alias("is_chosen")
@@ -232,7 +233,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, edges_per_chunk: int =
 
     into_junctions = lookup_join(edges, ways_in.where(F.col("ways") > 1).select(target), ["target"], "left_semi")
     shortcuts = materialise(
-        lookup_join(into_junctions, chains.withColumnRenamed("node", "source"), ["source"], "left", edges)
+        lookup_join(into_junctions, chains.withColumnRenamed("node", "source"), ["source"], "left", sample_from=edges)
         .groupBy(F.coalesce("root", source).alias("root"), target.alias("node"))
         .agg((F.min(or_zero("steps")) + 1).alias("steps"))
     )

@@ -32,7 +32,7 @@ def late_rate_trend(payments: DataFrame, agreements: DataFrame) -> DataFrame:
     """Each asset type's monthly late rate, its rate over three calendar months, and the change on the year before."""
     dated = payments.where(F.isnotnull("payment_date")).select("agreement_id", "payment_date", "is_late")
     monthly = (
-        lookup_join(dated, agreements.select("agreement_id", "asset_type"), ["agreement_id"])
+        lookup_join(dated, agreements.select("agreement_id", "asset_type"), ["agreement_id"], sample_from=payments)
         .groupBy("asset_type", month_start("payment_date").alias("payment_month"))
         .agg(F.count("*").alias("payment_count"), F.count_if("is_late").alias("late_count"))
         .withColumn("late_rate", percentage(F.col("late_count"), F.col("payment_count")))

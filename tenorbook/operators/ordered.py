@@ -84,15 +84,21 @@ def latest(value: Column) -> Measure:
     )
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sample_from: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, worked out along each key's rows in ascending order, nulls first.
 
     Without keys the whole table is one sequence. The order columns should tell a key's rows apart, since
     equal rows cannot be put into different pieces. The rows are scanned more than once, so ``materialise``
-    them first if they are costly to compute.
+    them first if they are costly to compute. ``sample_from`` is as in ``lookup_join``.
     """
     position = F.struct(key_hash(keys).alias("key"), *[F.col(name).alias(f"by_{name}") for name in order])
-    cuts = cut_points(rows, position, min_piece_rows=None if keys else 1)
+    cuts = cut_points(rows if sample_from is None else sample_from, position, min_piece_rows=None if keys else 1)
     if not cuts:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.finish(whole, F.lit(None)) for name, measure in measures.items()})

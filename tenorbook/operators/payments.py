@@ -29,7 +29,7 @@ def payment_activity(payments: DataFrame) -> DataFrame:
 def in_payment_order(payments: DataFrame, **measures: Measure) -> DataFrame:
     """Work measures out along each agreement's dated payments, ordered by date and then by id."""
     dated = payments.where(F.isnotnull("agreement_id") & F.isnotnull("payment_date"))
-    return scan(dated, ["agreement_id"], ["payment_date", "payment_id"], **measures)
+    return scan(dated, ["agreement_id"], ["payment_date", "payment_id"], sample_from=payments, **measures)
 
 
 def frequently_paid_agreements(
@@ -83,7 +83,7 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        lookup_join(candidates, groups, keys)
+        lookup_join(candidates, groups, keys, sample_from=payments)
         .where(F.col("payment_id") != F.col("original_payment_id"))
         .select("payment_id", *keys, "original_payment_id", "group_size")
     )
@@ -100,7 +100,7 @@ def refund_matches(payments: DataFrame) -> DataFrame:
     moves = payments.withColumns({"amount": F.abs("amount_paid"), "is_refund": F.col("amount_paid") < 0})
     placed = moves.where(can_match).select(*keys, *order)
     refunded_amounts = materialise(placed.where(is_refund).select(*keys).distinct())
-    involved = materialise(lookup_join(placed, refunded_amounts, keys, "left_semi"))
+    involved = materialise(lookup_join(placed, refunded_amounts, keys, "left_semi", sample_from=moves))
     stacked = scan(involved, keys, order, height=running_sum(F.when(is_refund, -1).otherwise(1)))
     paired = scan(
         materialise(stacked.withColumn("height", F.col("height") + is_refund.cast("int"))),
@@ -150,7 +150,7 @@ def payment_outliers(payments: DataFrame, factor: float = 10, min_payments: int
         .select("agreement_id", median)
     )
     return (
-        lookup_join(positive, suspects, ["agreement_id"])
+        lookup_join(positive, suspects, ["agreement_id"], sample_from=payments)
         .select("payment_id", "agreement_id", amount, median, direction(amount).alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -21,7 +21,7 @@ def _edges(links: DataFrame, customers: DataFrame, *link_types: str) -> DataFram
     chosen = links.where(F.col("link_type").isin(*link_types) & (F.col("customer_id") != F.col("linked_customer_id")))
     edges = known = chosen.select("link_id", "customer_id", "linked_customer_id").toDF("link_id", "source", "target")
     for end in ("source", "target"):
-        known = lookup_join(known, customers.select(F.col("customer_id").alias(end)), [end], "left_semi", edges)
+        known = lookup_join(known, customers.select("customer_id").toDF(end), [end], "left_semi", sample_from=edges)
     return known
 
 

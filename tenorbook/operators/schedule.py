@@ -123,6 +123,7 @@ def payment_allocation(agreements: DataFrame, payments: DataFrame) -> DataFrame:
         paid.dropna().unionByName(terms, allowMissingColumns=True),
         keys=["agreement_id"],
         order=["payment_date", "payment_id"],
+        sample_from=payments,
         agreed=latest(F.col("terms")),
         paid_after=running_sum(F.col("amount_paid")),
     )

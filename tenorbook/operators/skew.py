@@ -38,7 +38,7 @@ def cut_points(rows: DataFrame, position: Column, min_piece_rows: int | None = N
 
     ``position`` is a struct whose first field, ``key``, is a ``key_hash``. The result holds that ``key`` and
     the position as ``json``. Keys smaller than a piece get no cut. The sample decides only how work is
-    spread, never what is computed. This scans the rows twice, so give it stored rows, not a costly plan.
+    spread, never what is computed. The rows are counted and then sampled, so give it a stored table, not a costly plan.
     """
     conf, row_count = rows.sparkSession.conf, rows.count()
     pieces = min(
@@ -67,8 +67,10 @@ def lookup_join(
 
     A lookup that passes the size check is left for Spark to broadcast. Beyond that size, each hot key's rows
     are salted over many tasks and only its lookup rows are repeated; null is a key like any other. Unlike
-    adaptive skew handling this also works when the lookup is an aggregate, and inside a stream. If ``rows``
-    is costly to scan, give the table that its keys come from as ``sample_from``.
+    adaptive skew handling this also works when the lookup is an aggregate, and inside a stream.
+
+    Hot keys are found in a sample of ``rows``. If these are filtered or joined, give the stored table that they
+    come from as ``sample_from``: its size is then known from file footers, and only its keys are read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows.")

@@ -91,7 +91,7 @@ def exposure_bridge(
 def _merged_payments(spark: SparkSession, data_dir: str) -> PaymentTable:
     book, target = Book(spark, data_dir), PaymentTable(OutputFolder.fresh(spark, "merge"))
     target.create(book.payments)
-    target.merge(book.payment_feed)
+    target.merge("whole-feed", book.payment_feed)
     return target
 
 

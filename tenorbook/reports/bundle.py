@@ -7,7 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
+from tenorbook.functions.columns import column
 from tenorbook.functions.numbers import TOTAL, quotient
 from tenorbook.reports.html import html_report
 from tenorbook.reports.summary import summary_figures
@@ -18,6 +20,12 @@ from tenorbook.sources.outputs import OutputFolder
 HTML, TEXT, CSV = "report_html", "report_text", "report_csv"
 
 
+def _flat(table: DataFrame) -> DataFrame:
+    """The table with its nested columns as JSON text, since CSV has no other form for them."""
+    nested = [field.name for field in table.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    return table.withColumns({name: F.to_json(column(name)) for name in nested})
+
+
 def write_report_bundle(
     table: DataFrame,
     outputs: OutputFolder,
@@ -39,7 +47,7 @@ def write_report_bundle(
         outputs.mark_stale(name)
     page.write(outputs, HTML)
     text_report(table, order_by).write(outputs, TEXT)
-    outputs.replace_csv(CSV, table)
+    outputs.replace_csv(CSV, _flat(table))
 
 
 def read_back_bundle(outputs: OutputFolder) -> DataFrame:

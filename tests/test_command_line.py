@@ -60,8 +60,8 @@ def test_a_plan_leaves_its_files_at_the_location_it_is_given(odd_book, outputs):
 
 
 def test_batches_are_merged_into_stored_tables(spark, odd_book, outputs):
-    book, common = Book(spark, odd_book), ["--data", odd_book, "--output", outputs.location]
-    main(["merge-changes", "--source", book.path("agreement_changes"), "--batch", "all", *common])
+    book, common = Book(spark, odd_book), ["--data", odd_book, "--batch", "all", "--output", outputs.location]
+    main(["merge-changes", "--source", book.path("agreement_changes"), *common])
     main(["merge-payments", "--source", book.path("payment_feed"), *common])
     assert_matches_sql(AgreementTable(outputs).read(), odd_book, plain_sql("upsert_agreement_changes"))
     assert_matches_sql(RiskScoreTable(outputs).read(), odd_book, plain_sql("stream_risk_scores"))

@@ -65,11 +65,11 @@ def test_merging_the_feed_adds_files_only_where_payments_are_missing(spark, outp
     target.create(book_table(spark, "payments", {"payment_date": "2025-07-01"}, {"payment_date": "2025-07-01"}))
     at_first = stored_files()
     feed = book_table(spark, "payment_feed", {}, {"is_late": None}, *[{"payment_id": 3, "paid_at": "2025-08-09"}] * 2)
-    for _ in range(2):
-        target.merge(feed)
-        totals, conflicts = target.monthly_totals(), outputs.read(payment_merge.CONFLICTS)
+    for batch in ("july", "july", "redelivered"):
+        target.merge(batch, feed)
+        totals = target.monthly_totals()
         assert rows(totals, "payment_count", "inserted_count", "conflict_count") == [(1, 1, 0), (2, 0, 1)]
-        assert [(row.stored.is_late, row.feed.is_late) for row in conflicts.collect()] == [(False, None)]
+        assert rows(target.conflicts(), "payment_id", "stored_is_late", "feed_is_late") == [(2, False, None)]
         assert [path.parent.name for path in stored_files() ^ at_first] == ["payment_month=2025-08-01"]
 
 
@@ -79,5 +79,5 @@ def test_task_files_that_a_stopped_merge_left_behind_are_not_committed(spark, ou
     folder = Path(outputs.path(payment_merge.PAYMENTS))
     (month,) = folder.glob("payment_month=*")
     shutil.copytree(month, folder / "_temporary" / "0" / "task_1_0001_m_000000" / "payment_month=2025-07-01")
-    target.merge(book_table(spark, "payment_feed", {"payment_id": 2}))
+    target.merge("july", book_table(spark, "payment_feed", {"payment_id": 2}))
     assert rows(outputs.read(payment_merge.PAYMENTS), "payment_id") == [(1,), (2,)]

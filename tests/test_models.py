@@ -7,10 +7,11 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from tenorbook.models.clusters import behaviour_clusters
 from tenorbook.models.payment_risk import LATE_PAYMENT_MODEL, Period, predict_late_payment
 from tenorbook.plans import BOOKS_CLOSE, LAST_QUARTER, predictions
 from tenorbook.sources.book import Book
-from tests.helpers import assert_same_rows, rows, run_sql, sql_rows
+from tests.helpers import assert_same_rows, book_table, rows, run_sql, sql_rows
 
 PAID = "payments JOIN agreements USING (agreement_id)"
 
@@ -100,6 +101,12 @@ def test_clusters_are_tight_and_customers_lie_in_the_nearest(spark, request, boo
     assert (squared.argmin(axis=1) == placed.cluster_id).mean() >= 0.95
 
 
+def test_customers_who_all_pay_alike_share_one_cluster(spark):
+    customers, agreements = (book_table(spark, name, {}, {"customer_id": "C2"}) for name in ("customers", "agreements"))
+    payments = book_table(spark, "payments", {}, {"agreement_id": "A2"})
+    assert rows(behaviour_clusters(payments, agreements, customers, BOOKS_CLOSE), "cluster_id") == [(0,), (0,)]
+
+
 @pytest.mark.parametrize("book", ["sample_book", "larger_book"])
 def test_suggested_payments_come_close_to_those_held_out(spark, request, book):
     suggested = predictions.impute_monthly_payment(spark, request.getfixturevalue(book))

@@ -120,6 +120,11 @@ def test_the_three_formats_of_a_bundle_agree_and_replace_earlier_ones(spark, lis
     assert rows(bundle.read_back_bundle(outputs)) == [("csv", *figures), ("html", *figures), ("text", *figures)]
 
 
+def test_a_bundle_exports_nested_columns_as_json(spark, outputs):
+    bundle.write_report_bundle(spark.sql("SELECT array(named_struct('name', 'a')) AS records"), outputs)
+    assert rows(outputs.read(bundle.CSV)) == [('[{"name":"a"}]',)]
+
+
 def test_each_customers_statement_is_written_together_and_in_order(spark, odd_book, outputs):
     book = Book(spark, odd_book)
     lines = statements.statement_lines(book.customers, book.agreements, book.payments, 2024)
