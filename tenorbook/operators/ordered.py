@@ -135,7 +135,7 @@ def _with_piece(rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
     for bit in reversed(range(len(cuts).bit_length())):
         stride = 1 << bit
         listed = "[" + ",".join(cut.json for cut in cuts[stride - 1 :: 2 * stride]) + "]"
-        is_beyond_cut = F.get(F.from_json(F.lit(listed), positions), piece) <= F.col(_POSITION)
+        is_beyond_cut = F.col(_POSITION) >= F.get(F.from_json(F.lit(listed), positions), piece)
         rows = rows.withColumn(_PIECE, piece * 2 + F.when(is_beyond_cut, 1).otherwise(0))
     return rows
 
