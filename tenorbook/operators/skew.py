@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -60,6 +61,28 @@ def cut_points(rows: DataFrame, position: Column, min_piece_rows: int | None = N
     return [cut for sampled in by_key for cut in sampled[_SAMPLES_PER_PIECE - 1 :: _SAMPLES_PER_PIECE]]
 
 
+class HotKeys(NamedTuple):
+    """The ``key_hash`` of each key that is too large for one task, and the number of salts that spreads the largest."""
+
+    hashes: list[int]
+    salts: int
+
+    def salts_for(self, keys: Sequence[str], at_least: int = 1) -> Column:
+        """The number of salts over which the row's key is spread."""
+        return F.when(hash_is_among(key_hash(keys), self.hashes), max(self.salts, at_least)).otherwise(at_least)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of a stored table, judged by a sample."""
+    cuts = Counter(cut.key for cut in cut_points(rows, F.struct(key_hash(keys).alias("key"))))
+    return HotKeys(sorted(cuts), _PIECES_PER_PARTITION * (max(cuts.values(), default=0) + 1))
+
+
+def every_salt(salts: Column) -> Column:
+    """A generator that repeats the row once for each of so many salts."""
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
@@ -77,16 +100,12 @@ def lookup_join(
     keys = list(keys)
     if any(rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString() for key in keys):
         raise TypeError(f"The join keys {keys} must have the same types on both sides.")
-    sampled = rows if sample_from is None else sample_from
-    cuts = [] if fits_broadcast(lookup) else cut_points(sampled, F.struct(key_hash(keys).alias("key")))
-    if not cuts:
+    hot = None if fits_broadcast(lookup) else find_hot_keys(rows if sample_from is None else sample_from, keys)
+    if hot is None or not hot.hashes:
         return rows.join(lookup, keys, how)
 
-    hot = Counter(cut.key for cut in cuts)
-    is_hot = hash_is_among(key_hash(keys), hot)
-    salts = _PIECES_PER_PARTITION * (max(hot.values()) + 1)
+    salts = hot.salts_for(keys)
     # The partition tells exact copies apart. Unlike a random salt, it is the same when a lost task is redone.
-    salt = F.pmod(F.hash(*map(column, rows.columns), F.spark_partition_id()), F.lit(salts))
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    salt = F.pmod(F.hash(*map(column, rows.columns), F.spark_partition_id()), F.lit(hot.salts))
+    salted = rows.withColumn(_SALT, F.when(salts > 1, salt).otherwise(0))
+    return salted.join(lookup.withColumn(_SALT, every_salt(salts)), [*keys, _SALT], how).drop(_SALT)

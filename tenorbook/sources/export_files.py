@@ -79,10 +79,12 @@ def line_kind() -> Column:
     A line is malformed if it has too many fields, or a quote that does not enclose a whole field.
     """
     line = F.col("line_text")
+    # Most lines have no quotes, and counting their commas is several times cheaper than matching the pattern.
+    is_plain_record = ~line.contains('"') & (F.substring_index(line, ",", len(AGREEMENT_COLUMNS)) == line)
     return (
         F.when(line == HEADER, "header")
         .when(F.trim(line) == "", "blank")
-        .when(line.rlike(_RECORD), "record")
+        .when(is_plain_record | line.rlike(_RECORD), "record")
         .otherwise("malformed")
     )
 

@@ -7,6 +7,7 @@ are shuffled, and its hot agreements can be found and salted.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from tenorbook.functions.numbers import percentage, total
 from tenorbook.functions.terms import DORMANCY_DAYS, currency_code, has_status, is_silent
 from tenorbook.operators.dormancy import last_payments
-from tenorbook.operators.skew import lookup_join
+from tenorbook.operators.skew import HotKeys, every_salt, find_hot_keys, lookup_join
+from tenorbook.sources import files
 from tenorbook.sources.batch_tables import AppendTable, UpsertTable
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.pruning import likely_matches
@@ -215,19 +217,23 @@ class ClosureAlerts(StreamJob):
 
     The join key holds, besides the agreement, a period just longer than the watch and a salt from the payment
     id. A busy agreement's payments thus lie in many state partitions, and meet only closures near in time.
-    Each closure is repeated for every salt. ``days`` and ``salts`` must stay the same for a checkpoint's life.
+    A closure is repeated for each of its agreement's salts: many if the agreement is hot in ``earlier_feed``,
+    otherwise ``min_salts``. State cannot be moved, so the hot agreements are found once and stored, and
+    ``days`` and ``min_salts`` must stay the same for a checkpoint's life.
     """
 
     streams = (PAYMENT_FEED, CHANGES)
+    static_tables = (PAYMENT_FEED,)
     _SCHEMA = (
         "payment_id bigint, change_id bigint, agreement_id string, closed_at timestamp_ntz, "
         "paid_at timestamp_ntz, amount_paid decimal(12,2)"
     )
 
-    def __init__(self, outputs: OutputFolder, days: int = 30, salts: int = 8) -> None:
+    def __init__(self, outputs: OutputFolder, earlier_feed: DataFrame, days: int = 30, min_salts: int = 4) -> None:
         super().__init__(outputs)
         self._alerts = AppendTable(outputs, "payments_after_closure", self._SCHEMA)
-        self._watch, self._salts = dt.timedelta(days), salts
+        self._watch = dt.timedelta(days)
+        self._salts = self._hot_agreements(earlier_feed).salts_for(["agreement_id"], min_salts)
 
     def transform(self, feed: DataFrame, changes: DataFrame) -> DataFrame:
         paid_at, closed_at = F.col("paid_at"), F.col("closed_at")
@@ -239,13 +245,13 @@ class ClosureAlerts(StreamJob):
         payments = (
             thin_copies(collected.select("payment_id", "agreement_id", paid_at, "amount_paid"), "payment_id")
             .withColumn("period", period(paid_at))
-            .withColumn("salt", F.pmod(F.hash("payment_id"), F.lit(self._salts)))
+            .withColumn("salt", F.pmod(F.hash("payment_id"), self._salts))
         )
         closing = changes.where(F.col("is_deleted") | has_status("closed")).withColumnRenamed("changed_at", "closed_at")
         closures = (
             once_per_id(closing.select("change_id", "agreement_id", closed_at), "change_id")
             .withColumn("period", F.explode(F.sequence(period(closed_at), period(closed_at + self._watch))))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+            .withColumn("salt", every_salt(self._salts))
         )
         return (
             payments.join(closures, ["agreement_id", "period", "salt"])
@@ -260,3 +266,9 @@ class ClosureAlerts(StreamJob):
     def result(self) -> DataFrame:
         """One alert per payment and closure."""
         return self._alerts.read().drop("batch")
+
+    def _hot_agreements(self, earlier_feed: DataFrame) -> HotKeys:
+        spark, record = self.outputs.spark, self.outputs.claim("hot_agreements.json")
+        if not files.read_marker(spark, record):
+            files.write_marker(spark, record, json.dumps(find_hot_keys(earlier_feed, ["agreement_id"])._asdict()))
+        return HotKeys(**json.loads(files.read_marker(spark, record)))

@@ -10,7 +10,7 @@ from tenorbook.plans.catalogue import plain_sql
 from tenorbook.sources.book import Book
 from tenorbook.sources.export_files import HEADER
 from tenorbook.streaming.agreements import ErrorMonitor, ExportCleaner, RiskScorer
-from tenorbook.streaming.feeds import PAYMENT_FEED, export_line_stream, message_stream
+from tenorbook.streaming.feeds import CHANGES, PAYMENT_FEED, export_line_stream, message_stream
 from tenorbook.streaming.payments import ClosureAlerts, DailyCollections, DormancyWatch, PaymentIngest, RollingLateRate
 from tests.helpers import assert_matches_sql, book_table, rows
 
@@ -96,6 +96,19 @@ def test_a_running_watch_lists_a_customer_as_time_passes_and_drops_it_on_payment
         query.stop()
 
 
+def test_a_closure_meets_earlier_payments_even_if_their_agreement_is_no_longer_hot(
+    spark, outputs, tmp_path, as_if_large
+):
+    feed = book_table(spark, PAYMENT_FEED, *[{"paid_at": "2025-07-20"}] * 200)
+    closure = book_table(spark, CHANGES, {"status": "Closed"})
+    for delivery in ({PAYMENT_FEED: feed, CHANGES: closure.limit(0)}, {PAYMENT_FEED: feed.limit(0), CHANGES: closure}):
+        for table, messages in delivery.items():
+            messages.write.mode("append").parquet(str(tmp_path / table))
+        job = ClosureAlerts(outputs, earlier_feed=delivery[PAYMENT_FEED])
+        job.catch_up(*[message_stream(spark, table, str(tmp_path / table)) for table in job.streams])
+    assert job.result().count() == 200
+
+
 def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         message_stream(spark, PAYMENT_FEED, str(tmp_path / "nowhere"))
