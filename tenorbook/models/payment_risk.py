@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenorbook.functions.numbers import or_zero
+from tenorbook.functions.terms import due_date, instalments_due_by
 from tenorbook.models.training import inputs, store_classifier, with_probability
 from tenorbook.operators.skew import lookup_join
 from tenorbook.sources.outputs import OutputFolder
@@ -139,6 +140,7 @@ def predict_dormancy(
     runs_throughout = (F.col("start_date") < F.col("cutoff")) & (F.datediff("end_date", "cutoff") >= period.days)
     silence = F.col("days_silent")
     missed_a_month = silence > 35
+    paid_since_last_due = silence <= F.datediff("cutoff", due_date(instalments_due_by(F.date_sub("cutoff", 1))))
     per_customer = (
         _snapshots(payments, agreements, period, history if retrain else 0)
         .groupBy("customer_id", "periods_back")
@@ -147,11 +149,13 @@ def predict_dormancy(
             F.min(silence).alias("days_silent"),
             F.count_if(runs_throughout).alias("running"),
             F.count_if(runs_throughout & ~missed_a_month).alias("kept_up"),
+            F.count_if(runs_throughout & paid_since_last_due).alias("up_to_date"),
         )
         .where((silence <= period.days) & (F.col("running") > 0))
     )
     numbers = {
         **_lateness(),
+        "none_up_to_date": F.col("up_to_date") == 0,
         "months_overdue": F.greatest(silence - 31, F.lit(0)) / 30,
         "missed_a_month": missed_a_month,
         "none_kept_up": F.col("kept_up") == 0,

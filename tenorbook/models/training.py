@@ -32,31 +32,28 @@ def inputs(numbers: Mapping[str, Column], categories: Mapping[str, Column]) -> l
 
 def _fit(estimator: Estimator, examples: DataFrame) -> PipelineModel:
     numbers = [name for name in examples.columns if name.startswith(_INPUT_PREFIX)]
-    # Two all but weightless examples let a model be fitted to a book that has no history, or only one outcome.
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        *[F.lit(0.0).alias(name) for name in numbers],
-        F.array(F.lit("prior")).alias("categories"),
-        F.col("id").cast("double").alias("label"),
-        F.lit(1e-3).alias("weight"),
-    )
-    weighted = examples.select(*numbers, "categories", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+    examples = examples.select(*numbers, "categories", F.col("label").cast("double"))
+    if examples.isEmpty():
+        # A book without any history gets a model that has seen each outcome once and knows nothing else.
+        blank = [*[F.lit(0.0) for _ in numbers], F.array(F.lit("none")), F.col("id").cast("double")]
+        examples = examples.sparkSession.range(2).select(*blank).toDF(*examples.columns)
     stages = [
         CountVectorizer(inputCol="categories", outputCol="category_flags", vocabSize=MAX_CATEGORY_VALUES),
         VectorAssembler(inputCols=[*numbers, "category_flags"], outputCol="features"),
         estimator,
     ]
-    return Pipeline(stages=stages).fit(weighted.unionByName(prior))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def store_classifier(examples: DataFrame, outputs: OutputFolder, name: str) -> None:
     """Fit a logistic regression of the boolean ``label`` on the ``inputs``, and store it in place of an earlier one."""
-    model = _fit(LogisticRegression(weightCol="weight", regParam=0.003, maxIter=25, tol=1e-5), examples)
+    model = _fit(LogisticRegression(regParam=0.003, maxIter=25, tol=1e-5), examples)
     model.write().overwrite().save(outputs.claim(name))
 
 
 def fit_regressor(examples: DataFrame) -> PipelineModel:
     """A ridge regression of ``label`` on the ``inputs``, solved from sums gathered in one pass."""
-    return _fit(LinearRegression(weightCol="weight", regParam=0.001, solver="normal"), examples)
+    return _fit(LinearRegression(regParam=0.001, solver="normal"), examples)
 
 
 def with_probability(rows: DataFrame, outputs: OutputFolder, name: str) -> DataFrame:

@@ -84,7 +84,7 @@ def top_exposures_by_country(customers: DataFrame, agreements: DataFrame, top: i
     """Each country's customers with the largest positive active EUR exposure, and their share of the country's.
 
     Spark keeps only each task's best rows per country before the shuffle, so a large country costs no more
-    than a small one.
+    than a small one. For a ``top`` above 1,000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` too.
     """
     exposure = F.col("total_exposure")
     countries = customers.select("customer_id", "country")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ LOCATION_SETTING = "spark.tenorbook.store.location"
 CONNECTION_SETTINGS = {"user": "spark.tenorbook.store.user", "password": "spark.tenorbook.store.password"}
 
 
-def key_ranges(key: str, boundaries: Sequence[str | int]) -> list[str]:
+def key_ranges(key: str, boundaries: Sequence[object]) -> list[str]:
     """SQL conditions that split a table at the given key values, so that each row meets exactly one.
 
     The boundaries must ascend in the database's own sort order. Rows without a key get their own condition.
@@ -29,12 +30,13 @@ def key_ranges(key: str, boundaries: Sequence[str | int]) -> list[str]:
     return [f"{key} IS NULL", f"{key} < {values[0]}", *between, f"{key} >= {values[-1]}"]
 
 
-def _sql_literal(value: str | int) -> str:
-    if isinstance(value, int):
-        return str(value)
-    if "\\" in value:
+def _sql_literal(value: object) -> str:
+    text = str(value)
+    if isinstance(value, Number):
+        return text
+    if "\\" in text:
         raise ValueError("A boundary cannot hold a backslash, because databases disagree on what it means.")
-    return "'" + value.replace("'", "''") + "'"
+    return "'" + text.replace("'", "''") + "'"
 
 
 @dataclass(frozen=True)
@@ -44,21 +46,34 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 16
 
-    def replace(self, name: str, rows: DataFrame, max_connections: int = 16) -> None:
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Store the rows in place of what the table held."""
-        writer = rows.write.option("numPartitions", max_connections)
+        writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, checked_name(name), mode="overwrite", properties=dict(self.properties))
 
-    def read(self, name: str, columns: Sequence[str] | None = None, splits: Sequence[str] | None = None) -> DataFrame:
-        """Extract a table, with one task per condition in ``splits`` (see ``key_ranges``).
+    def read(self, name: str, columns: Sequence[str] | None = None, split_by: str | None = None) -> DataFrame:
+        """Extract a table in parallel, one task per range of the column ``split_by``, by default the first.
 
-        Spark sends the chosen columns and any later filter to the database.
+        That column should be indexed and have few repeats. Spark sends the chosen columns and any later filter
+        to the database.
         """
-        table = self.spark.read.option("fetchsize", 10_000).jdbc(
-            self.url, checked_name(name), predicates=list(splits) if splits else None, properties=dict(self.properties)
-        )
-        return choose_columns(table, name, columns)
+        key = checked_name(split_by or self._scan(checked_name(name)).columns[0])
+        ranges = key_ranges(key, self._boundaries(checked_name(name), key))
+        return choose_columns(self._scan(name, ranges), name, columns)
+
+    def _boundaries(self, name: str, key: str) -> list[object]:
+        """Key values that cut the table into equal parts, in the database's own sort order."""
+        part = f"NTILE({self.connections}) OVER (ORDER BY {key})"
+        numbered = f"SELECT {key}, {part} AS part_no FROM {name} WHERE {key} IS NOT NULL"
+        starts = self._scan(f"(SELECT part_no, MIN({key}) AS first_key FROM ({numbered}) n GROUP BY part_no) s")
+        first_keys = list(dict.fromkeys(first_key for _, first_key in sorted(starts.collect())))
+        return [value for value in first_keys[1:] if "\\" not in str(value)]
+
+    def _scan(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.option("fetchsize", 10_000)
+        return reader.jdbc(self.url, relation, predicates=conditions, properties=dict(self.properties))
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,13 @@
 """Summaries and the files that reports write. The markup in the cells is made up for the tests."""
 
+import re
 from decimal import Decimal
+from html import unescape
 from itertools import groupby
 
 import pytest
 
+from tenorbook.plans import reporting
 from tenorbook.reports import bundle, statements
 from tenorbook.reports.html import html_report
 from tenorbook.reports.summary import summarise
@@ -88,6 +91,16 @@ def test_a_template_gets_title_summary_columns_and_rows(listing, outputs):
     ]
 
 
+def test_the_ledger_can_be_read_back_from_the_default_templates_page(spark, odd_book, outputs):
+    parts = reporting.templated_report(spark, odd_book, location=outputs.location)
+    page = written_text(outputs.path(bundle.HTML))
+    assert page == "".join(f"{part}\n" for _, part in sorted(rows(parts)))
+    cards = re.findall("<article.*?</article>", page, re.DOTALL)
+    shown = [[unescape(cell) for cell in re.findall("<p>(.*?)</p>", card, re.DOTALL)] for card in cards]
+    ledger = rows(Book(spark, odd_book).agreements, *reporting.LEDGER_COLUMNS)
+    assert shown == sorted([str(value) for value in agreement] for agreement in ledger)
+
+
 def test_a_cell_is_never_taken_for_template_text(spark, outputs):
     cells = table(spark, "text string", [["{{ title }}<"]])
     page = written(templated_report(cells, "{% for row in rows %}{{ row.text }}{% endfor %}"), outputs)

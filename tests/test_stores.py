@@ -1,9 +1,10 @@
 """Named tables in the store that the configuration chooses."""
 
+from functools import reduce
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tenorbook.session import temporary_settings
@@ -36,16 +37,33 @@ def test_a_table_is_replaced_and_found_again_by_name(spark, tmp_path, location):
 
 
 def test_a_database_gets_its_credentials_from_the_configuration_and_never_shows_them(spark):
-    database, splits = store_at(spark, URL), key_ranges("id", [5])
+    database = store_at(spark, URL)
     with mock.patch.object(DataFrameWriter, "jdbc") as write:
         database.replace("numbers", spark.range(3))
-    with mock.patch.object(DataFrameReader, "jdbc", return_value=spark.range(3)) as read:
-        assert values(database.read("numbers", ["id"], splits), "id") == [0, 1, 2]
     write.assert_called_once_with(URL, "numbers", mode="overwrite", properties=LOGIN)
-    read.assert_called_once_with(URL, "numbers", predicates=splits, properties=LOGIN)
     assert LOGIN["password"] not in repr(database) and URL not in repr(database)
 
 
+@pytest.mark.parametrize("split_by", [None, "amount", "day"])
+def test_a_database_table_is_read_in_ranges_that_hold_each_row_once(spark, split_by):
+    ids = [None, None, "", "o'neil", "o'neil", "z\\", "z\\", "z\\", *(f"A{number % 30}" for number in range(40))]
+    records = [(key, number, f"2025-01-{number % 28 + 1:02d}") for number, key in enumerate(ids)]
+    stored = table(spark, "id string, amount decimal(12,2), day date", records)
+    stored.createOrReplaceTempView("ledger")
+    range_sizes = []
+
+    def answered_by_spark(reader, url, relation, predicates, properties):
+        assert (url, properties) == (URL, LOGIN)
+        ranges = [spark.sql(f"SELECT * FROM {relation} WHERE {condition}") for condition in predicates or ["true"]]
+        range_sizes[:] = [part.count() for part in ranges]
+        return reduce(DataFrame.union, ranges)
+
+    with mock.patch.object(DataFrameReader, "jdbc", answered_by_spark):
+        extracted = store_at(spark, URL).read("ledger", ["amount", "id"], split_by)
+    assert rows(extracted) == rows(stored, "amount", "id")
+    assert max(range_sizes) <= len(records) / 6
+
+
 def test_a_table_name_cannot_be_a_query(spark):
     with pytest.raises(ValueError, match="not a valid name"):
         store_at(spark, URL).read("(SELECT 1) one")
