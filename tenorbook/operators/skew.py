@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import column
@@ -34,6 +34,11 @@ def hash_is_among(hashed: Column, hashes: Iterable[int]) -> Column:
     return hashed.isin(sorted(set(hashes)))
 
 
+def smallest_piece(spark: SparkSession) -> int:
+    """The number of rows below which a key is never split."""
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+
+
 def cut_points(rows: DataFrame, position: Column, min_piece_rows: int | None = None) -> list[Row]:
     """Sampled positions that cut each hot key's rows into pieces of about a quarter of a shuffle partition.
 
@@ -43,7 +48,7 @@ def cut_points(rows: DataFrame, position: Column, min_piece_rows: int | None = N
     """
     conf, row_count = rows.sparkSession.conf, rows.count()
     pieces = min(
-        row_count // (min_piece_rows or int(conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))),
+        row_count // (min_piece_rows or smallest_piece(rows.sparkSession)),
         int(conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION,
         MAX_PIECES // 2,
     )
@@ -84,7 +89,12 @@ def every_salt(salts: Column) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row, or a few, per key, however unevenly the rows are spread over keys.
 
@@ -94,6 +104,7 @@ def lookup_join(
 
     Hot keys are found in a sample of ``rows``. If these are filtered or joined, give the stored table that they
     come from as ``sample_from``: its size is then known from file footers, and only its keys are read.
+    A hot key's rows are spread by the columns named in ``spread_by``, or else by all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated lookup rows.")
@@ -106,6 +117,6 @@ def lookup_join(
 
     salts = hot.salts_for(keys)
     # The partition tells exact copies apart. Unlike a random salt, it is the same when a lost task is redone.
-    salt = F.pmod(F.hash(*map(column, rows.columns), F.spark_partition_id()), F.lit(hot.salts))
+    salt = F.pmod(F.hash(*map(column, spread_by or rows.columns), F.spark_partition_id()), F.lit(hot.salts))
     salted = rows.withColumn(_SALT, F.when(salts > 1, salt).otherwise(0))
     return salted.join(lookup.withColumn(_SALT, every_salt(salts)), [*keys, _SALT], how).drop(_SALT)
