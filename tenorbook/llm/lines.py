@@ -80,4 +80,5 @@ def delete_repeated_lines(
         "removed_lines": or_no_spans(found),
         "n_removed_lines": total_length(or_no_spans(found)),
     }
-    return unpack(packed.select("row", document).join(store(spans), "document", "left"), results)
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    return unpack(packed.select("row", document).join(store(spans).hint("shuffle_hash"), "document", "left"), results)
