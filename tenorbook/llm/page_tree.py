@@ -32,6 +32,8 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits. Beyond eight, a number means the same invalid character anyway.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -117,7 +119,7 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> list[Node]:
     """The visible nodes in page order. The first is the body, and each comes before its children."""
     builder = _TreeBuilder()
-    builder.feed(html.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    builder.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}")))
     if not re.match(r"<[!?/a-zA-Z]", builder.rawdata):
         builder.close()
     return builder.nodes
