@@ -1,4 +1,7 @@
-"""Fitting linear models to named inputs that may be missing, unseen or absent altogether."""
+"""Fitting linear models to named inputs that may be missing, unseen or absent altogether.
+
+Every category value in the examples gets a weight of its own, however many there are and however rare it is.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 from tenorbook.functions.numbers import or_zero
 from tenorbook.sources.outputs import OutputFolder
 
-# Only the commonest category values get a weight of their own, which bounds the size of a model.
-MAX_CATEGORY_VALUES = 256
+# Spark's own default would keep only the commonest category values.
+_EVERY_VALUE = 2**31 - 1
 
 _INPUT_PREFIX = "input_"
 
@@ -38,7 +41,7 @@ def _fit(estimator: Estimator, examples: DataFrame) -> PipelineModel:
         blank = [*[F.lit(0.0) for _ in numbers], F.array(F.lit("none")), F.col("id").cast("double")]
         examples = examples.sparkSession.range(2).select(*blank).toDF(*examples.columns)
     stages = [
-        CountVectorizer(inputCol="categories", outputCol="category_flags", vocabSize=MAX_CATEGORY_VALUES),
+        CountVectorizer(inputCol="categories", outputCol="category_flags", vocabSize=_EVERY_VALUE),
         VectorAssembler(inputCols=[*numbers, "category_flags"], outputCol="features"),
         estimator,
     ]
@@ -52,8 +55,8 @@ def store_classifier(examples: DataFrame, outputs: OutputFolder, name: str) -> N
 
 
 def fit_regressor(examples: DataFrame) -> PipelineModel:
-    """A ridge regression of ``label`` on the ``inputs``, solved from sums gathered in one pass."""
-    return _fit(LinearRegression(regParam=0.001, solver="normal"), examples)
+    """A ridge regression of ``label`` on the ``inputs``, solved by gradient steps, which suit any number of them."""
+    return _fit(LinearRegression(regParam=0.001, solver="l-bfgs"), examples)
 
 
 def with_probability(rows: DataFrame, outputs: OutputFolder, name: str) -> DataFrame:

@@ -60,3 +60,16 @@ def test_a_broken_payment_is_repaired_to_that_of_its_kind(spark, book):
 def test_a_keying_error_does_not_carry_into_the_forecast(spark, book):
     cars = predictions.collections_forecast(spark, book).where("asset_type = 'CAR'")
     assert rows(cars, "forecast_amount", "actual_amount") == [(48 * 300, 48 * 300)] * 3
+
+
+def test_rare_currencies_keep_their_weight_beside_thousands_of_asset_types(spark, tmp_path):
+    kinds = [(f"TYPE{number % 4_200}", "EUR", 2_000) for number in range(42_000)]
+    kinds += [(f"TYPE{number}", *rare) for number in range(5) for rare in (("GBP", 430), ("CZK", 12_500))]
+    agreements = [
+        [f"{currency}-{number}x", "C1", asset_type, START, "2028-12-01", amount, currency, "active"]
+        for number, (asset_type, currency, amount) in enumerate(kinds)
+    ]
+    agreements += [[name, "C1", "TYPE99", START, "2028-12-01", None, name, "active"] for name in ("GBP", "CZK")]
+    suggested = predictions.impute_monthly_payment(spark, write_book(tmp_path, {"agreements": agreements}))
+    repaired = dict(rows(suggested.where("row_role = 'repair'"), "agreement_id", "suggested_payment"))
+    assert repaired == pytest.approx({"GBP": 430, "CZK": 12_500}, rel=0.3)
