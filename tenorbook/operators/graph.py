@@ -6,8 +6,6 @@ Hubs are salted by ``lookup_join``.
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,7 +23,8 @@ from tenorbook.sources.workspace import materialise, materialise_and_count
 # The most edges that a task holds in memory at once.
 EDGES_PER_CHUNK = 1_000_000
 
-_PASSES_PER_DEEP_SEARCH = 12
+# A search that outlasts these passes is in a long thin graph, where bypassing nodes repays its cost.
+_PASSES_BEFORE_BYPASSING = 6
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -166,76 +165,90 @@ def _offers(paths: DataFrame, reached: DataFrame) -> DataFrame:
     return joined.select("node", (F.col("hops") + F.col("steps")).alias("hops"), "origin")
 
 
-def _offers_within_regions(paths: DataFrame, reached: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """Offers from searching to the end, by Dijkstra's method, each unsettled region that is small enough for a task."""
-
-    def search(region: pa.Table) -> pa.Table:
-        onward, queue, best = defaultdict(list), [], {}
-        for path in region.to_pylist():
-            onward[path["root"]].append((path["steps"], path["node"]))
-            if path["hops"] is not None:
-                heapq.heappush(queue, (path["hops"], path["origin"], path["root"]))
-        while queue:
-            hops, origin, node = heapq.heappop(queue)
-            if node not in best:
-                best[node] = {"node": node, "hops": hops, "origin": origin}
-                for steps, target in onward[node]:
-                    heapq.heappush(queue, (hops + steps, origin, target))
-        return pa.Table.from_pylist(list(best.values()), region.select(["node", "hops", "origin"]).schema)
-
-    frontier_hops = reached.where("is_new").agg(F.min("hops")).first()[0]
-    settled = reached.where(F.col("hops") <= frontier_hops).select("node")
-    unsettled = lookup_join(paths, settled, ["node"], "left_anti")
-    roots = reached.withColumnRenamed("node", "root")
-    seeded = materialise(lookup_join(unsettled, roots, ["root"], "left", sample_from=paths))
-    regions = connected_components(seeded.select("root", "node").toDF("source", "target"), edges_per_chunk)
-    placed = materialise(lookup_join(seeded, regions, ["node"]))
-    is_worth_searching = (F.bool_or("is_new") & (F.count("*") <= edges_per_chunk)).alias("is_chosen")
-    chosen = placed.groupBy("component").agg(is_worth_searching).where("is_chosen")
-    small_regions = lookup_join(placed, chosen, ["component"], "left_semi").groupBy("component")
-    return small_regions.applyInArrow(search, reached.select("node", "hops", "origin").schema)
-
-
-def _search_junctions(paths: DataFrame, origins: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """Spread ``hops`` and ``origin`` along the paths, one path per pass, until no node gets a better offer.
-
-    Wide graphs are crossed in a few passes. What is then left is long and thin, such as a row of mutual
-    guarantors, and is finished inside tasks. Those results are only more offers, which later passes confirm.
+def _best(offers: Iterable[DataFrame], *tie_breakers: str) -> DataFrame:
+    best = F.min(F.struct("hops", "origin", *tie_breakers)).alias("best")
+    return _union(offers).groupBy("node").agg(best).select("node", "best.*")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.where(F.col("root") != F.col("node")).groupBy("root", "node").agg(F.min("steps").alias("steps"))
+
+
+def _paths_from_junctions(edges: DataFrame) -> DataFrame:
+    """For each edge, the path to its ``node`` from the last ``root`` at which there was a choice of ways in.
+
+    A shortest path never turns straight back. So an edge continues another one if that is the only way into its
+    source, its own reverse aside. Following those by doubling collapses trees, and chains of one or both directions.
+    """
+    source, target, ways = F.col("source"), F.col("target"), F.col("ways")
+    ways_in = edges.groupBy(target).agg(F.count("*"), F.array_distinct(F.array(F.min(source), F.max(source))))
+    others = F.array_remove("sources", target)
+    continuing = materialise(
+        lookup_join(edges, ways_in.toDF("source", "ways", "sources"), ["source"], "left").select(
+            source, target, F.when((ways <= 2) & (F.size(others) == 1), others[0]).alias("previous")
+        )
+    )
+    parents = continuing.where(F.isnotnull("previous")).select(
+        F.struct(source, target).alias("node"),
+        F.struct(F.col("previous").alias("source"), source.alias("target")).alias("parent"),
+    )
+    chained = follow_parents(parents).roots.select("root.source", "node.target", F.col("steps") + 1)
+    first_edges = continuing.where(F.isnull("previous")).select(source, target, F.lit(1))
+    return materialise(_shortest(chained.union(first_edges).toDF("root", "node", "steps")))
+
+
+def _bypass(paths: DataFrame, frontier: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Take out a share of the nodes with at most three neighbours, which never adds to the pairs of neighbours.
+
+    Returns the paths that remain, those through such nodes joined up, and the paths that led into them. A node goes
+    if it hashes below its neighbours of that kind, so no two adjacent ones do.
+    """
+    ends = paths.select("root", "node")
+    neighbours = ends.union(ends.select("node", "root")).toDF("node", "neighbour").distinct()
+    degrees = neighbours.groupBy("node").count()
+    thin = degrees.where(F.col("count") <= 3).join(frontier, "node", "left_anti").select("node")
+    rivals = lookup_join(neighbours, thin, ["node"], "left_semi", sample_from=paths)
+    is_lower = F.xxhash64(F.lit(seed), "node") <= F.xxhash64(F.lit(seed), "neighbour")
+    chosen = materialise(thin.join(rivals.where(is_lower).select("neighbour").toDF("node"), "node", "left_anti"))
+    into = lookup_join(paths, chosen, ["node"], "left_semi")
+    others = lookup_join(paths, chosen, ["node"], "left_anti")
+    detours = into.select(F.col("node").alias("root"), F.struct("root", "steps").alias("before"))
+    joined = lookup_join(others, detours, ["root"], "left", sample_from=paths).select(
+        F.coalesce("before.root", "root"), "node", F.col("steps") + or_zero("before.steps")
+    )
+    return materialise(_shortest(joined.toDF("root", "node", "steps"))), into
+
+
+def _search_junctions(paths: DataFrame, origins: DataFrame) -> DataFrame:
+    """Spread ``hops`` and ``origin`` along the paths until no node gets a better offer, storing only those that do.
+
+    Wide graphs are crossed in a few passes. Long thin ones, such as ladders, shrink by a share of their nodes in
+    each further pass, and these nodes get their offers afterwards, in reverse order.
     """
-    reached, improved, passes = origins.withColumn("is_new", F.lit(True)), True, 0
-    while improved:
-        passes += 1
-        offers = _offers(paths, reached.where("is_new"))
-        if passes % _PASSES_PER_DEEP_SEARCH == 0:
-            offers = offers.unionByName(_offers_within_regions(paths, reached, edges_per_chunk))
-        candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-        best = candidates.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("best"))
-        reached, improved = materialise_and_count(best.select("node", "best.*"), F.col("is_new"))
-    return reached.drop("is_new")
-
-
-def nearest_origins(edges: DataFrame, origins: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    improvements, bypassed, remaining = [origins], [], True
+    while remaining:
+        if len(improvements) > _PASSES_BEFORE_BYPASSING:
+            paths, into = _bypass(paths, improvements[-1], seed=len(bypassed))
+            bypassed.append(into)
+        offers = _offers(paths, improvements[-1]).withColumn("is_new", F.lit(True))
+        known = likely_matches(_union(improvements), offers, ["node"]).withColumn("is_new", F.lit(False))
+        improved, remaining = materialise_and_count(_best([known, offers], "is_new").where("is_new").drop("is_new"))
+        improvements.append(improved)
+    reached = [materialise(_best(improvements))]
+    for into in reversed(bypassed):
+        reached.append(materialise(_best([_offers(into, _union(reached))])))
+    return _union(reached)
+
+
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that directed edges lead to from an origin, with the fewest ``hops`` and the least such ``origin``.
 
-    A node with a single way in just inherits from it, so whole chains and trees are collapsed by
-    ``follow_parents``. Only junctions, which have several ways in, are then searched.
+    Chains and trees are collapsed by doubling, so that only the junctions between them have to be searched.
     """
     node, source, target = F.col("node"), F.col("source"), F.col("target")
     origins = materialise(origins.select(node, F.lit(0).alias("hops"), node.alias("origin")).distinct())
     edges = materialise(edges.where(source != target).select(source, target).distinct())
-    ways_in = materialise(
-        edges.groupBy(target)
-        .agg(F.count("*").alias("ways"), F.min(source).alias("parent"))
-        .join(origins.select(node.alias("target")), "target", "left_anti")
-    )
-    chains = follow_parents(ways_in.where(F.col("ways") == 1).select(target.alias("node"), "parent")).roots
-    chains = chains.where(F.isnotnull("root"))
-
-    into_junctions = lookup_join(edges, ways_in.where(F.col("ways") > 1).select(target), ["target"], "left_semi")
-    shortcuts = materialise(
-        lookup_join(into_junctions, chains.withColumnRenamed("node", "source"), ["source"], "left", sample_from=edges)
-        .groupBy(F.coalesce("root", source).alias("root"), target.alias("node"))
-        .agg((F.min(or_zero("steps")) + 1).alias("steps"))
-    )
-    reached = _search_junctions(shortcuts, origins, edges_per_chunk)
-    return reached.unionByName(_offers(chains, reached))
+    paths = _paths_from_junctions(lookup_join(edges, origins.select(node.alias("target")), ["target"], "left_anti"))
+    junctions = paths.select(F.col("root").alias("node")).distinct()
+    reached = _search_junctions(materialise(lookup_join(paths, junctions, ["node"], "left_semi")), origins)
+    return _best([reached, _offers(paths, reached)])

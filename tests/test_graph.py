@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from tenorbook.operators import graph
+from tenorbook.sources import workspace
 from tests.helpers import rows, table
 
 NODES = 120
@@ -71,11 +72,11 @@ def test_passes_grow_with_the_logarithm_of_a_chain(spark):
     assert len(ancestry.jumps) == 10
 
 
-def check_nearest_origins(spark, edges, origins, **options) -> None:
+def check_nearest_origins(spark, edges, origins) -> None:
     offers = [(node, hops, origin) for origin in origins for node, hops in distances(edges, origin).items()]
     expected = {offer[0]: offer for offer in sorted(offers, reverse=True)}
     starts = table(spark, "node int", [[origin] for origin in origins])
-    reached = graph.nearest_origins(table(spark, "source int, target int", edges), starts, **options)
+    reached = graph.nearest_origins(table(spark, "source int, target int", edges), starts)
     assert sorted(rows(reached)) == sorted(expected.values())
 
 
@@ -95,5 +96,10 @@ def test_a_long_row_of_junctions_does_not_take_a_pass_each(spark):
     assert passes.call_count < 30
 
 
-def test_a_region_too_large_for_a_task_is_still_searched(spark):
-    check_nearest_origins(spark, mutual_row(range(16)), [0], edges_per_chunk=4)
+def test_a_mutual_chain_sixteen_times_as_long_takes_four_more_passes(spark):
+    stored = []
+    for length in (17, 257):
+        with mock.patch.object(workspace, "new_folder", wraps=workspace.new_folder) as writes:
+            check_nearest_origins(spark, mutual_row(range(length)), [0])
+        stored.append(writes.call_count)
+    assert stored[1] == stored[0] + 4
