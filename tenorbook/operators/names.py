@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import as_rows
-from tenorbook.operators.skew import lookup_join
-from tenorbook.sources.workspace import materialise
+from tenorbook.functions.numbers import single_bit
+from tenorbook.operators.skew import lookup_join, pair_join
+from tenorbook.sources.workspace import materialise, materialise_and_count
 
 # Patterns are hashed block by block, so that a long name is not copied once per character.
 _BLOCK = 64
 _WHOLE_NAME = -1
 
+# Sets of up to this many large circles are matched through their subsets, of which there are then at most 255.
+_NARROW = 8
+
 
 def normalised_name(name: Column | str) -> Column:
     """The name in lower case, with single spaces for runs of spaces, tabs and line breaks, and none outside."""
@@ -60,22 +64,30 @@ def _pattern_circles(names: DataFrame) -> DataFrame:
     return shared.select(fitting, _fingerprint("high", "low", gap).alias("circle")).dropna().distinct()
 
 
-def _memberships(accounts: DataFrame, min_length: int) -> DataFrame:
-    """``customer_id`` and ``circle`` for circles of two or more, with their ``edits``, ``size`` and ``smallest_id``."""
+def _memberships(accounts: DataFrame, min_length: int, large_circle: int) -> tuple[DataFrame, DataFrame]:
+    """The members of circles of two or more, and the ``common`` names, held by a large circle, that fit each pattern.
+
+    A member has ``customer_id`` and ``circle``, the circle's ``edits`` and ``smallest_id``, and whether it
+    ``is_counted`` there. A common name's holders are counted in its own circle only, and not again in its patterns.
+    """
     holders = materialise(
         accounts.select("customer_id", normalised_name("customer_name").alias("name"))
         .where(F.isnotnull("customer_id") & (F.length("name") >= min_length))
         .distinct()
         .withColumn("name_key", _fingerprint("name"))
     )
-    patterns = _pattern_circles(holders.select("name", "name_key").distinct())
-    by_name = holders.select("customer_id", F.col("name_key").alias("circle"), F.lit(0).alias("edits"))
-    by_pattern = lookup_join(holders.select("customer_id", "name_key"), patterns, ["name_key"]).select(
-        "customer_id", "circle", F.lit(1).alias("edits")
+    names = holders.groupBy("name", "name_key").agg((F.count("*") >= large_circle).alias("is_common"))
+    patterns = materialise(_pattern_circles(names).join(names.drop("name"), "name_key"))
+    by_name = holders.select("customer_id", "name_key", F.lit(0), F.lit(True))
+    by_pattern = (
+        lookup_join(holders.select("customer_id", "name_key"), patterns, ["name_key"])
+        .groupBy("customer_id", "circle")
+        .agg(F.lit(1).alias("edits"), F.bool_or(~F.col("is_common")).alias("is_counted"))
     )
-    members = materialise(by_name.union(by_pattern.distinct()))
+    members = materialise(by_pattern.union(by_name))
     circles = members.groupBy("circle").agg(F.count("*").alias("size"), F.min("customer_id").alias("smallest_id"))
-    return lookup_join(members, circles.where(F.col("size") > 1), ["circle"])
+    commons = patterns.where("is_common").select("circle", F.col("name_key").alias("common"))
+    return materialise(lookup_join(members, circles.where(F.col("size") > 1), ["circle"])), commons
 
 
 def _nearest(members: DataFrame) -> DataFrame:
@@ -98,53 +110,79 @@ def _set_of(circle: Column) -> Column:
     return F.struct(F.bit_xor(circle["high"]).alias("high"), F.bit_xor(circle["low"]).alias("low"))
 
 
-def _guests_met(seats: DataFrame) -> DataFrame:
-    """Per profile, the ``heads`` in its circles whose home is not among them, each counted once.
-
-    Guests of a small circle are listed by profile. In a large circle they are listed only by *party*, the
-    customers who have the same large circles: to meet one of them there is to meet them all.
-    """
-    circle, home, heads = F.col("circle"), F.col("home"), F.col("heads")
-    mine, visits = seats.select("profile", circle), seats.where(circle != home)
-    guest = F.when(~F.col("is_large"), F.col("profile")).alias("guest")
-    guests = visits.groupBy(circle, home, "party", guest).agg(F.sum(heads).alias("heads"))
-    homes_of_guests = lookup_join(mine, visits.select(circle, home).distinct(), ["circle"])
-    other_homes = materialise(homes_of_guests.join(mine.toDF("profile", "home"), ["profile", "home"], "left_anti"))
-    whole_party = F.max(F.when(F.isnull("guest"), heads))
+def _subsets(sets: DataFrame, *keys: str) -> DataFrame:
+    """Each non-empty ``subset`` of each narrow set of circles, with its ``sign`` in inclusion and exclusion."""
+    circles, mask = F.col("circles"), F.col("mask")
+    chosen = F.filter(circles, lambda _, index: F.getbit(mask, index) == 1)
     return (
-        lookup_join(other_homes, guests, ["circle", "home"])
-        .select("profile", "party", "guest", heads)
-        .distinct()
-        .groupBy("profile", "party")
-        .agg(F.coalesce(whole_party, F.sum(heads)).alias("heads"))
-        .drop("party")
+        sets.where("is_narrow")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("circle")).alias("circles"))
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), single_bit(F.size(circles)) - 1)))
+        .select(*keys, _fingerprint(chosen).alias("subset"), (F.bit_count(mask) % 2 * 2 - 1).alias("sign"))
     )
 
 
-def _similar_counts(members: DataFrame, large_circle: int) -> DataFrame:
-    """The number of other customers in the union of each customer's circles.
+def _heads_in_large_circles(views: DataFrame, parties: DataFrame) -> DataFrame:
+    """Per ``view``, the ``heads`` of all parties that have one of its circles.
 
-    Customers with the same circles form a *profile* and are handled as one. Each profile is at *home* in its
-    largest circle and a *guest* in the others. All who are at home in one of my circles are counted by adding
-    up that circle's residents, which leaves only the guests from elsewhere.
+    Narrow sets are counted by inclusion and exclusion, in rows that grow with the number of sets and not of their
+    pairs. Only pairs with one of the rare wide sets are listed.
+    """
+    heads, is_wide = F.sum("heads").alias("heads"), ~F.col("is_narrow")
+    per_subset = _subsets(parties, "party", "heads").groupBy("subset").agg(heads)
+    terms = lookup_join(materialise(_subsets(views, "view")), per_subset, ["subset"])
+    counts = terms.select("view", (F.col("sign") * F.col("heads")).alias("heads"))
+    # A customer sees all circles in which it is counted, so there is no wide party without a wide view.
+    if not views.where(is_wide).isEmpty():
+        for sides in ((views.where(is_wide), parties), (views.where(~is_wide), parties.where(is_wide))):
+            pairs = pair_join(*sides, ["circle"]).select("view", "party", "heads").distinct()
+            counts = counts.union(pairs.drop("party"))
+    return counts.groupBy("view").agg(heads)
+
+
+def _similar_counts(members: DataFrame, commons: DataFrame, large_circle: int) -> DataFrame:
+    """The number of other customers counted in the circles that each customer sees: its own and their common names'.
+
+    Customers who see the same circles form a *profile* and are handled as one. The large circles that a customer
+    sees are its *view*, and those in which it is counted its *party*. Members of small circles are listed one by
+    one, and count unless their party has been counted already.
     """
-    circle, home, is_large = F.col("circle"), F.col("home"), (F.col("size") >= large_circle).alias("is_large")
+    circle, is_large, is_counted = F.col("circle"), F.col("is_large"), F.col("is_counted")
+    further = lookup_join(members, commons, ["circle"]).select("customer_id", "common", F.lit(False))
+    seen = members.select("customer_id", circle, is_counted).union(further)
+    seen = seen.groupBy("customer_id", circle).agg(F.bool_or(is_counted).alias("is_counted"))
+    sizes = members.where(is_counted).groupBy(circle).agg((F.count("*") >= large_circle).alias("is_large"))
+    seats, large_seats = materialise_and_count(lookup_join(seen, sizes, ["circle"], sample_from=members), is_large)
+    kinds = {"profile": F.lit(True), "view": is_large, "party": is_large & is_counted}
     customers = materialise(
-        members.groupBy("customer_id").agg(
-            _set_of(circle).alias("profile"),
-            _set_of(F.when(is_large, circle)).alias("party"),
-            F.max(F.struct("size", circle))["circle"].alias("home"),
+        seats.groupBy("customer_id").agg(
+            *[_set_of(F.when(belongs, circle)).alias(kind) for kind, belongs in kinds.items()],
+            *[F.count_if(belongs).alias(f"{kind}_size") for kind, belongs in kinds.items()],
         )
     )
-    profiles = customers.groupBy("profile", "party", home).agg(
-        F.min("customer_id").alias("customer_id"), F.count("*").alias("heads")
-    )
-    seats = materialise(lookup_join(members.select("customer_id", circle, is_large), profiles, ["customer_id"]))
-    residents = seats.where(circle == home).groupBy(circle).agg(F.sum("heads").alias("heads"))
-    at_home = lookup_join(seats.select("profile", circle), residents, ["circle"]).drop("circle")
-    others = (F.sum("heads") - 1).alias("similar_count")
-    counts = at_home.unionByName(_guests_met(seats)).groupBy("profile").agg(others)
-    return lookup_join(customers.select("customer_id", "profile"), counts, ["profile"]).drop("profile")
+
+    def circles_of(kind: str, belongs: Column) -> DataFrame:
+        sets = customers.groupBy(kind, (F.col(f"{kind}_size") <= _NARROW).alias("is_narrow")).agg(
+            F.min("customer_id").alias("customer_id"), F.count("*").alias("heads")
+        )
+        return lookup_join(seats.where(belongs), sets, ["customer_id"]).select(kind, "is_narrow", "heads", circle)
+
+    listed = lookup_join(seats.where(is_counted & ~is_large), customers, ["customer_id"])
+    small_circles = circles_of("profile", ~is_large).select("profile", circle)
+    met = lookup_join(small_circles, listed.select(circle, "customer_id", "party"), ["circle"], sample_from=seats)
+    counts = met.groupBy("profile", "party").agg(F.count_distinct("customer_id").alias("heads"))
+    if large_seats:
+        views, parties = (materialise(circles_of(kind, kinds[kind])) for kind in ("view", "party"))
+        profiles = materialise(customers.select("profile", "view").distinct())
+        counts = materialise(lookup_join(materialise(counts), profiles, ["profile"]))
+        meetings = materialise(lookup_join(counts.select("view", "party").distinct(), parties, ["party"]))
+        overlapping = lookup_join(meetings, views, ["view", "circle"], "left_semi").select("view", "party").distinct()
+        only_in_small = lookup_join(counts, overlapping, ["view", "party"], "left_anti")
+        in_large = lookup_join(profiles, _heads_in_large_circles(views.drop("heads"), parties), ["view"])
+        counts = only_in_small.select("profile", "heads").union(in_large.select("profile", "heads"))
+    totals = counts.groupBy("profile").agg((F.sum("heads") - 1).alias("similar_count"))
+    return lookup_join(customers.select("customer_id", "profile"), totals, ["profile"]).drop("profile")
 
 
 def similar_customer_names(accounts: DataFrame, min_length: int = 8, large_circle: int = 100) -> DataFrame:
@@ -153,6 +191,6 @@ def similar_customer_names(accounts: DataFrame, min_length: int = 8, large_circl
     An edit inserts, deletes or replaces one code point. Whole names are compared, however long; names
     shorter than ``min_length`` say too little and are ignored. ``large_circle`` affects only the cost.
     """
-    members = materialise(_memberships(accounts, min_length))
-    counts = _similar_counts(members, large_circle)
+    members, commons = _memberships(accounts, min_length, max(large_circle, 2))
+    counts = _similar_counts(members, commons, large_circle)
     return counts.join(_nearest(members), "customer_id").select("customer_id", "similar_count", "nearest_id", "edits")

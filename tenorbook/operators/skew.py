@@ -72,9 +72,9 @@ class HotKeys(NamedTuple):
     hashes: list[int]
     salts: int
 
-    def salts_for(self, keys: Sequence[str], at_least: int = 1) -> Column:
+    def salts_for(self, keys: Sequence[str]) -> Column:
         """The number of salts over which the row's key is spread."""
-        return F.when(hash_is_among(key_hash(keys), self.hashes), max(self.salts, at_least)).otherwise(at_least)
+        return F.when(hash_is_among(key_hash(keys), self.hashes), self.salts).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -120,3 +120,16 @@ def lookup_join(
     salt = F.pmod(F.hash(*map(column, spread_by or rows.columns), F.spark_partition_id()), F.lit(hot.salts))
     salted = rows.withColumn(_SALT, F.when(salts > 1, salt).otherwise(0))
     return salted.join(lookup.withColumn(_SALT, every_salt(salts)), [*keys, _SALT], how).drop(_SALT)
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int = 1_000_000) -> DataFrame:
+    """An inner join of two stored tables that both have many rows per key, spread by the size of each key's output."""
+    keys = list(keys)
+    sizes = [side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((left, "_left"), (right, "_right"))]
+    needed = F.least("_left", F.ceil(F.col("_left") / pairs_per_task * F.col("_right"))).cast("int")
+    salts = sizes[0].join(sizes[1], keys).select(*keys, needed.alias("_salts"))
+    salted = lookup_join(left, salts, keys).withColumn(_SALT, F.pmod(F.hash(*map(column, left.columns)), "_salts"))
+    repeated = lookup_join(right, salts, keys).withColumn(_SALT, every_salt(F.col("_salts")))
+    # A stated number of partitions is not merged for having little input, and a merge join is never a broadcast.
+    spread = salted.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, _SALT)
+    return spread.join(repeated.drop("_salts").hint("merge"), [*keys, _SALT]).drop(_SALT, "_salts")

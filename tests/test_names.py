@@ -2,9 +2,11 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
+from tenorbook.operators import names as similarity
 from tenorbook.operators.names import similar_customer_names
 from tests.helpers import assert_same_rows, rows, table
 
@@ -47,3 +49,27 @@ def test_an_edit_is_found_anywhere_in_a_long_name(spark):
         for at in {0, 62, 63, 64, 127, length - 1, length}:
             names += [name, name[:at] + "é" + name[at:], name[:at] + "é" + name[at + 1 :], name[:at] + name[at + 1 :]]
     check(spark, [(f"C{number}", name) for number, name in enumerate(sorted(set(names)))])
+
+
+def test_a_customer_with_very_many_common_names_is_counted_once(spark, as_if_large):
+    common = [letter * 8 for letter in "abcdefghijk"]
+    accounts = [(f"C{name}{number}", name) for name in common for number in range(3)]
+    check(spark, [*accounts, *[("agent", name) for name in common], ("typo", "aaaaaaab")], large_circle=3)
+
+
+def test_rows_grow_in_step_with_the_combinations_of_common_names(spark, monkeypatch):
+    joined, lookup_join = [], similarity.lookup_join
+
+    def recording(*arguments, **options):
+        joined.append(lookup_join(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(similarity, "lookup_join", recording)
+    monkeypatch.setattr(similarity, "pair_join", None)
+    per_combination = []
+    for letters in ("abcdefghijkl", "abcdefghijklmnopq"):
+        pairs = list(combinations(letters, 2))
+        joined.clear()
+        check(spark, [("".join(pair), letter * 8) for pair in pairs for letter in pair], large_circle=5)
+        per_combination.append(max(each.count() for each in joined) / len(pairs))
+    assert per_combination == [3, 3]
