@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +35,24 @@ class AgreementTable:
     """The ledger, or the chosen ``columns`` of it, with all merged changes applied.
 
     Each row remembers the change it came from, and deletions stay as hidden rows. That is why batches can
-    come twice or in any order: an older change neither overwrites nor revives anything.
+    come twice, in any order, or again with more changes: an older change neither overwrites nor revives anything.
+    With ``keeps_effects`` a row also remembers what it replaced; otherwise a merge reads no stored terms at all.
     """
 
     def __init__(
-        self, outputs: OutputFolder, name: str = "current_agreements", columns: Sequence[str] = AGREEMENT_COLUMNS[1:]
+        self,
+        outputs: OutputFolder,
+        name: str = "current_agreements",
+        columns: Sequence[str] = AGREEMENT_COLUMNS[1:],
+        keeps_effects: bool = False,
     ) -> None:
         ledger = StructType.fromDDL(SCHEMAS["agreements"])
         terms = ", ".join(f"{column} {ledger[column].dataType.simpleString()}" for column in columns)
-        schema = (
-            f"agreement_id string, {terms}, last_change_id bigint, changed_at timestamp_ntz, is_deleted boolean, "
-            f"replaced struct<{terms}>"
-        )
-        self._table, self._columns = UpsertTable(outputs, name, schema, ["agreement_id"]), columns
+        schema = f"agreement_id string, {terms}, last_change_id bigint, changed_at timestamp_ntz, is_deleted boolean"
+        if keeps_effects:
+            schema += f", replaced struct<{terms}>"
+        self._table = UpsertTable(outputs, name, schema, ["agreement_id"])
+        self._columns, self._keeps_effects = columns, keeps_effects
 
     @property
     def applied_batches(self) -> list[str]:
@@ -64,25 +70,30 @@ class AgreementTable:
         # Structs compare field by field, so the greatest of these is an agreement's last change.
         change = F.struct("changed_at", F.col("change_id").alias("last_change_id"), "is_deleted", *self._columns)
         incoming = in_ledger_form.select("agreement_id", change.alias("change"))
-        compared = self._table.beside_stored(incoming, F.max("change").alias("change"))
 
         def order_of(row: str) -> Column:
             return F.struct(f"{row}.changed_at", f"{row}.last_change_id")
 
-        # A row that no change has touched has nulls for its order, which sort before any change.
-        newer = compared.where(order_of("change") > order_of("stored"))
-        replaced = F.when(~F.col("stored.is_deleted"), F.struct(*[f"stored.{name}" for name in self._columns]))
-        self._table.upsert(batch, newer.select("agreement_id", "change.*", replaced.alias("replaced")))
+        def newer_rows(compared: DataFrame) -> DataFrame:
+            # A row that no change has touched has nulls for its order, which sort before any change.
+            newer = compared.where(order_of("change") > order_of("stored"))
+            replaced = F.when(~F.col("stored.is_deleted"), F.struct(*[f"stored.{name}" for name in self._columns]))
+            effects = [replaced.alias("replaced")] if self._keeps_effects else []
+            return newer.select("agreement_id", "change.*", *effects)
+
+        needed = ["changed_at", "last_change_id", *(("is_deleted", *self._columns) if self._keeps_effects else ())]
+        self._table.merge(batch, incoming, [F.max("change").alias("change")], needed, newer_rows)
 
     def read(self) -> DataFrame:
         """One row per existing agreement, with the ``last_change_id`` that shaped it, if any."""
         return self._table.read().where(~F.col("is_deleted")).select("agreement_id", *self._columns, "last_change_id")
 
-    def effects_of(self, batch: str) -> DataFrame:
-        """The rows that a merged batch added (``sign`` 1) and those it took away (-1)."""
+    def effects_of(self, batch: str) -> list[DataFrame]:
+        """For each delivery of a merged batch, the rows that it added (``sign`` 1) and those it took away (-1)."""
         added = F.when(~F.col("is_deleted"), F.struct(*self._columns))
         both = as_rows({"row": added, "sign": F.lit(1)}, {"row": F.col("replaced"), "sign": F.lit(-1)})
-        return self._table.rows_of_batch(batch).select(both).where(F.isnotnull("row")).select("row.*", "sign")
+        signed = [rows.select(both) for rows in self._table.deliveries(batch)]
+        return [rows.where(F.isnotnull("row")).select("row.*", "sign") for rows in signed]
 
 
 def _score_increments(signed_rows: DataFrame) -> DataFrame:
@@ -105,7 +116,7 @@ class RiskScoreTable:
     _BOOKKEEPING = "row_count bigint, total_exposure_change decimal(22,2), agreement_count_change bigint"
 
     def __init__(self, outputs: OutputFolder) -> None:
-        self.agreements = AgreementTable(outputs, "scored_agreements", _SCORED_COLUMNS)
+        self.agreements = AgreementTable(outputs, "scored_agreements", _SCORED_COLUMNS, keeps_effects=True)
         self._scores = UpsertTable(outputs, "current_scores", f"{self._SCORES}, {self._BOOKKEEPING}", ["customer_id"])
         self._log = AppendTable(outputs, "score_log", f"{self._SCORES}, exposure_change decimal(22,2)")
 
@@ -117,14 +128,23 @@ class RiskScoreTable:
         self._scores.create(scores.withColumns({f"{name}_change": F.lit(0) for name in _SCORE_SUMS}))
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        """Merge a batch of changes and upsert the scores that it alters."""
+        """Merge a batch of changes, or what is new in one that came before, and upsert the scores that it alters."""
         self.agreements.merge(batch, changes)
-        self._scores.add(batch, _score_increments(self.agreements.effects_of(batch)))
+        for delivery, effects in enumerate(self.agreements.effects_of(batch)):
+            self._scores.add(f"{batch}-{delivery}", _score_increments(effects))
 
     def log_batch(self, batch: str) -> None:
         """Append the scores that an applied batch altered to the log, once however often this is called."""
-        altered = self._scores.rows_of_batch(batch).where("total_exposure_change <> 0 OR agreement_count_change <> 0")
-        self._log.append(batch, altered.withColumnRenamed("total_exposure_change", "exposure_change"))
+        names = [name for name in self._scores.applied_batches if name.rpartition("-")[0] == batch]
+        if not names:
+            raise LookupError(f"Batch {batch!r} has not been applied.")
+        steps = [self._scores.rows_of_batch(name).withColumn("step", F.lit(step)) for step, name in enumerate(names)]
+        net = reduce(DataFrame.union, steps).groupBy("customer_id").agg(
+            *[F.max_by(name, "step").alias(name) for name in ("total_exposure", "agreement_count")],
+            F.sum("total_exposure_change").alias("exposure_change"),
+            F.sum("agreement_count_change").alias("count_change"),
+        )
+        self._log.append(batch, net.where("exposure_change <> 0 OR count_change <> 0"))
 
     def read(self) -> DataFrame:
         """The scores of all customers that have an agreement, as ``risk_scores`` would give them."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,6 +20,9 @@ from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.pruning import likely_matches
 from tenorbook.sources.workspace import empty_table
 
+# Older rows are rewritten only together with newer ones that are at least this share of their number.
+_REWRITE_SHARE = 0.25
+
 
 def _checked_batch(batch: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9-]+", batch):
@@ -26,8 +30,12 @@ def _checked_batch(batch: str) -> str:
     return batch
 
 
-def _write(rows: DataFrame, schema: str, partition: str) -> None:
-    rows.to(StructType.fromDDL(schema)).write.mode("overwrite").parquet(partition)
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), replacing: str = "static") -> None:
+    rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", replacing).parquet(folder)
+
+
+class ReusedBatchError(ValueError):
+    """Increments came under the name of a batch that was added before with other rows."""
 
 
 class AppendTable:
@@ -38,7 +46,7 @@ class AppendTable:
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows of a batch."""
-        _write(rows, self._schema, posixpath.join(self._path, f"batch={_checked_batch(batch)}"))
+        _write(rows.to(StructType.fromDDL(self._schema)), posixpath.join(self._path, f"batch={_checked_batch(batch)}"))
 
     def read(self) -> DataFrame:
         """All rows, each with the name of its ``batch``."""
@@ -48,34 +56,82 @@ class AppendTable:
         return self._spark.read.schema(schema).parquet(self._path)
 
 
+class PeriodTable:
+    """An ``AppendTable`` that is laid out by a whole number ``period`` first, so that periods can be read alone."""
+
+    def __init__(self, outputs: OutputFolder, name: str, schema: str) -> None:
+        self._spark, self._path = outputs.spark, outputs.claim(name)
+        self._schema = f"{schema}, period bigint, batch string"
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add the rows of a batch, in place of what it added to the same periods before."""
+        named = rows.withColumn("batch", F.lit(_checked_batch(batch))).to(StructType.fromDDL(self._schema))
+        _write(named, self._path, ["period", "batch"], replacing="dynamic")
+
+    def read(self, periods: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some periods, or of all, each with the name of its ``batch``."""
+        folders = {name for name in files.list_names(self._spark, self._path) if name.startswith("period=")}
+        if periods is not None:
+            folders &= {f"period={period}" for period in periods}
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*[posixpath.join(self._path, name) for name in sorted(folders)])
+
+
 class _Version(NamedTuple):
     number: int
-    is_full: bool
+    since: int
+    """The first of the versions that this one takes the place of; its own number if none."""
+    size: int
+    """No fewer than its rows."""
     batch: str
+    checksum: str
+
+    @property
+    def parts(self) -> int:
+        """A power of two near the root of the size in thousands, so that parts get neither many nor large quickly."""
+        return 1 << math.isqrt(self.size // 4_000).bit_length()
+
+
+class _Survey(NamedTuple):
+    """What one pass over incoming rows shows."""
+
+    size: int
+    checksum: str
+    parts: list[int]
 
 
 class UpsertTable:
-    """A keyed table into which a batch is merged without the table being rewritten or shuffled.
+    """A keyed table into which a batch is merged at a cost that follows the batch and not the table.
 
-    A batch stores just the rows it changes, as the next partition ``version=N``, and readers take each
-    key's row from the highest version. Every ``compact_after`` batches these are folded into a full copy,
-    after which older versions are no longer read. A version counts only once its entry in ``_applied``
-    exists, so a stop at any moment leaves the table as it was before or after a whole batch.
+    A batch stores just the rows it changes, as the next partition ``version=N``, and readers take each key's row
+    from the highest version. A version is cut into parts by a hash of the key, and a batch reads only the parts that
+    its keys fall into. Every ``compact_after`` batches are folded into one version, together with those older
+    ones that are not much larger. A version counts only once its entry in ``_applied`` exists, so a stop at any
+    moment leaves the table as it was before or after a whole batch.
 
-    There must be one writer at a time.
+    A batch is known by its name and a checksum of its rows. The same batch counts once, while other rows under a
+    used name are a further *delivery* of that batch. There must be one writer at a time.
     """
 
     def __init__(
-        self, outputs: OutputFolder, name: str, schema: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        outputs: OutputFolder,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        sort_by: Sequence[str] = (),
     ) -> None:
-        self._spark, self._path, self._schema = outputs.spark, outputs.claim(name), schema
-        self._keys, self._compact_after = list(keys), compact_after
+        self._spark, self._path, self._schema = outputs.spark, outputs.claim(name), StructType.fromDDL(schema)
+        self._keys, self._compact_after, self._sort_by = list(keys), compact_after, sort_by
         self.refresh()
 
     def refresh(self) -> None:
         """Look up which batches are applied, to see what another process has written since."""
         entries = [name.split("_") for name in files.list_names(self._spark, posixpath.join(self._path, "_applied"))]
-        self._versions = [_Version(int(number), kind == "full", batch) for number, kind, batch in entries]
+        self._versions = [_Version(*map(int, numbers), batch, checksum) for *numbers, batch, checksum in entries]
 
     @property
     def is_created(self) -> bool:
@@ -85,83 +141,140 @@ class UpsertTable:
     @property
     def applied_batches(self) -> list[str]:
         """The names of the batches merged so far, oldest first."""
-        return [version.batch for version in self._versions if not version.is_full]
+        return list(dict.fromkeys(version.batch for version in self._versions if version.batch))
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
         if not self.is_created:
-            self._store(rows, is_full=True)
+            self._store(rows, _Version(0, 0, rows.count(), "", ""))
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
-        """Insert the rows, one per key, or replace the stored rows of their keys. Skips an applied batch."""
-        if _checked_batch(batch) in self.applied_batches:
-            return
-        self._store(rows, is_full=False, batch=batch)
-        if len(self._live_versions()[1]) >= self._compact_after:
-            self._store(self.read(), is_full=True)
+        """Insert the rows, one per key, or replace the stored rows of their keys."""
+        self._deliver(batch, self._survey(rows), lambda: rows)
+
+    def merge(
+        self,
+        batch: str,
+        incoming: DataFrame,
+        aggregates: Sequence[Column],
+        needed: Sequence[str],
+        revise: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Upsert what ``revise`` makes of the incoming rows and the stored ones.
+
+        It is given, per incoming key, the aggregates, which must skip nulls, and the ``needed`` columns of the key's
+        current row as the struct ``stored``, or null. The incoming rows are scanned more than once.
+        """
+        survey = self._survey(incoming)
+        self._deliver(batch, survey, lambda: revise(self._beside_stored(incoming, survey, aggregates, needed)))
 
     def add(self, batch: str, increments: DataFrame) -> None:
         """Add the increments' other columns to those stored for their keys. A key may occur many times.
 
-        If the table has a column ``<name>_change``, it gets what the batch added to ``<name>``.
+        If the table has a column ``<name>_change``, it gets what the batch added to ``<name>``. A further delivery
+        is refused, since the rows that it shares with the first would count twice.
         """
+        survey = self._survey(increments)
+        if any(version.batch == batch and version.checksum != survey.checksum for version in self._versions):
+            raise ReusedBatchError(f"Batch {batch!r} was added before with other rows; give these a name of their own.")
         changes = {name: F.col(f"{name}_change") for name in increments.columns if name not in self._keys}
-        sums = self.beside_stored(increments, *[F.sum(name).alias(f"{name}_change") for name in changes])
-        altered = sums.where(reduce(operator.or_, [change != 0 for change in changes.values()]))
-        totals = {name: or_zero(f"stored.{name}") + change for name, change in changes.items()}
-        self.upsert(batch, altered.withColumns(totals))
 
-    def read(self) -> DataFrame:
-        """The current rows. The full copy is only filtered, so it need not be shuffled while changes are few."""
-        full, changes = self._live_versions()
-        unchanged = self._scan(full).drop("version")
-        if not changes:
-            return unchanged
-        changed = self._scan(changes)
-        newest = changed.groupBy(*self._keys).agg(F.max_by(self._row(), "version").alias("row")).select("row.*")
-        changed_keys = changed.select(*[F.col(key).alias(f"changed_{key}") for key in self._keys])
-        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self._keys]
-        return unchanged.join(changed_keys, same_key, "left_anti").unionByName(newest)
+        def new_totals() -> DataFrame:
+            sums = [F.sum(name).alias(f"{name}_change") for name in changes]
+            is_altered = reduce(operator.or_, [change != 0 for change in changes.values()])
+            altered = self._beside_stored(increments, survey, sums, list(changes)).where(is_altered)
+            return altered.withColumns({name: or_zero(f"stored.{name}") + change for name, change in changes.items()})
 
-    def beside_stored(self, incoming: DataFrame, *aggregates: Column) -> DataFrame:
-        """Per key of the incoming rows, their aggregates and the key's current row as the struct ``stored``, or null.
+        self._deliver(batch, survey, new_totals)
 
-        One shuffle does both, and of the table only rows that are likely to have such a key enter it. The
-        incoming rows are scanned twice. The aggregates must skip nulls.
-        """
-        full, changes = self._live_versions()
-        rows = incoming.withColumn("_is_incoming", F.lit(True))
-        stored = likely_matches(self._scan(full + changes), incoming, self._keys)
-        candidates = stored.select(*self._keys, "version", self._row().alias("stored"))
-        return (
-            rows.unionByName(candidates, allowMissingColumns=True)
-            .groupBy(*self._keys)
-            .agg(*aggregates, F.max_by("stored", "version").alias("stored"), F.count("_is_incoming").alias("_incoming"))
-            .where(F.col("_incoming") > 0)
-            .drop("_incoming")
-        )
+    def read(self) -> DataFrame:
+        """The current rows. The oldest version is only filtered, so it need not be shuffled while changes are few."""
+        return self._current(self._live_versions())
 
     def rows_of_batch(self, batch: str) -> DataFrame:
         """The rows that an applied batch inserted or replaced."""
-        return self._scan([version for version in self._versions if version.batch == batch]).drop("version")
+        return self._scan([version for version in self._versions if version.batch == batch]).drop("version", "part")
 
-    def _live_versions(self) -> tuple[list[_Version], list[_Version]]:
-        full = [version for version in self._versions if version.is_full][-1:]
-        return full, self._versions[full[0].number + 1 :] if full else list(self._versions)
+    def deliveries(self, batch: str) -> list[DataFrame]:
+        """``rows_of_batch`` for each of the batch's deliveries, oldest first."""
+        return [self._scan([version]).drop("version", "part") for version in self._versions if version.batch == batch]
+
+    def _live_versions(self) -> list[_Version]:
+        live, number = [], len(self._versions) - 1
+        while number >= 0:
+            live.insert(0, self._versions[number])
+            number = live[0].since - 1
+        return live
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        schema = f"{self._schema}, version int"
+        schema = f"{self._schema.toDDL()}, version int, part int"
         if not versions:
             return empty_table(self._spark, schema)
         partitions = [posixpath.join(self._path, f"version={version.number}") for version in versions]
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*partitions)
 
-    def _row(self) -> Column:
-        return F.struct(*StructType.fromDDL(self._schema).names)
+    def _current(self, versions: Sequence[_Version]) -> DataFrame:
+        unchanged = self._scan(versions[:1]).drop("version", "part")
+        if len(versions) < 2:
+            return unchanged
+        changed, row = self._scan(versions[1:]), F.struct(*self._schema.names)
+        newest = changed.groupBy(*self._keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
+        changed_keys = changed.select(*[F.col(key).alias(f"changed_{key}") for key in self._keys])
+        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self._keys]
+        return unchanged.join(changed_keys, same_key, "left_anti").unionByName(newest)
 
-    def _store(self, rows: DataFrame, is_full: bool, batch: str = "") -> None:
-        version = _Version(len(self._versions), is_full, batch)
-        _write(rows, self._schema, posixpath.join(self._path, f"version={version.number}"))
-        entry = f"{version.number:010d}_{'full' if is_full else 'batch'}_{batch}"
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(key).cast(self._schema[key].dataType) for key in self._keys]), F.lit(parts))
+
+    def _survey(self, incoming: DataFrame) -> _Survey:
+        most_parts = max((version.parts for version in self._live_versions()), default=1)
+        hashes = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))
+        size, total, parts = incoming.agg(F.count("*"), hashes, F.collect_set(self._part(most_parts))).first()
+        return _Survey(size, f"{int(total or 0) % 2**64:016x}", parts)
+
+    def _beside_stored(
+        self, incoming: DataFrame, survey: _Survey, aggregates: Sequence[Column], needed: Sequence[str]
+    ) -> DataFrame:
+        """One shuffle gathers both sides, and of the parts read only rows likely to have an incoming key enter it."""
+        live = self._live_versions()
+        touched = [
+            (F.col("version") == version.number) & F.col("part").isin({part % version.parts for part in survey.parts})
+            for version in live
+        ]
+        parts = self._scan(live).where(reduce(operator.or_, touched, F.lit(False)))
+        stored = likely_matches(parts, incoming, self._keys)
+        candidates = stored.select(*self._keys, "version", F.struct(*needed).alias("stored"))
+        return (
+            incoming.withColumn("_is_incoming", F.lit(True))
+            .unionByName(candidates, allowMissingColumns=True)
+            .groupBy(*self._keys)
+            .agg(*aggregates, F.max_by("stored", "version").alias("stored"), F.count("_is_incoming").alias("_incoming"))
+            .where(F.col("_incoming") > 0)
+            .drop("_incoming")
+        )
+
+    def _deliver(self, batch: str, survey: _Survey, rows: Callable[[], DataFrame]) -> None:
+        identity, number = (_checked_batch(batch), survey.checksum), len(self._versions)
+        if all((version.batch, version.checksum) != identity for version in self._versions):
+            self._store(rows(), _Version(number, number, survey.size, *identity))
+            self._fold_if_due()
+
+    def _fold_if_due(self) -> None:
+        older = [version for version in self._live_versions() if not version.batch]
+        folded = self._live_versions()[len(older) :]
+        if len(folded) < self._compact_after:
+            return
+        while older and sum(version.size for version in folded) >= _REWRITE_SHARE * older[-1].size:
+            folded.insert(0, older.pop())
+        rows = self._current(folded)
+        self._store(rows, _Version(len(self._versions), folded[0].since, rows.count(), "", ""))
+
+    def _store(self, rows: DataFrame, version: _Version) -> None:
+        placed = rows.to(self._schema).withColumn("part", self._part(version.parts))
+        if version.parts > 1:
+            placed = placed.hint("rebalance", "part")
+        folder = posixpath.join(self._path, f"version={version.number}")
+        _write(placed.sortWithinPartitions("part", *self._sort_by), folder, ["part"])
+        entry = "_".join([f"{version.number:010d}", *map(str, version[1:])])
         files.write_marker(self._spark, posixpath.join(self._path, "_applied", entry))
         self._versions.append(version)

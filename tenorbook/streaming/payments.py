@@ -7,7 +7,6 @@ are shuffled, and its hot agreements can be found and salted.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +14,13 @@ from pyspark.sql import functions as F
 from tenorbook.functions.numbers import percentage, total
 from tenorbook.functions.terms import DORMANCY_DAYS, currency_code, has_status, is_silent
 from tenorbook.operators.dormancy import last_payments
-from tenorbook.operators.skew import HotKeys, every_salt, find_hot_keys, lookup_join
-from tenorbook.sources import files
-from tenorbook.sources.batch_tables import AppendTable, UpsertTable
+from tenorbook.operators.skew import lookup_join
+from tenorbook.sources.batch_tables import AppendTable, PeriodTable, UpsertTable
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.pruning import likely_matches
+from tenorbook.sources.workspace import materialise
 from tenorbook.streaming.feeds import CHANGES, PAYMENT_FEED
-from tenorbook.streaming.job import StreamJob, once_per_id, thin_copies
+from tenorbook.streaming.job import StreamJob, once_per_id
 
 
 def _each_payment_once(feed: DataFrame, *columns: Column | str) -> DataFrame:
@@ -32,6 +31,12 @@ def _with_agreement(batch: DataFrame, agreements: DataFrame, how: str) -> DataFr
     return lookup_join(batch, likely_matches(agreements, batch, ["agreement_id"]), ["agreement_id"], how)
 
 
+def _add_once(totals: UpsertTable, batch: str, increments: DataFrame) -> None:
+    """A repeated batch has the same messages, so it is skipped even if a newer ledger would total them otherwise."""
+    if batch not in totals.applied_batches:
+        totals.add(batch, materialise(increments))
+
+
 class PaymentIngest(StreamJob):
     """Takes in each payment once, attaches customer and currency, and quarantines what cannot be posted."""
 
@@ -104,7 +109,7 @@ class DailyCollections(StreamJob):
                 total(F.when(delayed, amount)).alias("delayed_amount"),
             )
         )
-        self._daily.add(batch, increments)
+        _add_once(self._daily, batch, increments)
 
     def result(self) -> DataFrame:
         """The daily totals, the latest days included."""
@@ -137,7 +142,7 @@ class RollingLateRate(StreamJob):
             .groupBy("week", "asset_type")
             .agg(F.count("*").alias("payment_count"), F.count_if("is_late").alias("late_count"))
         )
-        self._weekly.add(batch, increments)
+        _add_once(self._weekly, batch, increments)
 
     def result(self) -> DataFrame:
         """Each window and asset type that has enough payments, with its ``late_payment_rate``."""
@@ -156,13 +161,15 @@ class DormancyWatch(StreamJob):
     """Keeps the list of dormant customers: they enter as the feed's clock moves on, and leave when they pay.
 
     The clock is the day of the latest arrival. It and all payment dates only ever move forward, so copies
-    and late messages do no harm and no ids have to be remembered.
+    and late messages do no harm and no ids have to be remembered. A batch looks up only its own customers. When the
+    clock moves it also reads those whose last payment has just expired, whom the table's sort order keeps together.
     """
 
     streams = (PAYMENT_FEED,)
     static_tables = ("customers", "agreements", "payments")
     has_state = False
     _SCHEMA = "customer_id string, segment string, last_payment_date date, is_dormant boolean"
+    _STATE = ("segment", "last_payment_date", "is_dormant")
 
     def __init__(
         self,
@@ -175,7 +182,9 @@ class DormancyWatch(StreamJob):
         super().__init__(outputs)
         self._payers, self._days = agreements.select("agreement_id", "customer_id"), days
         self._clock = UpsertTable(outputs, "feed_clock", "feed string, as_of date", ["feed"])
-        self._watched = UpsertTable(outputs, "watched_customers", self._SCHEMA, ["customer_id"])
+        self._watched = UpsertTable(
+            outputs, "watched_customers", self._SCHEMA, ["customer_id"], sort_by=["last_payment_date"]
+        )
         watched = last_payments(customers, agreements, earlier_payments, has_status("active"))
         self._watched.create(watched.withColumn("is_dormant", F.isnull("last_payment_date")))
 
@@ -183,92 +192,99 @@ class DormancyWatch(StreamJob):
         return feed.select("agreement_id", F.col("paid_at").cast("date"), F.col("received_at").cast("date"))
 
     def store(self, batch: str, rows: DataFrame) -> None:
-        latest_arrival = F.greatest(F.max("received_at"), self._as_of())
-        self._clock.upsert(batch, rows.agg(F.lit("payments").alias("feed"), latest_arrival.alias("as_of")))
+        before, arrival = self._as_of(), rows.agg(F.max("received_at")).first()[0]
+        as_of = max(filter(None, (before, arrival)), default=None)
         last_paid = F.max("paid_at").alias("paid_at")
-        paid = (
+        news = (
             rows.groupBy("agreement_id")
             .agg(last_paid)
             .join(likely_matches(self._payers, rows, ["agreement_id"]), "agreement_id")
-            .groupBy("customer_id")
-            .agg(last_paid)
+            .select("customer_id", "paid_at")
         )
-        state = F.struct("last_payment_date", "is_dormant")
-        updated = (
-            self._watched.read()
-            .join(paid, "customer_id", "left")
-            .withColumn("state_before", state)
-            .withColumn("last_payment_date", F.greatest("last_payment_date", "paid_at"))
-            .withColumn("is_dormant", is_silent(self._as_of(), self._days))
-        )
-        self._watched.upsert(batch, updated.where(state != F.col("state_before")))
+        if as_of != before:
+            news = news.unionByName(self._expired_between(before, as_of), allowMissingColumns=True)
+
+        def altered(compared: DataFrame) -> DataFrame:
+            return (
+                compared.where(F.isnotnull("stored"))
+                .withColumn("last_payment_date", F.greatest("stored.last_payment_date", "paid_at"))
+                .withColumn("is_dormant", is_silent(F.lit(as_of).cast("date"), self._days))
+                .withColumn("segment", F.col("stored.segment"))
+                .where(F.struct(*self._STATE) != F.col("stored"))
+            )
+
+        self._watched.merge(batch, materialise(news), [last_paid], self._STATE, altered)
+        if as_of != before:
+            self._clock.upsert(batch, rows.sparkSession.sql("SELECT 'payments' AS feed, ? AS as_of", [as_of]))
 
     def result(self) -> DataFrame:
         """The customers who are dormant now, with their ``days_silent``; null if they never paid."""
         dormant = self._watched.read().where("is_dormant").drop("is_dormant")
-        return dormant.withColumn("days_silent", F.datediff(self._as_of(), "last_payment_date"))
+        return dormant.withColumn("days_silent", F.datediff(F.lit(self._as_of()).cast("date"), "last_payment_date"))
+
+    def _as_of(self) -> dt.date | None:
+        return self._clock.read().first().as_of if self._clock.is_created else None
 
-    def _as_of(self) -> Column:
-        return F.lit(self._clock.read().first().as_of if self._clock.is_created else None).cast("date")
+    def _expired_between(self, before: dt.date | None, now: dt.date) -> DataFrame:
+        last_paid, patience = F.col("last_payment_date"), dt.timedelta(self._days)
+        expired = self._watched.read().where(last_paid < now - patience)
+        return (expired.where(last_paid >= before - patience) if before else expired).select("customer_id")
 
 
 class ClosureAlerts(StreamJob):
-    """Joins the payment stream to the change stream to catch money collected soon after a closure or deletion.
+    """Matches the payment stream with the change stream to catch money collected soon after a closure or deletion.
 
-    The join key holds, besides the agreement, a period just longer than the watch and a salt from the payment
-    id. A busy agreement's payments thus lie in many state partitions, and meet only closures near in time.
-    A closure is repeated for each of its agreement's salts: many if the agreement is hot in ``earlier_feed``,
-    otherwise ``min_salts``. State cannot be moved, so the hot agreements are found once and stored, and
-    ``days`` and ``min_salts`` must stay the same for a checkpoint's life.
+    Both sides are kept in tables by periods just longer than the watch, so it does not matter which is heard of
+    first, or how late. A batch meets only the periods it touches. Hot agreements are found anew for every join,
+    so one that turns hot at any time is spread over tasks.
     """
 
     streams = (PAYMENT_FEED, CHANGES)
-    static_tables = (PAYMENT_FEED,)
-    _SCHEMA = (
+    has_state = False
+    _PAYMENT = "payment_id bigint, agreement_id string, paid_at timestamp_ntz, amount_paid decimal(12,2)"
+    _CLOSURE = "change_id bigint, agreement_id string, closed_at timestamp_ntz"
+    _ALERT = (
         "payment_id bigint, change_id bigint, agreement_id string, closed_at timestamp_ntz, "
         "paid_at timestamp_ntz, amount_paid decimal(12,2)"
     )
 
-    def __init__(self, outputs: OutputFolder, earlier_feed: DataFrame, days: int = 30, min_salts: int = 4) -> None:
+    def __init__(self, outputs: OutputFolder, days: int = 30) -> None:
         super().__init__(outputs)
-        self._alerts = AppendTable(outputs, "payments_after_closure", self._SCHEMA)
+        self._payments = PeriodTable(outputs, f"payments_by_{days}_days", self._PAYMENT)
+        self._closures = PeriodTable(outputs, f"closures_by_{days}_days", self._CLOSURE)
+        self._alerts = PeriodTable(outputs, "payments_after_closure", self._ALERT)
         self._watch = dt.timedelta(days)
-        self._salts = self._hot_agreements(earlier_feed).salts_for(["agreement_id"], min_salts)
 
     def transform(self, feed: DataFrame, changes: DataFrame) -> DataFrame:
-        paid_at, closed_at = F.col("paid_at"), F.col("closed_at")
-
         def period(moment: Column) -> Column:
             return F.floor(F.unix_date(moment.cast("date")) / (self._watch.days + 1))
 
-        collected = feed.where(F.col("amount_paid") > 0).dropna(subset=["agreement_id", "paid_at"])
-        payments = (
-            thin_copies(collected.select("payment_id", "agreement_id", paid_at, "amount_paid"), "payment_id")
-            .withColumn("period", period(paid_at))
-            .withColumn("salt", F.pmod(F.hash("payment_id"), self._salts))
-        )
-        closing = changes.where(F.col("is_deleted") | has_status("closed")).withColumnRenamed("changed_at", "closed_at")
-        closures = (
-            once_per_id(closing.select("change_id", "agreement_id", closed_at), "change_id")
-            .withColumn("period", F.explode(F.sequence(period(closed_at), period(closed_at + self._watch))))
-            .withColumn("salt", every_salt(self._salts))
-        )
-        return (
-            payments.join(closures, ["agreement_id", "period", "salt"])
-            .where((paid_at > closed_at) & (paid_at <= closed_at + self._watch))
-            # Matches are few, so a payment's remaining copies are cheaper to drop here than before the join.
-            .dropDuplicates(["payment_id", "change_id"])
-        )
+        paid_at, closed_at = F.col("paid_at"), F.col("changed_at")
+        collected = feed.where(F.col("amount_paid") > 0).withColumn("period", period(paid_at))
+        payments = collected.select("payment_id", "agreement_id", paid_at, "amount_paid", "period")
+        watched = F.explode(F.sequence(period(closed_at), period(closed_at + self._watch))).alias("period")
+        closing = changes.where(F.col("is_deleted") | has_status("closed"))
+        closures = closing.select("change_id", "agreement_id", closed_at.alias("closed_at"), watched)
+        return payments.unionByName(closures, allowMissingColumns=True).dropna(subset=["agreement_id", "period"])
 
     def store(self, batch: str, rows: DataFrame) -> None:
-        self._alerts.append(batch, rows)
+        is_payment, is_new = F.isnotnull("paid_at"), F.col("batch") == batch
+        touched = [F.collect_set(F.when(side, F.col("period"))) for side in (is_payment, ~is_payment)]
+        paid_in, closed_in = rows.agg(*touched).first()
+        self._payments.append(batch, rows.where(is_payment))
+        self._closures.append(batch, rows.where(~is_payment))
+        matches = self._matches(self._payments.read(paid_in).where(is_new), self._closures.read(paid_in)).union(
+            self._matches(self._payments.read(closed_in).where(~is_new), self._closures.read(closed_in).where(is_new))
+        )
+        raised = self._alerts.read(paid_in + closed_in).where(~is_new)
+        self._alerts.append(batch, matches.distinct().join(raised, ["payment_id", "change_id"], "left_anti"))
 
     def result(self) -> DataFrame:
         """One alert per payment and closure."""
-        return self._alerts.read().drop("batch")
+        return self._alerts.read().drop("period", "batch")
 
-    def _hot_agreements(self, earlier_feed: DataFrame) -> HotKeys:
-        spark, record = self.outputs.spark, self.outputs.claim("hot_agreements.json")
-        if not files.read_marker(spark, record):
-            files.write_marker(spark, record, json.dumps(find_hot_keys(earlier_feed, ["agreement_id"])._asdict()))
-        return HotKeys(**json.loads(files.read_marker(spark, record)))
+    def _matches(self, payments: DataFrame, closures: DataFrame) -> DataFrame:
+        keys, paid_at, closed_at = ["agreement_id", "period"], F.col("paid_at"), F.col("closed_at")
+        candidates = likely_matches(payments.drop("batch"), closures, keys)
+        joined = lookup_join(candidates, closures.drop("batch").distinct(), keys, sample_from=payments)
+        return joined.where((paid_at > closed_at) & (paid_at <= closed_at + self._watch))

@@ -1,10 +1,12 @@
 """Tables that take each batch once."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tenorbook.sources.batch_tables import AppendTable, UpsertTable
+from tenorbook.sources.batch_tables import AppendTable, PeriodTable, ReusedBatchError, UpsertTable
 from tests.helpers import rows, stop_at_marker, table
 
 SCHEMA = "key string, amount bigint"
@@ -58,3 +60,48 @@ def test_a_batch_that_was_written_but_not_recorded_is_invisible(spark, outputs):
     assert rows(keyed(outputs).read()) == [("a", 1)]
     keyed(outputs).add("1", amounts(spark, {"a": 1, "b": 1}))
     assert rows(keyed(outputs).read()) == [("a", 2), ("b", 1)]
+
+
+def test_other_rows_under_a_used_name_are_merged_or_refused_but_never_dropped(spark, outputs):
+    keyed(outputs).upsert("july", amounts(spark, {"a": 1}))
+    keyed(outputs).upsert("july", amounts(spark, {"a": 1, "b": 2}))
+    keyed(outputs).add("august", amounts(spark, {"a": 1}))
+    with pytest.raises(ReusedBatchError):
+        keyed(outputs).add("august", amounts(spark, {"a": 1, "c": 3}))
+    assert rows(keyed(outputs).read()) == [("a", 2), ("b", 2)]
+
+
+def large_table(spark, outputs) -> list[Path]:
+    keyed(outputs).create(spark.range(100_000).selectExpr("string(id) AS key", "id AS amount"))
+    return sorted(Path(outputs.path("amounts")).rglob("*.parquet"))
+
+
+def test_a_batch_of_one_key_reads_one_part_of_the_table(spark, outputs):
+    parts = large_table(spark, outputs)
+    assert len(parts) == 8
+    for part in parts:
+        if "7" not in pq.ParquetFile(part).read()["key"].to_pylist():
+            # Deliberately damaged, so that reading the part would fail.
+            part.write_bytes(b"not to be read")
+    keyed(outputs).add("1", amounts(spark, {"7": 1}))
+    assert rows(keyed(outputs).rows_of_batch("1")) == [("7", 8)]
+
+
+def test_sixteen_tiny_batches_are_folded_without_rewriting_the_table(spark, outputs):
+    at_first = large_table(spark, outputs)
+    for batch in range(16):
+        keyed(outputs).upsert(str(batch), amounts(spark, {str(batch): -1}))
+    written = set(Path(outputs.path("amounts")).rglob("*.parquet")) - set(at_first)
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2 * 16
+    current = keyed(outputs).read()
+    assert {Path(file).parts[-3] for file in current.inputFiles()} == {"version=0", "version=17"}
+    assert (current.count(), current.where("amount = -1").count()) == (100_000, 16)
+
+
+def test_periods_are_read_alone_and_a_repeated_batch_counts_once(spark, outputs):
+    log = PeriodTable(outputs, "log", SCHEMA)
+    assert rows(log.read()) == []
+    for batch in ("1", "2", "2"):
+        log.append(batch, table(spark, f"{SCHEMA}, period bigint", [("a", 1, -5), ("b", 2, 6)]))
+    assert rows(log.read([-5, 7])) == [("a", 1, -5, "1"), ("a", 1, -5, "2")]
+    assert log.read().count() == 4

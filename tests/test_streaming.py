@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tenorbook.operators import skew
 from tenorbook.plans.catalogue import plain_sql
 from tenorbook.sources.book import Book
 from tenorbook.sources.export_files import HEADER
@@ -104,11 +105,26 @@ def test_a_closure_meets_earlier_payments_even_if_their_agreement_is_no_longer_h
     for delivery in ({PAYMENT_FEED: feed, CHANGES: closure.limit(0)}, {PAYMENT_FEED: feed.limit(0), CHANGES: closure}):
         for table, messages in delivery.items():
             messages.write.mode("append").parquet(str(tmp_path / table))
-        job = ClosureAlerts(outputs, earlier_feed=delivery[PAYMENT_FEED])
+        job = ClosureAlerts(outputs)
         job.catch_up(*[message_stream(spark, table, str(tmp_path / table)) for table in job.streams])
     assert job.result().count() == 200
 
 
+def test_an_agreement_that_turns_hot_in_a_later_delivery_is_spread(spark, outputs, tmp_path, as_if_large, monkeypatch):
+    found, find_hot_keys = [], skew.find_hot_keys
+    monkeypatch.setattr(skew, "find_hot_keys", lambda *given: found.append(find_hot_keys(*given)) or found[-1])
+    book_table(spark, CHANGES, {"status": "Closed"}).write.parquet(str(tmp_path / CHANGES))
+    quiet = [{"payment_id": -number, "agreement_id": f"A{number}", "paid_at": "2025-07-20"} for number in range(50)]
+    hot_keys = []
+    for payments in (quiet, [{"paid_at": "2025-07-20"}] * 200):
+        book_table(spark, PAYMENT_FEED, *payments).write.mode("append").parquet(str(tmp_path / PAYMENT_FEED))
+        job = ClosureAlerts(outputs)
+        job.catch_up(*[message_stream(spark, table, str(tmp_path / table)) for table in job.streams])
+        hot_keys.append(max(len(hot.hashes) for hot in found))
+    assert hot_keys == [0, 1] and max(hot.salts for hot in found) >= 16
+    assert job.result().count() == 201
+
+
 def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         message_stream(spark, PAYMENT_FEED, str(tmp_path / "nowhere"))
