@@ -27,6 +27,34 @@ def _by_month(payments: DataFrame, from_feed: bool) -> DataFrame:
     return marked.withColumn("payment_month", month_start("payment_date")).hint("rebalance", "payment_month")
 
 
+def _differences(payments: DataFrame, payment_feed: DataFrame, how: str) -> DataFrame:
+    """Each payment whose ``feed`` version is not the ``stored`` one.
+
+    Ids rise with time, so the range of the feed's ids lets the scan skip most files of a long history.
+    """
+    fed = (
+        payment_feed.withColumn("payment_date", F.col("paid_at").cast("date"))
+        .select("payment_id", *_DETAILS)
+        .distinct()
+        .select("payment_id", F.struct(*_DETAILS).alias("feed"))
+    )
+    in_range = F.col("payment_id").between(*payment_feed.agg(F.min("payment_id"), F.max("payment_id")).first())
+    stored = likely_matches(payments.where(in_range), payment_feed, ["payment_id"])
+    compared = fed.join(stored.select("payment_id", F.struct(*_DETAILS).alias("stored")), "payment_id", how)
+    return compared.where(~F.col("feed").eqNullSafe(F.col("stored")))
+
+
+def _side_by_side(conflicts: DataFrame) -> DataFrame:
+    differs = {name: ~F.col(f"stored.{name}").eqNullSafe(F.col(f"feed.{name}")) for name in _DETAILS}
+    versions = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _DETAILS for side in ("stored", "feed")]
+    return conflicts.select("payment_id", names_where(differs).alias("differing_columns"), *versions)
+
+
+def feed_conflicts(payments: DataFrame, payment_feed: DataFrame) -> DataFrame:
+    """The ``PaymentTable.conflicts`` that merging the feed would leave, found by one join and without any write."""
+    return _side_by_side(_differences(payments, payment_feed, "inner"))
+
+
 class PaymentTable:
     """Payments stored in one partition per month, each marked with whether it came ``from_feed``."""
 
@@ -45,15 +73,7 @@ class PaymentTable:
         No stored file is rewritten. What is missing is judged by the table itself, so after a stop the next
         run adds exactly the rest.
         """
-        fed = (
-            payment_feed.withColumn("payment_date", F.col("paid_at").cast("date"))
-            .select("payment_id", *_DETAILS)
-            .distinct()
-            .select("payment_id", F.struct(*_DETAILS).alias("feed"))
-        )
-        stored = likely_matches(self.outputs.read(PAYMENTS), payment_feed, ["payment_id"])
-        compared = fed.join(stored.select("payment_id", F.struct(*_DETAILS).alias("stored")), "payment_id", "left")
-        differing = materialise(compared.where(~F.col("feed").eqNullSafe(F.col("stored"))))
+        differing = materialise(_differences(self.outputs.read(PAYMENTS), payment_feed, "left"))
         self._conflicts.append(batch, differing.where(F.isnotnull("stored")))
         missing = _by_month(differing.where(F.isnull("stored")).select("payment_id", "feed.*"), from_feed=True)
         # Under its own attempt number, this write cannot commit task files that a stopped run left behind.
@@ -62,10 +82,7 @@ class PaymentTable:
 
     def conflicts(self) -> DataFrame:
         """Each disagreement once: the ``differing_columns``, then each as ``stored_...`` and ``feed_...``."""
-        differs = {name: ~F.col(f"stored.{name}").eqNullSafe(F.col(f"feed.{name}")) for name in _DETAILS}
-        versions = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _DETAILS for side in ("stored", "feed")]
-        differing = names_where(differs).alias("differing_columns")
-        return self._conflicts.read().select("payment_id", differing, *versions).distinct()
+        return _side_by_side(self._conflicts.read()).distinct()
 
     def monthly_totals(self) -> DataFrame:
         """Per month, the stored payments, how many came from the feed or are in conflict, and their sum."""

@@ -1,6 +1,7 @@
 """The ledger as it stood on past days, and what changed between two such states.
 
-A change *happened* at ``changed_at`` but was *known* only from ``received_at``, which may be months later.
+A change *happened* at ``changed_at`` but was *known* only from ``received_at``, which may be months later. The
+stored ledger is the state at the end of ``ledger_day``, and the log leads on from there. Earlier days are refused.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ def _by_end_of(day: dt.date, moment: str) -> Column:
     return F.col(moment) < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
 
 
+def _happened_by(day: dt.date, ledger_day: dt.date) -> Column:
+    if day < ledger_day:
+        raise ValueError(f"The ledger is that of {ledger_day}; the change log cannot take it back to {day}.")
+    return _by_end_of(day, "changed_at")
+
+
 def _states(agreements: DataFrame, changes: DataFrame, columns: Sequence[str], **counted: Column) -> DataFrame:
     """Per agreement and condition, its ``columns`` after the changes that meet the condition; null if it is absent.
 
@@ -43,15 +50,15 @@ def _exposure(state: Column) -> Column:
     return F.when(state["status"] == "active", state["monthly_payment"])
 
 
-def ledger_as_of(agreements: DataFrame, changes: DataFrame, day: dt.date) -> DataFrame:
+def ledger_as_of(agreements: DataFrame, changes: DataFrame, day: dt.date, *, ledger_day: dt.date) -> DataFrame:
     """The ledger, with normalised currency and status, after all changes that had happened by the end of the day."""
-    states = _states(agreements, changes, AGREEMENT_COLUMNS[1:], state=_by_end_of(day, "changed_at"))
+    states = _states(agreements, changes, AGREEMENT_COLUMNS[1:], state=_happened_by(day, ledger_day))
     return states.where(F.isnotnull("state")).select("agreement_id", "state.*")
 
 
-def restated_risk_scores(agreements: DataFrame, changes: DataFrame, day: dt.date) -> DataFrame:
+def restated_risk_scores(agreements: DataFrame, changes: DataFrame, day: dt.date, *, ledger_day: dt.date) -> DataFrame:
     """Customers whose exposure on the day, as known then, was wrong because of changes that arrived later."""
-    happened = _by_end_of(day, "changed_at")
+    happened = _happened_by(day, ledger_day)
     states = _states(
         agreements,
         changes,
@@ -73,7 +80,9 @@ def restated_risk_scores(agreements: DataFrame, changes: DataFrame, day: dt.date
     )
 
 
-def exposure_bridge(agreements: DataFrame, changes: DataFrame, opening_day: dt.date, closing_day: dt.date) -> DataFrame:
+def exposure_bridge(
+    agreements: DataFrame, changes: DataFrame, opening_day: dt.date, closing_day: dt.date, *, ledger_day: dt.date
+) -> DataFrame:
     """Per currency, active exposure at the end of two days and the movements that lead from one to the other.
 
     ``movement`` is ``opening``, ``closing`` or a cause: ``new``, ``deleted``, ``activated``, ``deactivated``,
@@ -84,8 +93,8 @@ def exposure_bridge(agreements: DataFrame, changes: DataFrame, opening_day: dt.d
         agreements,
         changes,
         ["currency", "monthly_payment", "status"],
-        before=_by_end_of(opening_day, "changed_at"),
-        after=_by_end_of(closing_day, "changed_at"),
+        before=_happened_by(opening_day, ledger_day),
+        after=_happened_by(closing_day, ledger_day),
     )
     before, after = F.col("before"), F.col("after")
     cause = (

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.jobs.change_merge import AgreementTable, RiskScoreTable, monthly_batches
-from tenorbook.jobs.payment_merge import PaymentTable
+from tenorbook.jobs.payment_merge import PaymentTable, feed_conflicts
 from tenorbook.operators import changes, snapshots
-from tenorbook.plans import BOOKS_CLOSE, PREVIOUS_CLOSE
+from tenorbook.plans import BOOKS_CLOSE, LEDGER_DAY, PREVIOUS_CLOSE
 from tenorbook.sources.book import Book
 from tenorbook.sources.outputs import OutputFolder
 
@@ -62,10 +62,11 @@ def payment_terms_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_CLOSE) -> DataFrame:
     """The ledger as it stood at the end of a day, rebuilt from the change log.
 
-    It has the ledger's columns, so any analysis of agreements can be repeated for that day.
+    It has the ledger's columns, so any analysis of agreements can be repeated for that day. Days before the log
+    opens are refused, since nothing says what the ledger held then.
     """
     book = Book(spark, data_dir)
-    return snapshots.ledger_as_of(book.agreements, book.agreement_changes, as_of)
+    return snapshots.ledger_as_of(book.agreements, book.agreement_changes, as_of, ledger_day=LEDGER_DAY)
 
 
 def restated_risk_scores(spark: SparkSession, data_dir: str, as_of: dt.date = PREVIOUS_CLOSE) -> DataFrame:
@@ -74,7 +75,7 @@ def restated_risk_scores(spark: SparkSession, data_dir: str, as_of: dt.date = PR
     It shows how far a figure that was already reported is off, and for whom.
     """
     book = Book(spark, data_dir)
-    return snapshots.restated_risk_scores(book.agreements, book.agreement_changes, as_of)
+    return snapshots.restated_risk_scores(book.agreements, book.agreement_changes, as_of, ledger_day=LEDGER_DAY)
 
 
 def exposure_bridge(
@@ -85,14 +86,7 @@ def exposure_bridge(
     A flat total can hide much new business and as many closures; the movements tell them apart.
     """
     book = Book(spark, data_dir)
-    return snapshots.exposure_bridge(book.agreements, book.agreement_changes, since, as_of)
-
-
-def _merged_payments(spark: SparkSession, data_dir: str) -> PaymentTable:
-    book, target = Book(spark, data_dir), PaymentTable(OutputFolder.fresh(spark, "merge"))
-    target.create(book.payments)
-    target.merge("whole-feed", book.payment_feed)
-    return target
+    return snapshots.exposure_bridge(book.agreements, book.agreement_changes, since, as_of, ledger_day=LEDGER_DAY)
 
 
 def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +94,10 @@ def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A posted payment is never altered. Where the feed disagrees, both versions are stored for someone to decide.
     """
-    return _merged_payments(spark, data_dir).monthly_totals()
+    book, target = Book(spark, data_dir), PaymentTable(OutputFolder.fresh(spark, "merge"))
+    target.create(book.payments)
+    target.merge("whole-feed", book.payment_feed)
+    return target.monthly_totals()
 
 
 def payment_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +105,5 @@ def payment_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the work list that merging the feed leaves; ``differing_columns`` says where to look.
     """
-    return _merged_payments(spark, data_dir).conflicts()
+    book = Book(spark, data_dir)
+    return feed_conflicts(book.payments, book.payment_feed)

@@ -3,8 +3,10 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from tenorbook.operators import changes, snapshots
-from tenorbook.plans.updates import exposure_bridge
+from tenorbook.plans.updates import exposure_bridge, ledger_as_of, restated_risk_scores
 from tests.helpers import book_table, rows
 
 
@@ -45,13 +47,17 @@ def test_a_change_governs_payments_from_its_very_moment(spark):
 def test_a_late_change_restates_both_the_old_and_the_new_customer(spark):
     ledger = book_table(spark, "agreements", {}, {})
     moved = log(spark, {"customer_id": "C2", "changed_at": "2025-07-01 23:59", "received_at": july(5)})
-    assert rows(snapshots.ledger_as_of(ledger, moved, dt.date(2025, 6, 30)), "customer_id") == [("C1",), ("C1",)]
-    assert rows(snapshots.ledger_as_of(ledger, moved, dt.date(2025, 7, 1)), "customer_id") == [("C1",), ("C2",)]
-    assert rows(snapshots.restated_risk_scores(ledger, moved, dt.date(2025, 7, 4))) == [
+
+    def on(snapshot, day):
+        return snapshot(ledger, moved, day, ledger_day=dt.date(2025, 6, 30))
+
+    assert rows(on(snapshots.ledger_as_of, dt.date(2025, 6, 30)), "customer_id") == [("C1",), ("C1",)]
+    assert rows(on(snapshots.ledger_as_of, dt.date(2025, 7, 1)), "customer_id") == [("C1",), ("C2",)]
+    assert rows(on(snapshots.restated_risk_scores, dt.date(2025, 7, 4))) == [
         ("C1", 200, 100, -100),
         ("C2", 0, 100, 100),
     ]
-    assert rows(snapshots.restated_risk_scores(ledger, moved, dt.date(2025, 7, 5))) == []
+    assert rows(on(snapshots.restated_risk_scores, dt.date(2025, 7, 5))) == []
 
 
 def test_the_bridge_leads_from_the_opening_to_the_closing_figures(spark, odd_book):
@@ -60,3 +66,10 @@ def test_the_bridge_leads_from_the_opening_to_the_closing_figures(spark, odd_boo
         sign = -1 if movement == "closing" else 1
         unexplained.update({(currency, "agreements"): sign * agreements, (currency, "exposure"): sign * exposure})
     assert set(unexplained.values()) == {0}
+
+
+@pytest.mark.parametrize("plan", [ledger_as_of, restated_risk_scores, exposure_bridge])
+@pytest.mark.parametrize("day", [dt.date(2022, 6, 30), dt.date(2025, 6, 29)])
+def test_days_before_the_change_log_are_refused(spark, odd_book, plan, day):
+    with pytest.raises(ValueError, match="cannot take it back"):
+        plan(spark, odd_book, day)

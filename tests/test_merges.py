@@ -10,6 +10,7 @@ from tenorbook.jobs.change_merge import AgreementTable, RiskScoreTable, monthly_
 from tenorbook.operators.cleaning import fill_customer_id
 from tenorbook.operators.exposure import risk_scores
 from tenorbook.plans.catalogue import plain_sql
+from tenorbook.plans.updates import payment_feed_conflicts
 from tenorbook.sources.book import Book
 from tests.helpers import assert_matches_sql, book_table, rows, stop_at_marker
 
@@ -57,6 +58,22 @@ def test_a_batch_that_stopped_half_way_is_finished_by_applying_it_again(spark, o
         assert rows(scores.read_log()) == [("C1", 100, 1, -100, "july"), ("C2", 100, 1, 100, "july")]
 
 
+def test_a_batch_that_comes_again_with_one_more_change_merges_that_change(spark, outputs):
+    scores, target = RiskScoreTable(outputs), AgreementTable(outputs)
+    changes = [{"monthly_payment": "150"}, {"monthly_payment": "170", "changed_at": "2025-07-20"}]
+    for count in (1, 2, 2, 1):
+        for job, merge in ((scores, scores.apply), (target, target.merge)):
+            job.create(book_table(spark, "agreements", {}))
+            merge("july", book_table(spark, "agreement_changes", *changes[:count]))
+        scores.log_batch("july")
+    assert rows(target.read(), "monthly_payment") == [(170,)]
+    assert rows(scores.read_log()) == [("C1", 170, 1, 70, "july")]
+
+
+def test_listing_conflicts_reads_the_book_and_stores_nothing(spark, odd_book):
+    assert all(odd_book in path for path in payment_feed_conflicts(spark, odd_book).inputFiles())
+
+
 def test_merging_the_feed_adds_files_only_where_payments_are_missing(spark, outputs):
     def stored_files() -> set[Path]:
         return set(Path(outputs.path(payment_merge.PAYMENTS)).glob("*/*.parquet"))
