@@ -32,27 +32,37 @@ def _month_words() -> dict[str, int]:
 
 _MONTH_WORDS = _month_words()
 _FIRST_MONTHS = {"": 1, "q1": 1, "q2": 4, "q3": 7, "q4": 10}
+_MONTH_WORD = rf"(?<!\p{{L}})(?:{'|'.join(_MONTH_WORDS)})(?!\p{{L}})"
+
+# The English ordinals up to twenty; those above are made from them.
+_ORDINALS = (
+    "first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth thirteenth fourteenth "
+    "fifteenth sixteenth seventeenth eighteenth nineteenth twentieth"
+).split()
+_ORDINALS += [*[f"twenty-{word}" for word in _ORDINALS[:9]], "thirtieth", "thirty-first"]
+_DAY_WORDS = {word: number for number, word in enumerate(_ORDINALS, start=1)}
 
 # Regular expressions for the parts of a date. "#" stands for the number of the form they are used in.
 _PARTS = {
     "year": r"(?<y#>[12]\d{3})",
     "any_year": r"'?(?<y#>[12]\d{3}|\d\d)",
+    "short_year": r"(?!19|20)(?<y#>\d\d)",
     "month": r"(?<m#>1[0-2]|0?[1-9])",
     "month2": r"(?<m#>1[0-2]|0[1-9])",
-    "name": rf"(?<!\p{{L}})(?<m#>{'|'.join(_MONTH_WORDS)})(?!\p{{L}})",
-    "day": r"(?<d#>\d\d?+)",
+    "name": f"(?<m#>{_MONTH_WORD})",
+    "day": rf"(?<d#>\d\d?+|\b(?:{'|'.join(_DAY_WORDS)})\b)",
     "quarter": r"(?<m#>q[1-4])",
+    "week": r"(?<m#>w\d\d)(?:-?(?<d#>[1-7]))?",
     "gap": r"[\s,./-]*+",
-    "first": r"(?<![\p{L}\d] ?)",
-    "last": r"(?! ?[\p{L}\d])",
+    "mark": r"(?: *+[-/.] *+| )",
 }
 
 # Ways to write a date. Where several fit, the earlier wins: dots mean day first, other separators month first.
 _FORMS = (
-    r"{year}[-/. _年] ?{month}[-/. _月] ?{day}",
-    r"{day}\. ?{month}\. ?{any_year}",
-    r"{month}[-/. ]{day}[-/. ]{any_year}",
-    r"{day}[-/ ]{month}[-/ ]{any_year}",
+    r"{year}(?:{mark}|[_年] ?){month}(?:{mark}|[_月] ?){day}",
+    r"{day} ?\. ?{month} ?\. ?{any_year}",
+    r"{month}{mark}{day}{mark}{any_year}",
+    r"{day}{mark}{month}{mark}{any_year}",
     r"{year}{gap}{name}{gap}{day}",
     r"{day}{gap}{name}{gap}{any_year}",
     r"{name}{gap}{day}[\s,./-]++{any_year}",
@@ -60,53 +70,66 @@ _FORMS = (
     r"{year}{gap}{name}",
     r"{quarter}{gap}{year}",
     r"{year}{gap}{quarter}",
-    r"{year}[-/.]{month}",
-    r"{month}[-/.]{year}",
+    r"{year}{gap}{week}",
+    r"{year} ?[-/.] ?{month}(?! ?[-/.] ?\d)",
+    r"(?<!\d ?[-/.] ?){month} ?[-/.] ?{year}",
     r"{year}{month2}(?=\d\d){day}(?:t?\d{{4}}(?:\d\d)?)?",
-    r"{first}{year}{month2}?{last}",
 )
 
-# Times of day, ordinal endings, and words that join or hedge the parts of a date.
+# Lone numbers, which are dates only if no word touches them and the text has no other digit or month.
+_LONE_FORMS = (r"{short_year}{month2}(?=\d\d){day}", r"{year}{month2}?", r"(?<y#>\d\d){month2}(?=\d\d){day}")
+
+# Times of day with their zones, ordinal endings, and words that join or hedge the parts of a date.
 _NOISE = (
-    r"(?:(?<=\d)t|(?<!\d))\d\d?:\d\d(?::\d\d(?:[.,]\d++)?)? ?(?:[ap]m)?(?:z|[+-]\d\d:?\d\d)?",
+    r"(?:(?<=\d)t|(?<!\d))\d\d?:\d\d(?::\d\d(?:[.,]\d++)?)? ?(?:[ap]m)? ?"
+    r"(?:z|utc|gmt|[a-z]{1,2}[sde]t\b)?(?:[+-]\d\d:?\d\d)?",
+    r"(?<=-\d\d)[- ]\d\d\.\d\d\.\d\d(?:\.\d++)?(?!\d)",
     r"(?<=\d)(?:st|nd|rd|th|er)\b",
     r"\b(?:of|the|de|in|approx|approximately|about|around|circa|ca)\b\.?",
 )
 
 
 def find_date_parts(text: Column) -> Column:
-    """Year, month or quarter, and day, as written, of the first date anywhere in the text; empty where absent."""
-    forms = [form.format(**_PARTS).replace("#", str(number)) for number, form in enumerate(_FORMS)]
+    """Year, then month, quarter or week, then day, as written, of the first date in the text; empty where absent."""
+    forms = [form.format(**_PARTS).replace("#", str(number)) for number, form in enumerate(_FORMS + _LONE_FORMS)]
     # A date is never part of a longer run of numbers, which keeps 2024-13-01 from being read in part.
-    date = rf"(?<!\d)(?<!\d[-/.])(?:{'|'.join(forms)})(?![-/.]?\d)"
+    date = rf".*?(?<!\d)(?<!\d[-/.])(?:{'|'.join(forms[: len(_FORMS)])})(?![-/.]?\d)"
+    lone = rf"(?!.*?{_MONTH_WORD})\D*+(?<!\p{{L}}[ -]?)(?:{'|'.join(forms[len(_FORMS) :])})(?! ?\p{{L}})\D*+\z"
     parts = "|".join(
         "".join(f"${{{part}{number}}}" for number, form in enumerate(forms) if f"<{part}{number}>" in form)
         for part in "ymd"
     )
-    plain = F.regexp_replace(F.lower(text), "|".join(_NOISE), " ")
-    found = F.regexp_replace(plain, rf"(?s)\A(?:.*?{date})?.*+", parts)
-    return F.split(found, r"\|")
+    hyphenated = F.regexp_replace(F.lower(text), r"\b(twenty|thirty) ", "$1-")
+    plain = F.regexp_replace(hyphenated, "|".join(_NOISE), " ")
+    return F.split(F.regexp_replace(plain, rf"(?s)\A(?:{date}|{lone})?.*+", parts), r"\|")
 
 
-def date_from_parts(parts: Column, first_short_year: int = 1970) -> Column:
+def date_from_parts(parts: Column, first_short_year: Column | int = 1970) -> Column:
     """The first day that ``find_date_parts`` can mean; null if there is no such day.
 
-    A two-digit year is taken from the hundred years that start with ``first_short_year``.
+    A two-digit year is taken from the hundred years that start with ``first_short_year``. Weeks are those of ISO 8601.
     """
-    year, month, day = (F.get(parts, index) for index in range(3))
-    meanings = _FIRST_MONTHS | _MONTH_WORDS
+    written_year, month, day = (F.get(parts, index) for index in range(3))
+    meanings = _FIRST_MONTHS | _MONTH_WORDS | _DAY_WORDS
     numbers = F.str_to_map(F.lit(",".join(f"{word}:{number}" for word, number in meanings.items())))
-    in_century = first_short_year + F.pmod(year.cast("int") - first_short_year, F.lit(100))
-    iso = F.concat_ws(
-        "-",
-        F.when(F.length(year) == 2, in_century.cast("string")).otherwise(year),
-        F.coalesce(F.try_element_at(numbers, month), month),
-        F.when(day == "", "1").otherwise(day),
-    )
-    return F.when(year != "", iso.try_cast("date"))
+    month_number, day_number = (F.coalesce(F.try_element_at(numbers, part), part) for part in (month, day))
+    in_century = first_short_year + F.pmod(written_year.try_cast("int") - first_short_year, F.lit(100))
+    year = F.when(F.length(written_year) == 2, in_century).otherwise(written_year.try_cast("int"))
+
+    week, in_first_week = F.substr(month, F.lit(2)).try_cast("int"), F.make_date(year, F.lit(1), F.lit(4))
+    by_week = F.date_add(in_first_week, 7 * (week - 1) + day_number.try_cast("int") - 1 - F.weekday(in_first_week))
+    by_month = F.concat_ws("-", year, month_number, day_number).try_cast("date")
+    found = F.when(month.startswith("w"), F.when(F.weekofyear(by_week) == week, by_week)).otherwise(by_month)
+    return F.when(written_year != "", found)
 
 
 def precision_of_parts(parts: Column) -> Column:
-    """Whether ``find_date_parts`` found a ``day``, a ``month``, a ``quarter`` or only a ``year``."""
+    """Whether ``find_date_parts`` found a ``day``, a ``week``, a ``month``, a ``quarter`` or only a ``year``."""
     month, day = F.get(parts, 1), F.get(parts, 2)
-    return F.when(day != "", "day").when(month.startswith("q"), "quarter").when(month != "", "month").otherwise("year")
+    return (
+        F.when(day != "", "day")
+        .when(month.startswith("w"), "week")
+        .when(month.startswith("q"), "quarter")
+        .when(month != "", "month")
+        .otherwise("year")
+    )

@@ -102,10 +102,15 @@ def recover_dates(table: DataFrame, columns: Sequence[str] = DATE_COLUMNS, first
     """Add a best guess for date text in any form, such as ``17.03.2022``, ``9-Feb-22`` or ``signed 3rd of May 2024``.
 
     For each column, ``<column>_recovered`` is the date and ``<column>_reading`` says how far to trust it:
-    ``accepted`` if cleaning reads it too; ``day``, ``month``, ``quarter`` or ``year`` for a guess of that
-    precision, given as the period's first day; otherwise ``missing`` or ``unreadable``.
+    ``accepted`` if cleaning reads it too; ``day``, ``week``, ``month``, ``quarter`` or ``year`` for a guess of
+    that precision, given as the period's first day; otherwise ``missing`` or ``unreadable``.
+
+    The columns are in order of time, like start and end. A two-digit year in the first is no earlier than
+    ``first_short_year``. In a later one it is at most ten years before the column before it, or failing that in
+    the century that follows ``first_short_year``, so that an end of ``31-Dec-99`` is the open end in 2099.
     """
     accepted, parts = F.col("_accepted"), F.col("_parts")
+    earliest, next_century = F.lit(first_short_year), F.lit(first_short_year // 100 * 100 + 100)
     for name in columns:
         text, recovered = column(name), column(f"{name}_recovered")
         reading = (
@@ -117,10 +122,11 @@ def recover_dates(table: DataFrame, columns: Sequence[str] = DATE_COLUMNS, first
         table = (
             table.withColumn("_accepted", parse_date_text(text).cast("date"))
             .withColumn("_parts", F.when(accepted.isNull(), find_date_parts(text)))
-            .withColumn(f"{name}_recovered", F.coalesce(accepted, date_from_parts(parts, first_short_year)))
+            .withColumn(f"{name}_recovered", F.coalesce(accepted, date_from_parts(parts, earliest)))
             .withColumn(f"{name}_reading", reading)
             .drop("_accepted", "_parts")
         )
+        earliest = F.coalesce(F.year(recovered) - 10, next_century)
     return table
 
 

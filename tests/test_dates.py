@@ -46,6 +46,21 @@ GUESSED = {
     "2024年3月5日": ("2024-03-05", "day"),
     "20240305T101500": ("2024-03-05", "day"),
     "note " * 2_000 + "2024.03.05": ("2024-03-05", "day"),
+    "240305": ("2024-03-05", "day"),
+    "201231": ("2020-12-31", "day"),
+    "5 / 3 / 2024": ("2024-05-03", "day"),
+    "March the fifth, 2024": ("2024-03-05", "day"),
+    "twenty first of May 2024": ("2024-05-21", "day"),
+    "2024-W10-2": ("2024-03-05", "day"),
+    "Tue Mar 05 10:15:00 UTC 2024": ("2024-03-05", "day"),
+    "Tue Mar 05 10:15:00 CEST 2024": ("2024-03-05", "day"),
+    "2024-03-05-10.15.00": ("2024-03-05", "day"),
+    "2021-W01": ("2021-01-04", "week"),
+    "2024-W53-1": (None, "unreadable"),
+    "2024 - 13 - 01": (None, "unreadable"),
+    "March, the ides, 2024": (None, "unreadable"),
+    "AG-240305": (None, "unreadable"),
+    "202403": ("2024-03-01", "month"),
     "March 2024": ("2024-03-01", "month"),
     "2024-11": ("2024-11-01", "month"),
     "Q3 2023": ("2023-07-01", "quarter"),
@@ -88,6 +103,12 @@ def test_free_form_dates_are_guessed_with_their_precision(spark):
     assert recovered(spark, GUESSED) == GUESSED
 
 
+def test_an_end_takes_its_century_from_its_start(spark):
+    terms = [("2024-03-05", "31-Dec-99"), ("1-Jan-95", "31-Dec-99"), (None, "31-Dec-99"), ("2024-03-05", "1-Jan-23")]
+    result = recover_dates(table(spark, "start_date string, end_date string", terms))
+    assert [row.end_date_recovered.year for row in result.collect()] == [2099, 1999, 2099, 2023]
+
+
 def test_days_written_in_free_forms_come_back(spark):
     layouts = ["%d.%m.%Y", "%Y.%m.%d", "%m-%d-%y", "%d-%b-%Y", "%A, %d %B %Y", "%b %d %Y 09:30", "due %d%b%Y, unpaid"]
     days = [dt.date(1970, 1, 1) + dt.timedelta(offset) for offset in random.Random(1).sample(range(36_500), 200)]
