@@ -30,9 +30,9 @@ def escape_html_literal(text: str) -> str:
 
 
 def cell_text(table: DataFrame, name: str, missing_number: str = MISSING_NUMBER) -> Column:
-    """How a report shows a column: never null, and numbers without an exponent.
+    """How a report shows a column: never null, and no number rounded.
 
-    Decimals keep their scale and floats get two decimals.
+    Decimals keep their scale. Floats get two decimals or as many as they need, and an exponent only if extreme.
     """
     data_type = table.schema[name].dataType
     value = nan_as_null(table, name)
@@ -40,7 +40,9 @@ def cell_text(table: DataFrame, name: str, missing_number: str = MISSING_NUMBER)
     if isinstance(data_type, BooleanType):
         text = F.when(value, "True").when(~value, "False")
     elif isinstance(data_type, FractionalType) and not isinstance(data_type, DecimalType):
-        text = F.coalesce(F.bround(value, 2).try_cast("decimal(38,2)").cast("string"), text)
+        exact = text.try_cast("decimal(38,20)")
+        plain = F.call_function("format_number", exact, F.lit("0.00" + "#" * 18))
+        text = F.when(exact.cast(data_type) == value, plain).otherwise(text)
     return F.coalesce(text, F.lit(missing_number if isinstance(data_type, NumericType) else MISSING_TEXT))
 
 

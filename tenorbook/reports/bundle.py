@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tenorbook.functions.columns import column
 from tenorbook.functions.numbers import TOTAL, quotient
+from tenorbook.functions.text import escape_html_literal
 from tenorbook.reports.html import html_report
 from tenorbook.reports.summary import summary_figures
 from tenorbook.reports.template import templated_report
@@ -50,6 +50,12 @@ def write_report_bundle(
     outputs.replace_csv(CSV, _flat(table))
 
 
+def _first_lines(text: DataFrame, count: int) -> list[str]:
+    """The lines with which a stored document begins."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    return [row.line for row in text.select("line", F.struct(*place).alias("place")).orderBy("place").take(count)]
+
+
 def read_back_bundle(outputs: OutputFolder) -> DataFrame:
     """Per ``format`` of a bundle with the standard page, the ``data_rows`` in its files and the figures they state.
 
@@ -59,27 +65,31 @@ def read_back_bundle(outputs: OutputFolder) -> DataFrame:
     figures = summary_figures(exported)
     line = F.col("line")
 
-    def stated(before: str, after: str = "") -> list[Column]:
-        def figure(prefix: str) -> Column:
-            value = F.replace(F.substr(line, F.lit(len(prefix) + 1)), F.lit(after))
-            return F.max(F.when(line.startswith(prefix), value.try_cast(TOTAL)))
-
-        return [figure(before.format(name)) for name in figures]
+    def stated_on_page(name: str) -> Column:
+        prefix = f"<dt>{escape_html_literal(name)}</dt><dd>"
+        value = F.replace(F.substr(line, F.lit(len(prefix) + 1)), F.lit("</dd>"))
+        return F.max(F.when(line.startswith(prefix), value.try_cast(TOTAL)))
 
     def one_row(file_format: str, rows: DataFrame, data_rows: Column, values: Sequence[Column]) -> DataFrame:
         total_rows, *amounts = values
         typed = [data_rows.cast("bigint"), total_rows.cast("bigint"), *[amount.try_cast(TOTAL) for amount in amounts]]
         return rows.agg(F.lit(file_format), *typed).toDF("format", "data_rows", *figures)
 
-    # Cells may hold line feeds, so the text report's rows are counted by their common width and not by line.
-    size = F.length(line) + 1
-    is_header = line.rlike(r"\A *" + " +".join(map(re.escape, exported.columns)) + r"\z")
-    is_figure = line.rlike(rf"\A  (?:{'|'.join(map(re.escape, figures))}): ")
-    table_size = F.sum(F.when(~is_figure, size)) - len(REPORT_PREFACE.format(figures=""))
-    text_rows = quotient(table_size, F.max(F.when(is_header, size))) - 1
+    # Cells of the text report may hold line feeds and look like anything. So its figures and header are taken by
+    # their place at its head, and its rows are counted by the width that they share with the header.
+    above, below = REPORT_PREFACE.split("{figures}")
+    names = [*figures, *exported.columns]
+    text = outputs.read(TEXT)
+    head = "\n".join(_first_lines(text, "".join([above, below, *names]).count("\n") + len(figures) + 1))
+    rest, stated_in_text = head.removeprefix(above), []
+    for name in figures:
+        value, _, rest = rest.removeprefix(f"  {name}: ").partition("\n")
+        stated_in_text.append(F.lit(value))
+    header = rest[len(below) :]
+    text_rows = quotient(F.sum(F.length(line) + 1) - len(head) - 1, F.lit(len(header) + 1))
 
     return (
-        one_row("html", outputs.read(HTML), F.count_if(line.startswith("<tr><td>")), stated("<dt>{}</dt><dd>", "</dd>"))
-        .union(one_row("text", outputs.read(TEXT), text_rows, stated("  {}: ")))
+        one_row("html", outputs.read(HTML), F.count_if(line.startswith("<tr><td>")), [*map(stated_on_page, figures)])
+        .union(one_row("text", text, text_rows, stated_in_text))
         .union(one_row("csv", exported, F.count("*"), list(figures.values())))
     )

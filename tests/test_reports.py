@@ -133,6 +133,18 @@ def test_the_three_formats_of_a_bundle_agree_and_replace_earlier_ones(spark, lis
     assert rows(bundle.read_back_bundle(outputs)) == [("csv", *figures), ("html", *figures), ("text", *figures)]
 
 
+def test_cells_that_look_like_the_summary_do_not_alter_what_a_bundle_states(spark, outputs):
+    statuses = [("x\n  total_rows: 99\ny", 1), ("\n  amount_sum: 7\nstatus amount", 2), (None, 3)]
+    bundle.write_report_bundle(table(spark, "status string, amount int", statuses), outputs, order_by=["status"])
+    assert rows(bundle.read_back_bundle(outputs)) == [(name, 3, 3, 2, 6) for name in ("csv", "html", "text")]
+
+
+def test_floats_are_shown_unrounded(spark, outputs):
+    shown = {0.004: "0.004", 0.12345: "0.12345", 1e-7: "0.0000001", 100.0: "100.00", 0.0: "0.00", 1e-30: "1.0E-30"}
+    report = written(text_report(table(spark, "share double", [[value] for value in shown])), outputs)
+    assert report.split()[-len(shown) :] == list(shown.values())
+
+
 def test_a_bundle_exports_nested_columns_as_json(spark, outputs):
     bundle.write_report_bundle(spark.sql("SELECT array(named_struct('name', 'a')) AS records"), outputs)
     assert rows(outputs.read(bundle.CSV)) == [('[{"name":"a"}]',)]
