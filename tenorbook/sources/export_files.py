@@ -60,9 +60,13 @@ def restore_files(archived_lines: DataFrame, folder: str) -> None:
     """Lay archived lines (``file_name``, ``line_no``, ``line_text``) out as CSV files in a new folder.
 
     Nothing is shuffled: each task writes the lines it holds of a file as one piece of that file. No record
-    spans lines, so it does not matter which piece a line falls into.
+    spans lines, so it does not matter which piece a line falls into. A line inside a file that begins like a byte
+    order mark gets a header line above it, so that it never starts a piece, where readers would strip that character.
     """
-    in_order = archived_lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
+    line = F.col("line_text")
+    is_at_risk = line.startswith("\N{ZERO WIDTH NO-BREAK SPACE}") & (F.col("line_no") > 1)
+    guarded = F.when(is_at_risk, F.concat(F.lit(f"{HEADER}\n"), line)).otherwise(line)
+    in_order = archived_lines.sortWithinPartitions("file_name", "line_no").select("file_name", guarded)
     in_order.write.partitionBy("file_name").text(folder)
 
 
