@@ -8,6 +8,8 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from tenorbook.jobs.agreement_load import run_agreement_load
 from tenorbook.jobs.change_merge import AgreementTable, RiskScoreTable
 from tenorbook.jobs.payment_merge import PaymentTable
@@ -15,6 +17,7 @@ from tenorbook.plans.catalogue import all_plans, parameters_of, parse_parameters
 from tenorbook.reports.bundle import write_report_bundle
 from tenorbook.session import build_session
 from tenorbook.sources.book import SCHEMAS, Book
+from tenorbook.sources.databases import LOCATION_SETTING
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.streaming.agreements import ErrorMonitor, ExportCleaner, RiskScorer
 from tenorbook.streaming.feeds import open_stream
@@ -34,6 +37,10 @@ STREAM_JOBS = {
 _BOOK_HELP = "folder that holds the book's tables as <table>.parquet"
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, {LOCATION_SETTING: arguments.store} if arguments.store else None)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the plans."""
     for name, plan in all_plans().items():
@@ -55,7 +62,7 @@ def _run(arguments: argparse.Namespace) -> None:
         parameters = parse_parameters(arguments.plan, arguments.set)
     except ValueError as problem:
         raise SystemExit(str(problem)) from None
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     result = all_plans()[arguments.plan](spark, arguments.data, **parameters)
     if arguments.output:
         OutputFolder(spark, arguments.output).replace(arguments.plan, result)
@@ -65,12 +72,12 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Load CSV export files, replacing the outputs of the load before."""
-    run_agreement_load(build_session(arguments.master), arguments.source, arguments.output)
+    run_agreement_load(_session(arguments), arguments.source, arguments.output, arguments.csv)
 
 
 def _merge_changes(arguments: argparse.Namespace) -> None:
     """Merge a batch of changes into the stored agreements and risk scores, which start from the book's ledger."""
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     outputs, ledger = OutputFolder(spark, arguments.output), Book(spark, arguments.data).agreements
     changes = spark.read.schema(SCHEMAS["agreement_changes"]).parquet(arguments.source)
     agreements, scores = AgreementTable(outputs), RiskScoreTable(outputs)
@@ -83,7 +90,7 @@ def _merge_changes(arguments: argparse.Namespace) -> None:
 
 def _merge_payments(arguments: argparse.Namespace) -> None:
     """Add a batch of the payment feed to the stored payments, which start from the book's."""
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     payments = PaymentTable(OutputFolder(spark, arguments.output))
     payments.create(Book(spark, arguments.data).payments)
     payments.merge(arguments.batch, spark.read.schema(SCHEMAS["payment_feed"]).parquet(arguments.source))
@@ -96,7 +103,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} needs one --source path for each of: {', '.join(kind.streams)}.")
     if kind.static_tables and not arguments.data:
         raise SystemExit(f"{arguments.job} needs --data for: {', '.join(kind.static_tables)}.")
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     streams = [open_stream(spark, name, path) for name, path in zip(kind.streams, arguments.source)]
     static_tables = [Book(spark, arguments.data).table(name) for name in kind.static_tables]
     job = kind(OutputFolder(spark, arguments.output), *static_tables)
@@ -107,7 +114,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _report(arguments: argparse.Namespace) -> None:
     """Write a Parquet table as HTML, text and CSV."""
     template = arguments.template.read_text("utf-8") if arguments.template else None
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     outputs = OutputFolder(spark, arguments.output)
     write_report_bundle(spark.read.parquet(arguments.table), outputs, arguments.title, arguments.order_by, template)
 
@@ -115,6 +122,7 @@ def _report(arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenorbook", description="Loan-book analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    parser.add_argument("--store", help="where named tables live: a folder, catalog:<namespace> or a JDBC URL")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable[[argparse.Namespace], None], **required: str) -> argparse.ArgumentParser:
@@ -132,12 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder to store the result in; without it the first rows are shown")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")
 
-    command("load", _load, source="CSV file, or folder of them", output="folder for the load's outputs")
+    load = command("load", _load, source="CSV file, or folder of them", output="folder for the load's outputs")
+    load.add_argument("--csv", action="store_true", help="write the export by asset type as CSV, for spreadsheets")
 
     merging = {
         "data": _BOOK_HELP,
         "source": "the batch, as Parquet",
-        "batch": "a name for the batch, by which it is recognised if it is run again",
+        "batch": "a name for the batch, under which it may be run again, also with more rows",
         "output": "folder of the stored tables",
     }
     command("merge-changes", _merge_changes, **merging)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tenorbook.functions.numbers import TOTAL, or_zero, total
 from tenorbook.operators.cleaning import clean_agreements, is_flagged
 from tenorbook.operators.exposure import risk_scores
-from tenorbook.reports.text import run_summary
+from tenorbook.reports.text import run_tallies, summary_of_tallies
 from tenorbook.sources import export_files, files
 from tenorbook.sources.asset_folders import AssetTypeExport
+from tenorbook.sources.databases import LOCATION_SETTING, TrackedTables, configured_store
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.workspace import empty_table
 
@@ -40,11 +41,16 @@ class AgreementLoad:
     Stages hand over through stored tables, so they can run in different sessions and nothing is computed
     twice. Before a stage replaces its output, all that was made from the old one is marked stale: after a
     stop, no output of an earlier run can be mistaken for, or mixed with, those of the new one.
+
+    If the session names a store (see ``configured_store``), the raw, processed and score tables go there instead,
+    and only files stay below the location. With ``export_csv`` the export by asset type opens in a spreadsheet.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: str, export_csv: bool = False) -> None:
+        self.spark, self._export_csv = spark, export_csv
         self.outputs = OutputFolder(spark, location)
+        has_store = spark.conf.get(LOCATION_SETTING, None)
+        self.tables = TrackedTables(configured_store(spark), self.outputs) if has_store else self.outputs
         self.by_asset_type = AssetTypeExport(self.outputs, EXPORT)
 
     def run(self, source: str | DataFrame) -> None:
@@ -56,7 +62,7 @@ class AgreementLoad:
         """Run the stages that the last run did not finish."""
         stages = {PROCESSED: self.process, SCORES: self.score, EXPORT: self.export, SUMMARY: self.summarise}
         for output, stage in stages.items():
-            if not self.outputs.has(output):
+            if not self._home_of(output).has(output):
                 stage()
 
     def seed(self, source: str | DataFrame) -> None:
@@ -71,7 +77,7 @@ class AgreementLoad:
         self.outputs.refuse_as_source(RAW, raw)
         self._outdate(RAW)
         quarantined = self.outputs.replace(QUARANTINE, malformed)
-        logger.info("seed: loaded %d rows and quarantined %d lines.", self.outputs.replace(RAW, raw), quarantined)
+        logger.info("seed: loaded %d rows and quarantined %d lines.", self.tables.replace(RAW, raw), quarantined)
 
     def extract(self) -> DataFrame:
         """The raw table."""
@@ -81,21 +87,23 @@ class AgreementLoad:
         """Replace the table of cleaned and flagged agreements."""
         cleaned = clean_agreements(self.extract())
         self._outdate(PROCESSED)
-        logger.info("process: cleaned %d rows.", self.outputs.replace(PROCESSED, cleaned))
+        logger.info("process: cleaned %d rows.", self.tables.replace(PROCESSED, cleaned, tallies=run_tallies(cleaned)))
 
     def score(self) -> None:
         """Replace the table of risk scores."""
         scores = risk_scores(self._output_of("process", PROCESSED))
         self._outdate(SCORES)
-        logger.info("score: scored %d customers.", self.outputs.replace(SCORES, scores))
+        logger.info("score: scored %d customers.", self.tables.replace(SCORES, scores))
 
     def export(self) -> None:
         """Replace the export by asset type."""
-        logger.info("export: exported %d rows.", self.by_asset_type.replace(self._output_of("process", PROCESSED)))
+        exported = self.by_asset_type.replace(self._output_of("process", PROCESSED), self._export_csv)
+        logger.info("export: exported %d rows.", exported)
 
     def summarise(self) -> None:
         """Replace the text summary."""
-        summary = run_summary(self._output_of("process", PROCESSED), self._output_of("score", SCORES))
+        tallies = self._finished("process", PROCESSED).tallies(PROCESSED)
+        summary = summary_of_tallies(tallies, self._output_of("score", SCORES))
         logger.info("summarise: wrote %d lines.", summary.write(self.outputs, SUMMARY))
 
     def customer_totals(self) -> DataFrame:
@@ -129,18 +137,26 @@ class AgreementLoad:
         ]
         return reduce(DataFrame.union, labelled)
 
-    def _output_of(self, stage: str, name: str) -> DataFrame:
-        if not self.outputs.has(name):
+    def _home_of(self, name: str) -> OutputFolder | TrackedTables:
+        return self.tables if name in (RAW, PROCESSED, SCORES) else self.outputs
+
+    def _finished(self, stage: str, name: str) -> OutputFolder | TrackedTables:
+        if not self._home_of(name).has(name):
             raise StageOrderError(f"There is no up-to-date {name} in {self.outputs.location}: run {stage}() first.")
-        return self.outputs.read(name)
+        return self._home_of(name)
+
+    def _output_of(self, stage: str, name: str) -> DataFrame:
+        return self._finished(stage, name).read(name)
 
     def _outdate(self, name: str) -> None:
         for output in reversed((name, *_DERIVED[name])):
-            self.outputs.mark_stale(output)
+            self._home_of(output).mark_stale(output)
 
 
-def run_agreement_load(spark: SparkSession, source_folder: str, location: str) -> AgreementLoad:
+def run_agreement_load(
+    spark: SparkSession, source_folder: str, location: str, export_csv: bool = False
+) -> AgreementLoad:
     """Load the CSV export in ``source_folder`` into ``location``, replacing the outputs of any earlier run."""
-    load = AgreementLoad(spark, location)
+    load = AgreementLoad(spark, location, export_csv)
     load.run(source_folder)
     return load

@@ -25,7 +25,13 @@ from tenorbook.plans import (
 AREAS = (loading, quality, portfolio, receivables, customer_care, reporting, updates, live, predictions)
 
 _SQL_FOLDER = resources.files(__package__) / "sql"
-_PARSERS = {"str": str, "int": int, "dt.date": dt.date.fromisoformat, "Sequence[str]": lambda text: text.split(",")}
+_PARSERS = {
+    "str": str,
+    "int": int,
+    "bool": lambda text: bool(["false", "true"].index(text.lower())),
+    "dt.date": dt.date.fromisoformat,
+    "Sequence[str]": lambda text: text.split(","),
+}
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

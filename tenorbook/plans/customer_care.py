@@ -9,23 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tenorbook.operators import customers, dormancy, names
 from tenorbook.plans import BOOKS_CLOSE
 from tenorbook.sources.book import Book
+from tenorbook.sources.databases import configured_store
 from tenorbook.sources.outputs import OutputFolder
 
 
-def customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def _accounts(spark: SparkSession, data_dir: str, table: str | None) -> DataFrame:
+    return configured_store(spark).read(table) if table else Book(spark, data_dir).customer_accounts
+
+
+def customer_balances(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """All customers' names and balances, with 0 for a balance that is missing or no number.
 
     The account system keeps balances as free text; this makes them safe to add up without losing a row.
+    With ``table``, the accounts come from that table of the configured store and not from the book.
     """
-    return customers.customer_balances(Book(spark, data_dir).customer_accounts)
+    return customers.customer_balances(_accounts(spark, data_dir, table))
 
 
-def customer_lookup(spark: SparkSession, data_dir: str, customer_id: str | None = "CU-000000001") -> DataFrame:
+def customer_lookup(
+    spark: SparkSession, data_dir: str, customer_id: str | None = "CU-000000001", table: str | None = None
+) -> DataFrame:
     """One customer's balance records.
 
     The id may come straight from a user: quotes and wildcards in it match only themselves.
+    ``table`` is as in ``customer_balances``.
     """
-    return customers.customer_lookup(Book(spark, data_dir).customer_accounts, customer_id)
+    return customers.customer_lookup(_accounts(spark, data_dir, table), customer_id)
 
 
 def customer_records_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorbook.jobs.agreement_load import QUARANTINE, AgreementLoad, run_agreement_load
+from tenorbook.jobs.agreement_load import AgreementLoad, run_agreement_load
 from tenorbook.operators.cleaning import clean_agreements
 from tenorbook.sources.asset_folders import AssetTypeExport
 from tenorbook.sources.book import Book
 from tenorbook.sources.databases import configured_store
-from tenorbook.sources.export_files import read_agreements_csv, restore_archive
+from tenorbook.sources.export_files import malformed_lines, read_agreements_csv, restore_archive
 from tenorbook.sources.outputs import WORKSHEET_ROWS, OutputFolder
 from tenorbook.sources.workspace import new_folder
 
@@ -24,18 +24,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_agreements_csv(spark, restore_archive(Book(spark, data_dir)))
 
 
-def _seeded_load(spark: SparkSession, data_dir: str) -> AgreementLoad:
-    load = AgreementLoad(spark, new_folder(spark, "load"))
-    load.seed(restore_archive(Book(spark, data_dir)))
-    return load
-
-
 def seed_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV export files into a raw table and return that table.
 
     This is the load's first stage. Values stay as delivered, so cleaning can be redone without the files.
     """
-    return _seeded_load(spark, data_dir).extract()
+    load = AgreementLoad(spark, new_folder(spark, "load"))
+    load.seed(restore_archive(Book(spark, data_dir)))
+    return load.extract()
 
 
 def malformed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +39,7 @@ def malformed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These lines are in no table, so the sender has to correct them and deliver them again.
     """
-    return _seeded_load(spark, data_dir).outputs.read(QUARANTINE)
+    return malformed_lines(Book(spark, data_dir).agreement_export_lines.drop("line_no"))
 
 
 def agreement_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +96,15 @@ def table_scan(
     return store.read("staged_agreements", columns)
 
 
-def export_by_asset_type(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def export_by_asset_type(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_csv: bool = False
+) -> DataFrame:
     """Export the cleaned agreements as one folder per asset type and read those folders back.
 
     Each product team can then fetch just its own folder. Rows without a type are kept in a folder apart.
     """
     export = AssetTypeExport(OutputFolder.given_or_fresh(spark, location))
-    export.replace(clean_agreements(Book(spark, data_dir).raw_agreements))
+    export.replace(clean_agreements(Book(spark, data_dir).raw_agreements), as_csv)
     return export.read()
 
 

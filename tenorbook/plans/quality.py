@@ -101,18 +101,14 @@ def quarantine_flagged_agreements(spark: SparkSession, data_dir: str, location:
     return outputs.read(screening.QUARANTINED)
 
 
-def _published(spark: SparkSession, data_dir: str, location: str | None = None) -> OutputFolder:
-    book, outputs = Book(spark, data_dir), OutputFolder.given_or_fresh(spark, location)
-    screening.publish_agreements(book.raw_agreements, book.customers, outputs)
-    return outputs
-
-
 def publish_agreements(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the export's rows that keep the ledger's rules as a keyed table, and return it.
 
     Parquet enforces no keys, lengths or references, so they are checked before the table is written.
     """
-    return _published(spark, data_dir, location).read(screening.PUBLISHED)
+    book, outputs = Book(spark, data_dir), OutputFolder.given_or_fresh(spark, location)
+    screening.publish_agreements(book.raw_agreements, book.customers, outputs)
+    return outputs.read(screening.PUBLISHED)
 
 
 def rejected_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +116,8 @@ def rejected_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Together with the published table these are all of the export's different rows.
     """
-    return _published(spark, data_dir).read(screening.REJECTED)
+    book = Book(spark, data_dir)
+    return reconciliation.check_ledger_rules(book.raw_agreements, book.customers).dropna(subset=["reason"])
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

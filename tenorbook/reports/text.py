@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -56,11 +56,21 @@ def text_report(table: DataFrame, order_by: Sequence[str] = ()) -> Document:
     return _aligned(REPORT_PREFACE.format(figures=_listed(figures, values)), table, longest_cells, order_by)
 
 
+def run_tallies(cleaned: DataFrame) -> dict[str, Column]:
+    """The rows that a load's summary counts: all ``records``, and those with each error flag."""
+    return {"records": F.lit(True), **{flag: column(flag) for flag in error_flags(cleaned)}}
+
+
 def run_summary(cleaned: DataFrame, scores: DataFrame) -> Document:
     """The summary of a load: the number of records, the count of each error flag and the whole score table."""
-    flags = error_flags(cleaned)
-    records, *counts = cleaned.agg(F.count("*"), *[F.count_if(column(flag)) for flag in flags]).first()
-    preface = RUN_SUMMARY_PREFACE.format(records=records, figures=_listed(flags, counts))
+    counts = [F.count_if(condition).alias(name) for name, condition in run_tallies(cleaned).items()]
+    return summary_of_tallies(cleaned.agg(*counts).first().asDict(), scores)
+
+
+def summary_of_tallies(tallies: Mapping[str, int], scores: DataFrame) -> Document:
+    """``run_summary`` from ``run_tallies`` that have already been counted."""
+    flags = {name: count for name, count in tallies.items() if name != "records"}
+    preface = RUN_SUMMARY_PREFACE.format(records=tallies["records"], figures=_listed(flags, flags.values()))
     exact_mean = or_zero(mean_in_cents(F.col("total_exposure"), F.col("agreement_count")))
     shown = scores.withColumn("avg_exposure", exact_mean)
     return _aligned(preface, shown, shown.agg(_longest_cells(shown)).first()[0], ["customer_id"])

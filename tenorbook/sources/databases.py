@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from numbers import Number
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenorbook.sources import files
 from tenorbook.sources.outputs import OutputFolder, UnknownTableError, checked_name, choose_columns
 
 LOCATION_SETTING = "spark.tenorbook.store.location"
@@ -16,6 +22,13 @@ LOCATION_SETTING = "spark.tenorbook.store.location"
 # JDBC connection properties and the settings they come from. Spark hides settings named "password" in its logs.
 CONNECTION_SETTINGS = {"user": "spark.tenorbook.store.user", "password": "spark.tenorbook.store.password"}
 
+# How the common databases say that a table is not there.
+_NO_SUCH_TABLE = re.compile(
+    r"(table|relation)\b.*\b(does not exist|doesn't exist|not found)|table_or_view_not_found|no such table"
+    r"|invalid object name",
+    re.IGNORECASE,
+)
+
 
 def key_ranges(key: str, boundaries: Sequence[object]) -> list[str]:
     """SQL conditions that split a table at the given key values, so that each row meets exactly one.
@@ -49,7 +62,9 @@ class Database:
     connections: int = 16
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Store the rows in place of what the table held."""
+        """Store the rows in place of what the table held, which must not be where they come from."""
+        if re.search(rf"(?i)JDBCRelation\({re.escape(name)}\)", rows._jdf.queryExecution().analyzed().toString()):
+            raise ValueError(f"Table {name!r} cannot be replaced by rows that are read from it.")
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, checked_name(name), mode="overwrite", properties=dict(self.properties))
 
@@ -59,8 +74,14 @@ class Database:
         That column should be indexed and have few repeats. Spark sends the chosen columns and any later filter
         to the database.
         """
-        key = checked_name(split_by or self._scan(checked_name(name)).columns[0])
-        ranges = key_ranges(key, self._boundaries(checked_name(name), key))
+        try:
+            first_column = self._scan(checked_name(name)).columns[0]
+        except (Py4JJavaError, PySparkException) as error:
+            if _NO_SUCH_TABLE.search(str(error)):
+                raise UnknownTableError(f"There is no table {name!r} in the database.") from error
+            raise
+        key = checked_name(split_by or first_column)
+        ranges = key_ranges(key, self._boundaries(name, key))
         return choose_columns(self._scan(name, ranges), name, columns)
 
     def _boundaries(self, name: str, key: str) -> list[object]:
@@ -97,7 +118,48 @@ class CatalogNamespace:
         return checked_name(f"{self.namespace}.{name}")
 
 
-def configured_store(spark: SparkSession) -> Database | CatalogNamespace | OutputFolder:
+Store = Database | CatalogNamespace | OutputFolder
+
+
+@dataclass(frozen=True)
+class TrackedTables:
+    """A job's tables in any store, with the ``OutputFolder``'s ways of telling which are complete and current.
+
+    A database cannot say that, so it is recorded in the job's own folder.
+    """
+
+    store: Store
+    outputs: OutputFolder
+
+    def has(self, name: str) -> bool:
+        """Whether the named table has been written to the end."""
+        return bool(files.read_marker(self.outputs.spark, self._record(name)))
+
+    def mark_stale(self, name: str) -> None:
+        """Stop counting the named table as complete until it is written again."""
+        files.write_marker(self.outputs.spark, self._record(name))
+
+    def replace(self, name: str, rows: DataFrame, tallies: Mapping[str, Column] | None = None) -> int:
+        """Replace the table and return the number of rows that it then holds."""
+        self.mark_stale(name)
+        self.store.replace(name, rows)
+        size, *counts = self.read(name).agg(F.count("*"), *map(F.count_if, (tallies or {}).values())).first()
+        files.write_marker(self.outputs.spark, self._record(name), json.dumps(dict(zip(tallies or (), counts))))
+        return size
+
+    def tallies(self, name: str) -> dict[str, int]:
+        """What was counted when the named table was written."""
+        return json.loads(files.read_marker(self.outputs.spark, self._record(name)))
+
+    def read(self, name: str) -> DataFrame:
+        """The named table."""
+        return self.store.read(name)
+
+    def _record(self, name: str) -> str:
+        return f"{self.outputs.claim('stored_tables')}/{checked_name(name)}"
+
+
+def configured_store(spark: SparkSession) -> Store:
     """The store that ``spark.tenorbook.store.location`` names: a JDBC URL, ``catalog:<namespace>`` or a folder.
 
     Without the setting it is a fresh folder in the cluster's shared folder.

@@ -7,10 +7,10 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,9 +111,18 @@ class OutputFolder:
         if self.has(name):
             files.write_marker(self.spark, self._record(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Store the rows as a Parquet table in place of what the name held; returns their number."""
-        return self._replace(name, rows, "parquet", {}, partition_by)
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), tallies: Mapping[str, Column] | None = None
+    ) -> int:
+        """Store the rows as a Parquet table in place of what the name held; returns their number.
+
+        The rows that meet each condition in ``tallies`` are counted during the write.
+        """
+        return self._replace(name, rows, "parquet", {}, partition_by, tallies)
+
+    def tallies(self, name: str) -> dict[str, int]:
+        """What was counted while the named table was written."""
+        return self._stored(name)["tallies"]
 
     def replace_csv(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = WORKSHEET_ROWS
@@ -133,10 +142,7 @@ class OutputFolder:
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read an output back with the schema it was written with, whole or with chosen columns."""
-        record = files.read_marker(self.spark, self._record(name))
-        if not record:
-            raise UnknownTableError(f"There is no complete table {name!r} in {self.location}.")
-        stored = json.loads(record)
+        stored = self._stored(name)
         schema = StructType.fromJson(stored["schema"]).toNullable()
         reader = self.spark.read.format(stored["format"]).schema(schema)
         if stored["format"] == "csv":
@@ -148,20 +154,33 @@ class OutputFolder:
     def _record(self, name: str) -> str:
         return posixpath.join(self.location, "_outputs", checked_name(name))
 
+    def _stored(self, name: str) -> dict:
+        record = files.read_marker(self.spark, self._record(name))
+        if not record:
+            raise UnknownTableError(f"There is no complete table {name!r} in {self.location}.")
+        return json.loads(record)
+
     def _replace(
-        self, name: str, rows: DataFrame, file_format: str, options: dict[str, str], partition_by: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str,
+        options: dict[str, str],
+        partition_by: Sequence[str],
+        tallies: Mapping[str, Column] | None = None,
     ) -> int:
         self.refuse_as_source(name, rows)
         self.mark_stale(name)
         path = self.claim(name)
         observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write
+        counts = [F.count_if(condition).alias(label) for label, condition in (tallies or {}).items()]
+        writer = rows.observe(observation, F.count("*").alias("_rows"), *counts).write
         writer.format(file_format).options(**options).partitionBy(*partition_by).mode("overwrite").save(
             path, partitionOverwriteMode="static"
         )
-        record = {"format": file_format, "options": options, "schema": rows.schema.jsonValue()}
+        row_count, counted = observation.get["_rows"], {label: observation.get[label] for label in tallies or ()}
+        record = {"format": file_format, "options": options, "schema": rows.schema.jsonValue(), "tallies": counted}
         files.write_marker(self.spark, self._record(name), json.dumps(record))
-        row_count = observation.get["rows"]
         logger.info("Wrote %d rows to %s.", row_count, path)
         return row_count
 

@@ -7,6 +7,8 @@ import pytest
 
 from tenorbook.jobs import agreement_load
 from tenorbook.jobs.agreement_load import AgreementLoad, StageOrderError, run_agreement_load
+from tenorbook.session import temporary_settings
+from tenorbook.sources.databases import LOCATION_SETTING
 from tenorbook.sources.export_files import HEADER
 from tests.helpers import book_table, rows, written_text
 
@@ -92,3 +94,17 @@ def test_a_load_never_reads_what_it_replaces(spark, source, outputs):
     with pytest.raises(ValueError, match="read from it"):
         load.seed(load.extract())
     assert load.extract().count() == 4
+
+
+def test_a_load_into_the_catalog_can_be_repeated_and_exports_csv(spark, source, outputs):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS loads")
+    results = []
+    with temporary_settings(spark, {LOCATION_SETTING: "catalog:loads"}):
+        for _ in range(2):
+            load = run_agreement_load(spark, source, outputs.location, export_csv=True)
+            results.append([rows(spark.table("loads.processed_agreements")), rows(load.customer_totals())])
+            assert written_text(outputs.path(agreement_load.SUMMARY)) == SUMMARY
+    assert results[0] == results[1] and len(results[0][0]) == 4
+    assert not Path(outputs.path(agreement_load.PROCESSED)).exists()
+    (boats,) = Path(outputs.path(agreement_load.EXPORT)).glob("*=BOAT/*.csv")
+    assert boats.read_text().startswith(HEADER)

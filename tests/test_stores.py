@@ -1,5 +1,6 @@
 """Named tables in the store that the configuration chooses."""
 
+import math
 from functools import reduce
 from unittest import mock
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tenorbook.plans import customer_care
 from tenorbook.session import temporary_settings
 from tenorbook.sources.databases import CONNECTION_SETTINGS, LOCATION_SETTING, configured_store, key_ranges
 from tenorbook.sources.outputs import UnknownColumnError, UnknownTableError
@@ -64,6 +66,26 @@ def test_a_database_table_is_read_in_ranges_that_hold_each_row_once(spark, split
     assert max(range_sizes) <= len(records) / 6
 
 
+def test_a_database_names_an_unknown_table_and_does_not_replace_its_own_source(spark):
+    database = store_at(spark, URL)
+    with mock.patch.object(DataFrameReader, "jdbc", lambda reader, url, relation, **_: spark.table(relation)):
+        with pytest.raises(UnknownTableError, match="no table 'nowhere'"):
+            database.read("nowhere")
+    from_ledger = mock.Mock()
+    from_ledger._jdf.queryExecution().analyzed().toString.return_value = "Relation [id#1] JDBCRelation(ledger)"
+    with pytest.raises(ValueError, match="read from it"):
+        database.replace("ledger", from_ledger)
+
+
+def test_customer_extracts_read_a_named_table_of_the_store(spark, tmp_path):
+    accounts = [("C1", "Ann", 5.5), ("C2", "Bo", math.nan)]
+    with temporary_settings(spark, {LOCATION_SETTING: str(tmp_path)}):
+        schema = "customer_id string, customer_name string, balance double"
+        configured_store(spark).replace("clients", table(spark, schema, accounts))
+        assert rows(customer_care.customer_balances(spark, "", "clients")) == [("C1", "Ann", 5.5), ("C2", "Bo", 0)]
+        assert rows(customer_care.customer_lookup(spark, "", "C2", "clients")) == [("C2", "Bo", 0)]
+
+
 def test_a_table_name_cannot_be_a_query(spark):
     with pytest.raises(ValueError, match="not a valid name"):
         store_at(spark, URL).read("(SELECT 1) one")
