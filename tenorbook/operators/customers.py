@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,13 @@ def customer_records_by_id(customers: DataFrame, accounts: DataFrame) -> DataFra
     return ids.join(lists, "id", "left").withColumn("records", F.coalesce("records", F.array().cast(_RECORDS)))
 
 
+def _net(balance: Column) -> Column:
+    """Aggregate: the sum. Balances beyond the range of a double are infinite, and opposite ones cancel one for one."""
+    is_infinite = F.abs(balance) == math.inf
+    surplus = F.sum(F.when(is_infinite, F.signum(balance)))
+    return F.when(surplus != 0, surplus * math.inf).otherwise(F.sum(F.when(~is_infinite, balance)))
+
+
 def customer_overview(
     customers: DataFrame, agreements: DataFrame, payments: DataFrame, accounts: DataFrame, as_of: dt.date
 ) -> DataFrame:
@@ -101,7 +109,7 @@ def customer_overview(
             F.bool_or(is_active).alias("is_active"),
         )
     )
-    balances = customer_balances(accounts).groupBy("id").sum("balance").toDF("customer_id", "balance")
+    balances = customer_balances(accounts).groupBy("id").agg(_net(F.col("balance"))).toDF("customer_id", "balance")
     return (
         customers.select("customer_id", "country", "segment")
         .join(from_ledger, "customer_id", "left")

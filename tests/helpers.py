@@ -76,8 +76,8 @@ def table(spark: SparkSession, schema: str, records: Iterable[Sequence]) -> Data
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
-def book_table(spark: SparkSession, name: str, *overrides: dict) -> DataFrame:
-    """One of the book's tables with a sound row for each dict, apart from the values that the dict gives."""
+def book_records(name: str, overrides: Iterable[dict]) -> list[list]:
+    """Rows for one of the book's tables: a sound one for each dict, apart from the values that the dict gives."""
     names = StructType.fromDDL(SCHEMAS[name]).names
     records = []
     for number, override in enumerate(overrides, start=1):
@@ -85,7 +85,12 @@ def book_table(spark: SparkSession, name: str, *overrides: dict) -> DataFrame:
         ids = {"agreement_id": agreement_id, "payment_id": number, "change_id": number, "link_id": number}
         assert set(override) <= set(names)
         records.append([{**DEFAULTS, **ids, **override}.get(column) for column in names])
-    return table(spark, SCHEMAS[name], records)
+    return records
+
+
+def book_table(spark: SparkSession, name: str, *overrides: dict) -> DataFrame:
+    """One of the book's tables with the ``book_records`` of the dicts."""
+    return table(spark, SCHEMAS[name], book_records(name, overrides))
 
 
 def _tuples(result: pa.Table) -> list[tuple]:
