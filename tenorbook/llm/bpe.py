@@ -2,6 +2,7 @@
 
 Encoded stretches of text form a monoid: two neighbours are joined by encoding a window around their border again,
 and the order of the joins does not matter. A text is halved until its leaves are short, and joined up again.
+Within a leaf or a window, bytes are merged by the compiled loop of ``tiktoken``.
 Documents are independent, so neither direction shuffles.
 """
 
@@ -141,7 +142,7 @@ def _broadcast(spark: SparkSession, vocabulary: Vocabulary):
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 2_048, text_column: str = "text"
+    documents: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 1_024, text_column: str = "text"
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text. There are no special tokens: their spellings are ordinary text.
 
@@ -163,7 +164,7 @@ def encode(
 
 
 def decode(
-    documents: DataFrame, vocabulary: Vocabulary, leaf_tokens: int = 2_048, ids_column: str = "token_ids"
+    documents: DataFrame, vocabulary: Vocabulary, leaf_tokens: int = 1_024, ids_column: str = "token_ids"
 ) -> DataFrame:
     """Add the bytes that each row's ids spell, as ``decoded``. Cast them to a string to get the text.
 

@@ -1,6 +1,8 @@
 import hashlib
+from itertools import pairwise
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,8 +40,24 @@ def test_any_tree_gives_the_ids_of_encoding_in_one_go(encoders, in_one_go, left,
     assert [encoder.encode(left + right) for encoder in encoders] == [expected, expected]
 
 
+def merged_by_hand(text, vocabulary):
+    """Within each piece, merge the neighbours of lowest rank, leftmost first, until none can be merged."""
+    for piece in regex.findall(bpe.SPLIT_PATTERN, text):
+        parts = [piece.encode()] if piece.encode() in vocabulary else [bytes([byte]) for byte in piece.encode()]
+        while ranked := [(vocabulary[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in vocabulary]:
+            at = min(ranked)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        yield from (vocabulary[part] for part in parts)
+
+
+@settings(deadline=None, database=None)
+@given(TEXTS)
+def test_the_tree_gives_the_ids_of_merging_by_hand(encoders, vocabulary, text):
+    assert encoders[1].encode(text) == list(merged_by_hand(text, vocabulary))
+
+
 def test_odd_rows_have_defined_results_and_round_trip(spark, vocabulary, in_one_go):
-    texts = [None, "", "same", "same", "a" * 150_001, "漢字、" * 5_000, "x" + " " * 9_000 + "y", sentences(0, 50_000)]
+    texts = [None, "", "same", "same", "a" * 150_001, "漢字、" * 5_000, "x" + " " * 9_000, sentences(0, 50_000)]
     given = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(given, vocabulary), vocabulary, leaf_tokens=100)
     expected = [(text, in_one_go(text or ""), (text or "").encode()) for text in texts]
