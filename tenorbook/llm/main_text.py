@@ -26,6 +26,9 @@ _FURNITURE_WORDS = {
     "notice", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Names that say what an element has or is about, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 
@@ -57,13 +60,12 @@ def _count(nodes: list[Node]) -> None:
 def _is_furniture(node: Node, page: Node) -> bool:
     """Whether the page itself marks the element as lying outside the article.
 
-    Wrappers of the whole content do not count, though they may be forms or be named like "with-sidebar". Nor
+    Wrappers of the whole content do not count, though they may be forms or be named like "sidebar-layout". Nor
     does the header of an article.
     """
-    words = {word.lower() for word in _NAME_WORDS.findall(node.names)} & _FURNITURE_WORDS
-    if node.tag in _FURNITURE_TAGS:
-        words.add(node.tag)
-    if not words or node.has_main or (words == {"header"} and node.article):
+    named = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE_NAME.sub("", node.names))}
+    words = (named & _FURNITURE_WORDS) | ({node.tag} & _FURNITURE_TAGS)
+    if not words or node.has_main or (words == {"header"} and (node.article or named & _ARTICLE_WORDS)):
         return False
     may_be_wrapper = node.has_title and (node.tag == "form" or node.tag not in _FURNITURE_TAGS)
     holds_most = 2 * (node.chars - node.link_chars) > page.chars - page.link_chars
@@ -102,13 +104,19 @@ def _rate(nodes: list[Node]) -> None:
                 parent.best = node.best
 
 
-def _select(page: Node) -> set[Node]:
+def _best_subtree(nodes: list[Node]) -> Node | None:
+    """The container of highest sum, within the page's titled articles or main content if it declares any."""
+    titled = [node for node in nodes if node.best and node.article is node and node.has_title]
+    scopes = titled or [node for node in nodes if node.best and node.is_main]
+    return max((scope.best for scope in scopes), key=lambda node: node.density_sum, default=nodes[0].best)
+
+
+def _select(page: Node, best: Node) -> set[Node]:
     """The subtrees that make up the article.
 
     The lowest density on the path from the body to the best subtree is the threshold. Further parts are looked for
     only through nodes that reach it, and only inside the element, if any, that the page calls its main content.
     """
-    best = page.best
     path = list(best.path_to_root())
     threshold = min(node.density for node in path)
     chosen = {best}
@@ -132,7 +140,7 @@ def _adjoining_prose(path: list[Node]) -> Iterator[Node]:
         return
     siblings = [child for child in part.parent.children if child.chars > child.link_chars]
     if part.parent.parent:
-        yield from (child for child in siblings if child.tag in _PROSE)
+        yield from (child for child in siblings if child.tag in _PROSE or child.has_title)
     else:
         yield from (child for child, below in zip(siblings, siblings[1:]) if below is part and child.tag in HEADINGS)
 
@@ -143,9 +151,9 @@ def _is_menu(node: Node) -> bool:
     return is_box and node.link_chars > _MENU_SHARE * node.chars and not has_prose
 
 
-def _blocks(page: Node, chosen: set[Node]) -> Iterator[str]:
+def _blocks(page: Node, best: Node) -> Iterator[str]:
     """The text of the chosen subtrees, block by block in page order, without the furniture inside them."""
-    protected = set(page.best.path_to_root())
+    chosen, protected = _select(page, best), set(best.path_to_root())
     waiting: list[tuple[Node | None, bool]] = [(page, False)]
     pieces = []
     while waiting:
@@ -169,9 +177,10 @@ def main_text(html: str) -> str:
     _count(nodes)
     _discount_furniture(nodes)
     _rate(nodes)
-    if nodes[0].best is None:
+    best = _best_subtree(nodes)
+    if best is None:
         return ""
-    blocks = (_WHITE_SPACE.sub(" ", block).strip() for block in _blocks(nodes[0], _select(nodes[0])) if block)
+    blocks = (_WHITE_SPACE.sub(" ", block).strip() for block in _blocks(nodes[0], best) if block)
     return "\n".join(filter(None, blocks))
 
 

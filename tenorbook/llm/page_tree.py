@@ -91,7 +91,10 @@ class _TreeBuilder(HTMLParser):
             self._close(*_IMPLIED_ENDS[tag])
         parent, given = self._open[-1], dict(attrs)
         role = given.get("role")
-        node = Node(tag, parent, names=" ".join(filter(None, (given.get("class"), given.get("id"), role))))
+        node = Node(tag, parent)
+        # Inside code, classes such as "comment" only colour the text.
+        if not self._innermost(("pre", "code")):
+            node.names = " ".join(filter(None, (given.get("class"), given.get("id"), role)))
         node.article = node if "article" in (tag, role) else parent.article
         node.is_main = "main" in (tag, role)
         is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")

@@ -23,7 +23,7 @@ LAYOUTS = {
         f"<footer>{NOISE}</footer></article><section id='comments'>{COMMENTS}</section></main><aside>{NOISE}</aside>"
     ),
     "named": (
-        f"<div class='cookieNotice'>{NOISE}</div><div class='page with-sidebar'><div class='post'><h1>Title</h1>"
+        f"<div class='cookieNotice'>{NOISE}</div><div class='sidebar-layout'><div class='post'><h1>Title</h1>"
         f"<p>{ONE}<div class='ad-slot'>{NOISE}</div><p>{TWO}<form>{NOISE}</form><p>{THREE}</div>"
         f"<div role='complementary'><p>{NOISE}</p></div></div>"
     ),
@@ -36,6 +36,10 @@ LAYOUTS = {
     ),
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{ONE}<br><br>{TWO}<br>{THREE}<tr><td>Imprint</table>",
     "one form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1><div>{BODY}</div></div></form>",
+    "blog": (
+        f"<div class='site-header'><h1>Site</h1></div><div class='post has-comments'>"
+        f"<div class='post-header'><h1>Title</h1></div><div class='post-body'>{BODY}</div></div>"
+    ),
     "bare": f"<title>Tab</title><h1>Title</h1>{BODY}<script>'</p>{NOISE}'</script><p hidden>{NOISE}</p><!-- {NOISE}",
 }
 
@@ -50,11 +54,17 @@ def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     assert main_text(page) == "A&amp;B <i> café 中xy link\n."
 
 
+def test_a_short_titled_article_wins_over_a_longer_unnamed_notice():
+    article = "<article><h1>Title</h1><pre>x <span class='comment'># why</span></pre></article>"
+    assert main_text(f"<div><p>{NOISE}</p></div>{article}") == "Title\nx # why"
+
+
 FRAGMENTS = ["<p>", "</p>", "<a>", "</a>", "<div>", "</div>", "<article>", "<main>", "<nav>", "<h1>", "<li>", "<br/>"]
+FRAGMENTS += ["<![x[", "<", "&#", "9" * 5_000, ";", "x", "two words", " "]
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "<![x[", "<", "&#", "9" * 5_000, ";", "x", "two words", " "]), max_size=20))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20))
 def test_no_tag_soup_is_an_error(fragments):
     assert all(line == line.strip() != "" for line in main_text("".join(fragments)).splitlines())
 

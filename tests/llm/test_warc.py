@@ -59,7 +59,7 @@ def test_exported_files_are_valid_and_read_back_exactly(spark, tmp_path):
     warc.archive_pages(table(spark, SCHEMA, PAGES), f"{tmp_path}/archive", min_revisit_bytes=1)
     restored = warc.restore_records(spark, f"{tmp_path}/archive")
     warc.write_warc_files(restored, f"{tmp_path}/files")
-    assert sorted(values(warc.read_warc_files(spark, f"{tmp_path}/files"), "record")) == sorted(values(restored, "record"))
+    assert rows(warc.read_warc_files(spark, f"{tmp_path}/files")) == rows(restored, "record")
 
     records = [each for file in (tmp_path / "files").glob("*.gz") for each in parse(gzip.open(file))]
     by_id = {fields["WARC-Record-ID"]: block for fields, block in records}
