@@ -49,7 +49,7 @@ def test_a_plan_is_run_with_a_parameter_and_its_result_stored(odd_book, outputs)
 def test_every_parameter_of_every_plan_can_be_set():
     for name in all_plans():
         for key, parameter in parameters_of(name).items():
-            value = parameter.default or "text"
+            value = "text" if parameter.default is None else parameter.default
             text = ",".join(value) if isinstance(value, tuple) else value
             assert parse_parameters(name, [f"{key}={text}"])[key] in (value, str(text).split(","))
 
