@@ -22,8 +22,12 @@ Known = Mapping[str, Column]
 REPEAT_WINDOW = 5
 
 
-def _repeated_lines(lines: Column) -> Column:
-    return F.size(lines) - F.size(F.array_distinct(lines))
+def _size(array: Column) -> Column:
+    return F.size(array).cast("long")
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -47,31 +51,21 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), starts_of_copies), covered))
 
     windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
-
-
-def _count(formula: Formula) -> Formula:
-    """A measure as a long, so that rules can multiply it freely."""
-
-    def widened(**needs: Column) -> Column:
-        return formula(**needs).cast("long")
-
-    widened.__signature__ = inspect.signature(formula)
-    return widened
+    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0).cast("long")
 
 
 MEASURES: Mapping[str, Formula] = {
     "words": words_of,
     "lines": lambda text: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-    "n_words": _count(lambda words: F.size(words)),
-    "n_lines": _count(lambda lines: F.size(lines)),
-    "word_chars": _count(lambda words: F.length(F.concat_ws("", words))),
-    "n_symbols": _count(lambda text: F.regexp_count(text, F.lit("[#*$%&|<>]"))),
-    "n_capitals": _count(lambda text: F.regexp_count(text, F.lit(r"\p{Lu}"))),
-    "n_non_letters": _count(lambda text: F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]"))),
-    "n_dup_lines": _count(_repeated_lines),
-    "n_repeat_words": _count(_words_in_repeated_windows),
-    "n_echoes": _count(lambda words: F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1)))),
+    "n_words": lambda words: _size(words),
+    "n_lines": lambda lines: _size(lines),
+    "word_chars": lambda words: F.length(F.concat_ws("", words)).cast("long"),
+    "n_symbols": lambda text: _matches(text, "[#*$%&|<>]"),
+    "n_capitals": lambda text: _matches(text, r"\p{Lu}"),
+    "n_non_letters": lambda text: _matches(text, r"[^\p{L}\p{M}\s]"),
+    "n_dup_lines": lambda lines: _size(lines) - _size(F.array_distinct(lines)),
+    "n_repeat_words": _words_in_repeated_windows,
+    "n_echoes": lambda words: _size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
 }
 
 BASE_RULES: Mapping[str, Formula] = {
