@@ -94,7 +94,7 @@ class _Version(NamedTuple):
         return 1 << math.isqrt(self.size // 4_000).bit_length()
 
 
-class _Survey(NamedTuple):
+class _Intake(NamedTuple):
     """What one pass over incoming rows shows."""
 
     size: int
@@ -150,7 +150,7 @@ class UpsertTable:
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert the rows, one per key, or replace the stored rows of their keys."""
-        self._deliver(batch, self._survey(rows), lambda: rows)
+        self._deliver(batch, self._take_in(rows), lambda: rows)
 
     def merge(
         self,
@@ -165,8 +165,8 @@ class UpsertTable:
         It is given, per incoming key, the aggregates, which must skip nulls, and the ``needed`` columns of the key's
         current row as the struct ``stored``, or null. The incoming rows are scanned more than once.
         """
-        survey = self._survey(incoming)
-        self._deliver(batch, survey, lambda: revise(self._beside_stored(incoming, survey, aggregates, needed)))
+        intake = self._take_in(incoming)
+        self._deliver(batch, intake, lambda: revise(self._beside_stored(incoming, intake, aggregates, needed)))
 
     def add(self, batch: str, increments: DataFrame) -> None:
         """Add the increments' other columns to those stored for their keys. A key may occur many times.
@@ -174,18 +174,18 @@ class UpsertTable:
         If the table has a column ``<name>_change``, it gets what the batch added to ``<name>``. A further delivery
         is refused, since the rows that it shares with the first would count twice.
         """
-        survey = self._survey(increments)
-        if any(version.batch == batch and version.checksum != survey.checksum for version in self._versions):
+        intake = self._take_in(increments)
+        if any(version.batch == batch and version.checksum != intake.checksum for version in self._versions):
             raise ReusedBatchError(f"Batch {batch!r} was added before with other rows; give these a name of their own.")
         changes = {name: F.col(f"{name}_change") for name in increments.columns if name not in self._keys}
 
         def new_totals() -> DataFrame:
             sums = [F.sum(name).alias(f"{name}_change") for name in changes]
             is_altered = reduce(operator.or_, [change != 0 for change in changes.values()])
-            altered = self._beside_stored(increments, survey, sums, list(changes)).where(is_altered)
+            altered = self._beside_stored(increments, intake, sums, list(changes)).where(is_altered)
             return altered.withColumns({name: or_zero(f"stored.{name}") + change for name, change in changes.items()})
 
-        self._deliver(batch, survey, new_totals)
+        self._deliver(batch, intake, new_totals)
 
     def read(self) -> DataFrame:
         """The current rows. The oldest version is only filtered, so it need not be shuffled while changes are few."""
@@ -226,19 +226,19 @@ class UpsertTable:
     def _part(self, parts: int) -> Column:
         return F.pmod(F.xxhash64(*[F.col(key).cast(self._schema[key].dataType) for key in self._keys]), F.lit(parts))
 
-    def _survey(self, incoming: DataFrame) -> _Survey:
+    def _take_in(self, incoming: DataFrame) -> _Intake:
         most_parts = max((version.parts for version in self._live_versions()), default=1)
         hashes = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))
         size, total, parts = incoming.agg(F.count("*"), hashes, F.collect_set(self._part(most_parts))).first()
-        return _Survey(size, f"{int(total or 0) % 2**64:016x}", parts)
+        return _Intake(size, f"{int(total or 0) % 2**64:016x}", parts)
 
     def _beside_stored(
-        self, incoming: DataFrame, survey: _Survey, aggregates: Sequence[Column], needed: Sequence[str]
+        self, incoming: DataFrame, intake: _Intake, aggregates: Sequence[Column], needed: Sequence[str]
     ) -> DataFrame:
         """One shuffle gathers both sides, and of the parts read only rows likely to have an incoming key enter it."""
         live = self._live_versions()
         touched = [
-            (F.col("version") == version.number) & F.col("part").isin({part % version.parts for part in survey.parts})
+            (F.col("version") == version.number) & F.col("part").isin({part % version.parts for part in intake.parts})
             for version in live
         ]
         parts = self._scan(live).where(reduce(operator.or_, touched, F.lit(False)))
@@ -253,10 +253,10 @@ class UpsertTable:
             .drop("_incoming")
         )
 
-    def _deliver(self, batch: str, survey: _Survey, rows: Callable[[], DataFrame]) -> None:
-        identity, number = (_checked_batch(batch), survey.checksum), len(self._versions)
+    def _deliver(self, batch: str, intake: _Intake, rows: Callable[[], DataFrame]) -> None:
+        identity, number = (_checked_batch(batch), intake.checksum), len(self._versions)
         if all((version.batch, version.checksum) != identity for version in self._versions):
-            self._store(rows(), _Version(number, number, survey.size, *identity))
+            self._store(rows(), _Version(number, number, intake.size, *identity))
             self._fold_if_due()
 
     def _fold_if_due(self) -> None:
