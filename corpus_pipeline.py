@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.llm import bpe
-from tenorbook.llm.corpus import WORD, pack, read_table, store, text_of, unpack
+from tenorbook.llm.corpus import WORD, pack, read_table, store, unpack
 from tenorbook.llm.jaccard import drop_near_duplicates
 from tenorbook.llm.lines import delete_repeated_lines
 from tenorbook.llm.mixing import mix_sources
@@ -51,14 +51,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one. The results replace columns of the same names.
     """
-    vocabulary = bpe.read_vocabulary(spark, VOCABULARY)
-    decoded = bpe.decode(bpe.encode(pack(docs, text=text_of("text")), vocabulary), vocabulary)
-    results = {
-        "token_ids": F.col("token_ids"),
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded") == F.col("text").cast("binary"),
-    }
-    return unpack(decoded, results).drop("text")
+    encoded = bpe.encode_and_verify(docs, bpe.read_vocabulary(spark, VOCABULARY))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [

@@ -15,13 +15,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import column
-from tenorbook.llm.corpus import text_of
+from tenorbook.llm.corpus import pack, text_of, unpack
 from tenorbook.sources.files import read_marker
 
 # How the public byte-level vocabularies cut a text into pieces, inside which alone bytes are merged.
@@ -38,6 +39,8 @@ _PREVIOUS_BORDER = regex.compile(_FIRM_BORDER, regex.REVERSE)
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
 _FIRST_REACH = 16
+# Texts are verified this many at a time, since their ids and decoded bytes are held together.
+_SLICE_ROWS = 1_000
 # The compiled splitter runs out of stack on about a million spaces in a row.
 _LONGEST_SPLIT = 100_000
 
@@ -76,6 +79,10 @@ class TreeEncoder:
             return self._splitting.encode_ordinary(text)
         return [token for piece in regex.findall(SPLIT_PATTERN, text) for token in self._unsplit.encode_ordinary(piece)]
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text of a batch."""
+        return pa.array([np.array(self.encode(text.as_py()), np.int32) for text in texts], pa.list_(pa.int32()))
+
     def encode(self, text: str) -> list[int]:
         """The ids of the whole text."""
         if len(text) <= self._leaf_chars:
@@ -118,6 +125,10 @@ class TreeDecoder:
         self._is_known = self._tokens.is_valid().to_numpy(zero_copy_only=False)
         self._leaf_tokens = leaf_tokens
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids of a batch."""
+        return pa.array([self.decode(ids.values) for ids in lists], pa.binary())
+
     def decode(self, ids: pa.Array | None) -> bytes | None:
         """The bytes that the ids spell; None if the list or an id is null or unknown."""
         if ids is None or ids.null_count:
@@ -156,9 +167,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(shared.value, leaf_chars)
-        for texts in batches:
-            yield pa.array([np.array(encoder.encode(text.as_py()), np.int32) for text in texts], pa.list_(pa.int32()))
+        yield from map(TreeEncoder(shared.value, leaf_chars).encode_all, batches)
 
     return documents.withColumn("token_ids", token_ids(F.make_valid_utf8(text_of(text_column))))
 
@@ -177,8 +186,29 @@ def decode(
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = TreeDecoder(shared.value, leaf_tokens)
-        for lists in batches:
-            yield pa.array([decoder.decode(ids.values) for ids in lists], pa.binary())
+        yield from map(TreeDecoder(shared.value, leaf_tokens).decode_all, batches)
 
     return documents.withColumn("decoded", decoded(column(ids_column)))
+
+
+def encode_and_verify(
+    documents: DataFrame, vocabulary: Vocabulary, leaf_size: int = 1_024, text_column: str = "text"
+) -> DataFrame:
+    """``encode``, and tell as ``round_trips`` whether the ids decode to the text again.
+
+    One worker does both, so the ids need not travel to a second one. Odd rows are treated as in ``encode``.
+    """
+    if leaf_size < 1:
+        raise ValueError("A leaf holds at least one character or token.")
+    shared = _broadcast(documents.sparkSession, vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, round_trips boolean")
+    def verified_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = TreeEncoder(shared.value, leaf_size), TreeDecoder(shared.value, leaf_size)
+        for texts in (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS)):
+            ids = encoder.encode_all(texts)
+            is_same = pc.equal(decoder.decode_all(ids), texts.cast(pa.binary()))
+            yield pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+
+    packed = pack(documents, result=verified_ids(F.make_valid_utf8(text_of(text_column))))
+    return unpack(packed, {name: F.col("result")[name] for name in ("token_ids", "round_trips")})

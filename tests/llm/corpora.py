@@ -15,6 +15,10 @@ from tests.helpers import assert_same_rows, rows, table
 
 DOCUMENTS = "doc_id long, text string"
 
+# What a physical plan shows if it leaves the JVM, and if it pairs all rows.
+PYTHON_STEP = re.compile("EvalPython|InArrow|InPandas|ExistingRDD")
+CROSS_JOIN = re.compile("CartesianProduct|NestedLoopJoin")
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -56,10 +60,13 @@ def assert_passed_through(result: DataFrame, *names: str) -> None:
     assert rows(found) == [(1, True, "mine", *["mine"] * len(names))]
 
 
-def assert_plan_matches_sql(spark: SparkSession, folder: str, name: str, table_name: str = "documents") -> None:
-    actual = getattr(plans, name)(spark, folder).toArrow()
+def assert_plan_matches_sql(spark: SparkSession, folder: str, name: str, table_name: str = "documents") -> DataFrame:
+    """Compare the named plan with its SQL, and return its result."""
+    result = getattr(plans, name)(spark, folder)
+    actual = result.toArrow()
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/{table_name}.parquet").create_view(table_name)
         expected = connection.sql(plans.plain_sql(name)).to_arrow_table()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*([tuple(row.values()) for row in each.to_pylist()] for each in (actual, expected)))
+    return result

@@ -65,6 +65,13 @@ def test_odd_rows_have_defined_results_and_round_trip(spark, vocabulary, in_one_
     assert_passed_through(result)
 
 
+def test_verified_ids_stay_with_their_rows_across_slices(spark, vocabulary, in_one_go):
+    texts = [None, *(f"text {number}" for number in range(2_500))]
+    result = bpe.encode_and_verify(documents(spark, enumerate(texts), partitions=1), vocabulary, leaf_size=3)
+    expected = [(text, in_one_go(text or ""), True) for text in texts]
+    assert_same_rows(rows(result, "text", "token_ids", "round_trips"), expected)
+
+
 def test_over_a_million_spaces_in_a_row_are_encoded(vocabulary):
     tokens = {rank: token for token, rank in vocabulary.items()}
     text = "a" + " " * 1_100_000 + "b"

@@ -7,6 +7,7 @@ import pytest
 from tenorbook.llm.jaccard import Similarity, drop_near_duplicates, group_near_duplicates, similar_pairs
 from tests.helpers import assert_same_rows, rows
 from tests.llm.corpora import (
+    CROSS_JOIN,
     assert_passed_through,
     assert_plan_matches_sql,
     documents,
@@ -122,5 +123,6 @@ def test_an_empty_table_gives_an_empty_one(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_plan_matches_its_sql(spark, sample_book):
-    assert_plan_matches_sql(spark, sample_book, "near_duplicate_groups")
+def test_the_plan_matches_its_sql_without_a_cross_join(spark, sample_book, physical_plans):
+    result = assert_plan_matches_sql(spark, sample_book, "near_duplicate_groups")
+    assert not CROSS_JOIN.search(physical_plans(result))

@@ -9,7 +9,7 @@ from tenorbook.llm.corpus import read_table
 from tenorbook.llm.lines import delete_repeated_lines
 from tenorbook.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.helpers import assert_same_rows, rows, table
-from tests.llm.corpora import assert_passed_through, documents, prose, with_clashing_columns, words
+from tests.llm.corpora import PYTHON_STEP, assert_passed_through, documents, prose, with_clashing_columns, words
 
 FOOTER = "Printed on recycled electrons."
 
@@ -96,7 +96,9 @@ def test_an_empty_table_gives_an_empty_one(spark):
     assert delete_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_the_sample_corpus_is_deduplicated_as_by_brute_force(spark, data_root):
+def test_the_sample_corpus_is_deduplicated_as_by_brute_force_and_inside_the_jvm(spark, data_root, physical_plans):
     folder = str(data_root / "sf0.001")
     given = rows(read_table(spark, folder, "documents"), "doc_id", "text")
-    assert_same_rows(worded_lines(plans.line_dedup(spark, folder)), brute_force(given))
+    result = plans.line_dedup(spark, folder)
+    assert_same_rows(worded_lines(result), brute_force(given))
+    assert not PYTHON_STEP.search(physical_plans(result))

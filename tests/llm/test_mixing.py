@@ -75,9 +75,8 @@ def test_weights_rotate_by_code_point_with_null_last(spark):
 
 
 def test_the_plan_meets_the_targets_found_by_resharing(spark, sample_book):
-    given = {doc_id: (len(words(text)), source) for doc_id, text, source in rows(
-        read_table(spark, sample_book, "documents"), "doc_id", "text", "source"
-    )}
+    corpus = rows(read_table(spark, sample_book, "documents"), "doc_id", "text", "source")
+    given = {doc_id: (len(words(text)), source) for doc_id, text, source in corpus}
     sizes, squares, taken = Counter(), Counter(), Counter()
     for size, source in given.values():
         sizes[source] += size

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tenorbook.llm.quality import RULES, Trial, apply_rules, keep_good_documents, order_rules, try_rules
 from tests.helpers import assert_same_rows, rows
 from tests.llm.corpora import (
+    PYTHON_STEP,
     assert_passed_through,
     assert_plan_matches_sql,
     documents,
@@ -86,5 +87,6 @@ def test_an_empty_table_gives_an_empty_one(spark):
     assert apply_rules(documents(spark, [])).collect() == []
 
 
-def test_the_plan_matches_its_sql(spark, sample_book):
-    assert_plan_matches_sql(spark, sample_book, "quality_verdicts")
+def test_the_plan_matches_its_sql_without_python_or_a_shuffle(spark, sample_book, physical_plans):
+    plan = physical_plans(assert_plan_matches_sql(spark, sample_book, "quality_verdicts"))
+    assert not PYTHON_STEP.search(plan) and "Exchange" not in plan
