@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ from tenorbook.sources.outputs import OutputFolder
 from tests.helpers import AS_IF_LARGE
 from tests.odd_book import write_book, write_odd_book
 
+QUICK_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        # On small tables the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On small tables the JVM's optimising compiler costs more time than it saves, and so does its slower way of
+        # starting the helper process that sets each local file's permissions.
+        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {QUICK_LAUNCH}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
