@@ -159,4 +159,5 @@ def remove_repeated_passages(
         "removed_words": or_no_spans(found),
         "n_removed": total_length(or_no_spans(found)),
     }
-    return unpack(shards.rows.join(spans, "row_no", "left"), results)
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    return unpack(shards.rows.join(spans.hint("shuffle_hash"), "row_no", "left"), results)
