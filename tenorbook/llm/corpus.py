@@ -16,9 +16,10 @@ from tenorbook.sources.workspace import materialise
 # In Spark's regular expressions, white space is the space and the five controls from tab to carriage return.
 WORD = r"\S+"
 
-# For steps that move whole texts: small batches to Python, and no shuffle files kept once the step is stored.
+# For steps that move whole texts: small batches to Python, compact files, and no shuffle files kept afterwards.
 STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
