@@ -6,7 +6,7 @@ Hubs are salted by ``lookup_join``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -197,12 +197,15 @@ def _paths_from_junctions(edges: DataFrame) -> DataFrame:
     return materialise(_shortest(chained.union(first_edges).toDF("root", "node", "steps")))
 
 
-def _bypass(paths: DataFrame, frontier: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _bypass(paths: DataFrame, improvements: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Take out a share of the nodes with at most three neighbours, which never adds to the pairs of neighbours.
 
     Returns the paths that remain, those through such nodes joined up, and the paths that led into them. A node goes
-    if it hashes below its neighbours of that kind, so no two adjacent ones do.
+    if it hashes below its neighbours of that kind, so no two adjacent ones do. Paths into nodes that are no further
+    out than the whole frontier can improve nothing, and go too.
     """
+    frontier, seed = improvements[-1], len(improvements)
+    settled = _union(improvements).where(F.col("hops") <= frontier.agg(F.min("hops")).first()[0]).select("node")
     ends = paths.select("root", "node")
     neighbours = ends.union(ends.select("node", "root")).toDF("node", "neighbour").distinct()
     degrees = neighbours.groupBy("node").count()
@@ -211,7 +214,7 @@ def _bypass(paths: DataFrame, frontier: DataFrame, seed: int) -> tuple[DataFrame
     is_lower = F.xxhash64(F.lit(seed), "node") <= F.xxhash64(F.lit(seed), "neighbour")
     chosen = materialise(thin.join(rivals.where(is_lower).select("neighbour").toDF("node"), "node", "left_anti"))
     into = lookup_join(paths, chosen, ["node"], "left_semi")
-    others = lookup_join(paths, chosen, ["node"], "left_anti")
+    others = lookup_join(paths, chosen.union(settled), ["node"], "left_anti")
     detours = into.select(F.col("node").alias("root"), F.struct("root", "steps").alias("before"))
     joined = lookup_join(others, detours, ["root"], "left", sample_from=paths).select(
         F.coalesce("before.root", "root"), "node", F.col("steps") + or_zero("before.steps")
@@ -228,7 +231,7 @@ def _search_junctions(paths: DataFrame, origins: DataFrame) -> DataFrame:
     improvements, bypassed, remaining = [origins], [], True
     while remaining:
         if len(improvements) > _PASSES_BEFORE_BYPASSING:
-            paths, into = _bypass(paths, improvements[-1], seed=len(bypassed))
+            paths, into = _bypass(paths, improvements)
             bypassed.append(into)
         offers = _offers(paths, improvements[-1]).withColumn("is_new", F.lit(True))
         known = likely_matches(_union(improvements), offers, ["node"]).withColumn("is_new", F.lit(False))
