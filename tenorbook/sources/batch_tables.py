@@ -7,7 +7,7 @@ import operator
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -191,6 +191,11 @@ class UpsertTable:
         """The current rows. The oldest version is only filtered, so it need not be shuffled while changes are few."""
         return self._current(self._live_versions())
 
+    def likely_matches(self, batch: DataFrame) -> DataFrame:
+        """All current rows whose key occurs in the batch, and maybe others, read from only the parts that hold them."""
+        parts = self._take_in(batch.select(*self._keys)).parts
+        return likely_matches(self._current(self._live_versions(), parts), batch, self._keys)
+
     def rows_of_batch(self, batch: str) -> DataFrame:
         """The rows that an applied batch inserted or replaced."""
         return self._scan([version for version in self._versions if version.batch == batch]).drop("version", "part")
@@ -206,18 +211,25 @@ class UpsertTable:
             number = live[0].since - 1
         return live
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[_Version], parts: Sequence[int] | None = None) -> DataFrame:
         schema = f"{self._schema.toDDL()}, version int, part int"
         if not versions:
             return empty_table(self._spark, schema)
         partitions = [posixpath.join(self._path, f"version={version.number}") for version in versions]
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*partitions)
+        rows = self._spark.read.schema(schema).option("basePath", self._path).parquet(*partitions)
+        if parts is None:
+            return rows
+        touched = [
+            (F.col("version") == version.number) & F.col("part").isin({part % version.parts for part in parts})
+            for version in versions
+        ]
+        return rows.where(reduce(operator.or_, touched))
 
-    def _current(self, versions: Sequence[_Version]) -> DataFrame:
-        unchanged = self._scan(versions[:1]).drop("version", "part")
+    def _current(self, versions: Sequence[_Version], parts: Sequence[int] | None = None) -> DataFrame:
+        unchanged = self._scan(versions[:1], parts).drop("version", "part")
         if len(versions) < 2:
             return unchanged
-        changed, row = self._scan(versions[1:]), F.struct(*self._schema.names)
+        changed, row = self._scan(versions[1:], parts), F.struct(*self._schema.names)
         newest = changed.groupBy(*self._keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
         changed_keys = changed.select(*[F.col(key).alias(f"changed_{key}") for key in self._keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self._keys]
@@ -236,13 +248,7 @@ class UpsertTable:
         self, incoming: DataFrame, intake: _Intake, aggregates: Sequence[Column], needed: Sequence[str]
     ) -> DataFrame:
         """One shuffle gathers both sides, and of the parts read only rows likely to have an incoming key enter it."""
-        live = self._live_versions()
-        touched = [
-            (F.col("version") == version.number) & F.col("part").isin({part % version.parts for part in intake.parts})
-            for version in live
-        ]
-        parts = self._scan(live).where(reduce(operator.or_, touched, F.lit(False)))
-        stored = likely_matches(parts, incoming, self._keys)
+        stored = likely_matches(self._scan(self._live_versions(), intake.parts), incoming, self._keys)
         candidates = stored.select(*self._keys, "version", F.struct(*needed).alias("stored"))
         return (
             incoming.withColumn("_is_incoming", F.lit(True))
@@ -278,3 +284,28 @@ class UpsertTable:
         entry = "_".join([f"{version.number:010d}", *map(str, version[1:])])
         files.write_marker(self._spark, posixpath.join(self._path, "_applied", entry))
         self._versions.append(version)
+
+
+class StaticLookup:
+    """A table in which a running job looks up the keys of batch after batch.
+
+    The first batch scans it, as a job that only catches up may get no other. For the second it is stored in parts by
+    key, and from then on a batch reads only its own parts.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys, self._has_served = rows, keys, False
+
+    def likely_matches(self, batch: DataFrame) -> DataFrame:
+        """All rows whose key occurs in the batch, and maybe others."""
+        if self._has_served:
+            return self._in_parts.likely_matches(batch)
+        self._has_served = True
+        return likely_matches(self._rows, batch, self._keys)
+
+    @cached_property
+    def _in_parts(self) -> UpsertTable:
+        scratch = OutputFolder.fresh(self._rows.sparkSession, "lookup")
+        table = UpsertTable(scratch, "rows", self._rows.schema.toNullable().toDDL(), self._keys)
+        table.create(self._rows)
+        return table

@@ -1,7 +1,7 @@
 """Streaming jobs on the payment feed.
 
 Agreements are joined batch by batch and not inside the streaming plan, so that only those of the batch
-are shuffled, and its hot agreements can be found and salted.
+are read and shuffled, and its hot agreements can be found and salted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tenorbook.functions.numbers import percentage, total
 from tenorbook.functions.terms import DORMANCY_DAYS, currency_code, has_status, is_silent
 from tenorbook.operators.dormancy import last_payments
 from tenorbook.operators.skew import lookup_join
-from tenorbook.sources.batch_tables import AppendTable, PeriodTable, UpsertTable
+from tenorbook.sources.batch_tables import AppendTable, PeriodTable, StaticLookup, UpsertTable
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.pruning import likely_matches
 from tenorbook.sources.workspace import materialise
@@ -27,8 +27,12 @@ def _each_payment_once(feed: DataFrame, *columns: Column | str) -> DataFrame:
     return once_per_id(feed.select("payment_id", "agreement_id", *columns), "payment_id")
 
 
-def _with_agreement(batch: DataFrame, agreements: DataFrame, how: str) -> DataFrame:
-    return lookup_join(batch, likely_matches(agreements, batch, ["agreement_id"]), ["agreement_id"], how)
+def _by_agreement(agreements: DataFrame, *columns: Column | str) -> StaticLookup:
+    return StaticLookup(agreements.select("agreement_id", *columns), ["agreement_id"])
+
+
+def _with_agreement(batch: DataFrame, agreements: StaticLookup, how: str) -> DataFrame:
+    return lookup_join(batch, agreements.likely_matches(batch), ["agreement_id"], how)
 
 
 def _add_once(totals: UpsertTable, batch: str, increments: DataFrame) -> None:
@@ -49,7 +53,7 @@ class PaymentIngest(StreamJob):
 
     def __init__(self, outputs: OutputFolder, agreements: DataFrame) -> None:
         super().__init__(outputs)
-        self._payers = agreements.select("agreement_id", "customer_id", currency_code(), F.lit(True).alias("is_known"))
+        self._payers = _by_agreement(agreements, "customer_id", currency_code(), F.lit(True).alias("is_known"))
         self.accepted = AppendTable(outputs, "accepted_payments", self._SCHEMA)
         self.quarantine = AppendTable(outputs, "quarantined_payments", self._SCHEMA)
 
@@ -87,7 +91,7 @@ class DailyCollections(StreamJob):
 
     def __init__(self, outputs: OutputFolder, agreements: DataFrame, max_delay_hours: int = 72) -> None:
         super().__init__(outputs)
-        self._currencies = agreements.select("agreement_id", currency_code())
+        self._currencies = _by_agreement(agreements, currency_code())
         self._daily = UpsertTable(outputs, "daily_collections", self._SCHEMA, ["paid_day", "currency"])
         self._max_delay = dt.timedelta(hours=max_delay_hours)
 
@@ -128,7 +132,7 @@ class RollingLateRate(StreamJob):
 
     def __init__(self, outputs: OutputFolder, agreements: DataFrame, weeks: int = 12, more_than: int = 100) -> None:
         super().__init__(outputs)
-        self._asset_types = agreements.select("agreement_id", "asset_type")
+        self._asset_types = _by_agreement(agreements, "asset_type")
         self._weekly = UpsertTable(outputs, "weekly_lateness", self._SCHEMA, ["week", "asset_type"])
         self._weeks, self._more_than = weeks, more_than
 
@@ -180,7 +184,7 @@ class DormancyWatch(StreamJob):
         days: int = DORMANCY_DAYS,
     ) -> None:
         super().__init__(outputs)
-        self._payers, self._days = agreements.select("agreement_id", "customer_id"), days
+        self._payers, self._days = _by_agreement(agreements, "customer_id"), days
         self._clock = UpsertTable(outputs, "feed_clock", "feed string, as_of date", ["feed"])
         self._watched = UpsertTable(
             outputs, "watched_customers", self._SCHEMA, ["customer_id"], sort_by=["last_payment_date"]
@@ -198,7 +202,7 @@ class DormancyWatch(StreamJob):
         news = (
             rows.groupBy("agreement_id")
             .agg(last_paid)
-            .join(likely_matches(self._payers, rows, ["agreement_id"]), "agreement_id")
+            .join(self._payers.likely_matches(rows), "agreement_id")
             .select("customer_id", "paid_at")
         )
         if as_of != before:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tenorbook.sources.batch_tables import AppendTable, PeriodTable, ReusedBatchError, UpsertTable
+from tenorbook.sources.batch_tables import AppendTable, PeriodTable, ReusedBatchError, StaticLookup, UpsertTable
 from tests.helpers import rows, stop_at_marker, table
 
 SCHEMA = "key string, amount bigint"
@@ -98,6 +98,13 @@ def test_sixteen_tiny_batches_are_folded_without_rewriting_the_table(spark, outp
     assert (current.count(), current.where("amount = -1").count()) == (100_000, 16)
 
 
+def test_from_its_second_batch_a_lookup_reads_one_part_for_one_key(spark):
+    lookup = StaticLookup(spark.range(100_000).selectExpr("string(id) AS key", "id AS amount"), ["key"])
+    first, second = (lookup.likely_matches(amounts(spark, {"7": 0})) for _ in range(2))
+    assert rows(first.where("key = '7'")) == rows(second.where("key = '7'")) == [("7", 7)]
+    assert second.count() < 100_000 / 7
+
+
 def test_periods_are_read_alone_and_a_repeated_batch_counts_once(spark, outputs):
     log = PeriodTable(outputs, "log", SCHEMA)
     assert rows(log.read()) == []
