@@ -35,19 +35,29 @@ _WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 # Blocks that are part of running text. They are never taken for the whole article.
 _PROSE = HEADINGS | {"blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "ul"}
 
-# A second dense subtree belongs to the article if it is marked up like the first, or has this share of its sum.
+# A second dense subtree belongs to the article if it has this share of the first one's sum.
 _RIVAL_SHARE = 0.5
 # Inside the article, a box is a menu if it has so many links and they hold this share of its characters.
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
 
+def _has_paragraph(node: Node) -> bool:
+    return any(child.tag == "p" and child.chars > child.link_chars for child in node.children)
+
+
+def _is_menu(node: Node) -> bool:
+    is_box = node.tag in BLOCKS and node.tag != "p" and node.links >= _MENU_LINKS
+    return is_box and node.link_chars > _MENU_SHARE * node.chars and not _has_paragraph(node)
+
+
 def _count(nodes: list[Node]) -> None:
     """Add up characters, tags and links from the leaves to the root."""
     for node in reversed(nodes):
         node.has_title |= node.tag == "h1"
         node.has_main |= node.is_main
-        if node.tag == "a":
+        if node.is_linked:
             node.link_chars = node.chars
+        node.is_menu = _is_menu(node)
         if parent := node.parent:
             parent.chars += node.chars
             parent.link_chars += node.link_chars
@@ -77,7 +87,7 @@ def _discount_furniture(nodes: list[Node]) -> None:
     for node in nodes[1:]:
         node.is_furniture = node.parent.is_furniture or (bool(node.tag) and _is_furniture(node, nodes[0]))
     for node in reversed(nodes):
-        is_noise = node.is_furniture or node.tag == "a"
+        is_noise = node.is_furniture or node.is_linked
         node.link_chars = node.chars if is_noise else sum(child.link_chars for child in node.children)
 
 
@@ -111,25 +121,35 @@ def _best_subtree(nodes: list[Node]) -> Node | None:
     return max((scope.best for scope in scopes), key=lambda node: node.density_sum, default=nodes[0].best)
 
 
+def _is_twin(node: Node, best: Node) -> bool:
+    """Whether a sibling is marked up like the best subtree. Nameless boxes and cells say nothing."""
+    return (node.tag, node.names) == (best.tag, best.names) and (bool(best.names) or best.tag in ("article", "section"))
+
+
+def _belongs_with(rival: Node, best: Node) -> bool:
+    """Whether a second dense subtree is a further part of the article, or its title and lead."""
+    is_opening = rival.has_title and _has_paragraph(rival)
+    return is_opening or rival.density_sum >= _RIVAL_SHARE * best.density_sum > 0
+
+
 def _select(page: Node, best: Node) -> set[Node]:
     """The subtrees that make up the article.
 
     The lowest density on the path from the body to the best subtree is the threshold. Further parts are looked for
-    only through nodes that reach it, and only inside the element, if any, that the page calls its main content.
+    only through nodes that reach it, and no further out than the article, main content or title around the best.
     """
     path = list(best.path_to_root())
     threshold = min(node.density for node in path)
     chosen = {best}
-    waiting = [best.article or next((node for node in path if node.is_main), page)]
+    waiting = [best.article or next((node for node in path if node.is_main or node.has_title), page)]
     while waiting:
         node = waiting.pop()
         if node.best and node.density >= threshold:
-            rival = node.best
-            is_twin = (rival.parent, rival.tag, rival.names) == (best.parent, best.tag, best.names)
-            is_twin &= bool(best.names) or best.tag != "div"
-            if is_twin or rival.density_sum >= _RIVAL_SHARE * best.density_sum > 0:
-                chosen.add(rival)
+            if _belongs_with(node.best, best):
+                chosen.add(node.best)
             waiting += node.children
+    if best.parent:
+        chosen.update(node for node in best.parent.children if _is_twin(node, best) and node.density >= threshold)
     return {node.article or node for node in chosen} | (set() if best.article else set(_adjoining_prose(path)))
 
 
@@ -145,12 +165,6 @@ def _adjoining_prose(path: list[Node]) -> Iterator[Node]:
         yield from (child for child, below in zip(siblings, siblings[1:]) if below is part and child.tag in HEADINGS)
 
 
-def _is_menu(node: Node) -> bool:
-    is_box = node.tag in BLOCKS and node.tag != "p" and node.links >= _MENU_LINKS
-    has_prose = any(child.tag == "p" and child.density for child in node.children)
-    return is_box and node.link_chars > _MENU_SHARE * node.chars and not has_prose
-
-
 def _blocks(page: Node, best: Node) -> Iterator[str]:
     """The text of the chosen subtrees, block by block in page order, without the furniture inside them."""
     chosen, protected = _select(page, best), set(best.path_to_root())

@@ -48,7 +48,7 @@ class Node:
     children: list[Node] = field(default_factory=list)
     article: Node | None = None
     """The nearest element, itself included, that the page calls an article."""
-    is_main = has_main = has_title = is_unseen = is_furniture = False
+    is_main = has_main = has_title = is_unseen = is_linked = is_furniture = is_menu = False
     chars = link_chars = tags = links = 0
     density = density_sum = 0.0
     best = None
@@ -78,6 +78,7 @@ class _TreeBuilder(HTMLParser):
                 self._depths[self._open.pop().tag].pop()
 
     def _add(self, node: Node) -> None:
+        node.is_linked |= node.parent.is_linked
         if not node.is_unseen:
             node.parent.children.append(node)
             self.nodes.append(node)
@@ -96,7 +97,7 @@ class _TreeBuilder(HTMLParser):
         if not self._innermost(("pre", "code")):
             node.names = " ".join(filter(None, (given.get("class"), given.get("id"), role)))
         node.article = node if "article" in (tag, role) else parent.article
-        node.is_main = "main" in (tag, role)
+        node.is_main, node.is_linked = "main" in (tag, role), tag == "a" and "href" in given
         is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
         node.is_unseen = bool(parent.is_unseen or tag in _UNSEEN or is_hidden)
         self._add(node)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tenorbook.llm import plans
 from tenorbook.llm.corpus import read_table
 from tenorbook.llm.main_text import extract_main_text, main_text
-from tests.helpers import assert_same_rows, rows, table
+from tests.helpers import assert_same_rows, rows, table, values
 from tests.llm.corpora import assert_passed_through, sentences, with_clashing_columns, words
 
 ONE, TWO, THREE, NOISE = (sentences(seed, 50) for seed in range(4))
@@ -40,6 +40,10 @@ LAYOUTS = {
         f"<div class='site-header'><h1>Site</h1></div><div class='post has-comments'>"
         f"<div class='post-header'><h1>Title</h1></div><div class='post-body'>{BODY}</div></div>"
     ),
+    "cards": (
+        f"<div><h1>Title</h1>{BODY}</div><div><p>{NOISE}</p><p>{NOISE}</p></div>"
+        f"<a href='/next'><div>{COMMENTS}</div></a>"
+    ),
     "bare": f"<title>Tab</title><h1>Title</h1>{BODY}<script>'</p>{NOISE}'</script><p hidden>{NOISE}</p><!-- {NOISE}",
 }
 
@@ -59,8 +63,8 @@ def test_a_short_titled_article_wins_over_a_longer_unnamed_notice():
     assert main_text(f"<div><p>{NOISE}</p></div>{article}") == "Title\nx # why"
 
 
-FRAGMENTS = ["<p>", "</p>", "<a>", "</a>", "<div>", "</div>", "<article>", "<main>", "<nav>", "<h1>", "<li>", "<br/>"]
-FRAGMENTS += ["<![x[", "<", "&#", "9" * 5_000, ";", "x", "two words", " "]
+FRAGMENTS = ["<p>", "</p>", "<a href>", "</a>", "<div>", "</div>", "<article>", "<main>", "<nav>", "<h1>", "<li>"]
+FRAGMENTS += ["<br/>", "<![x[", "<", "&#", "9" * 5_000, ";", "x", "two words", " "]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -87,10 +91,18 @@ def test_odd_rows_have_defined_results(spark):
     assert extract_main_text(given.limit(0)).collect() == []
 
 
+def marked_article(page: str) -> str:
+    blocks = re.split(r"</?(?:h1|p|b|br)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(filter(None, (" ".join(words(html.unescape(block))) for block in blocks)))
+
+
 def test_the_plan_gives_exactly_the_articles_of_the_sample_pages(spark, data_root):
-    folder, expected = str(data_root / "sf0.1"), []
-    for page_id, url, page in rows(read_table(spark, folder, "pages")):
-        blocks = re.split(r"</?(?:h1|p|b|br)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
-        text = "\n".join(filter(None, (" ".join(words(html.unescape(block))) for block in blocks)))
-        expected.append((page_id, url, text, len(text)))
-    assert_same_rows(rows(plans.page_articles(spark, folder)), expected)
+    folder = str(data_root / "sf0.1")
+    articles = [(page_id, url, marked_article(page)) for page_id, url, page in rows(read_table(spark, folder, "pages"))]
+    assert_same_rows(rows(plans.page_articles(spark, folder)), [(*row, len(row[2])) for row in articles])
+
+
+def test_density_alone_finds_most_articles_in_pages_stripped_of_all_hints(spark, sample_book):
+    pages = values(read_table(spark, sample_book, "pages"), "html")
+    stripped = [re.sub(r"<(/?)(article|nav|footer)>", r"<\1div>", page).replace(' class="ad"', "") for page in pages]
+    assert sum(main_text(bare) == marked_article(page) for bare, page in zip(stripped, pages)) > 0.9 * len(pages)
