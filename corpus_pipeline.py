@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenorbook.functions.columns import column
 from tenorbook.llm import bpe
-from tenorbook.llm.corpus import WORD, pack, read_table, store, unpack
+from tenorbook.llm.corpus import WORD, read_table, store, unpack
 from tenorbook.llm.jaccard import drop_near_duplicates
 from tenorbook.llm.lines import delete_repeated_lines
 from tenorbook.llm.mixing import mix_sources
@@ -28,12 +29,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` follows a shortened text. Null and empty texts stay, and so do repeated rows, which are one document.
     """
-    shortened = delete_repeated_lines(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    others = F.struct(*[column(name) for name in docs.columns if name != "text"])
+    shortened = delete_repeated_lines(docs.select("doc_id", "text", others.alias("row")))
     text, is_untouched = F.col("text"), F.col("n_removed_lines") == 0
     results = {"text": text}
     if "n_chars" in docs.columns:
         results["n_chars"] = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length(text))
-    return unpack(shortened.where(is_untouched | text.rlike(WORD)), results)
+    return unpack(shortened.where(is_untouched | text.rlike(WORD)), results).select(*map(column, docs.columns))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
