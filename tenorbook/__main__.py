@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 from tenorbook.jobs.agreement_load import run_agreement_load
 from tenorbook.jobs.change_merge import AgreementTable, RiskScoreTable
+from tenorbook.jobs.customer_extracts import CustomerExtracts
 from tenorbook.jobs.payment_merge import PaymentTable
 from tenorbook.plans.catalogue import all_plans, parameters_of, parse_parameters, plain_sql
 from tenorbook.reports.bundle import write_report_bundle
 from tenorbook.session import build_session
 from tenorbook.sources.book import SCHEMAS, Book
-from tenorbook.sources.databases import LOCATION_SETTING
+from tenorbook.sources.databases import LOCATION_SETTING, configured_store
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.streaming.agreements import ErrorMonitor, ExportCleaner, RiskScorer
 from tenorbook.streaming.feeds import open_stream
@@ -75,6 +76,13 @@ def _load(arguments: argparse.Namespace) -> None:
     run_agreement_load(_session(arguments), arguments.source, arguments.output, arguments.csv)
 
 
+def _extract_customers(arguments: argparse.Namespace) -> None:
+    """Write the three customer balance extracts from named tables of the store."""
+    spark = _session(arguments)
+    extracts = CustomerExtracts(OutputFolder(spark, arguments.output))
+    extracts.replace(configured_store(spark), arguments.customers, arguments.accounts, arguments.id)
+
+
 def _merge_changes(arguments: argparse.Namespace) -> None:
     """Merge a batch of changes into the stored agreements and risk scores, which start from the book's ledger."""
     spark = _session(arguments)
@@ -143,6 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, source="CSV file, or folder of them", output="folder for the load's outputs")
     load.add_argument("--csv", action="store_true", help="write the export by asset type as CSV, for spreadsheets")
 
+    command(
+        "extract-customers",
+        _extract_customers,
+        customers="name of the table of customers",
+        accounts="name of the table of account rows",
+        id="the customer id to look up",
+        output="folder for the extracts",
+    )
+
     merging = {
         "data": _BOOK_HELP,
         "source": "the batch, as Parquet",

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tenorbook.functions.numbers import TOTAL, or_zero, total
 from tenorbook.operators.cleaning import clean_agreements, is_flagged
 from tenorbook.operators.exposure import risk_scores
+from tenorbook.operators.skew import lookup_join
 from tenorbook.reports.text import run_tallies, summary_of_tallies
 from tenorbook.sources import export_files, files
 from tenorbook.sources.asset_folders import AssetTypeExport
-from tenorbook.sources.databases import LOCATION_SETTING, TrackedTables, configured_store
+from tenorbook.sources.databases import LOCATION_SETTING, Store, TrackedTables, configured_store
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.workspace import empty_table
 
@@ -42,15 +43,19 @@ class AgreementLoad:
     twice. Before a stage replaces its output, all that was made from the old one is marked stale: after a
     stop, no output of an earlier run can be mistaken for, or mixed with, those of the new one.
 
-    If the session names a store (see ``configured_store``), the raw, processed and score tables go there instead,
-    and only files stay below the location. With ``export_csv`` the export by asset type opens in a spreadsheet.
+    If a store is given, or the session names one (see ``configured_store``), the raw, processed and score tables go
+    there instead, and only files stay below the location. With ``export_csv`` the export by asset type opens in a
+    spreadsheet.
     """
 
-    def __init__(self, spark: SparkSession, location: str, export_csv: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, export_csv: bool = False, store: Store | None = None
+    ) -> None:
         self.spark, self._export_csv = spark, export_csv
         self.outputs = OutputFolder(spark, location)
-        has_store = spark.conf.get(LOCATION_SETTING, None)
-        self.tables = TrackedTables(configured_store(spark), self.outputs) if has_store else self.outputs
+        if store is None and spark.conf.get(LOCATION_SETTING, None):
+            store = configured_store(spark)
+        self.tables = self.outputs if store is None else TrackedTables(store, self.outputs)
         self.by_asset_type = AssetTypeExport(self.outputs, EXPORT)
 
     def run(self, source: str | DataFrame) -> None:
@@ -120,6 +125,14 @@ class AgreementLoad:
             .withColumn("exported_count", or_zero("exported_count"))
         )
 
+    def exported_with_exposure(self) -> DataFrame:
+        """The rows of the export by asset type, each with its customer's ``total_exposure`` from the score table."""
+        exported = self.by_asset_type.read()
+        scores = self._output_of("score", SCORES).select("customer_id", "total_exposure")
+        processed = self._output_of("process", PROCESSED)
+        joined = lookup_join(exported, scores, ["customer_id"], "left", sample_from=processed)
+        return joined.select(*exported.columns, "total_exposure")
+
     def control_totals(self) -> DataFrame:
         """Row counts and amounts read back from each ``output``, to check that they stem from one run."""
         no_type, no_amount = F.lit(None).cast("string"), F.lit(None).cast(TOTAL)

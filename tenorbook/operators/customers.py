@@ -79,6 +79,16 @@ def customer_records_by_id(customers: DataFrame, accounts: DataFrame) -> DataFra
     return ids.join(lists, "id", "left").withColumn("records", F.coalesce("records", F.array().cast(_RECORDS)))
 
 
+def customer_record_rows(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The records of ``customer_records_by_id``, one to a row, so that no customer's are gathered in one task.
+
+    A customer without records has one row with a null name and balance.
+    """
+    ids, balances = customers.select(F.col("customer_id").alias("id")), customer_balances(accounts)
+    without_records = ids.join(balances.select("id").distinct(), "id", "left_anti")
+    return lookup_join(balances, ids, ["id"], "left_semi").unionByName(without_records, allowMissingColumns=True)
+
+
 def _net(balance: Column) -> Column:
     """Aggregate: the sum. Balances beyond the range of a double are infinite, and opposite ones cancel one for one."""
     is_infinite = F.abs(balance) == math.inf

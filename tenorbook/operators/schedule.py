@@ -42,18 +42,19 @@ def instalment_schedule(agreements: DataFrame) -> DataFrame:
     )
 
 
-def instalments_by_month(agreements: DataFrame, keys: Sequence[str], after: dt.date) -> DataFrame:
-    """Per key and ``month`` number, the instalments due after the given day, without expanding any schedule.
+def instalments_by_month(agreements: DataFrame, keys: Sequence[str], after: dt.date | None = None) -> DataFrame:
+    """Per key and ``month`` number, all instalments or those due after a day, without expanding any schedule.
 
     ``instalment_count`` and ``amount_due`` cover them all; ``ending_count`` counts those that are the last.
     """
     start = month_number("start_date")
+    skipped = F.greatest(instalments_due_by(F.lit(after)), F.lit(0)) if after else F.lit(0)
     first, last = F.col("first_month"), F.col("last_month")
     spans = (
         with_instalment_count(agreements)
         .groupBy(
             *keys,
-            (start + F.greatest(instalments_due_by(F.lit(after)), F.lit(0)) + 1).alias("first_month"),
+            (start + skipped + 1).alias("first_month"),
             (start + F.col("instalments")).alias("last_month"),
         )
         .agg(F.count("*").alias("agreements"), F.sum("monthly_payment").alias("amount"))
@@ -85,6 +86,19 @@ def cash_flow_runoff(agreements: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def days_past_due(paid: Column, day: Column) -> Column:
+    """How long the oldest instalment that the sum paid does not cover has been due on the day; 0 if none is due."""
+    oldest_uncovered = quotient(F.greatest(paid, F.lit(0)), F.col("monthly_payment")) + 1
+    waiting = F.when(oldest_uncovered <= F.col("instalments"), F.datediff(day, due_date(oldest_uncovered)))
+    return F.greatest(waiting, F.lit(0))
+
+
+def age_band(days: Column) -> Column:
+    """The age band of arrears that are so many days past due."""
+    bands = [F.when(days <= most_days, band) for band, most_days in AGE_BANDS.items()]
+    return F.coalesce(*bands, F.lit(OLDEST_BAND))
+
+
 def arrears_ageing(agreements: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
     """How far each active agreement is behind on ``as_of``, and the age of its oldest uncovered instalment."""
     paid = (
@@ -93,9 +107,7 @@ def arrears_ageing(agreements: DataFrame, payments: DataFrame, as_of: dt.date) -
         .agg(F.sum("amount_paid").alias("amount_paid"))
     )
     instalments_due = F.least("instalments", instalments_due_by(F.lit(as_of)))
-    oldest_uncovered = quotient(F.greatest("amount_paid", F.lit(0)), F.col("monthly_payment")) + 1
-    days = F.when(F.col("arrears") > 0, F.datediff(F.lit(as_of), due_date(oldest_uncovered))).otherwise(0)
-    bands = [F.when(F.col("days_past_due") <= most_days, band) for band, most_days in AGE_BANDS.items()]
+    days = days_past_due(F.col("amount_paid"), F.lit(as_of))
     return (
         with_instalment_count(agreements.where(has_status("active")))
         .where(instalments_due > 0)
@@ -104,7 +116,7 @@ def arrears_ageing(agreements: DataFrame, payments: DataFrame, as_of: dt.date) -
         .withColumn("amount_paid", or_zero("amount_paid"))
         .withColumn("arrears", F.greatest(F.col("amount_due") - F.col("amount_paid"), F.lit(0)).cast(TOTAL))
         .select("agreement_id", "amount_due", "amount_paid", "arrears", days.alias("days_past_due"))
-        .withColumn("age_band", F.coalesce(*bands, F.lit(OLDEST_BAND)))
+        .withColumn("age_band", age_band(F.col("days_past_due")))
     )
 
 

@@ -28,6 +28,7 @@ _SQL_FOLDER = resources.files(__package__) / "sql"
 _PARSERS = {
     "str": str,
     "int": int,
+    "float": float,
     "bool": lambda text: bool(["false", "true"].index(text.lower())),
     "dt.date": dt.date.fromisoformat,
     "Sequence[str]": lambda text: text.split(","),

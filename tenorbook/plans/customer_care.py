@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorbook.jobs.customer_extracts import CustomerExtracts
 from tenorbook.operators import customers, dormancy, names
 from tenorbook.plans import BOOKS_CLOSE
 from tenorbook.sources.book import Book
@@ -54,6 +55,22 @@ def customer_record_pages(spark: SparkSession, data_dir: str, page_size: int = 1
     return customers.record_pages(Book(spark, data_dir).customer_accounts, page_size)
 
 
+def customer_extract_run(
+    spark: SparkSession, data_dir: str, customer_id: str | None = "CU-000000001", location: str | None = None
+) -> DataFrame:
+    """Stage customers and accounts in the configured store, write the three balance extracts, and return them.
+
+    ``extract_name`` is ``balances`` for all account rows, ``lookup`` for the requested id's and ``by_id`` for those
+    of known customers, where a customer without any has one row with a null name and balance.
+    """
+    book, store = Book(spark, data_dir), configured_store(spark)
+    store.replace("staged_customers", book.customers)
+    store.replace("staged_customer_accounts", book.customer_accounts)
+    extracts = CustomerExtracts(OutputFolder.given_or_fresh(spark, location))
+    extracts.replace(store, "staged_customers", "staged_customer_accounts", customer_id)
+    return extracts.read()
+
+
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who may be on file twice, under different ids with almost the same name.
 

@@ -70,6 +70,20 @@ def agreement_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.control_totals()
 
 
+def agreement_store_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Run the load twice in the configured store, and return its spreadsheet export with each customer's exposure.
+
+    The raw, processed and score tables are named tables that other systems can query; the store's other tables are
+    left alone. The CSV sheets, the quarantine and the summary are files. The second run must leave no trace of the
+    first.
+    """
+    source, store = restore_archive(Book(spark, data_dir)), configured_store(spark)
+    load = AgreementLoad(spark, location or new_folder(spark, "load"), export_csv=True, store=store)
+    load.run(source)
+    load.run(source)
+    return load.exported_with_exposure()
+
+
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw agreements under a name, replace them by the cleaned ones, and return what the name holds.
 

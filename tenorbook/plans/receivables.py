@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenorbook.operators import currency, estimates, lateness, payment_states, payments, schedule
+from tenorbook.jobs.month_end import close_months
+from tenorbook.operators import currency, estimates, lateness, payment_states, payments, provision, schedule
+from tenorbook.operators.balances import Period
 from tenorbook.plans import BOOKS_CLOSE, BOOKS_OPEN
 from tenorbook.sources.book import Book
 from tenorbook.sources.outputs import OutputFolder
@@ -80,6 +82,40 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.payment_allocation(book.agreements, book.payments)
 
 
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: dt.date = BOOKS_OPEN,
+    last_month: dt.date = BOOKS_CLOSE,
+    location: str | None = None,
+) -> DataFrame:
+    """Store each agreement's month-end balances, and reconcile billing and collections to them month by month.
+
+    A balance is the instalments due less all payments, so it is negative for an agreement that has paid ahead. A
+    month is named by any of its days. The close fails if a month's movements do not lead to its stored balances.
+    """
+    book, outputs = Book(spark, data_dir), OutputFolder.given_or_fresh(spark, location)
+    return close_months(book.agreements, book.payments, Period(first_month, last_month), outputs)
+
+
+def credit_loss_provision(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = BOOKS_CLOSE,
+    loss_given_default: float = provision.LOSS_GIVEN_DEFAULT,
+    location: str | None = None,
+) -> DataFrame:
+    """Store the expected credit loss on every open agreement, and return it.
+
+    The loss is what is still to be paid, times the chance of falling over 90 days behind, times the share then lost.
+    That chance is what became of agreements of the same asset type and age of arrears over the past year.
+    """
+    book, outputs = Book(spark, data_dir), OutputFolder.given_or_fresh(spark, location)
+    losses = provision.credit_loss_provision(book.agreements, book.payments, as_of, loss_given_default)
+    outputs.replace("provisions", losses)
+    return outputs.read("provisions")
+
+
 def collections_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly collections per country, each payment converted at the rate of its day.
 
