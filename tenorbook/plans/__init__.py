@@ -9,6 +9,7 @@ import datetime as dt
 
 # The calendar that plans assume. Operators take such dates as arguments.
 BOOKS_OPEN = dt.date(2022, 1, 1)
+YEAR_OPENS = dt.date(2025, 1, 1)
 LEDGER_DAY = dt.date(2025, 6, 30)
 FEED_OPENS = dt.date(2025, 7, 1)
 PREVIOUS_CLOSE = dt.date(2025, 9, 30)

@@ -1,4 +1,4 @@
-"""Customers: their balances, their doubles, and who has fallen silent."""
+"""Customers: their balances, their doubles, who has fallen silent and who has left."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenorbook.jobs.customer_archive import CustomerArchive
 from tenorbook.jobs.customer_extracts import CustomerExtracts
 from tenorbook.operators import customers, dormancy, names
-from tenorbook.plans import BOOKS_CLOSE
+from tenorbook.plans import BOOKS_CLOSE, YEAR_OPENS
 from tenorbook.sources.book import Book
 from tenorbook.sources.databases import configured_store
 from tenorbook.sources.outputs import OutputFolder
@@ -108,3 +109,23 @@ def dormancy_spells(spark: SparkSession, data_dir: str, as_of: dt.date = BOOKS_C
     """
     book = Book(spark, data_dir)
     return dormancy.dormancy_spells(book.agreements, book.payments, as_of)
+
+
+def archive_ended_customers(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = YEAR_OPENS, location: str | None = None
+) -> DataFrame:
+    """Move customers whose business has ended to an archive, and return each customer's place and row counts.
+
+    Their agreements, payments and account rows go with them, which keeps the live tables small. The live tables are
+    the job's own copies, so the book is only read. As after a stop between two tables, one job begins the move and
+    another finishes it from what is stored.
+    """
+    outputs = OutputFolder.given_or_fresh(spark, location)
+    stopped = CustomerArchive(outputs)
+    stopped.create(Book(spark, data_dir))
+    stopped.begin(cutoff)
+    stopped.move("agreements")
+
+    restarted = CustomerArchive(outputs)
+    restarted.resume()
+    return restarted.census()
