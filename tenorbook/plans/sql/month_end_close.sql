@@ -1,5 +1,6 @@
 WITH ${instalments},
-billable AS (SELECT agreement_id, upper(currency) AS currency FROM agreements SEMI JOIN instalments USING (agreement_id)),
+billable AS (
+    SELECT agreement_id, upper(currency) AS currency FROM agreements SEMI JOIN instalments USING (agreement_id)),
 entries AS (
     SELECT agreement_id, last_day(due_date) AS booked, monthly_payment AS debit, 0 AS credit FROM instalments
     UNION ALL
