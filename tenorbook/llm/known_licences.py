@@ -1,7 +1,8 @@
-"""The standard catalogue for licence scans: short licences in full, and the one-line notices that name a licence."""
+"""The standard catalogue for licence scans: common licences in full, and the notices that name a licence."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from importlib import resources
 from itertools import product
@@ -44,6 +45,27 @@ _NOTICE_OPENINGS = (
     ("", "a", "the", "the terms of the"),
 )
 
+# Titles that a short licence goes by besides its own names.
+_OTHER_TITLES = {
+    "Apache-2.0": ("Apache Software License 2.0",),
+    "BSD-2-Clause": ("BSD License",),
+    "BSD-3-Clause": ("BSD License",),
+}
+
+# Passages that a short licence is also published with, each after the standard one that it replaces.
+_OTHER_WORDINGS = {
+    "BSD-3-Clause": (
+        "Neither the name of the copyright holder nor the names of its contributors may",
+        "The name of the author may not",
+    ),
+    "ISC": ("and/or", "and"),
+    "MIT": ("this permission notice", "this permission notice (including the next paragraph)"),
+}
+
+# What follows this line in a long licence only tells how to apply it, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_LONG_SUFFIX = "_full"
+
 
 def _versioned_names(name: str, version: str) -> Iterator[str]:
     numbers = {version, version.removesuffix(".0")}
@@ -54,23 +76,46 @@ def _versioned_names(name: str, version: str) -> Iterator[str]:
         yield f"{name} {version} International License"
 
 
-def _notices() -> Iterator[tuple[str, str]]:
-    yield ALL_RIGHTS_RESERVED, "All rights reserved."
-    openings = [" ".join(words) for words in product(*_NOTICE_OPENINGS)]
+def _names() -> dict[str, list[str]]:
+    """All the names of each licence, by its identifier."""
+    names = defaultdict(list)
     for stem, versions, aliases in _FAMILIES:
         for version, name in product(versions or [None], (stem, *aliases)):
             identifier = f"{stem}-{version}" if version else stem
-            names = _versioned_names(name, version) if version else (name, f"{name} License")
-            yield from ((identifier, f"{opening} {spelled}.") for opening, spelled in product(openings, names))
-            for suffix in ("", "-only", "-or-later") if stem.endswith("GPL") else ("",):
-                yield identifier + suffix, f"SPDX-License-Identifier: {identifier}{suffix}"
+            names[identifier] += _versioned_names(name, version) if version else (name, f"{name} License")
+    return names
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    yield ALL_RIGHTS_RESERVED, "All rights reserved."
+    openings = [" ".join(words) for words in product(*_NOTICE_OPENINGS)]
+    for identifier, names in _names().items():
+        yield from ((identifier, f"{opening} {name}.") for opening, name in product(openings, names))
+        for suffix in ("", "-only", "-or-later") if "GPL" in identifier else ("",):
+            yield identifier + suffix, f"SPDX-License-Identifier: {identifier}{suffix}"
+
+
+def _short_forms(identifier: str, text: str) -> set[str]:
+    """A short licence in each of its wordings, without the title on its first line and under each usual one."""
+    own_title, _, body = text.partition("\n")
+    names = (own_title, *_names()[identifier], *_OTHER_TITLES.get(identifier, ()))
+    titles = ["", *map(" ".join, product(("", "The"), names, ("", f"({identifier})")))]
+    bodies = (body, body.replace(*_OTHER_WORDINGS.get(identifier, ("", ""))))
+    return set(map("\n".join, product(titles, bodies)))
+
+
+def _long_forms(text: str) -> set[str]:
+    """A long licence with and without what follows its terms."""
+    terms, end, _ = text.partition(_END_OF_TERMS)
+    return {text, terms, terms + end}
 
 
 def _full_texts() -> Iterator[tuple[str, str]]:
-    """The texts in ``licence_texts``, each with and without the title on its first line."""
+    """The texts in ``licence_texts``, in each form in which they are commonly published."""
     for file in (resources.files(__package__) / "licence_texts").iterdir():
-        text = file.read_text("utf-8")
-        yield from ((file.name.removesuffix(".txt"), form) for form in (text, text.partition("\n")[2]))
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        forms = _long_forms(text) if name.endswith(_LONG_SUFFIX) else _short_forms(name, text)
+        yield from ((name.removesuffix(_LONG_SUFFIX), form) for form in forms)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:

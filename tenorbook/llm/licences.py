@@ -24,6 +24,7 @@ EQUIVALENT_SPELLINGS = {
     "authoris": "authoriz",
     "behaviour": "behavior",
     "centre": "center",
+    "expressed": "express",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
@@ -40,19 +41,40 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# Clauses into which a project writes its own name, with * in the name's place.
+NAMING_CLAUSES = (
+    "neither the name * may be used to endorse",
+    "the name * may not be used to endorse",
+    "software is provided by * as is",
+    "in no event shall * be liable",
+)
+_LONGEST_NAME = 160
+
 # Comment marks and other decoration before a line's first letter or digit.
 _MARGIN = r"(?m)^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = (
     rf"{_MARGIN}(?:copyright\W{{0,3}}(?:\(c\)|©|\d{{4}}|[<\[{{]y)|©|\(c\) *(?:\d{{4}}|copyright))[^\n]*"
     r"(?:\n[^\p{L}\n]*+all rights reserved[^\p{L}\n]*+$)?"
 )
-_LIST_MARK = rf"{_MARGIN}\(?(?:\d{{1,2}}|[a-z])[.)][ \t]"
+# Further down, a line that begins with the word but has no year or sign may well be the middle of a sentence.
+_OPENING_COPYRIGHT_LINE = rf"\A\W*+copyright [^\n]{{1,{_LONGEST_NAME}}}(?=\n[^\p{{L}}\n]*+\n)"
+# A mark in brackets goes wherever it stands, since wrapping can bring it to the start of a line.
+_LIST_MARK = rf"{_MARGIN}(?:\d{{1,2}}|[a-z])[.)][ \t]|\((?:\d{{1,2}}|[a-z])\)"
 _NEITHER_LETTER_NOR_DIGIT = r"[^\p{L}\p{N}\n]+"
 
 
+def _without_name(text: Column, clause: str) -> Column:
+    """The text without the name in each such clause, however the clause is wrapped or punctuated."""
+    before, after = (r"\W++".join(part.split()) for part in clause.split("*"))
+    return F.regexp_replace(text, rf"(?s){before}.{{1,{_LONGEST_NAME}}}?\b{after}", clause)
+
+
 def canonical_lines(text: Column) -> Column:
-    """A text in lower case and standard spelling, without copyright lines, list marks, punctuation and spaces."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), _LIST_MARK, "")
+    """A text's letters and digits in lower case and standard spelling, without copyright lines, names or list marks."""
+    plain = F.lower(text)
+    for omitted in (_COPYRIGHT_LINE, _OPENING_COPYRIGHT_LINE, _LIST_MARK):
+        plain = F.regexp_replace(plain, omitted, "")
+    plain = reduce(_without_name, NAMING_CLAUSES, plain)
     respelled = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), plain)
     return F.regexp_replace(respelled, _NEITHER_LETTER_NOR_DIGIT, "")
 
@@ -75,7 +97,8 @@ def scan_licences(
     """Look up each whole text, and each of its paragraphs and lines, among known licences.
 
     ``catalogue`` has a ``licence`` name and a ``text`` per row, and defaults to ``known_licences``. A text matches
-    only as a whole, so a licence with a clause added, or a sentence that merely mentions one, does not.
+    only as a whole, so a licence with a clause added, or a sentence that merely mentions one, does not. Whatever
+    stands in a name's place in one of the ``NAMING_CLAUSES``, up to 160 characters, is taken for a name.
 
     Each row gives its id, the ``canonical_sha256`` of its text, the ``licence`` that the whole text is (null if
     none, the first by name if several), and the sorted ``licences`` found anywhere in it. Null and empty texts match

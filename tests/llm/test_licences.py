@@ -17,8 +17,17 @@ NOTICES = {
 }
 
 
+def published(licence):
+    return (resources.files("tenorbook.llm") / "licence_texts" / f"{licence}.txt").read_text()
+
+
 def body(licence):
-    return (resources.files("tenorbook.llm") / "licence_texts" / f"{licence}.txt").read_text().partition("\n")[2]
+    return published(licence).partition("\n")[2]
+
+
+def assert_recognised_as(spark, cases):
+    result = scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+    assert dict(rows(result, "doc_id", "licence")) == dict(enumerate(licence for _, licence in cases))
 
 
 def test_licences_are_recognised_through_layout_and_spelling_but_not_through_changed_terms(spark):
@@ -42,6 +51,39 @@ def test_licences_are_recognised_through_layout_and_spelling_but_not_through_cha
     ]
 
 
+def test_titles_and_the_names_that_a_project_fills_in_do_not_matter(spark):
+    # The holders, and the changes to the licences, are made up for the test.
+    named = (
+        body("BSD-3-Clause")
+        .replace("the copyright holder nor", "Nobody & Sons,\nLtd. nor")
+        .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "NOBODY")
+        .replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "NOBODY")
+    )
+    cases = [
+        (f"The MIT License (MIT)\n\nCopyright (c) 2031 Nobody\n{body('MIT')}", "MIT"),
+        (f"Copyright Nobody and other contributors\n{body('MIT')}", "MIT"),
+        (body("ISC").replace("and/or", "and"), "ISC"),
+        (f"New BSD License\n{named}", "BSD-3-Clause"),
+        (named.replace("without specific prior written permission", "at any time"), None),
+        (named.replace("NOBODY BE LIABLE", f"NOBODY {prose(0, 40)} BE LIABLE"), None),
+        (f"The MIT License\n{body('ISC')}", None),
+    ]
+    assert_recognised_as(spark, cases)
+
+
+def test_long_licences_are_recognised_with_or_without_their_appendix_but_not_with_further_terms(spark):
+    # The holder and the further term are made up for the test.
+    apache = published("Apache-2.0_full")
+    terms = apache.partition("END OF TERMS")[0]
+    cases = [
+        *[(published(f"{licence}_full"), licence) for licence in ("CC0-1.0", "GPL-2.0", "GPL-3.0", "MPL-2.0")],
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody"), "Apache-2.0"),
+        ("\n\n".join(" ".join(paragraph.split()) for paragraph in terms.split("\n\n")), "Apache-2.0"),
+        (f"{apache}\nNo use on Sundays.", None),
+    ]
+    assert_recognised_as(spark, cases)
+
+
 def test_odd_rows_have_defined_results_with_a_catalogue_too_large_to_broadcast(spark, monkeypatch, as_if_large):
     monkeypatch.setattr("tenorbook.llm.licences.MAX_BROADCAST_DIGESTS", 0)
     entries = [("B", "Use it."), ("A", "use it"), ("A", "USE IT"), ("blank", "..."), (None, "x"), ("none", None)]
