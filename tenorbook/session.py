@@ -36,13 +36,17 @@ def is_on_one_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the session has not chosen itself."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = False) -> Iterator[None]:
+    """Apply settings for the length of the block. Those that the session has chosen itself stay, unless overridden."""
+    current = {key: spark.conf.get(key, None) for key in settings}
+    replaced = {key: value for key, value in current.items() if override or value is None}
+    for key in replaced:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+        for key, value in replaced.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
