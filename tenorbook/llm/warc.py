@@ -34,6 +34,8 @@ _SCHEMAS = {
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
+# A record can only be found from the one before it, so a task must read a file from its start.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "256g", "spark.sql.files.openCostInBytes": "256g"}
 
 
 def sha1_base32(content: Column) -> Column:
@@ -231,9 +233,10 @@ def _take_records(pending: bytearray) -> Iterator[bytes]:
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the gzipped WARC files at a path. A malformed or cut record is an error.
+    """Each ``record`` of the files named ``*.gz`` or ``*.warc`` at or below a path. A malformed or cut one is an error.
 
-    A task streams a file in pieces that end at blank lines, so it never holds much more than one record.
+    A task streams a file in pieces that end at blank lines, so it never holds much more than one record. Spark would
+    split plain files, so their records are read at once, with splitting turned off, and kept in the shared folder.
     """
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,5 +250,11 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         if pending:
             raise ValueError("A WARC file ends in the middle of a record.")
 
-    pieces = spark.read.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz")
-    return pieces.select(F.col("value").cast("binary")).mapInArrow(reassemble, "record binary")
+    def records_in(names: str) -> DataFrame:
+        pieces = spark.read.text(path, lineSep=_BLANK_LINE, pathGlobFilter=names, recursiveFileLookup=True)
+        return pieces.select(F.col("value").cast("binary")).mapInArrow(reassemble, "record binary")
+
+    gzipped = records_in("*.gz")
+    with temporary_settings(spark, _WHOLE_FILES, override=True):
+        plain = records_in("*.warc")
+        return gzipped.union(store(plain)) if plain.inputFiles() else gzipped

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenorbook.llm import plans, warc
+from tenorbook.session import temporary_settings
 from tests.helpers import assert_same_rows, rows, table, values
 from tests.llm.corpora import with_clashing_columns
 
@@ -85,6 +86,18 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     assert pq.read_table(tmp_path / "archive/payloads")["payload"].to_pylist().count(image) == 1
 
 
+def test_plain_and_gzipped_files_in_nested_folders_are_read_whole_however_small_the_splits(spark, tmp_path):
+    nested = record("resource", "text/plain", b"\r\n" * 5 + bytes(range(256)))
+    records = [record("resource", "application/warc", nested * count) for count in range(30)]
+    (tmp_path / "day=2").mkdir()
+    (tmp_path / "first.warc").write_bytes(b"".join(records[:10]))
+    (tmp_path / "day=2/second.warc").write_bytes(b"".join(records[10:20]))
+    (tmp_path / "day=2/third.warc.gz").write_bytes(gzip.compress(b"".join(records[20:])))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert sorted(values(warc.read_warc_files(spark, str(tmp_path)), "record")) == sorted(records)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1k"
+
+
 def test_a_cut_file_is_refused(spark, tmp_path):
     # Deliberately damaged for the test.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("resource", "text/plain", b"x" * 50)[:-20]))
