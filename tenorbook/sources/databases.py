@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from numbers import Number
@@ -13,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType
 
 from tenorbook.sources import files
 from tenorbook.sources.outputs import OutputFolder, UnknownTableError, checked_name, choose_columns
@@ -29,13 +31,16 @@ _NO_SUCH_TABLE = re.compile(
     re.IGNORECASE,
 )
 
+# Types that every database can sort, and reads back from a literal exactly. What Spark calls a string may be neither.
+_SPLITTABLE = (IntegralType, DecimalType, DateType)
+
 
 def key_ranges(key: str, boundaries: Sequence[object]) -> list[str]:
     """SQL conditions that split a table at the given key values, so that each row meets exactly one.
 
-    The boundaries must ascend in the database's own sort order. Rows without a key get their own condition.
+    ``key`` is a checked or quoted name. The boundaries must ascend in the database's own sort order. Rows without a
+    key get their own condition, the first.
     """
-    key = checked_name(key)
     values = [_sql_literal(boundary) for boundary in boundaries]
     if not values:
         return [f"{key} IS NULL", f"{key} IS NOT NULL"]
@@ -71,26 +76,43 @@ class Database:
     def read(self, name: str, columns: Sequence[str] | None = None, split_by: str | None = None) -> DataFrame:
         """Extract a table in parallel, one task per range of the column ``split_by``, by default the first.
 
-        That column should be indexed and have few repeats. Spark sends the chosen columns and any later filter
-        to the database.
+        That column should be indexed. If null or one value of it fills several tasks, its rows are split again by
+        the table's integer, decimal and date columns. Spark sends the chosen columns and any later filter to the
+        database.
         """
         try:
-            first_column = self._scan(checked_name(name)).columns[0]
+            schema = self._scan(checked_name(name)).schema
         except (Py4JJavaError, PySparkException) as error:
             if _NO_SUCH_TABLE.search(str(error)):
                 raise UnknownTableError(f"There is no table {name!r} in the database.") from error
             raise
-        key = checked_name(split_by or first_column)
-        ranges = key_ranges(key, self._boundaries(name, key))
-        return choose_columns(self._scan(name, ranges), name, columns)
-
-    def _boundaries(self, name: str, key: str) -> list[object]:
-        """Key values that cut the table into equal parts, in the database's own sort order."""
-        part = f"NTILE({self.connections}) OVER (ORDER BY {key})"
-        numbered = f"SELECT {key}, {part} AS part_no FROM {name} WHERE {key} IS NOT NULL"
+        key = checked_name(split_by or schema.names[0])
+        others = [each.name for each in schema if isinstance(each.dataType, _SPLITTABLE) and each.name != key]
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        ranges = self._ranges(name, [key, *map(dialect.quoteIdentifier, others)], "1 = 1", self.connections)
+        return choose_columns(self._scan(name, list(ranges)), name, columns)
+
+    def _ranges(self, name: str, keys: Sequence[str], within: str, n_parts: int) -> Iterator[str]:
+        """Conditions that cut the rows ``within`` a condition into about so many parts, by one key after another."""
+        if n_parts < 2 or not keys:
+            yield within
+            return
+        key, *further_keys = keys
+        parts_from = Counter(self._first_keys(name, key, within, n_parts))
+        shares, boundaries = [parts_from.pop(None, 0), 0], []
+        for value, parts in parts_from.items():
+            if shares[-1] and "\\" not in str(value):
+                boundaries.append(value)
+                shares.append(0)
+            shares[-1] += parts
+        for condition, share in zip(key_ranges(key, boundaries), shares, strict=True):
+            yield from self._ranges(name, further_keys, f"{within} AND {condition}", share)
+
+    def _first_keys(self, name: str, key: str, within: str, n_parts: int) -> list[object]:
+        """The least key of each of so many equal parts, in the database's own sort order; None for a part of nulls."""
+        numbered = f"SELECT {key}, NTILE({n_parts}) OVER (ORDER BY {key}) AS part_no FROM {name} WHERE {within}"
         starts = self._scan(f"(SELECT part_no, MIN({key}) AS first_key FROM ({numbered}) n GROUP BY part_no) s")
-        first_keys = list(dict.fromkeys(first_key for _, first_key in sorted(starts.collect())))
-        return [value for value in first_keys[1:] if "\\" not in str(value)]
+        return [first_key for _, first_key in sorted(starts.collect())]
 
     def _scan(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
         reader = self.spark.read.option("fetchsize", 10_000)

@@ -46,11 +46,9 @@ def test_a_database_gets_its_credentials_from_the_configuration_and_never_shows_
     assert LOGIN["password"] not in repr(database) and URL not in repr(database)
 
 
-@pytest.mark.parametrize("split_by", [None, "amount", "day"])
-def test_a_database_table_is_read_in_ranges_that_hold_each_row_once(spark, split_by):
-    ids = [None, None, "", "o'neil", "o'neil", "z\\", "z\\", "z\\", *(f"A{number % 30}" for number in range(40))]
-    records = [(key, number, f"2025-01-{number % 28 + 1:02d}") for number, key in enumerate(ids)]
-    stored = table(spark, "id string, amount decimal(12,2), day date", records)
+def extracted_in_ranges(stored, columns=None, split_by=None):
+    """What a read gives if Spark answers the database's SQL on the stored rows, and the size of each range."""
+    spark = stored.sparkSession
     stored.createOrReplaceTempView("ledger")
     range_sizes = []
 
@@ -60,12 +58,29 @@ def test_a_database_table_is_read_in_ranges_that_hold_each_row_once(spark, split
         range_sizes[:] = [part.count() for part in ranges]
         return reduce(DataFrame.union, ranges)
 
-    with mock.patch.object(DataFrameReader, "jdbc", answered_by_spark):
-        extracted = store_at(spark, URL).read("ledger", ["amount", "id"], split_by)
+    standard_quotes = temporary_settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"})
+    with standard_quotes, mock.patch.object(DataFrameReader, "jdbc", answered_by_spark):
+        return store_at(spark, URL).read("ledger", columns, split_by), range_sizes
+
+
+@pytest.mark.parametrize("split_by", [None, "amount", "day"])
+def test_a_database_table_is_read_in_ranges_that_hold_each_row_once(spark, split_by):
+    ids = [None, None, "", "o'neil", "o'neil", "z\\", "z\\", "z\\", *(f"A{number % 30}" for number in range(40))]
+    records = [(key, number, f"2025-01-{number % 28 + 1:02d}") for number, key in enumerate(ids)]
+    stored = table(spark, "id string, amount decimal(12,2), day date", records)
+    extracted, range_sizes = extracted_in_ranges(stored, ["amount", "id"], split_by)
     assert rows(extracted) == rows(stored, "amount", "id")
     assert max(range_sizes) <= len(records) / 6
 
 
+def test_a_hot_key_and_null_keys_are_split_by_the_columns_in_which_their_rows_differ(spark):
+    records = [((None, "HOT", f"A{number}")[number % 3], True, 2025, number) for number in range(240)]
+    stored = table(spark, "id string, is_late boolean, year int, `Line No` int", records)
+    extracted, range_sizes = extracted_in_ranges(stored)
+    assert rows(extracted) == rows(stored)
+    assert max(range_sizes) <= len(records) / 8
+
+
 def test_a_database_names_an_unknown_table_and_does_not_replace_its_own_source(spark):
     database = store_at(spark, URL)
     with mock.patch.object(DataFrameReader, "jdbc", lambda reader, url, relation, **_: spark.table(relation)):
