@@ -50,8 +50,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _describe(arguments: argparse.Namespace) -> None:
     """Say what a plan is for and exactly what it returns."""
-    print(inspect.getdoc(all_plans()[arguments.plan]))
-    if parameters := parameters_of(arguments.plan):
+    plan = all_plans()[arguments.plan]
+    print(inspect.getdoc(plan))
+    if parameters := parameters_of(plan):
         print("\nParameters:", ", ".join(f"{name}={parameter.default}" for name, parameter in parameters.items()))
     if sql := plain_sql(arguments.plan):
         print(f"\nIts result, stated as DuckDB SQL:\n\n{sql}")
@@ -59,12 +60,13 @@ def _describe(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a plan on a book."""
+    plan = all_plans()[arguments.plan]
     try:
-        parameters = parse_parameters(arguments.plan, arguments.set)
+        parameters = parse_parameters(plan, arguments.set)
     except ValueError as problem:
         raise SystemExit(str(problem)) from None
     spark = _session(arguments)
-    result = all_plans()[arguments.plan](spark, arguments.data, **parameters)
+    result = plan(spark, arguments.data, **parameters)
     if arguments.output:
         OutputFolder(spark, arguments.output).replace(arguments.plan, result)
     else:

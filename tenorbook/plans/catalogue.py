@@ -7,6 +7,7 @@ import inspect
 import re
 from collections.abc import Callable, Iterable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,8 @@ from tenorbook.plans import (
 
 AREAS = (loading, quality, portfolio, receivables, customer_care, reporting, updates, live, predictions)
 
+Plan = Callable[..., DataFrame]
+
 _SQL_FOLDER = resources.files(__package__) / "sql"
 _PARSERS = {
     "str": str,
@@ -35,28 +38,29 @@ _PARSERS = {
 }
 
 
-def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """Every plan by name, area by area."""
+def all_plans(areas: Iterable[ModuleType] = AREAS) -> dict[str, Plan]:
+    """Every plan by name, area by area. A plan is a public function whose first parameter is the session."""
     return {
         name: member
-        for area in AREAS
+        for area in areas
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:1] == ["spark"]
     }
 
 
-def parameters_of(name: str) -> dict[str, inspect.Parameter]:
-    """What can be set on the named plan, besides the session and the book."""
-    return dict(list(inspect.signature(all_plans()[name]).parameters.items())[2:])
+def parameters_of(plan: Plan) -> dict[str, inspect.Parameter]:
+    """What can be set on a plan, besides the session and the book."""
+    return dict(list(inspect.signature(plan).parameters.items())[2:])
 
 
-def parse_parameters(name: str, assignments: Iterable[str]) -> dict[str, object]:
-    """Arguments for the named plan from texts such as ``as_of=2025-06-30`` or ``columns=status,currency``."""
-    known, parsed = parameters_of(name), {}
+def parse_parameters(plan: Plan, assignments: Iterable[str]) -> dict[str, object]:
+    """Arguments for a plan from texts such as ``as_of=2025-06-30`` or ``columns=status,currency``."""
+    known, parsed = parameters_of(plan), {}
     for assignment in assignments:
         key, _, text = assignment.partition("=")
         if key not in known:
-            raise ValueError(f"{name} has no parameter {key!r}; it has: {', '.join(known) or 'none'}.")
+            raise ValueError(f"{plan.__name__} has no parameter {key!r}; it has: {', '.join(known) or 'none'}.")
         parsed[key] = _PARSERS[known[key].annotation.removesuffix(" | None")](text)
     return parsed
 

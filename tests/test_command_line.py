@@ -47,11 +47,11 @@ def test_a_plan_is_run_with_a_parameter_and_its_result_stored(odd_book, outputs)
 
 
 def test_every_parameter_of_every_plan_can_be_set():
-    for name in all_plans():
-        for key, parameter in parameters_of(name).items():
+    for plan in all_plans().values():
+        for key, parameter in parameters_of(plan).items():
             value = "text" if parameter.default is None else parameter.default
             text = ",".join(value) if isinstance(value, tuple) else value
-            assert parse_parameters(name, [f"{key}={text}"])[key] in (value, str(text).split(","))
+            assert parse_parameters(plan, [f"{key}={text}"])[key] in (value, str(text).split(","))
 
 
 def test_a_plan_leaves_its_files_at_the_location_it_is_given(odd_book, outputs):
