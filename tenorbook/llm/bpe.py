@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -20,6 +20,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenorbook.functions.columns import column
 from tenorbook.llm.corpus import pack, text_of, unpack
@@ -39,7 +40,7 @@ _PREVIOUS_BORDER = regex.compile(_FIRM_BORDER, regex.REVERSE)
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
 _FIRST_REACH = 16
-# Texts are verified this many at a time, since their ids and decoded bytes are held together.
+# Texts make their round trip this many at a time, since their ids and decoded bytes are held together.
 _SLICE_ROWS = 1_000
 # The compiled splitter runs out of stack on about a million spaces in a row.
 _LONGEST_SPLIT = 100_000
@@ -191,24 +192,47 @@ def decode(
     return documents.withColumn("decoded", decoded(column(ids_column)))
 
 
-def encode_and_verify(
-    documents: DataFrame, vocabulary: Vocabulary, leaf_size: int = 1_024, text_column: str = "text"
+def _round_trip(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    leaf_size: int,
+    text_column: str,
+    outcome_field: str,
+    outcome_of: Callable[[pa.Array, pa.Array], pa.Array],
 ) -> DataFrame:
-    """``encode``, and tell as ``round_trips`` whether the ids decode to the text again.
-
-    One worker does both, so the ids need not travel to a second one. Odd rows are treated as in ``encode``.
-    """
+    """Add ``token_ids`` and the declared field, which ``outcome_of`` makes from the decoded bytes and the texts."""
     if leaf_size < 1:
         raise ValueError("A leaf holds at least one character or token.")
     shared = _broadcast(documents.sparkSession, vocabulary)
+    schema = StructType.fromDDL(f"token_ids array<int>, {outcome_field}")
 
-    @F.arrow_udf("token_ids array<int>, round_trips boolean")
-    def verified_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(schema)
+    def ids_and_outcomes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = TreeEncoder(shared.value, leaf_size), TreeDecoder(shared.value, leaf_size)
         for texts in (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS)):
             ids = encoder.encode_all(texts)
-            is_same = pc.equal(decoder.decode_all(ids), texts.cast(pa.binary()))
-            yield pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+            yield pa.StructArray.from_arrays([ids, outcome_of(decoder.decode_all(ids), texts)], schema.names)
+
+    packed = pack(documents, result=ids_and_outcomes(F.make_valid_utf8(text_of(text_column))))
+    return unpack(packed, {name: F.col("result")[name] for name in schema.names})
+
+
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, leaf_size: int = 1_024, text_column: str = "text"
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one worker, so the ids need not travel to a second one.
+
+    Odd rows are treated as in ``encode``.
+    """
+    return _round_trip(documents, vocabulary, leaf_size, text_column, "decoded binary", lambda decoded, _: decoded)
+
+
+def encode_and_verify(
+    documents: DataFrame, vocabulary: Vocabulary, leaf_size: int = 1_024, text_column: str = "text"
+) -> DataFrame:
+    """``encode_and_decode``, but tell only, as ``round_trips``, whether the decoded bytes are the text again."""
+
+    def is_same(decoded: pa.Array, texts: pa.Array) -> pa.Array:
+        return pc.equal(decoded, texts.cast(pa.binary()))
 
-    packed = pack(documents, result=verified_ids(F.make_valid_utf8(text_of(text_column))))
-    return unpack(packed, {name: F.col("result")[name] for name in ("token_ids", "round_trips")})
+    return _round_trip(documents, vocabulary, leaf_size, text_column, "round_trips boolean", is_same)

@@ -75,8 +75,8 @@ def web_archive(spark: SparkSession, folder: str, location: str | None = None) -
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode every text, and give the number of its tokens and digests of the ids and of the bytes."""
     vocabulary = bpe.read_vocabulary(spark, VOCABULARY, tokenizer_folder)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(documents, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
