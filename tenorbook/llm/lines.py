@@ -41,10 +41,11 @@ def _repeated_spans(sequences: DataFrame, min_lines: int, min_chars: int) -> Dat
     lines, length = F.col("lines"), F.col("length").cast("int")
     index = (F.col("place") - F.col("sequence")).cast("int")
     chars = F.aggregate(F.slice(lines, index + 1, length), F.lit(0), lambda total, line: total + line["chars"])
-    long_runs = runs.where((length >= min_lines) | (chars >= min_chars)).withColumns(
+    n_later = F.col("copies") - 1
+    deleted = runs.where((n_later * length >= min_lines) | (n_later * chars >= min_chars)).withColumns(
         {"start": lines[index]["number"], "end": lines[index + length - 1]["number"] + 1}
     )
-    return merged_spans(long_runs, "sequence", "id", "version")
+    return merged_spans(deleted, "sequence", "id", "version")
 
 
 def delete_repeated_lines(
@@ -54,9 +55,10 @@ def delete_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Delete every run of lines that also begins earlier in the corpus, unless it is short enough to be chance.
+    """Delete every run of lines that also begins earlier in the corpus, unless it is both short and rare.
 
-    A run is deleted if it has ``min_lines`` lines or ``min_chars`` characters. So a footer goes, while a lone
+    A run's later copies are all deleted if together they have ``min_lines`` lines or ``min_chars`` characters. So
+    a long footer goes if it repeats at all, and by default any line that occurs four times, however short. A second
     "Yes." stays unless it is part of a longer repeat. Earlier means in a document with a smaller id, or further up
     in the same one. Lines end at line feeds and compare exactly. Lines without a word neither count nor interrupt
     a run, and go only from inside one. Runs are found in a suffix array of the lines' hashes, so the texts

@@ -137,22 +137,39 @@ def later_copies(suffixes: DataFrame, depths: int) -> DataFrame:
     repeat that cannot be extended in all its copies, and all but the earliest are later copies of it. Intervals
     are taken for each d up to ``depths``. So every later copy of at most that length lies within a returned run,
     and longer ones are covered by returned runs of at least that length.
+
+    A run occurs at least ``copies`` times. A later copy shorter than ``depths`` begins either a returned run with
+    its own exact number of ``copies``, or one of at least ``depths`` symbols.
     """
     levels = range(1, depths + 1)
     openers = {f"opener_{depth}": latest(F.when(F.col("lcp") < depth, F.col("rank"))) for depth in levels}
     distinct = scan(store(common_prefixes(suffixes)), ["symbol"], ["rank"], **openers)
-    interval = ["symbol", "level", "opener"]
+    interval, run = ["symbol", "level", "opener"], ["sequence", "place", "length", "copies"]
+    is_short_copy = (F.col("length") < depths) & (F.col("copies") > 1)
     members = store(
         distinct.select("*", F.posexplode(F.array(*openers)).alias("level", "opener"))
         .where(F.col("length") > F.col("level"))
         .withColumn("shared", F.when(F.col("rank") == F.col("opener"), F.col("length")).otherwise(F.col("lcp")))
-        .select(*interval, "sequence", "place", "shared")
+        .select(*interval, "sequence", "place", "shared", "copies", is_short_copy.alias("is_short_copy"))
     )
     repeats = (
         members.groupBy(*interval)
-        .agg(F.min("place").alias("earliest"), F.min("shared").alias("length"), F.count("*").alias("members"))
+        .agg(
+            F.min("place").alias("earliest"),
+            F.min("shared").alias("length"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("members"),
+        )
         .where(F.col("members") > 1)
     )
-    in_part = lookup_join(members, repeats, interval).where(F.col("place") > F.col("earliest"))
+    prefixes = store(lookup_join(members.drop("shared", "copies"), repeats, interval, sample_from=members))
+    in_part = prefixes.where(F.col("place") > F.col("earliest"))
     in_full = suffixes.where(F.col("place") > F.col("first"))
-    return in_part.select("sequence", "place", "length").unionByName(in_full.select("sequence", "place", "length"))
+    # A suffix's prefixes may have more copies than the whole, and the intervals tell that only to its first copy.
+    inherited = lookup_join(
+        in_full.where(is_short_copy).select("sequence", "place", "first"),
+        prefixes.where("is_short_copy").select(F.col("place").alias("first"), "length", "copies"),
+        ["first"],
+        sample_from=suffixes,
+    )
+    return reduce(DataFrame.unionByName, (runs.select(*run) for runs in (in_part, in_full, inherited)))

@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,15 +8,20 @@ from pyspark.sql import functions as F
 from tenorbook.llm import plans
 from tenorbook.llm.corpus import read_table
 from tenorbook.llm.lines import delete_repeated_lines
-from tenorbook.llm.suffix_array import common_prefixes, sort_suffixes
+from tenorbook.llm.suffix_array import common_prefixes, later_copies, sort_suffixes
 from tests.helpers import assert_same_rows, rows, table
 from tests.llm.corpora import PYTHON_STEP, assert_passed_through, documents, prose, with_clashing_columns, words
 
 FOOTER = "Printed on recycled electrons."
 
 
+def count_runs(sequences):
+    return Counter(tuple(each[start:end]) for each in sequences for end in range(len(each) + 1) for start in range(end))
+
+
 def brute_force(records, min_lines=3, min_chars=20):
-    """Each text without the lines of any long enough run that was seen before. Ids are distinct."""
+    """Each text without the lines of any long or frequent enough run that was seen before. Ids are distinct."""
+    copies = count_runs([line for line in text.split("\n") if words(line)] for _, text in records)
     seen, result = set(), []
     for doc_id, text in sorted(records):
         lines = text.split("\n")
@@ -24,7 +30,8 @@ def brute_force(records, min_lines=3, min_chars=20):
         for start in range(len(numbers)):
             for end in range(start, len(numbers)):
                 run = tuple(lines[number] for number in numbers[start : end + 1])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                later = run * (copies[run] - 1)
+                if run in seen and (len(later) >= min_lines or sum(map(len, later)) >= min_chars):
                     deleted.update(numbers[start : end + 1])
                 seen.add(run)
         result.append((doc_id, [lines[number] for number in numbers if number not in deleted]))
@@ -63,6 +70,40 @@ def test_random_lines_are_deleted_as_by_brute_force(spark, min_lines, min_chars)
     assert_same_rows(worded_lines(result), brute_force(records, min_lines, min_chars))
 
 
+@pytest.mark.parametrize("depths", [3, 6])
+def test_every_later_copy_is_found_with_its_number_of_copies(spark, depths):
+    draw = random.Random(depths)
+    sequences = [draw.choices("abcd", [6, 6, 2, 1], k=draw.randrange(25)) for _ in range(25)]
+    records, suffix_at, copies, first = [], [], count_runs(sequences), {}
+    for sequence in sequences:
+        records += [(len(records), len(records) + index, value) for index, value in enumerate(sequence)]
+        suffix_at += [tuple(sequence[index:]) for index in range(len(sequence))]
+
+    suffixes = sort_suffixes(table(spark, "sequence long, place long, value string", records))
+    found = rows(later_copies(suffixes, depths), "place", "length", "copies")
+    for place, suffix in enumerate(suffix_at):
+        runs = [suffix[:length] for length in range(1, len(suffix) + 1)]
+        later = {(len(run), copies[run]) for run in runs if first.setdefault(run, place) < place}
+        returned = {(length, count) for start, length, count in found if start == place}
+        assert all(2 <= count <= dict(later)[length] for length, count in returned)
+        for length, count in later:
+            assert any(longer >= depths or (longer >= length and same == count) for longer, same in returned)
+
+
+def test_a_short_footer_of_many_documents_is_kept_only_once(spark, as_if_large):
+    footers = ["Advertisement", "Up\n\nHome", "*"]
+    records = [(n, f"{prose(n, 9)}\n{footers[n % 3]}") for n in range(60)]
+    records += [(n, f"Yes.\n{prose(n, 9)}") for n in range(60, 63)]
+    expected = [(n, prose(n, 9) if 3 <= n < 60 else text) for n, text in records]
+    assert_same_rows(rows(delete_repeated_lines(documents(spark, records)), "doc_id", "text"), expected)
+
+
+def test_the_copies_of_a_short_header_add_up_whatever_follows_them(spark):
+    records = list(enumerate(["Menu\na", "Menu\na", "Menu\nb", "Menu\nb"]))
+    expected = list(enumerate(["Menu\na", "a", "b", "b"]))
+    assert_same_rows(rows(delete_repeated_lines(documents(spark, records)), "doc_id", "text"), expected)
+
+
 def test_odd_rows_have_defined_results(spark):
     long_text = prose(0, 30_000).replace(" ", "\n")
     records = [
