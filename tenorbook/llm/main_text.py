@@ -34,9 +34,9 @@ _WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 
 # Blocks that are part of running text. They are never taken for the whole article.
 _PROSE = HEADINGS | {"blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "ul"}
+# Blocks that have few characters per tag even when they are content.
+_LISTINGS = {"pre", "table"}
 
-# A second dense subtree belongs to the article if it has this share of the first one's sum.
-_RIVAL_SHARE = 0.5
 # Inside the article, a box is a menu if it has so many links and they hold this share of its characters.
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
@@ -126,28 +126,44 @@ def _is_twin(node: Node, best: Node) -> bool:
     return (node.tag, node.names) == (best.tag, best.names) and (bool(best.names) or best.tag in ("article", "section"))
 
 
-def _belongs_with(rival: Node, best: Node) -> bool:
-    """Whether a second dense subtree is a further part of the article, or its title and lead."""
-    is_opening = rival.has_title and _has_paragraph(rival)
-    return is_opening or rival.density_sum >= _RIVAL_SHARE * best.density_sum > 0
+def _dense_subtrees(page: Node, threshold: float) -> Iterator[Node]:
+    """The container of highest sum under each node that reaches the threshold, as all above it do."""
+    waiting = [page]
+    while waiting:
+        node = waiting.pop()
+        if node.best and node.density >= threshold:
+            yield node.best
+            waiting += node.children
+
+
+def _parts(wrapper: Node, best: Node, threshold: float) -> Iterator[Node]:
+    """The best subtree, titles and listings in a wrapper, and all its boxes and prose that reach the threshold."""
+    waiting, protected = [wrapper], set(best.path_to_root())
+    while waiting:
+        box = waiting.pop()
+        is_kept = box.density >= threshold or box.has_title
+        for node in box.children:
+            if node is best:
+                yield node
+            elif node.is_furniture or (node not in protected and _is_menu(node)):
+                continue
+            elif node.tag not in _PROSE and node.tag not in _LISTINGS and (node.tag in BLOCKS or node.best):
+                waiting.append(node)
+            elif is_kept or node.tag in _LISTINGS or (node.tag in _PROSE and node.density >= threshold):
+                yield node
 
 
 def _select(page: Node, best: Node) -> set[Node]:
     """The subtrees that make up the article.
 
-    The lowest density on the path from the body to the best subtree is the threshold. Further parts are looked for
-    only through nodes that reach it, and no further out than the article, main content or title around the best.
+    The lowest density on the path from the body to the best subtree is the threshold, or zero on a page with no
+    links or furniture to tell the article from. Further parts must reach it, whatever their size, and lie no
+    further out than the article, main content or title around the best.
     """
     path = list(best.path_to_root())
-    threshold = min(node.density for node in path)
-    chosen = {best}
-    waiting = [best.article or next((node for node in path if node.is_main or node.has_title), page)]
-    while waiting:
-        node = waiting.pop()
-        if node.best and node.density >= threshold:
-            if _belongs_with(node.best, best):
-                chosen.add(node.best)
-            waiting += node.children
+    threshold = min(node.density for node in path) if page.link_chars else 0.0
+    wrapper = best.article or next((node for node in path[:-1] if node.is_main or node.has_title), None)
+    chosen = {best, *(_parts(wrapper, best, threshold) if wrapper else _dense_subtrees(page, threshold))}
     if best.parent:
         chosen.update(node for node in best.parent.children if _is_twin(node, best) and node.density >= threshold)
     return {node.article or node for node in chosen} | (set() if best.article else set(_adjoining_prose(path)))

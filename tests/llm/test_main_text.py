@@ -53,6 +53,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == f"Title\n{ONE}\n{TWO}\n{THREE}"
 
 
+@pytest.mark.parametrize("menu", ["", f"<ul>{LINKS}</ul>"], ids=["alone", "with menus"])
+@pytest.mark.parametrize("wrapper", ["div", "main"])
+def test_an_article_in_unequal_nameless_parts_is_whole(wrapper, menu):
+    parts = f"<div>{BODY * 4}</div><div><p>{ONE}</p><div><p>{TWO}</p><p>{THREE}</p></div></div><div>{ONE}</div>"
+    page = f"{menu}<{wrapper}><h1>Title</h1>{parts}{menu}</{wrapper}><div>{NOISE}</div>"
+    assert main_text(page).split("\n") == ["Title", *[ONE, TWO, THREE] * 5, ONE]
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     page = "<article><p> A&amp;amp;B &lt;i&gt;\n\t caf&eacute; &#x4e2d;<b>x</b>y <a href='/'>link</a></p><p>.</article>"
     assert main_text(page) == "A&amp;B <i> café 中xy link\n."
