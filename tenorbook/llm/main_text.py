@@ -166,7 +166,9 @@ def _select(page: Node, best: Node) -> set[Node]:
     chosen = {best, *(_parts(wrapper, best, threshold) if wrapper else _dense_subtrees(page, threshold))}
     if best.parent:
         chosen.update(node for node in best.parent.children if _is_twin(node, best) and node.density >= threshold)
-    return {node.article or node for node in chosen} | (set() if best.article else set(_adjoining_prose(path)))
+    articles = {node.article for node in chosen if node.article}
+    chosen = (chosen - articles).union(*(_parts(article, best, threshold) for article in articles))
+    return chosen if best.article else chosen.union(_adjoining_prose(path))
 
 
 def _adjoining_prose(path: list[Node]) -> Iterator[Node]:

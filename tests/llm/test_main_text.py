@@ -61,6 +61,16 @@ def test_an_article_in_unequal_nameless_parts_is_whole(wrapper, menu):
     assert main_text(page).split("\n") == ["Title", *[ONE, TWO, THREE] * 5, ONE]
 
 
+@pytest.mark.parametrize("body", [BODY, f"<div>{BODY}</div>"], ids=["bare", "boxed"])
+def test_the_boxes_inside_a_declared_article_are_judged_by_density(body):
+    # A made-up notice that no name or role marks as one.
+    notice = "<div><a href='/in'>Sign in to your account</a> or <a href='/up'>subscribe today</a></div>"
+    listings = "<div><table><tr><td>1<td>2</table></div><div><pre><b>x</b><i>=</i><b>y</b></pre></div>"
+    article = f"<header><h1>Title</h1></header>{body}{notice}{listings}<div><p>{ONE}</p></div><p>End.</p>"
+    expected = ["Title", ONE, TWO, THREE, "1", "2", "x=y", ONE, "End."]
+    assert main_text(f"<ul>{LINKS}</ul><article>{article}</article>").split("\n") == expected
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     page = "<article><p> A&amp;amp;B &lt;i&gt;\n\t caf&eacute; &#x4e2d;<b>x</b>y <a href='/'>link</a></p><p>.</article>"
     assert main_text(page) == "A&amp;B <i> café 中xy link\n."
