@@ -12,7 +12,7 @@ of its few hubs, where all its candidates meet it. A crowded hub is compared in
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import column
@@ -51,6 +51,7 @@ _PROFILE = pa.schema(
     }
 )
 _LINKS = pa.schema({name: pa.int64() for name in ("source", "target", "n_common", "n_either")})
+_LINK_COUNTS = pa.schema({"node": pa.int64(), "n_links": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -130,8 +131,8 @@ def _profiles(shards: Shards, similarity: Similarity, id_column: str) -> DataFra
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One ``node`` for all rows with the same set, so that copies are compared once."""
-    same = [F.first(name).alias(name) for name in ("size", *_PROFILE.names[1:])]
+    """One ``node`` for all rows with the same set, so that its ``copies`` are compared once."""
+    same = [F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("size", *_PROFILE.names[1:]))]
     return store(profiles.where(F.isnotnull("digest")).groupBy("digest").agg(F.min("row_no").alias("node"), *same))
 
 
@@ -155,9 +156,14 @@ def _overlaps(sets: Sequence[np.ndarray], probe: int, others: np.ndarray) -> np.
     return np.add.reduceat(is_shared, np.cumsum([0, *map(len, theirs[:-1])]), dtype=np.int64)
 
 
-def _links_in_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[dict]:
-    """Links from the tile's probes to the sets of the other block, or of their own in a tile of one block."""
-    nodes, sizes, blocks, groups = (tile[name].to_numpy().copy() for name in ("node", "size", "block", "group"))
+def _matches_in_tile(
+    tile: pa.Table, similarity: Similarity, is_wanted: Callable[[int, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each probe with the wanted sets that it links with, and the sizes of their intersections and unions.
+
+    A probe meets the sets of the other block, or of its own in a tile of one block. Each pair is met once.
+    """
+    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
     sets = [np.frombuffer(blob, np.uint64) for blob in tile["shingles"].to_pylist()]
     marks = [np.frombuffer(blob, np.uint8) for blob in tile["in_prefix"].to_pylist()]
     prefixes = [[own[mark >> order & 1 > 0] for own, mark in zip(sets, marks)] for order in range(similarity.orders)]
@@ -169,27 +175,49 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> It
 
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         is_done[probe] = True
-        is_open = ~is_done & (groups != groups[probe]) & (is_one_block | (blocks != blocks[probe]))
+        is_open = ~is_done & (is_one_block | (blocks != blocks[probe]))
         most_common = np.minimum(n_shared, n_shared[probe])
         others = np.flatnonzero(is_open & reaches_threshold(most_common, sizes + sizes[probe]))
+        others = others[is_wanted(probe, others)] if len(others) else others
         for under_order in prefixes:
             others = others[_overlaps(under_order, probe, others) > 0] if len(others) else others
         if not len(others):
             continue
         common, both = _overlaps(sets, probe, others), sizes[others] + sizes[probe]
-        for found in np.flatnonzero(reaches_threshold(common, both)):
-            other = others[found]
+        found = reaches_threshold(common, both)
+        yield probe, others[found], common[found], (both - common)[found]
+
+
+def _links_in_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[dict]:
+    """Links from the tile's probes to sets of another ``group``."""
+    nodes, groups = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
+    for probe, *matches in _matches_in_tile(tile, similarity, lambda own, others: groups[others] != groups[own]):
+        for other, common, either in zip(*matches):
             if groups[other] != groups[probe]:
-                yield dict(zip(_LINKS.names, (nodes[probe], nodes[other], common[found], both[found] - common[found])))
+                yield dict(zip(_LINKS.names, (nodes[probe], nodes[other], common, either)))
                 if spanning:
                     groups[groups == groups[other]] = groups[probe]
 
 
-def _links(members: DataFrame, is_probe: Column, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """Verified links from each hub's probes to its members of another ``group``.
+def _link_counts_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """How many rows each set links with in the tile. Sets that share several hubs count only at the smallest."""
+    hubs = [np.array(own, np.int64) for own in tile["hubs"].to_pylist()]
+    hubs_so_far = [own[own <= hub] for own, hub in zip(hubs, tile["hub"].to_numpy())]
+    copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+
+    def meet_first_here(probe: int, others: np.ndarray) -> np.ndarray:
+        return _overlaps(hubs_so_far, probe, others) == 1
+
+    for probe, others, _, _ in _matches_in_tile(tile, similarity, meet_first_here):
+        n_links[probe] += copies[others].sum()
+        n_links[others] += copies[probe]
+    return pa.table([tile["node"], n_links], schema=_LINK_COUNTS).filter(n_links > 0)
+
+
+def _tiles(members: DataFrame, is_probe: Column, sets: DataFrame, similarity: Similarity) -> GroupedData:
+    """Each hub's members with their sets, grouped into tiles.
 
     Members are dealt into blocks, probes into the first few, and a tile is a block with probes and any other.
-    With ``spanning``, a tile leaves out links between sets that it has already connected.
     """
     members = members.withColumn("is_probe", is_probe)
 
@@ -210,24 +238,46 @@ def _links(members: DataFrame, is_probe: Column, sets: DataFrame, similarity: Si
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
+    return tiles.groupBy("hub", "low", "high")
+
+
+def _links(members: DataFrame, is_probe: Column, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """Verified links from each hub's probes to its members of another ``group``.
+
+    With ``spanning``, a tile leaves out links between sets that it has already connected.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_links_in_tile(tile, similarity, spanning)), _LINKS)
 
-    return tiles.groupBy("hub", "low", "high").applyInArrow(compare, ", ".join(f"{name} long" for name in _LINKS.names))
+    schema = ", ".join(f"{name} long" for name in _LINKS.names)
+    return _tiles(members, is_probe, sets, similarity).applyInArrow(compare, schema)
+
+
+def _link_counts(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``n_links`` of a row of each ``node``: its other copies, and all copies of every set that it links with."""
+    hubs = members.groupBy("node", "weight").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+    members = store(hubs.join(sets.select("node", "copies"), "node").withColumn("hub", F.explode("hubs")))
+
+    def count(tile: pa.Table) -> pa.Table:
+        return _link_counts_in_tile(tile, similarity)
+
+    between_sets = _tiles(members, F.lit(True), sets, similarity).applyInArrow(count, "node long, n_links long")
+    counts = between_sets.union(sets.select("node", F.col("copies") - 1))
+    return store(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
 
 
 def _with_group(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link.
 
     Comparing each hub with its members connects a crowd of near copies in linear time. After that only members
     outside their hub's largest component can still add anything, and these are compared with all the rest.
     """
-    members, is_hub = _memberships(sets), F.col("node") == F.col("hub")
+    is_hub = F.col("node") == F.col("hub")
     stars = store(_links(members.withColumn("group", F.col("node")), is_hub, sets, similarity, spanning=True))
     components = connected_components(stars)
     members = store(_with_group(members.where(~is_hub), components))
@@ -239,21 +289,31 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return connected_components(stars.unionByName(bridges)) if n_bridges else components
 
 
-def _with_first_of_group(documents: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
-    """Each packed ``row`` with its ``size``, the ``first`` id of its group, and whether it ``is_first`` itself."""
+def _with_first_of_group(
+    documents: DataFrame, similarity: Similarity, id_column: str, text_column: str, count_links: bool = False
+) -> DataFrame:
+    """Each packed ``row`` with its ``size``, the ``first`` id of its group, and whether it ``is_first`` itself.
+
+    ``count_links`` adds its ``n_links``.
+    """
     shards = cut_into_shards(documents, text_column, similarity.shard_bytes)
     profiles = _profiles(shards, similarity, id_column)
     sets = _distinct_sets(profiles)
-    set_groups = _with_group(sets.select("digest", "node"), _components(sets, similarity))
+    members, counts = _memberships(sets), []
+    set_groups = _with_group(sets.select("digest", "node"), _components(members, sets, similarity))
+    if count_links:
+        set_groups = set_groups.join(_link_counts(members, sets, similarity), "node")
+        counts = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
     candidates = profiles.where(F.isnotnull("digest")).select("row_no", "id", "digest")
-    grouped = store(lookup_join(candidates, set_groups, ["digest"]).select("row_no", "id", "group"))
+    grouped = store(lookup_join(candidates, set_groups, ["digest"]).select("row_no", "id", "group", *counts))
     own_key = nulls_last(F.col("id"), F.col("row_no"))
     firsts = lookup_join(grouped, grouped.groupBy("group").agg(F.min(own_key).alias("first")), ["group"])
     first = F.coalesce("first", own_key)
+    is_first = first["row_no"] == F.col("row_no")
     verdicts = (
         profiles.select("row_no", "id", "size")
-        .join(firsts.select("row_no", "first"), "row_no", "left")
-        .select("row_no", "size", first["id"].alias("first"), (first["row_no"] == F.col("row_no")).alias("is_first"))
+        .join(firsts.drop("id", "group"), "row_no", "left")
+        .select("row_no", "size", first["id"].alias("first"), is_first.alias("is_first"), *counts)
     )
     return shards.rows.join(verdicts, "row_no")
 
@@ -266,13 +326,15 @@ def group_near_duplicates(
     A text's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case, as 64-bit hashes. A
     shorter text is one shingle. Two texts link if their sets' intersection is at least ``threshold`` of the union.
 
-    Every row is returned with ``n_shingles``, ``component_id`` (the smallest id in its group) and ``is_first``,
+    Every row is returned with ``n_shingles``, ``n_links`` (the number of other rows that it links with, for which
+    every pair in a crowd of near copies is verified), ``component_id`` (the smallest id in its group) and ``is_first``,
     which is true for exactly one row of each group, one with that id. These replace columns of the same names;
     other columns pass through. Null and empty texts link with nothing. Null ids come last, so a group's id is null
     only if all its ids are. Each row is a document, so repeated rows link. An empty table gives an empty one.
     """
     results = {"n_shingles": F.col("size"), "component_id": F.col("first"), "is_first": F.col("is_first")}
-    return unpack(_with_first_of_group(documents, similarity, id_column, text_column), results)
+    grouped = _with_first_of_group(documents, similarity, id_column, text_column, count_links=True)
+    return unpack(grouped, {**results, "n_links": F.col("n_links")})
 
 
 def drop_near_duplicates(

@@ -97,9 +97,9 @@ def nearest_vectors(spark: SparkSession, folder: str, every: int = 50, k: int =
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of shingles, and the smallest id among its near duplicates and theirs."""
+    """Each document's numbers of shingles and of links, and the smallest id among its near duplicates and theirs."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return group_near_duplicates(documents).select("doc_id", "n_shingles", "component_id")
+    return group_near_duplicates(documents).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

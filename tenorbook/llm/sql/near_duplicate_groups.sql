@@ -15,11 +15,14 @@ WITH RECURSIVE split AS (
 ), links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 80 * (a.size + b.size - common)
+), degrees AS (
+    SELECT one AS doc_id, count(*) AS degree FROM links GROUP BY one
 ), reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT other, origin FROM reached JOIN links ON one = doc_id WHERE origin < other
 )
-SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id
-FROM reached LEFT JOIN sizes USING (doc_id)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id,
+    coalesce(any_value(degree), 0) AS n_links
+FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY doc_id

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -70,6 +71,15 @@ def test_the_join_lists_every_link_but_does_not_pair_off_copies(spark):
     assert_same_rows(rows(similar_pairs(documents(spark, records + copies), similarity)), expected)
 
 
+def test_every_link_of_a_row_is_counted_once_and_copies_count_too(spark, as_if_large):
+    records, similarity = crowded_corpus(), Similarity(block_shingles=8_000)
+    records += [(1000 + n, records[n % 20][1]) for n in range(30)]
+    records += [(2000, None), (2001, ""), (2002, "only copies"), (2003, "only copies"), (2004, "alone")]
+    n_links = Counter(doc_id for a, b, _ in all_links(records, similarity) for doc_id in (a, b))
+    result = group_near_duplicates(documents(spark, records), similarity)
+    assert_same_rows(rows(result, "doc_id", "n_links"), [(doc_id, n_links[doc_id]) for doc_id, _ in records])
+
+
 ODD_ROWS = [
     (1, "a b c d e f g h"),
     (2, "A b\tc d\ne f g  h i"),
