@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenorbook.functions.numbers import or_zero
 from tenorbook.functions.terms import due_date, instalments_due_by
 from tenorbook.models.training import inputs, store_classifier, with_probability
-from tenorbook.operators.skew import lookup_join
+from tenorbook.operators.skew import gather, lookup_join, tasks_for
 from tenorbook.sources.outputs import OutputFolder
 from tenorbook.sources.workspace import materialise
 
@@ -48,18 +48,33 @@ def _record_before(period: Period) -> Column:
     spans = {name: before & (day >= cutoff - dt.timedelta(days)) if days else before for name, days in _SPANS.items()}
     counts = []
     for name, within in {**spans, "ahead": day.between(*period)}.items():
-        counts.append(F.count_if(within).alias(f"paid_{name}"))
-        counts.append(F.count_if(within & F.col("is_late")).alias(f"late_{name}"))
+        for kind in ("paid", "late"):
+            counts.append(F.sum(F.when(within, F.col(kind)).otherwise(0)).alias(f"{kind}_{name}"))
     return F.struct(*counts, F.datediff(F.lit(cutoff), F.max(F.when(before, day))).alias("days_silent"))
 
 
+def _daily_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("agreement_id", "payment_date").agg(F.sum("paid").alias("paid"), F.sum("late").alias("late"))
+
+
 def _snapshots(payments: DataFrame, agreements: DataFrame, period: Period, history: int) -> DataFrame:
-    """Each agreement's record at the period (``periods_back`` 0) and at ``history`` earlier ones, from one scan."""
+    """Each agreement's record at the period (``periods_back`` 0) and at ``history`` earlier ones.
+
+    Records are wide, so they are built only after an agreement's payments have met, in tasks of a fixed size.
+    """
     periods = [period.earlier(back) for back in range(history + 1)]
-    records = payments.groupBy("agreement_id").agg(F.array(*map(_record_before, periods)).alias("records"))
+    tasks = tasks_for(payments, agreements)
+    late = F.when(F.col("is_late"), 1).otherwise(0)
+    counts = payments.select("agreement_id", "payment_date", F.lit(1).alias("paid"), late.alias("late"))
+    records = (
+        gather(counts, ["agreement_id"], tasks, _daily_counts)
+        .groupBy("agreement_id")
+        .agg(F.array(*map(_record_before, periods)).alias("records"))
+    )
     cutoffs = F.lit([earlier.first_day for earlier in periods])
     return (
         agreements.select("agreement_id", "customer_id", "asset_type", "start_date", "end_date")
+        .repartition(tasks, "agreement_id")
         .join(records, "agreement_id", "left")
         .select("*", F.posexplode(cutoffs).alias("periods_back", "cutoff"))
         .withColumn("record", F.get("records", F.col("periods_back")))

@@ -1,9 +1,10 @@
-"""Finding the keys that are too large for one task, and joining on them."""
+"""Finding the keys that are too large for one task, and grouping and joining on them."""
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,6 +17,9 @@ from tenorbook.sources.pruning import fits_broadcast
 MIN_PIECE_ROWS_SETTING = "spark.tenorbook.skew.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 5_000
 
+ROWS_PER_TASK_SETTING = "spark.tenorbook.group.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 # No table is cut into more pieces than this, which bounds all that is collected or broadcast about hot keys.
 MAX_PIECES = 16_384
 _PIECES_PER_PARTITION = 4
@@ -83,6 +87,36 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(sorted(cuts), _PIECES_PER_PARTITION * (max(cuts.values(), default=0) + 1))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks share the rows of these stored tables if each takes a fixed number; at least one per core."""
+    spark = tables[0].sparkSession
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    row_count = sum(table.count() for table in tables)
+    return max(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
+def gather(
+    rows: DataFrame,
+    keys: Sequence[str],
+    tasks: int,
+    condense: Callable[[DataFrame], DataFrame],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Bring each key's rows together in one of so many tasks, ahead of a grouping that has very many groups.
+
+    A plain ``groupBy`` begins in the tasks that read the files, and each of them holds every group that it meets.
+    After this shuffle a task holds only its own keys, and grouping, windows and joins on them need no other.
+
+    Only hot keys, which are few, are reduced where they are read. ``condense`` must turn their rows into subtotals
+    with the same columns, which count as the rows would have. ``sample_from`` is as in ``lookup_join``.
+    """
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    if hot.hashes:
+        is_hot = hash_is_among(key_hash(keys), hot.hashes)
+        rows = rows.where(~is_hot).unionByName(condense(rows.where(is_hot)))
+    return rows.repartition(tasks, *keys)
+
+
 def every_salt(salts: Column) -> Column:
     """A generator that repeats the row once for each of so many salts."""
     return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenorbook.operators import ordered
-from tenorbook.operators.skew import lookup_join
+from tenorbook.operators.skew import gather, lookup_join
 from tenorbook.sources.pruning import likely_matches
 from tenorbook.sources.workspace import materialise
 from tests.helpers import AS_IF_LARGE, rows, session_with, table, values
@@ -56,6 +56,16 @@ def test_joins_that_salting_would_falsify_are_refused(large, skewed):
         lookup_join(skewed, large.range(1).toDF("place"), ["place"])
 
 
+def test_gathered_rows_keep_their_totals_and_hot_keys_arrive_condensed(skewed):
+    def summed(amounts):
+        return amounts.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    gathered = gather(skewed.select("key", "amount"), ["key"], 16, summed)
+    assert rows(summed(gathered)) == rows(summed(skewed))
+    assert gathered.where("key = 'hot' OR key IS NULL").count() == 2
+    assert largest_share(gathered) < 0.15
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_scan_gives_the_rows_of_a_plain_window(skewed, keys):
     amount, place = F.col("amount"), F.struct("place")
