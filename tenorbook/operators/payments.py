@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.numbers import TOTAL
 from tenorbook.operators.ordered import Measure, group_sum, previous, running_sum, scan
-from tenorbook.operators.skew import lookup_join
+from tenorbook.operators.skew import gather, lookup_join, tasks_for
 from tenorbook.sources.workspace import materialise
 
 
@@ -73,15 +73,20 @@ def payment_running_totals(payments: DataFrame) -> DataFrame:
 def duplicate_payments(payments: DataFrame) -> DataFrame:
     """Positive payments that repeat the agreement, day and amount of one with a smaller id.
 
+    Nearly every payment is a group of its own, so they are grouped only after the shuffle, in tasks of a fixed size.
     The repeated groups are stored first: once Spark knows how few they are, it can spare the second shuffle.
     """
     keys = ["agreement_id", "payment_date", "amount_paid"]
+
+    def merged(groups: DataFrame) -> DataFrame:
+        return groups.groupBy(*keys).agg(
+            F.min("original_payment_id").alias("original_payment_id"), F.sum("group_size").alias("group_size")
+        )
+
     candidates = payments.select("payment_id", *keys).where(F.col("amount_paid") > 0).dropna()
-    groups = materialise(
-        candidates.groupBy(*keys)
-        .agg(F.min("payment_id").alias("original_payment_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
+    singles = candidates.select(*keys, F.col("payment_id").alias("original_payment_id"), F.lit(1).alias("group_size"))
+    gathered = gather(singles, keys, tasks_for(payments), merged, sample_from=payments)
+    groups = materialise(merged(gathered).where(F.col("group_size") > 1))
     return (
         lookup_join(candidates, groups, keys, sample_from=payments)
         .where(F.col("payment_id") != F.col("original_payment_id"))

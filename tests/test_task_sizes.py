@@ -1,13 +1,16 @@
 """Steps with very many groups: a larger book makes more tasks, not larger ones, and none groups a whole file."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tenorbook.models import payment_risk
+from tenorbook.operators import payments
 from tenorbook.operators.skew import ROWS_PER_TASK_SETTING
 from tenorbook.plans import BOOKS_CLOSE, LAST_QUARTER
 from tenorbook.sources.workspace import materialise
-from tests.helpers import book_table, session_with
+from tests.helpers import book_table, rows, session_with
 
 ROWS_PER_TASK = 200
 
@@ -38,3 +41,17 @@ def test_the_models_build_payment_records_in_small_tasks(book, size, capsys):
     agreements, paid = book
     snapshots = payment_risk._snapshots(paid, agreements, payment_risk.Period(LAST_QUARTER, BOOKS_CLOSE), history=0)
     assert_made_in_small_tasks(snapshots, size, capsys)
+
+
+def test_equal_payments_are_grouped_in_small_tasks(book, size, capsys):
+    _, paid = book
+    with mock.patch.object(payments, "materialise", wraps=materialise) as storing:
+        found = rows(payments.duplicate_payments(paid), "payment_id", "original_payment_id", "group_size")
+    assert sorted(found) == [(size + original, original, 2) for original in range(1, size + 1)]
+    assert_made_in_small_tasks(storing.call_args.args[0], size, capsys)
+
+
+def test_a_payment_posted_very_often_is_counted_whole(spark, as_if_large):
+    paid = book_table(spark, "payments", *[{}] * 300, *[{"amount_paid": 7}] * 2, {"amount_paid": 8})
+    found = rows(payments.duplicate_payments(paid), "payment_id", "original_payment_id", "group_size")
+    assert sorted(found) == [*[(copy, 1, 300) for copy in range(2, 301)], (302, 301, 2)]
