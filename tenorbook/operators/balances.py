@@ -13,6 +13,7 @@ from tenorbook.functions.dates import month_from_number, month_number
 from tenorbook.functions.numbers import TOTAL, or_zero, total
 from tenorbook.functions.terms import currency_code
 from tenorbook.operators.schedule import instalments_by_month, with_instalment_count
+from tenorbook.operators.skew import gather, tasks_for
 
 LEDGER_TOTAL = "decimal(28,2)"
 
@@ -47,27 +48,32 @@ def _month_end(month: Column) -> Column:
     return F.last_day(month_from_number(month)).alias("month_end")
 
 
+def _monthly_sums(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("agreement_id", "month").agg(F.sum("collected").cast(TOTAL).alias("collected"))
+
+
 def monthly_receipts(agreements: DataFrame, payments: DataFrame, period: Period) -> DataFrame:
     """Per agreement with instalments and ``month`` with payments: its terms, the sum ``collected`` and all ``paid``.
 
     An agreement without payments has one row with a null month. The stretches from ``since`` to ``until`` of an
     agreement's rows cover the period once. Payments are added up by month before they meet their agreement, so
-    however many it has, it brings at most one row more than the period has months.
+    however many it has, it brings at most one row more than the period has months. Most agreements pay once a
+    month, so the sums are taken after the shuffle, in tasks of a fixed size.
     """
     month = F.col("month")
     over_time = Window.partitionBy("agreement_id").orderBy(month)
-    receipts = (
-        payments.where((F.col("payment_date") <= F.last_day(F.lit(period.last_day))) & F.isnotnull("amount_paid"))
-        .groupBy("agreement_id", period.booking_month(month_number("payment_date")))
-        .agg(F.sum("amount_paid").alias("collected"))
-        .select(
-            "*",
-            F.sum("collected").over(over_time).alias("paid"),
-            F.when(F.lag(month).over(over_time).isNotNull(), month).alias("since"),
-            (F.lead(month).over(over_time) - 1).alias("until"),
-        )
+    tasks = tasks_for(payments, agreements)
+    booked = payments.where((F.col("payment_date") <= F.last_day(F.lit(period.last_day))) & F.isnotnull("amount_paid"))
+    amounts = booked.select(
+        "agreement_id", period.booking_month(month_number("payment_date")), F.col("amount_paid").alias("collected")
+    )
+    receipts = _monthly_sums(gather(amounts, ["agreement_id"], tasks, _monthly_sums, sample_from=payments)).select(
+        "*",
+        F.sum("collected").over(over_time).alias("paid"),
+        F.when(F.lag(month).over(over_time).isNotNull(), month).alias("since"),
+        (F.lead(month).over(over_time) - 1).alias("until"),
     )
-    terms = with_instalment_count(agreements).select(
+    terms = with_instalment_count(agreements.repartition(tasks, "agreement_id")).select(
         "agreement_id", currency_code(), month_number("start_date").alias("start"), "instalments", "monthly_payment"
     )
     return terms.join(receipts, "agreement_id", "left").withColumns(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenorbook.models import payment_risk
-from tenorbook.operators import payments
+from tenorbook.operators import balances, payments
 from tenorbook.operators.skew import ROWS_PER_TASK_SETTING
 from tenorbook.plans import BOOKS_CLOSE, LAST_QUARTER
 from tenorbook.sources.workspace import materialise
@@ -55,3 +55,9 @@ def test_a_payment_posted_very_often_is_counted_whole(spark, as_if_large):
     paid = book_table(spark, "payments", *[{}] * 300, *[{"amount_paid": 7}] * 2, {"amount_paid": 8})
     found = rows(payments.duplicate_payments(paid), "payment_id", "original_payment_id", "group_size")
     assert sorted(found) == [*[(copy, 1, 300) for copy in range(2, 301)], (302, 301, 2)]
+
+
+def test_monthly_receipts_are_summed_in_small_tasks(book, size, capsys):
+    receipts = balances.monthly_receipts(*book, balances.Period(LAST_QUARTER, BOOKS_CLOSE))
+    assert rows(receipts, "collected", "paid") == [(200, 200)] * size
+    assert_made_in_small_tasks(receipts, size, capsys)
