similar_customer_names: shuffle names instead of their stems

Symptom: Matching 3.6 MB of accounts wrote and read 126 MB of shuffle.
Evidence: One exchange carried 101 MB in 2,765,550 rows, one per character of every name, to find 3,495 rows that fit a shared pattern. Names that match nothing were then shuffled again as circles of one.
Fix: Drop names that cannot match before they are multiplied. An edit leaves one half of a name intact, so names are gathered by that half, over tasks that follow the data size, and stems are made in the task only where the half is shared. Very common halves are still spread by stem. Only shared names and patterns go on; no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 385 -> 327 s, shuffle 1.49 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 202 -> 141 MB; at 6 GB of input CPU 1100 -> 748 s, shuffle 8.95 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.27 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 197 -> 235 MB; with hot keys, at 1 GB of input CPU 429 -> 308 s, shuffle 1.49 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 202 -> 141 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenorbook.functions.columns import as_rows
 from tenorbook.functions.numbers import single_bit
-from tenorbook.operators.skew import lookup_join, pair_join
+from tenorbook.operators.skew import find_hot_keys, hash_is_among, key_hash, lookup_join, pair_join, tasks_for
 from tenorbook.sources.workspace import materialise, materialise_and_count
 
 # Patterns are hashed block by block, so that a long name is not copied once per character.
@@ -34,34 +34,81 @@ def _fingerprint(*values: Column | str) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
 
 
-def _pattern_circles(names: DataFrame) -> DataFrame:
-    """``name_key`` and ``circle`` for the patterns that a name may share with another.
+def _halves(names: DataFrame) -> DataFrame:
+    """Four rows per name: for either half of a pattern that is as long as the name, or one character longer."""
+    flags = (F.lit(False), F.lit(True))
+    return names.select("*", as_rows(*[{"is_shorter": one, "is_first": other} for one in flags for other in flags]))
 
-    A pattern is a *stem*, the name with one character left out, together with the place of the gap.
-    """
-    name, offset, gap, block = F.col("name"), F.col("offset"), F.col("gap"), F.col("block")
-    before = F.left(name, offset)
-    blocks = names.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(name), F.lit(_BLOCK)))).select(
-        "name_key",
-        F.substr(name, offset + 1, F.lit(_BLOCK)).alias("block"),
-        _fingerprint(before, F.substr(name, offset + _BLOCK + 1)).alias("around_block"),
-        _fingerprint(before, F.substr(name, offset + _BLOCK)).alias("around_shorter_block"),
-    )
-    as_stem_itself = _fingerprint("around_shorter_block", F.left(block, F.lit(_BLOCK - 1)))
-    with_gap = _fingerprint("around_block", F.concat(F.left(block, gap), F.substr(block, gap + 2)))
-    stems = blocks.withColumn("gap", F.explode(F.sequence(F.lit(_WHOLE_NAME), F.length(block) - 1))).select(
-        "name_key", gap, F.when(gap == _WHOLE_NAME, as_stem_itself).otherwise(with_gap).alias("stem")
+
+def _half_bounds() -> tuple[Column, Column]:
+    """The place in the pattern where a half begins, and the place after its last."""
+    size = F.length("name") + F.col("is_shorter").cast("int")
+    middle, is_first = (size / 2).cast("int"), F.col("is_first")
+    return F.when(is_first, 0).otherwise(middle), F.when(is_first, middle).otherwise(size)
+
+
+def _around(start: Column, end: Column) -> tuple[Column, Column]:
+    """What the name has before and after a stretch of the pattern that holds the gap."""
+    return F.left("name", start), F.substr("name", end + 1 - F.col("is_shorter").cast("int"))
+
+
+def _stems(halves: DataFrame) -> DataFrame:
+    """A row for each ``gap`` in each half, with the stem's fingerprint. A shorter name is the stem itself."""
+    start, end = _half_bounds()
+    offset, gap, block, is_shorter = F.col("offset"), F.col("gap"), F.col("block"), F.col("is_shorter")
+    block_end = F.least(offset + _BLOCK, end)
+    offsets = F.when(start < end, F.sequence(start, end - 1, F.lit(_BLOCK)))
+    blocks = halves.withColumn("offset", F.explode(offsets)).select(
+        "other_half",
+        "is_common",
+        _fingerprint("name").alias("name_key"),
+        F.substr("name", offset + 1, block_end - offset - is_shorter.cast("int")).alias("block"),
+        _fingerprint(*_around(offset, block_end)).alias("around_block"),
+        is_shorter,
     )
+    gaps = F.when(is_shorter, F.array(F.lit(_WHOLE_NAME))).otherwise(F.sequence(F.lit(0), F.length(block) - 1))
+    stem = _fingerprint("around_block", F.concat(F.left(block, gap), F.substr(block, gap + 2)))
+    stems = blocks.withColumn("gap", F.explode(gaps)).withColumn("stem", stem)
+    return stems.select("other_half", "name_key", "is_common", gap, "stem.*")
+
+
+def _shared_patterns(stems: DataFrame) -> DataFrame:
+    """The names that fit each pattern, or ``circle``, whose stem belongs to more than one name."""
+    gap, name = F.col("gap"), F.struct("name_key", "is_common")
     # The names are distinct, so a stem has at most one row per place in the block and letter of the alphabet.
-    same_stem = Window.partitionBy("high", "low")
+    same_stem = Window.partitionBy("high", "low", "other_half")
     shared = (
-        stems.select("name_key", gap, "stem.*")
-        .withColumn("is_shared", F.min("name_key.high").over(same_stem) != F.max("name_key.high").over(same_stem))
-        .withColumn("shorter_name", F.first(F.when(gap == _WHOLE_NAME, F.col("name_key")), True).over(same_stem))
+        stems.withColumn("is_shared", F.min("name_key.high").over(same_stem) != F.max("name_key.high").over(same_stem))
+        .withColumn("shorter_name", F.first(F.when(gap == _WHOLE_NAME, name), True).over(same_stem))
         .where(F.col("is_shared") & (gap != _WHOLE_NAME))
     )
-    fitting = F.explode(F.array("name_key", "shorter_name")).alias("name_key")
-    return shared.select(fitting, _fingerprint("high", "low", gap).alias("circle")).dropna().distinct()
+    return shared.select(F.inline(F.array(name, "shorter_name")), _fingerprint("high", "low", gap).alias("circle"))
+
+
+def _pattern_circles(names: DataFrame) -> DataFrame:
+    """``name_key``, ``is_common`` and ``circle`` for the patterns that a stored name may share with another.
+
+    A pattern is a *stem*, the name with one character left out, together with the place of the gap. Names that
+    share one agree in the half without the gap. So they are brought together by that other half, and their stems,
+    which are many times their size, are made and matched inside the task, and only if the half has company.
+    Where too many names agree in a half for one task, their stems are shuffled instead.
+    """
+    halves, (start, end) = _halves(names), _half_bounds()
+    other_half = F.xxhash64(end, *_around(start, end))
+    keyed = halves.withColumn("other_half", other_half)
+    every_stem = _stems(keyed)
+    hot = find_hot_keys(every_stem, ["other_half"])
+    is_hot = hash_is_among(key_hash(["other_half"]), hot.hashes)
+    tasks = max(tasks_for(every_stem), int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The hash is worked out again after the shuffle, because it would not compress.
+    gathered = keyed.where(~is_hot).drop("other_half").repartition(tasks, other_half)
+    in_company = (
+        gathered.withColumn("other_half", other_half)
+        .withColumn("names", F.count("*").over(Window.partitionBy("other_half")))
+        .where(F.col("names") > 1)
+    )
+    fitting = _shared_patterns(_stems(in_company)).union(_shared_patterns(_stems(keyed.where(is_hot))))
+    return fitting.dropna().distinct()
 
 
 def _memberships(accounts: DataFrame, min_length: int, large_circle: int) -> tuple[DataFrame, DataFrame]:
@@ -70,23 +117,24 @@ def _memberships(accounts: DataFrame, min_length: int, large_circle: int) -> tup
     A member has ``customer_id`` and ``circle``, the circle's ``edits`` and ``smallest_id``, and whether it
     ``is_counted`` there. A common name's holders are counted in its own circle only, and not again in its patterns.
     """
+    name_key, is_common = _fingerprint("name").alias("name_key"), F.col("is_common")
     holders = materialise(
         accounts.select("customer_id", normalised_name("customer_name").alias("name"))
         .where(F.isnotnull("customer_id") & (F.length("name") >= min_length))
         .distinct()
-        .withColumn("name_key", _fingerprint("name"))
     )
-    names = holders.groupBy("name", "name_key").agg((F.count("*") >= large_circle).alias("is_common"))
-    patterns = materialise(_pattern_circles(names).join(names.drop("name"), "name_key"))
-    by_name = holders.select("customer_id", "name_key", F.lit(0), F.lit(True))
-    by_pattern = (
-        lookup_join(holders.select("customer_id", "name_key"), patterns, ["name_key"])
-        .groupBy("customer_id", "circle")
-        .agg(F.lit(1).alias("edits"), F.bool_or(~F.col("is_common")).alias("is_counted"))
+    names = materialise(holders.groupBy("name").count())
+    patterns = _pattern_circles(names.select("name", (F.col("count") >= large_circle).alias("is_common")))
+    by_pattern = patterns.select("name_key", "circle", F.lit(1).alias("edits"), (~is_common).alias("is_counted"))
+    by_name = names.where(F.col("count") > 1).select(name_key, name_key.alias("circle"), F.lit(0), F.lit(True))
+    name_circles = materialise(by_pattern.union(by_name))
+    members = materialise(
+        lookup_join(holders.select("customer_id", name_key), name_circles, ["name_key"])
+        .groupBy("customer_id", "circle", "edits")
+        .agg(F.bool_or("is_counted").alias("is_counted"))
     )
-    members = materialise(by_pattern.union(by_name))
     circles = members.groupBy("circle").agg(F.count("*").alias("size"), F.min("customer_id").alias("smallest_id"))
-    commons = patterns.where("is_common").select("circle", F.col("name_key").alias("common"))
+    commons = name_circles.where(~F.col("is_counted")).select("circle", F.col("name_key").alias("common"))
     return materialise(lookup_join(members, circles.where(F.col("size") > 1), ["circle"])), commons
 
 

@@ -135,6 +135,22 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def shuffled_rows(result: DataFrame, carrying: str | None = None) -> int:
+    """Run the plan and count the rows that it shuffles: all, or only those that carry the named column."""
+
+    def at_and_below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return at_and_below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return at_and_below(node.plan())
+        counts = node.nodeName() == "Exchange" and carrying in (None, *node.schema().names())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return written + sum(at_and_below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return at_and_below(result._jdf.queryExecution().executedPlan())
+
+
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the book in the folder."""
     with duckdb.connect() as connection:

@@ -3,12 +3,13 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
 from tenorbook.operators import names as similarity
 from tenorbook.operators.names import similar_customer_names
-from tests.helpers import assert_same_rows, rows, table
+from tests.helpers import assert_same_rows, rows, shuffled_rows, table
 
 
 def is_one_edit_apart(one: str, other: str) -> bool:
@@ -51,6 +52,43 @@ def test_an_edit_is_found_anywhere_in_a_long_name(spark):
     check(spark, [(f"C{number}", name) for number, name in enumerate(sorted(set(names)))])
 
 
+def test_an_edit_is_found_on_either_side_of_the_middle(spark):
+    generator, names = random.Random(5), []
+    for length in (8, 9, 129, 130):
+        for at in range(length + 1):
+            for inserted, removed in (("é", 0), ("é", 1), ("", 1)):
+                name = "".join(generator.choices("abcdefgh", k=length))
+                names.append((name, name[:at] + inserted + name[at + removed :]))
+    pairs = [[(f"C{number}", one), (f"D{number}", other)] for number, (one, other) in enumerate(names)]
+    result = similar_customer_names(table(spark, "customer_id string, customer_name string", sum(pairs, [])))
+    assert_same_rows(rows(result), [row for pair in pairs for row in by_all_pairs(pair)])
+
+
+def test_a_name_is_shuffled_a_few_times_and_not_once_per_character(spark):
+    generator = random.Random(6)
+    accounts = [(f"C{number}", "".join(generator.choices("abcdefgh", k=40))) for number in range(100)]
+    with mock.patch.object(similarity, "materialise", wraps=similarity.materialise) as storing:
+        check(spark, [*accounts, ("typo", accounts[0][1] + "x")])
+    assert len(accounts) < sum(shuffled_rows(call.args[0]) for call in storing.call_args_list) < 8 * len(accounts)
+
+
+def test_very_many_names_that_begin_alike_are_spread_over_the_tasks(spark, as_if_large):
+    accounts = [(f"C{number}", f"housing trust no. {number * 37}") for number in range(200)]
+    with mock.patch.object(similarity, "_shared_patterns", wraps=similarity._shared_patterns) as matching:
+        check(spark, [*accounts, ("typo", "hosing trust no. 3700")])
+    stems_per_half = matching.call_args_list[0].args[0].groupBy("other_half").count()
+    even_share = sum(len(name) for _, name in accounts) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(stems for _, stems in rows(stems_per_half)) < even_share / 2
+
+
+def test_null_empty_and_repeated_names(spark):
+    accounts = [("C1", ""), ("C2", " \t"), ("C3", "a"), ("C3", "A"), ("C4", "ab"), ("C5", None), (None, "a")] * 2
+    given = table(spark, "customer_id string, customer_name string", accounts)
+    expected = [("C1", 2, "C2", 0), ("C2", 2, "C1", 0), ("C3", 3, "C1", 1), ("C4", 1, "C3", 1)]
+    assert rows(similar_customer_names(given, min_length=0)) == expected
+    assert rows(similar_customer_names(given)) == []
+
+
 def test_a_customer_with_very_many_common_names_is_counted_once(spark, as_if_large):
     common = [letter * 8 for letter in "abcdefghijk"]
     accounts = [(f"C{name}{number}", name) for name in common for number in range(3)]
