@@ -12,8 +12,10 @@ from tenorbook.functions.numbers import or_zero, ratio, total
 from tenorbook.functions.terms import UNKNOWN_CUSTOMER, customer_or_unknown, has_status
 from tenorbook.functions.text import names_where
 from tenorbook.operators.cleaning import clean_agreements, drop_time_of_day, fill_customer_id, normalise_case
-from tenorbook.operators.skew import lookup_join
+from tenorbook.operators.skew import lookup_join, tasks_for
+from tenorbook.session import temporary_settings
 from tenorbook.sources.book import AGREEMENT_COLUMNS
+from tenorbook.sources.pruning import fits_broadcast, likely_matches
 from tenorbook.sources.workspace import materialise
 
 # The longest text that the ledger's columns take.
@@ -142,6 +144,21 @@ def check_ledger_rules(raw_agreements: DataFrame, customers: DataFrame) -> DataF
     )
 
 
+def _suspect_payments(payments: DataFrame, terms: DataFrame, breaks_a_rule: Column) -> DataFrame:
+    """Every payment that breaks a rule, and maybe others. Only agreement ids and dates are shuffled to find them.
+
+    Payments stream past a hash table of their task's agreements and are never sorted. That table cannot spill, so
+    the number of tasks follows the number of agreements, and tasks are not merged.
+    """
+    spark, keys = payments.sparkSession, ["agreement_id", "payment_date"]
+    joined = lookup_join(payments.select(keys), terms.hint("shuffle_hash"), ["agreement_id"], "left")
+    tasks = max(tasks_for(terms), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings, override=True):
+        offending = materialise(joined.where(breaks_a_rule).select(keys))
+    return materialise(likely_matches(payments, offending, keys))
+
+
 def ledger_integrity_audit(customers: DataFrame, agreements: DataFrame, payments: DataFrame) -> DataFrame:
     """Agreements and payments that point to nothing, and payments dated outside their agreement's term."""
     amounts = agreements.select("agreement_id", "customer_id", F.col("monthly_payment").alias("amount"))
@@ -159,9 +176,11 @@ def ledger_integrity_audit(customers: DataFrame, agreements: DataFrame, payments
     }
     terms = agreements.select("agreement_id", "start_date", "end_date", F.lit(True).alias("is_known"))
     dated = payments.select("agreement_id", "payment_id", "payment_date", F.col("amount_paid").alias("amount"))
+    breaks_a_rule = reduce(operator.or_, rules.values())
+    suspects = dated if fits_broadcast(terms) else _suspect_payments(dated, terms, breaks_a_rule)
     bad_payments = (
-        lookup_join(dated, terms, ["agreement_id"], "left")
-        .where(reduce(operator.or_, rules.values()))
+        lookup_join(suspects, terms, ["agreement_id"], "left")
+        .where(breaks_a_rule)
         .select(F.explode(F.split(names_where(rules), ",")).alias("rule"), "agreement_id", "payment_id", "amount")
     )
     return bad_agreements.unionByName(bad_payments)
