@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import posixpath
 from dataclasses import dataclass
 from itertools import count
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tenorbook.operators.retention import ended_customers, rows_on_file
 from tenorbook.operators.skew import lookup_join
+from tenorbook.session import temporary_settings
+from tenorbook.sources import files
 from tenorbook.sources.batch_tables import AppendTable
 from tenorbook.sources.book import SCHEMAS, Book
 from tenorbook.sources.outputs import OutputFolder
@@ -28,16 +31,22 @@ TABLES = {
 }
 
 _LEAVERS = "leavers"
+_IS_LEAVING = "is_leaving"
+
+# A task writes the rows that stay and those that leave side by side. Spark would sort them on reaching the limit of
+# open files. Each of the two files buffers half the usual row group, so that together they buffer no more than one.
+_SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3", "parquet.block.size": str(64 * 2**20)}
 
 
 @dataclass(frozen=True)
 class CustomerArchive:
     """Four live tables and their four archive tables, between which rows go in numbered *moves*.
 
-    A move first stores who leaves, so a restart never judges by tables that are half moved. Each table then gets a
-    batch in its archive and a new live version without those rows. The batch counts only once that version is
-    complete: whenever the job stops, each row is in exactly one place. Earlier live versions are no longer read and
-    may be expired. There must be one writer at a time.
+    A move first stores who leaves, so a restart never judges by tables that are half moved. One pass over each table
+    then writes a new live version and sets the leaving rows aside, from where they become a batch in the archive.
+    Version and batch count only once both are complete: whenever the job stops, each row is in exactly one place.
+    After that, earlier live versions and the rows set aside are no longer read and may be expired. There must be one
+    writer at a time.
     """
 
     outputs: OutputFolder
@@ -74,16 +83,18 @@ class CustomerArchive:
         number = self._latest(_LEAVERS)
         if self._latest(f"live_{name}") == number:
             return
-        live, key = self.live(name), TABLES[name]
-        leaving = self.outputs.read(f"{_LEAVERS}.{number}", [key]).distinct()
-        self._archive(name).append(str(number), lookup_join(live, leaving, [key], "left_semi"))
-        staying = lookup_join(live, leaving, [key], "left_anti").select(live.columns)
-        self.outputs.replace(f"live_{name}.{number}", staying)
+        version = f"live_{name}.{number}"
+        if not self.outputs.has(version):
+            files.write_marker(self.outputs.spark, self._hold(version), "waiting for its archive batch")
+            self._split(name, number)
+        self._archive(name).append(str(number), self.outputs.read(version).where(_IS_LEAVING))
+        files.write_marker(self.outputs.spark, self._hold(version))
 
     def live(self, name: str) -> DataFrame:
         """One of the live tables."""
         table = f"live_{name}"
-        return self.outputs.read(f"{table}.{self._latest(table)}")
+        stored = self.outputs.read(f"{table}.{self._latest(table)}")
+        return stored.where(~F.col(_IS_LEAVING)).drop(_IS_LEAVING) if _IS_LEAVING in stored.columns else stored
 
     def archived(self, name: str) -> DataFrame:
         """The rows that have left one of the live tables."""
@@ -101,6 +112,22 @@ class CustomerArchive:
     def _archive(self, name: str) -> AppendTable:
         return AppendTable(self.outputs, f"archived_{name}", SCHEMAS[name])
 
+    def _split(self, name: str, number: int) -> None:
+        """Write the table's next version, with the rows that stay and those that leave in separate folders."""
+        live, key = self.live(name), TABLES[name]
+        leaving = self.outputs.read(f"{_LEAVERS}.{number}", [key]).distinct().withColumn(_IS_LEAVING, F.lit(True))
+        is_leaving = F.isnotnull(_IS_LEAVING).alias(_IS_LEAVING)
+        marked = lookup_join(live, leaving, [key], "left").select(*live.columns, is_leaving)
+        with temporary_settings(self.outputs.spark, _SPLIT_SETTINGS, override=True):
+            self.outputs.replace(f"live_{name}.{number}", marked, [_IS_LEAVING])
+
+    def _hold(self, version: str) -> str:
+        """The marker that keeps a written version from counting, until it is emptied."""
+        return posixpath.join(self.outputs.location, "_held", version)
+
+    def _counts(self, version: str) -> bool:
+        return self.outputs.has(version) and not files.read_marker(self.outputs.spark, self._hold(version))
+
     def _latest(self, table: str) -> int:
         """The number of the last move that completed a version of the table; 0 if none has."""
-        return next(number for number in count() if not self.outputs.has(f"{table}.{number + 1}"))
+        return next(number for number in count() if not self._counts(f"{table}.{number + 1}"))

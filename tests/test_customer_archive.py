@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from tenorbook.jobs.customer_archive import TABLES, CustomerArchive
+from tenorbook.sources.batch_tables import AppendTable
 from tenorbook.sources.book import Book
 from tenorbook.sources.outputs import OutputFolder
 from tests.helpers import book_table, rows
@@ -106,3 +107,56 @@ def test_a_stop_between_archiving_rows_and_removing_them_neither_loses_nor_doubl
     restarted.run(CUTOFF)
     assert rows(restarted.census()) == CENSUS
     assert_every_row_is_in_one_place(restarted, book)
+
+
+def test_a_move_makes_one_pass_over_each_table(archive, spark):
+    archive.begin(CUTOFF)
+    with (
+        mock.patch.object(OutputFolder, "replace", autospec=True, side_effect=OutputFolder.replace) as replacing,
+        mock.patch.object(AppendTable, "append", autospec=True, side_effect=AppendTable.append) as appending,
+    ):
+        archive.resume()
+    sources = [" ".join(call.args[2].inputFiles()) for call in replacing.call_args_list + appending.call_args_list]
+    assert [sum(f"/live_{name}.0/" in source for source in sources) for name in TABLES] == [1, 1, 1, 1]
+    assert rows(archive.census()) == CENSUS
+
+    live_files = [path for (path,) in rows(archive.live("payments").selectExpr("input_file_name()").distinct())]
+    assert rows(spark.read.parquet(*live_files)) == rows(archive.live("payments"))
+
+
+@pytest.mark.parametrize("written", [7, 40])
+def test_a_stop_while_the_archive_batch_is_written_leaves_the_rows_live(archive, book, written):
+    append = AppendTable.append
+
+    def stopping(table, batch, leaving):
+        append(table, batch, leaving.limit(written))
+        raise InterruptedError
+
+    archive.begin(CUTOFF)
+    with mock.patch.object(AppendTable, "append", stopping), pytest.raises(InterruptedError):
+        archive.move("payments")
+    assert rows(archive.archived("payments")) == []
+    assert_every_row_is_in_one_place(archive, book)
+
+    restarted = CustomerArchive(archive.outputs)
+    restarted.resume()
+    assert rows(restarted.census()) == CENSUS
+    assert_every_row_is_in_one_place(restarted, book)
+
+
+def test_repeated_rows_move_as_often_as_they_occur_and_a_table_may_be_left_empty(spark, outputs, tmp_path, as_if_large):
+    book = Book(spark, str(tmp_path / "book"))
+    tables = {
+        "customers": [{}] * 2,
+        "agreements": [{"agreement_id": "A1", **ENDED}] * 2 + [{"agreement_id": None, **ENDED}],
+        "payments": [{"payment_id": 1, "payment_date": "2024-01-01"}] * 2 + [{"agreement_id": None}],
+        "customer_accounts": [],
+    }
+    for name, records in tables.items():
+        book_table(spark, name, *records).write.parquet(book.path(name))
+    archive = CustomerArchive(outputs)
+    archive.create(book)
+    archive.run(CUTOFF)
+    assert [archive.archived(name).count() for name in TABLES] == [2, 2, 2, 0]
+    assert [archive.live(name).count() for name in TABLES] == [0, 1, 1, 0]
+    assert_every_row_is_in_one_place(archive, book)
